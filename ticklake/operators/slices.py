@@ -1,0 +1,23 @@
+"""Cutting ordered rows into slices of similar size."""
+
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_slice(rows: DataFrame, position: Column, slices: int) -> DataFrame:
+    """Add ``slice``, a number below ``slices`` that never falls as ``position`` rises.
+
+    The cuts are quantiles, so bursts do not make some slices much larger than others. Rows with
+    equal positions share a slice.
+    """
+    placed = rows.withColumn("_position", position.cast("double"))
+    shares = [index / slices for index in range(1, slices)]
+    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.1 / slices))) if shares else []
+    if not cuts:
+        return rows.withColumn("slice", F.lit(0))
+    splits = [-math.inf, *cuts, math.inf]
+    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol="slice").transform(placed)
+    return sliced.select(*rows.columns, F.col("slice").cast("int"))

@@ -1,0 +1,178 @@
+"""Reporting a price only when it has moved far enough from the price last reported.
+
+Each report depends on the one before, yet a busy symbol need not go through one task. Ticks are
+cut into slices of arrival time. Whatever was reported before a slice, its first report is a tick
+that sets a new high or low within it, and all later ones follow from that tick. So:
+
+1. each slice works out, for each of those few ticks, which price it would report last;
+2. these summaries are chained per symbol, which gives the price that each slice starts from;
+3. each slice lists its reports.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticklake.functions.prices import percent_change
+from ticklake.operators.slices import with_slice
+from ticklake.schemas import MESSAGE_KEY
+
+# What must be known about a symbol's earlier ticks.
+STANDING_SCHEMA = "symbol string, newest_timestamp bigint, reported_price double"
+
+_ORDER = ["arrival", *MESSAGE_KEY]
+_SUMMARY_SCHEMA = "symbol string, slice int, entries array<double>, exits array<double>"
+
+
+def threshold_reports(
+    ticks: DataFrame, standing: DataFrame, percent: float, slices: int = 1
+) -> DataFrame:
+    """The usable ``ticks`` that lie at least ``percent`` from their symbol's last report.
+
+    Ticks count in order of arrival, except those older than one that arrived before them. A symbol
+    that is not in ``standing`` reports its first tick.
+    """
+    ticks = ticks.select(
+        "symbol", F.unix_micros("appended_at").alias("arrival"), *MESSAGE_KEY, "timestamp", "price_usd"
+    )
+    sliced = with_slice(ticks, F.col("arrival"), slices)
+    if slices == 1:
+        starts = standing.withColumn("slice", F.lit(0))
+    else:
+        starts = _slice_starts(sliced, standing, percent)
+    schema = ticks.withColumn("previous_price", F.lit(None).cast("double")).schema
+    reports = _per_slice(sliced, starts, partial(_list_reports, percent=percent), schema)
+    change = percent_change(F.col("price_usd"), F.col("previous_price"))
+    return reports.withColumn("pct_change", change)
+
+
+def standing_after(standing: DataFrame, ticks: DataFrame, reports: DataFrame) -> DataFrame:
+    """Bring ``standing`` up to date with ``ticks`` and the ``reports`` among them."""
+    seen = ticks.select("symbol", F.col("timestamp").alias("newest_timestamp"))
+    reported = reports.groupBy("symbol").agg(F.max_by("price_usd", F.struct(*_ORDER)).alias("new"))
+    return (
+        standing.unionByName(seen, allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.max("newest_timestamp").alias("newest_timestamp"),
+            F.coalesce(F.max("new"), F.max("reported_price")).alias("reported_price"),
+        )
+    )
+
+
+def _slice_starts(sliced: DataFrame, standing: DataFrame, percent: float) -> DataFrame:
+    """The standing of each symbol as each of its slices begins."""
+    earlier = Window.partitionBy("symbol").orderBy("slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("newest_timestamp", F.max("timestamp").over(earlier))
+    clocks = (
+        sliced.groupBy("symbol", "slice")
+        .agg(F.max("timestamp").alias("timestamp"))
+        .join(standing, "symbol", "left")
+        .select("symbol", "slice", newest.alias("newest_timestamp"), "reported_price")
+    )
+    schema = f"{_SUMMARY_SCHEMA}, newest_timestamp bigint, reported_price double"
+    summaries = _per_slice(sliced, clocks, partial(_summarize, percent=percent), schema)
+    return summaries.groupBy("symbol").applyInArrow(
+        lambda table: _chain(table, percent), f"slice int, {STANDING_SCHEMA}"
+    )
+
+
+def _per_slice(sliced: DataFrame, starts: DataFrame, function, schema) -> DataFrame:
+    """Call ``function`` with the ticks that count in each slice, in order, and how it starts."""
+
+    def run(ticks: pa.Table, start: pa.Table) -> pa.Table:
+        known = start.to_pylist()[0] if start.num_rows else dict.fromkeys(start.column_names)
+        ticks = ticks.sort_by([(name, "ascending") for name in _ORDER])
+        seconds = ticks["timestamp"].to_numpy()
+        counts = seconds >= np.maximum.accumulate(seconds)
+        if known["newest_timestamp"] is not None:
+            counts &= seconds >= known["newest_timestamp"]
+        return function(ticks.filter(counts), known)
+
+    starts = starts.toDF(*starts.columns)
+    groups = sliced.groupBy("symbol", "slice").cogroup(starts.groupBy("symbol", "slice"))
+    return groups.applyInArrow(run, schema)
+
+
+def _summarize(ticks: pa.Table, start: dict, percent: float) -> pa.Table:
+    """The prices at which a slice could report first, and for each the price it reports last."""
+    prices = ticks["price_usd"].to_numpy()
+    following = _next_reports(prices, percent)
+    last = np.where(following < len(prices), following, np.arange(len(prices)))
+    for _ in range(len(prices).bit_length()):
+        last = last[last]
+    is_extreme = np.diff(np.maximum.accumulate(prices), prepend=-np.inf) > 0
+    is_extreme |= np.diff(np.minimum.accumulate(prices), prepend=np.inf) < 0
+    return pa.table(
+        {
+            "symbol": [start["symbol"]],
+            "slice": pa.array([start["slice"]], pa.int32()),
+            "entries": [prices[is_extreme]],
+            "exits": [prices[last[is_extreme]]],
+            "newest_timestamp": pa.array([start["newest_timestamp"]], pa.int64()),
+            "reported_price": pa.array([start["reported_price"]], pa.float64()),
+        }
+    )
+
+
+def _chain(summaries: pa.Table, percent: float) -> pa.Table:
+    """Follow one symbol's reported price from slice to slice."""
+    summaries = summaries.sort_by("slice")
+    reported = summaries["reported_price"][0].as_py()
+    at_start = []
+    for entries, exits in zip(summaries["entries"], summaries["exits"]):
+        at_start.append(reported)
+        first = _first_report(entries.values.to_numpy(), reported, percent)
+        if first < len(exits):
+            reported = exits[first].as_py()
+    starts = summaries.select(["slice", "symbol", "newest_timestamp"])
+    return starts.append_column("reported_price", pa.array(at_start, pa.float64()))
+
+
+def _list_reports(ticks: pa.Table, start: dict, percent: float) -> pa.Table:
+    prices = ticks["price_usd"].to_numpy()
+    following = _next_reports(prices, percent)
+    reported = []
+    index = _first_report(prices, start["reported_price"], percent)
+    while index < len(prices):
+        reported.append(index)
+        index = following[index]
+    previous = pa.array([start["reported_price"], *prices[reported]][:-1], pa.float64())
+    return ticks.take(pa.array(reported, pa.int64())).append_column("previous_price", previous)
+
+
+def _has_moved(prices: np.ndarray, reported: np.ndarray | float, percent: float) -> np.ndarray:
+    return np.abs((prices - reported) / reported * 100) >= percent
+
+
+def _first_report(prices: np.ndarray, reported: float | None, percent: float) -> int:
+    """The index of the first price far enough from ``reported``, or the length if there is none."""
+    if reported is None:
+        return 0
+    return int(np.append(_has_moved(prices, reported, percent), True).argmax())
+
+
+def _next_reports(prices: np.ndarray, percent: float) -> np.ndarray:
+    """For each price, the index of the next one far enough from it, or the length if none is.
+
+    All prices search at once. They skip ahead by halving strides for as long as the highest and
+    the lowest price in a stride are both too near.
+    """
+    count = len(prices)
+    strides = [1 << level for level in range(count.bit_length())]
+    extremes = [(prices, prices)]
+    for stride in strides[:-1]:
+        highs, lows = extremes[-1]
+        ahead = np.minimum(np.arange(count) + stride, count - 1)
+        extremes.append((np.maximum(highs, highs[ahead]), np.minimum(lows, lows[ahead])))
+    following = np.arange(1, count + 1)
+    for stride, (highs, lows) in zip(reversed(strides), reversed(extremes)):
+        at = np.minimum(following, count - 1)
+        moved = _has_moved(highs[at], prices, percent) | _has_moved(lows[at], prices, percent)
+        following = np.where(moved, following, following + stride)
+    return np.minimum(following, count)
