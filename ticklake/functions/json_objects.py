@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 _MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_INTEGER = r"^-?\d+\z"
 _NUMERIC_TEXT = r"(?i)^\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
 
@@ -33,9 +34,8 @@ def with_json_object(
     item = "map<string, string>" if keys is None else f"struct<{_fields(keys)}, end: string>"
     parsed = F.from_json(wrapped, f"items array<{item}>, broken string", _OPTIONS)
     complete = f"{name}.broken IS NULL AND get({name}.items, 1)['end'] IS NOT NULL"
-    # Filters cannot be pushed below a generator, where each would parse the text once more.
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return once.withColumn(name, F.expr(f"IF({complete}, {name}.items[0], NULL)"))
+    first_item = F.expr(f"IF({complete}, {name}.items[0], NULL)")
+    return rows.withColumn(name, parsed).withColumn(name, first_item)
 
 
 def member(json_object: Column, key: str) -> Column:
@@ -68,7 +68,7 @@ def as_text(token: Column) -> Column:
 
 def as_integer(token: Column) -> Column:
     """A JSON number without point or exponent; null for any other value."""
-    return F.when(~token.startswith(_MARK), token.try_cast("bigint"))
+    return F.when(token.rlike(_INTEGER), token.try_cast("bigint"))
 
 
 def as_number(token: Column) -> Column:
@@ -89,7 +89,7 @@ def json_type(token: Column) -> Column:
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
-        .when(token.rlike(r"^-?\d+\z"), "integer")
+        .when(token.rlike(_INTEGER), "integer")
         .otherwise("float")
     )
 

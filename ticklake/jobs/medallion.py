@@ -47,7 +47,7 @@ class Chain:
     """All layers between exchange frames and the gold daily summary."""
 
     topic: Topic
-    bronze: BronzeFiles
+    bronze: BronzeFiles | LakeTable
     silver_path: str
     gold: ReplaceableTable
     checkpoints: str
@@ -64,5 +64,5 @@ class Chain:
         start_publishing(frames, self.topic, publishing, DRAIN, self.quote).awaitTermination()
         landing = f"{self.checkpoints}/land-bronze"
         start_landing(self.topic.stream(spark), self.bronze, landing, DRAIN).awaitTermination()
-        rebuild_silver(self.bronze.read(spark), self.silver_path)
+        rebuild_silver(self.bronze.read(), self.silver_path)
         publish_daily_summary(spark, self.silver_path, self.gold)

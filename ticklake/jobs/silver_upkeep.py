@@ -10,7 +10,7 @@ from ticklake.functions.prices import merged_price_figures
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks
 from ticklake.schemas import SILVER_SCHEMA, TICK_FIELDS, TICK_SCHEMA
-from ticklake.sources.lake import LakeTable
+from ticklake.sources.lake import LakeTable, Load
 from ticklake.workspace import materialize
 
 
@@ -74,10 +74,13 @@ def tiered_silver_table(spark: SparkSession, path: str) -> LakeTable:
     return LakeTable(spark, path, f"date date, tier string, {TICK_SCHEMA}, {bar}", partition_by="date")
 
 
-def append_tiered_ticks(silver: LakeTable, ticks: DataFrame) -> None:
-    """Add the usable ``ticks`` to a :func:`tiered_silver_table`."""
-    rows = usable_ticks(ticks).select(*TICK_FIELDS, utc_date().alias("date"), F.lit("ticks").alias("tier"))
-    silver.append(silver.clustered(rows))
+def append_tiered_ticks(silver: LakeTable, ticks: DataFrame, load_name: str) -> None:
+    """Add the usable ``ticks`` to a :func:`tiered_silver_table`, unless it has this load already."""
+    if silver.holds(Load(load_name)):
+        return
+    place = [utc_date().alias("date"), F.lit("ticks").alias("tier")]
+    rows = usable_ticks(ticks).select(*TICK_FIELDS, *place)
+    silver.append(silver.clustered(rows), Load(load_name))
 
 
 def apply_retention(silver: LakeTable, keep_days: int = 7) -> None:

@@ -15,6 +15,7 @@ from ticklake.functions.clock import (
     instant,
     utc_date,
 )
+from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol
 from ticklake.operators.bars import SECONDS, second_prices
 from ticklake.operators.runs import runs
@@ -73,8 +74,7 @@ def lag_quantiles(ticks: DataFrame, accuracy: int = 4000) -> DataFrame:
     The quantiles are off by ``1 / accuracy`` in rank. Ticks need both clocks, but not a price.
     """
     levels = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
-    # The generator keeps the filter below from parsing the ingest time a second time.
-    timed = ticks.select("timestamp", F.explode(F.array(clock_seconds(ingest_clock()))).alias("at"))
+    timed = ticks.select("timestamp", computed_once({"at": clock_seconds(ingest_clock())}))
     lag = F.col("at") - F.col("timestamp")
     hours = timed.dropna().groupBy(floor_to("at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("tick_count"),

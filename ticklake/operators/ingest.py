@@ -1,16 +1,42 @@
 """From exchange frames to ticks, and between ticks, topic messages and bronze lines.
 
 Every function works on tables and on streams, and none shuffles.
+
+Nearly all texts have the one layout that their sender writes. A pattern recognizes those, and
+their values are cut out directly at half the cost. All others go through the JSON parser.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import json_objects as J
 from ticklake.functions.clock import clock_text, event_time
+from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, is_finite
 from ticklake.schemas import TICK_FIELDS
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"(?:0|[1-9]\d{0,17})(?:\.\d{1,30})?(?:[eE][+-]?\d{1,2})?"
+_INTEGER = r"(?:0|[1-9]\d{0,17})"
+_USUAL_TICK = (
+    rf'^\{{"symbol": ?{_PLAIN_STRING}, ?"price_usd": ?{_NUMBER},'
+    rf' ?"timestamp": ?{_INTEGER}, ?"ingest_time": ?{_PLAIN_STRING}\}}\z'
+)
+
+# In the exchange's ticker format, ``E`` is the time in milliseconds and ``c`` the last price.
+_UNUSED = rf'"(?![Ec])\w":(?:{_PLAIN_STRING}|{_NUMBER})'
+_USUAL_FRAME = (
+    rf'^\{{"stream":{_PLAIN_STRING},"data":\{{(?:{_UNUSED},){{0,30}}+"E":{_INTEGER},'
+    rf'(?:{_UNUSED},){{0,30}}+"c":"{_NUMBER}"(?:,{_UNUSED}){{0,30}}+\}}\}}\z'
+)
+
+
+def frames_in(messages: DataFrame) -> DataFrame:
+    """The messages of a topic that carries raw exchange frames, as frames."""
+    return messages.select(F.col("appended_at").alias("received_at"), message_text().alias("frame"))
+
 
 def normalize_frames(frames: DataFrame, quote: str = DEFAULT_QUOTE_CURRENCY) -> DataFrame:
     """One tick per valid ``frame``.
@@ -73,35 +99,73 @@ def landable_lines(messages: DataFrame) -> DataFrame:
     return landable.withColumn("line", landed_line()).drop("value")
 
 
-def _with_tick_fields(rows: DataFrame, text: Column) -> DataFrame:
-    tick = F.col("_tick")
-    fields = {
+def _with_tick_fields(rows: DataFrame, source: Column) -> DataFrame:
+    text, usual, tick = F.col("_text"), F.col("_usual"), F.col("_tick")
+    cut_out = F.struct(
+        _first_value(text).alias("symbol"),
+        _between(text, '"price_usd":', ",").cast("double").alias("price_usd"),
+        _between(text, '"timestamp":', ",").cast("bigint").alias("timestamp"),
+        F.substring_index(F.substring_index(text, '"', -2), '"', 1).alias("ingest_time"),
+        F.lit(True).alias("is_object"),
+    )
+    parsed = {
         "symbol": J.as_text(J.member(tick, "symbol")),
         "price_usd": J.as_number(J.member(tick, "price_usd")),
         "timestamp": J.as_integer(J.member(tick, "timestamp")),
         "ingest_time": J.as_text(J.member(tick, "ingest_time")),
         "is_object": tick.isNotNull(),
     }
-    return J.with_json_object(rows, "_tick", text, TICK_FIELDS).withColumns(fields).drop("_tick")
+    return (
+        rows.withColumn("_text", source)
+        .withColumn("_usual", F.when(text.rlike(_USUAL_TICK), cut_out))
+        .transform(J.with_json_object, "_tick", F.when(usual.isNull(), text), TICK_FIELDS)
+        .select(*rows.columns, _usual_or(parsed))
+    )
 
 
 def _inspect_frames(frames: DataFrame) -> DataFrame:
     """Add a frame's feed name, price and event time, and the ``reason`` why it is unusable."""
-    frame, data = F.col("_frame"), F.col("_data")
-    # In the exchange's ticker format, ``c`` is the last price and ``E`` the time in milliseconds.
-    parsed = J.with_json_object(frames, "_frame", F.col("frame"), ["stream", "data"]).withColumn(
-        "_data", F.explode(F.array(J.as_object(J.member(frame, "data"), ["c", "E"])))
+    text, usual, frame, data = (F.col(name) for name in ("frame", "_usual", "_frame", "_data"))
+    cut_out = F.struct(
+        _first_value(text).alias("stream"),
+        _between(text, '"c":"', '"').cast("double").alias("price_usd"),
+        _between(text, '"E":', ",").cast("bigint").alias("event_millis"),
+        F.lit(True).alias("is_object"),
+        F.lit(True).alias("has_data"),
     )
-    fields = {
+    parsed = {
         "stream": J.as_text(J.member(frame, "stream")),
         "price_usd": J.as_numeric(J.member(data, "c")),
         "event_millis": J.as_integer(J.member(data, "E")),
+        "is_object": frame.isNotNull(),
+        "has_data": data.isNotNull(),
     }
     reason = (
-        F.when(frame.isNull(), "not_json")
+        F.when(~F.col("is_object"), "not_json")
         .when(F.col("stream").isNull(), "no_stream")
-        .when(data.isNull(), "no_data")
+        .when(~F.col("has_data"), "no_data")
         .when(F.col("price_usd").isNull(), "bad_price")
         .when(F.col("event_millis").isNull(), "bad_time")
     )
-    return parsed.withColumns(fields).withColumn("reason", reason)
+    return (
+        frames.withColumn("_usual", F.when(text.rlike(_USUAL_FRAME), cut_out))
+        .transform(J.with_json_object, "_frame", F.when(usual.isNull(), text), ["stream", "data"])
+        .withColumn("_data", J.as_object(J.member(frame, "data"), ["c", "E"]))
+        .select(*frames.columns, _usual_or(parsed))
+        .withColumn("reason", reason)
+    )
+
+
+def _usual_or(parsed: Mapping[str, Column]) -> Column:
+    """The fields that were cut out of a usual text, and for any other text the ``parsed`` ones."""
+    return computed_once({name: F.coalesce(f"_usual.{name}", parsed[name]) for name in parsed})
+
+
+def _between(text: Column, before: str, after: str) -> Column:
+    """The part of ``text`` from its last ``before`` to the next ``after``."""
+    return F.substring_index(F.substring_index(text, before, -1), after, 1)
+
+
+def _first_value(text: Column) -> Column:
+    """The string between the third and the fourth quote."""
+    return F.substring_index(F.substring_index(text, '"', 4), '"', -1)

@@ -92,7 +92,7 @@ def _per_slice(sliced: DataFrame, starts: DataFrame, function, schema) -> DataFr
         counts = seconds >= np.maximum.accumulate(seconds)
         if known["newest_timestamp"] is not None:
             counts &= seconds >= known["newest_timestamp"]
-        return function(ticks.filter(counts), known)
+        return function(ticks.filter(counts).drop_columns("slice"), known)
 
     starts = starts.toDF(*starts.columns)
     groups = sliced.groupBy("symbol", "slice").cogroup(starts.groupBy("symbol", "slice"))

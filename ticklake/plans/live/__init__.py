@@ -65,12 +65,12 @@ def topic_fan_out(spark: SparkSession, data: str) -> DataFrame:
     """Run landing, moving averages and alerts at once, and count what each wrote per symbol."""
     work = new_folder(spark, "fan-out")
     consumers = Consumers(
-        bronze=BronzeFiles(f"{work}/bronze"),
+        bronze=BronzeFiles(spark, f"{work}/bronze"),
         averages=averages.window_log(spark, f"{work}/averages"),
         alerts=alerts.alert_log(spark, f"{work}/alerts"),
     )
     supervise(consumers.start(TOPIC_MESSAGES.stream(spark, data), f"{work}/checkpoints", DRAIN))
-    return consumers.account(spark)
+    return consumers.account()
 
 
 def silver_dedup_stream(spark: SparkSession, data: str) -> DataFrame:

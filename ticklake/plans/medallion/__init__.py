@@ -45,22 +45,22 @@ def decode_topic_ticks(spark: SparkSession, data: str) -> DataFrame:
 def land_bronze(spark: SparkSession, data: str) -> DataFrame:
     """Land the topic as JSON-lines files, and read them."""
     work = new_folder(spark, "landing")
-    bronze = BronzeFiles(f"{work}/bronze")
+    bronze = BronzeFiles(spark, f"{work}/bronze")
     messages = TOPIC_MESSAGES.stream(spark, data)
     start_landing(messages, bronze, f"{work}/checkpoint", DRAIN).awaitTermination()
-    return bronze.read(spark)
+    return bronze.read()
 
 
 def bronze_to_silver(spark: SparkSession, data: str) -> DataFrame:
     """Rebuild silver from the bronze files, and read it."""
     work = new_folder(spark, "silver")
-    return rebuild_silver(_bronze_files(spark, data, work).read(spark), f"{work}/silver")
+    return rebuild_silver(_bronze_files(spark, data, work).read(), f"{work}/silver")
 
 
 def silver_extra_fields(spark: SparkSession, data: str) -> DataFrame:
     """Rebuild silver with every field found in bronze, and count each column's values."""
     work = new_folder(spark, "wide-silver")
-    return rebuild_wide_silver(_bronze_files(spark, data, work).read(spark), f"{work}/silver")
+    return rebuild_wide_silver(_bronze_files(spark, data, work).read(), f"{work}/silver")
 
 
 def daily_summary(spark: SparkSession, data: str) -> DataFrame:
@@ -77,7 +77,7 @@ def frames_to_daily_summary(spark: SparkSession, data: str) -> DataFrame:
     work = new_folder(spark, "chain")
     chain = Chain(
         topic=FolderTopic(f"{work}/topic"),
-        bronze=BronzeFiles(f"{work}/bronze"),
+        bronze=BronzeFiles(spark, f"{work}/bronze"),
         silver_path=f"{work}/silver",
         gold=summary_table(spark, f"{work}/gold"),
         checkpoints=f"{work}/checkpoints",
@@ -88,6 +88,6 @@ def frames_to_daily_summary(spark: SparkSession, data: str) -> DataFrame:
 
 def _bronze_files(spark: SparkSession, data: str, work: str) -> BronzeFiles:
     """The recorded bronze, unchanged, in the layout that landing gives it."""
-    bronze = BronzeFiles(f"{work}/bronze")
+    bronze = BronzeFiles(spark, f"{work}/bronze")
     bronze.write(BRONZE_LINES.read_to_parse(spark, data))
     return bronze

@@ -55,7 +55,7 @@ def silver_date_backfill(spark: SparkSession, data: str) -> DataFrame:
 def silver_retention(spark: SparkSession, data: str) -> DataFrame:
     """Fold ticks older than a week into minute bars, and describe silver by date and symbol."""
     silver = silver_upkeep.tiered_silver_table(spark, new_folder(spark, "tiered-silver"))
-    silver_upkeep.append_tiered_ticks(silver, RAW_TICKS.read(spark, data))
+    silver_upkeep.append_tiered_ticks(silver, RAW_TICKS.read(spark, data), "history")
     silver_upkeep.apply_retention(silver)
     figures = ["stored_rows", "tick_count", "high_price", "low_price", "avg_price"]
     return (

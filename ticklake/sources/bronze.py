@@ -17,16 +17,17 @@ from ticklake.sources.lake import LakeTable
 class BronzeFiles:
     """JSON-lines files in ``partition=N`` folders. ``records_per_file`` of 0 sets no limit."""
 
+    spark: SparkSession
     path: str
     records_per_file: int = 0
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """Each ``line`` with its ``partition_id``.
 
         In a folder that a stream wrote, Spark reads only the files of finished batches. The path
         may also be a glob over files that another tool landed.
         """
-        files = spark.read.schema("value string").text(self.path)
+        files = self.spark.read.schema("value string").text(self.path)
         partition = F.col("partition") if "partition" in files.columns else F.lit(None)
         return files.select(
             partition.cast("bigint").alias("partition_id"), F.col("value").alias("line")

@@ -13,6 +13,7 @@ class Database:
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    jdbc_class: str | None = None
     connections: int = 8
 
     def options(self, table: str) -> dict[str, str]:
@@ -22,6 +23,7 @@ class Database:
             "dbtable": table,
             "user": self.user,
             "password": self.password,
+            "driver": self.jdbc_class,
             "batchsize": "10000",
         }
         return {name: value for name, value in options.items() if value is not None}

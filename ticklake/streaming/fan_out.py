@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.ingest import parse_lines
 from ticklake.sources.bronze import BronzeFiles
-from ticklake.sources.lake import BatchSink
+from ticklake.sources.lake import BatchSink, LakeTable
 from ticklake.streaming.alerts import EVERY_SLOT, current_alerts, start_price_alerts
 from ticklake.streaming.averages import current_windows, start_moving_average
 from ticklake.streaming.ingest import start_landing
@@ -19,31 +19,37 @@ from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger
 class Consumers:
     """Bronze landing, moving averages and alerts, given by where each of them writes."""
 
-    bronze: BronzeFiles
+    bronze: BronzeFiles | LakeTable
     averages: BatchSink
     alerts: BatchSink
 
     def start(
-        self, messages: DataFrame, checkpoints: str, trigger: Trigger | None = None
+        self,
+        messages: DataFrame,
+        checkpoints: str,
+        trigger: Trigger | None = None,
+        backlog: DataFrame | None = None,
     ) -> dict[str, StreamingQuery]:
         """Start all three, on their live triggers unless another is given.
 
-        Each has its own folder under ``checkpoints``, so it can fail and restart alone.
+        Each has its own folder under ``checkpoints``, so it can fail and restart alone. Bronze
+        reads ``backlog``, if given: the same topic from its oldest message on.
         """
+        history = messages if backlog is None else backlog
         consumers = {
-            "land-bronze": (start_landing, self.bronze, AS_DATA_ARRIVES),
-            "moving-average": (start_moving_average, self.averages, AS_DATA_ARRIVES),
-            "alerts": (start_price_alerts, self.alerts, EVERY_SLOT),
+            "land-bronze": (start_landing, history, self.bronze, AS_DATA_ARRIVES),
+            "moving-average": (start_moving_average, messages, self.averages, AS_DATA_ARRIVES),
+            "alerts": (start_price_alerts, messages, self.alerts, EVERY_SLOT),
         }
         return {
-            name: start(messages, output, f"{checkpoints}/{name}", trigger or live_trigger)
-            for name, (start, output, live_trigger) in consumers.items()
+            name: start(source, output, f"{checkpoints}/{name}", trigger or live_trigger)
+            for name, (start, source, output, live_trigger) in consumers.items()
         }
 
-    def account(self, spark: SparkSession) -> DataFrame:
+    def account(self) -> DataFrame:
         """Per symbol, the lines, windows and alerts that have been written."""
         outputs = {
-            "landed_lines": parse_lines(self.bronze.read(spark)),
+            "landed_lines": parse_lines(self.bronze.read()),
             "average_windows": current_windows(self.averages.read()),
             "alerts": current_alerts(self.alerts.read()),
         }
