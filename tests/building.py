@@ -56,10 +56,13 @@ def record(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def ticks_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+def tick_rows(rows: Iterable[tuple]) -> list[tuple]:
     """Ticks from ``(symbol, seconds after START, price)``, ingested at once."""
-    ticks = [(symbol, price, START + second, clock(second)) for symbol, second, price in rows]
-    return frame_of(spark, "raw_ticks", ticks)
+    return [(symbol, price, START + second, clock(second)) for symbol, second, price in rows]
+
+
+def ticks_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return frame_of(spark, "raw_ticks", tick_rows(rows))
 
 
 def tick_json(symbol: str | None, second: int | None, price: float | None, **fields) -> str:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.building import awkward_recordings, record
 from ticklake.session import build_session
 
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset and a clock change exposes any dependence on the zone.
@@ -27,6 +29,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the recorded data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def recorded() -> str:
+    """A folder of recorded data."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder of made-up recordings that are full of edge cases."""
+    return awkward_recordings(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of recordings without rows."""
+    return record(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["recorded", "awkward"])
+def data(request) -> str:
+    """Each of the two folders that hold rows."""
+    return request.getfixturevalue(request.param)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.building import awkward_recordings, record
 from tests.comparing import assert_same_table, run_sql
 from ticklake.plans.catalog import PLANS
 from ticklake.plans.equivalent_sql import equivalent_sql
@@ -10,28 +9,13 @@ from ticklake.plans.equivalent_sql import equivalent_sql
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return awkward_recordings(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return record(tmp_path_factory.mktemp("empty"))
-
-
 def check(spark, name, data):
     assert_same_table(PLANS[name](spark, data), run_sql(equivalent_sql(PLANS[name]), data))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_recorded_data(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_awkward_data(spark, awkward, name):
-    check(spark, name, awkward)
+def test_plan_matches_its_sql(spark, data, name):
+    check(spark, name, data)
 
 
 @pytest.mark.parametrize("name", PLANS)

@@ -11,17 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.functions.clock import utc_date
 from ticklake.jobs import bronze_upkeep, gold_upkeep, medallion, quarantine, silver_upkeep
 from ticklake.jobs.wide_silver import rebuild_wide_silver
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks, encode_ticks, frames_in, parse_lines
+from ticklake.operators.summaries import daily_figures
 from ticklake.schemas import FRAME_SCHEMA, TICK_SCHEMA
 from ticklake.settings import Settings, SettingsError
-from ticklake.sources.jdbc import JdbcTable
+from ticklake.sources.jdbc import JdbcLog, JdbcTable
 from ticklake.sources.lake import BatchSink, LakeTable, ReplaceableTable
 from ticklake.streaming import alerts, averages, fan_out, gold, ingest, routing, thresholds
 from ticklake.streaming.deviations import DeviationWatch
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, DRAIN, Trigger
+from ticklake.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -186,8 +189,9 @@ class Commands:
         """Fold the load LOAD_NAME in TICKS_PATH into the summary by event date."""
         summary = gold_upkeep.event_day_table(self.spark, self.settings.path("event-summary"))
         (load_name,) = self.settings.require("LOAD_NAME")
-        if not gold_upkeep.fold_into_summary(summary, usable_ticks(self._stored_ticks()), load_name):
-            logger.warning("The load %s was applied before", load_name)
+        with cached(daily_figures(usable_ticks(self._stored_ticks()), utc_date())) as figures:
+            if not gold_upkeep.fold_into_summary(summary, figures, load_name):
+                logger.warning("The load %s was applied before", load_name)
 
     def repair_averages(self) -> None:
         """Store the changelog's current windows, and correct those that lost late ticks."""
@@ -239,7 +243,7 @@ class Commands:
     def _changelog(self) -> BatchSink:
         name = self.settings.get("MOVING_AVERAGE_TABLE", "moving_average")
         if database := self.settings.database():
-            return JdbcTable(self.spark, database, name)
+            return JdbcLog(self.spark, database, name)
         return averages.window_log(self.spark, f"{self.settings.path('gold')}/{name}")
 
     def _delivery(self) -> BatchSink:

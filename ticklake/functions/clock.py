@@ -49,7 +49,7 @@ def ingest_date() -> Column:
 
 def clock_seconds(clock: Column) -> Column:
     """The epoch seconds of a zoneless timestamp that is read as UTC."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), clock)
+    return (clock - F.expr(_EPOCH)).cast("bigint")
 
 
 def clock_text(moment: Column) -> Column:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.clock import floor_to
 from ticklake.operators.ingest import landable_lines
+from ticklake.operators.offsets import absent_from, packed_offsets
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.bronze import newly_landed
 from ticklake.sources.lake import LakeTable
+from ticklake.workspace import materialize
 
 
 def catch_up(bronze: LakeTable, messages: DataFrame) -> DataFrame:
@@ -14,34 +17,40 @@ def catch_up(bronze: LakeTable, messages: DataFrame) -> DataFrame:
 
     The ``reason`` is ``hole`` if the partition already had a later message, and else ``tail``.
     """
-    landed = bronze.read().select(*MESSAGE_KEY)
-    missing = landable_lines(messages).join(landed, MESSAGE_KEY, "anti")
-    added = bronze.append(newly_landed(missing))
-    ends = landed.groupBy("partition_id").agg(F.max("message_offset").alias("last_offset"))
-    reason = F.when(F.col("message_offset") < F.col("last_offset"), "hole").otherwise("tail")
-    return added.join(ends, "partition_id", "left").select(*MESSAGE_KEY, "line", reason.alias("reason"))
+    landed = materialize(packed_offsets(bronze.read(), last=F.max("message_offset")), "landed")
+    added = bronze.append(newly_landed(landable_lines(absent_from(messages, landed))))
+    ends = materialize(landed.groupBy("partition_id").agg(F.max("last").alias("last")), "ends")
+    reason = F.when(F.col("message_offset") < F.col("last"), "hole").otherwise("tail")
+    explained = added.join(ends, "partition_id", "left")
+    return explained.select(*MESSAGE_KEY, "line", reason.alias("reason"))
 
 
-def compact(bronze: LakeTable) -> None:
-    """Rewrite bronze into few large files with one line per message.
+def compact(bronze: LakeTable, offsets_together: int = 250_000) -> None:
+    """Rewrite bronze into few large files with one line per message, in order of offset.
 
     Of a message's lines the longest is kept, since a copy that differs is usually cut short. The
     new files take over only after they have been read back and found to hold every message.
     """
-    lines = bronze.read()
+    old = bronze.folders()
+    lines = bronze.read_folders(old)
     longest = F.max(F.struct(F.length("line"), "line"))["line"]
-    messages = lines.groupBy("message_offset", "partition_id").agg(
-        longest.alias("line"), F.sum("copies").alias("copies")
+    messages = (
+        lines.groupBy("message_offset", "partition_id")
+        .agg(longest.alias("line"), F.sum("copies").alias("copies"))
+        .repartition("partition_id", floor_to("message_offset", offsets_together))
+        .sortWithinPartitions(*MESSAGE_KEY)
     )
-    staged = bronze.stage(bronze.clustered(messages))
-    before = _census(lines.groupBy(*MESSAGE_KEY).agg(F.sum("copies").alias("copies")))
-    after = _census(bronze.read_staged(staged))
+    new = bronze.stage(messages)
+
+    packed = packed_offsets(lines, copies=F.sum("copies"))
+    before = _census(packed.withColumn("messages", F.bit_count("bits")))
+    after = _census(bronze.read_folders(new).withColumn("messages", F.lit(1)))
     if before != after:
         raise RuntimeError(f"Compaction would change bronze from {before} to {after}")
-    bronze.commit(staged, replacing=bronze.partitions())
+    bronze.commit(new, retired=old)
 
 
-def _census(messages: DataFrame) -> dict[int, tuple[int, int]]:
+def _census(rows: DataFrame) -> dict[int, tuple[int, int]]:
     """The number of messages and of their copies in each topic partition."""
-    counts = messages.groupBy("partition_id").agg(F.count("*"), F.sum("copies"))
-    return {partition: (count, copies) for partition, count, copies in counts.collect()}
+    counts = rows.groupBy("partition_id").sum("messages", "copies")
+    return {partition: (messages, copies) for partition, messages, copies in counts.collect()}

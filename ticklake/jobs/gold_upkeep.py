@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import utc_date
 from ticklake.functions.prices import merged_price_figures
-from ticklake.operators.summaries import daily_figures, moving_average
+from ticklake.operators.summaries import moving_average
 from ticklake.sources.lake import LakeTable, Load
 from ticklake.streaming.averages import WINDOW_SCHEMA, current_windows
-from ticklake.workspace import cached
+from ticklake.workspace import materialize
+
+_WINDOW = ["window_start", "symbol"]
 
 
 def event_day_table(spark: SparkSession, path: str) -> LakeTable:
@@ -20,29 +22,29 @@ def event_day_table(spark: SparkSession, path: str) -> LakeTable:
     return LakeTable(spark, path, schema, partition_by="date")
 
 
-def fold_into_summary(summary: LakeTable, ticks: DataFrame, load_name: str) -> bool:
-    """Add usable ``ticks`` to an :func:`event_day_table`, without reading earlier ticks again.
+def fold_into_summary(summary: LakeTable, figures: DataFrame, load_name: str) -> bool:
+    """Add a load to an :func:`event_day_table`, without reading earlier ticks again.
 
-    Returns False, and changes nothing, if a load of this name was folded in before.
+    ``figures`` are the load's price figures by event date and symbol. They are read twice, so they
+    should be stored. Returns False, and changes nothing, if a load of this name was added before.
     """
     load = Load(load_name)
     if summary.holds(load):
         return False
-    with cached(daily_figures(ticks, utc_date())) as new:
-        dates = summary.partitions_of(new)
-        this_load = F.lit(load_name)
-        untouched = F.count("last_load") == F.count("*")
-        folded = (
-            summary.read(dates)
-            .unionByName(new, allowMissingColumns=True)
-            .groupBy("date", "symbol")
-            .agg(
-                *merged_price_figures(),
-                F.coalesce(F.max("first_load"), this_load).alias("first_load"),
-                F.when(untouched, F.max("last_load")).otherwise(this_load).alias("last_load"),
-            )
+    dates = summary.partitions_of(figures)
+    this_load = F.lit(load_name)
+    untouched = F.count("last_load") == F.count("*")
+    folded = (
+        summary.read(dates)
+        .unionByName(figures, allowMissingColumns=True)
+        .groupBy("date", "symbol")
+        .agg(
+            *merged_price_figures(),
+            F.coalesce(F.max("first_load"), this_load).alias("first_load"),
+            F.when(untouched, F.max("last_load")).otherwise(this_load).alias("last_load"),
         )
-        summary.replace_partitions(summary.clustered(folded), dates, load)
+    )
+    summary.replace_partitions(summary.clustered(folded), dates, load)
     return True
 
 
@@ -53,9 +55,12 @@ def window_table(spark: SparkSession, path: str) -> LakeTable:
 
 
 def store_current_windows(windows: LakeTable, changelog: DataFrame) -> None:
-    """Fill a :func:`window_table` with the newest rows of the moving-average changelog."""
+    """Bring a :func:`window_table` up to the newest rows of the changelog. Repairs are kept."""
     current = _by_date(current_windows(changelog)).withColumn("dropped_ticks", F.lit(0))
-    windows.replace(windows.clustered(current))
+    if windows.partitions():
+        windows.upsert(materialize(_fuller(current, windows).select("new.*"), "windows"), _WINDOW)
+    else:
+        windows.replace(windows.clustered(current))
 
 
 def repair_windows(windows: LakeTable, ticks: DataFrame) -> None:
@@ -63,22 +68,22 @@ def repair_windows(windows: LakeTable, ticks: DataFrame) -> None:
 
     A repaired window has them all, so a second repair finds nothing to do.
     """
-    complete = _by_date(moving_average(ticks)).alias("complete")
-    keys = ["window_start", "symbol"]
-    same_window = [F.col(f"complete.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-    missing = F.col("complete.tick_count") - F.coalesce("stored.tick_count", F.lit(0))
     repaired_before = F.coalesce("stored.dropped_ticks", F.lit(0))
-    streamed = F.when(repaired_before > 0, F.col("streamed_avg")).otherwise(F.col("stored.avg_price"))
-    repairs = (
-        complete.join(windows.read().alias("stored"), same_window, "left")
-        .where(missing > 0)
-        .select(
-            "complete.*",
-            (repaired_before + missing).alias("dropped_ticks"),
-            streamed.alias("streamed_avg"),
-        )
+    streamed = F.when(repaired_before > 0, F.col("streamed_avg"))
+    repairs = _fuller(_by_date(moving_average(ticks)), windows).select(
+        "new.*",
+        (repaired_before + F.col("more_ticks")).alias("dropped_ticks"),
+        streamed.otherwise(F.col("stored.avg_price")).alias("streamed_avg"),
     )
-    windows.upsert(repairs, keys)
+    windows.upsert(materialize(repairs, "repairs"), _WINDOW)
+
+
+def _fuller(rows: DataFrame, windows: LakeTable) -> DataFrame:
+    """The ``new`` rows that count ``more_ticks`` than the ``stored`` row of their window."""
+    same_window = [F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in _WINDOW]
+    paired = rows.alias("new").join(windows.read().alias("stored"), same_window, "left")
+    more = F.col("new.tick_count") - F.coalesce("stored.tick_count", F.lit(0))
+    return paired.withColumn("more_ticks", more).where(more > 0)
 
 
 def _by_date(windows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ticklake.operators.ingest import parse_lines
 from ticklake.operators.summaries import daily_summary
 from ticklake.schemas import SILVER_SCHEMA, TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles
-from ticklake.sources.lake import LakeTable, ReplaceableTable, replace_folder
+from ticklake.sources.lake import LakeTable, ReplaceableTable, replace_table
 from ticklake.sources.topics import Topic
 from ticklake.streaming.ingest import start_landing, start_publishing
 from ticklake.streaming.runtime import DRAIN
@@ -18,7 +18,7 @@ from ticklake.streaming.runtime import DRAIN
 
 def write_silver(ticks: DataFrame, path: str) -> DataFrame:
     """Replace the silver folder with the cleansed ``ticks``, and return it."""
-    return replace_folder(cleanse_ticks(ticks.select(*TICK_FIELDS)), path)
+    return replace_table(cleanse_ticks(ticks.select(*TICK_FIELDS)), path)
 
 
 def rebuild_silver(lines: DataFrame, path: str) -> DataFrame:
@@ -27,8 +27,10 @@ def rebuild_silver(lines: DataFrame, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """All of a silver folder."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    """All of silver, whether this library wrote the folder or it holds plain Parquet files."""
+    if table := LakeTable.open(spark, path):
+        return table.read()
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{path}/*.parquet")
 
 
 def summary_table(spark: SparkSession, path: str) -> LakeTable:

@@ -1,17 +1,17 @@
 """Keeping what cannot become a tick, with the reason, so that producers can be put right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.operators.audit import outcome_shares
 from ticklake.operators.cleanse import cleansing_outcome
 from ticklake.operators.ingest import parse_lines, rejected_frames
-from ticklake.sources.lake import replace_folder
+from ticklake.sources.lake import replace_table
 
 
 def quarantine_frames(frames: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine folder with the invalid ``frames`` and their reasons; return it."""
-    return replace_folder(rejected_frames(frames), path)
+    return replace_table(rejected_frames(frames), path)
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -21,9 +21,9 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     so they are counted without being parsed again.
     """
     judged = parse_lines(lines).select(*lines.columns, cleansing_outcome().alias("outcome"))
-    dropped = replace_folder(judged.where(F.col("outcome") != "kept"), path)
+    dropped = replace_table(judged.where(F.col("outcome") != "kept"), path)
 
-    def entries(rows: DataFrame, outcome, count: int) -> DataFrame:
+    def entries(rows: DataFrame, outcome: Column, count: int) -> DataFrame:
         return rows.select("partition_id", outcome.alias("outcome"), F.lit(count).alias("lines"))
 
     counts = (

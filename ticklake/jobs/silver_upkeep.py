@@ -5,7 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import MINUTE, event_time, floor_to, ingest_clock, ingest_date, utc_date
+from ticklake.functions.clock import (
+    MINUTE,
+    event_time,
+    floor_to,
+    ingest_clock,
+    ingest_date,
+    utc_date,
+)
 from ticklake.functions.prices import merged_price_figures
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks
@@ -13,6 +20,9 @@ from ticklake.schemas import SILVER_SCHEMA, TICK_FIELDS, TICK_SCHEMA
 from ticklake.sources.lake import LakeTable, Load
 from ticklake.workspace import materialize
 
+# As bits, the origins of a tick's copies combine without a sort.
+_ORIGIN_BITS = {"bronze": 1, "topic": 2, "both": 3}
+
 
 def merged_silver_table(spark: SparkSession, path: str) -> LakeTable:
     """Silver that holds each tick once, by event date."""
@@ -22,21 +32,22 @@ def merged_silver_table(spark: SparkSession, path: str) -> LakeTable:
 def merge_ticks(silver: LakeTable, ticks: DataFrame, origin: str) -> None:
     """Merge ``ticks`` into a :func:`merged_silver_table`. Merging them again changes nothing.
 
-    A tick keeps the earliest valid ingest time among its copies. Its ``origin`` turns into
-    ``both`` once it has come from a second source.
+    A tick keeps the earliest valid ingest time among its copies. Its ``origin`` is ``bronze`` or
+    ``topic``, and turns into ``both`` once it has come from each.
     """
     incoming = usable_ticks(ticks).select(*TICK_FIELDS, F.lit(origin).alias("origin"))
     dates = []
     if silver.partitions():
         incoming = materialize(incoming, "incoming-ticks")
         dates = silver.partitions_of(incoming.withColumn("date", utc_date()))
-    first, last = F.min("origin"), F.max("origin")
+    names, bits = F.lit(list(_ORIGIN_BITS)), F.lit(list(_ORIGIN_BITS.values()))
+    origins = F.bit_or(F.map_from_arrays(names, bits)[F.col("origin")])
     merged = (
         incoming.unionByName(silver.read(dates).select(*incoming.columns))
         .groupBy("timestamp", "symbol", "price_usd")
         .agg(
             F.min(ingest_clock()).cast("string").alias("ingest_time"),
-            F.when(first == last, first).otherwise("both").alias("origin"),
+            F.map_from_arrays(bits, names)[origins].alias("origin"),
         )
         .withColumns({"event_time": event_time(), "date": utc_date()})
     )
@@ -49,8 +60,11 @@ def dated_silver_table(spark: SparkSession, path: str) -> LakeTable:
 
 
 def load_dated_silver(silver: LakeTable, ticks: DataFrame) -> None:
-    """Fill a :func:`dated_silver_table` with the usable ``ticks``."""
-    silver.replace(silver.clustered(_dated(ticks)))
+    """Fill a :func:`dated_silver_table` with the usable ``ticks``.
+
+    Ticks are stored roughly as they arrived, so a task meets few dates and needs no shuffle.
+    """
+    silver.replace(_dated(ticks))
 
 
 def reload_dates(silver: LakeTable, messages: DataFrame) -> list[date]:
@@ -61,7 +75,7 @@ def reload_dates(silver: LakeTable, messages: DataFrame) -> list[date]:
     arrival_date = utc_date(F.unix_seconds("appended_at")).alias("ingest_date")
     dates = sorted(silver.partitions_of(messages.select(arrival_date)))
     ticks = _dated(decode_ticks(messages)).where(F.col("ingest_date").isin(dates))
-    silver.replace_partitions(silver.clustered(ticks), dates)
+    silver.replace_partitions(ticks, dates)
     return dates
 
 
@@ -71,16 +85,16 @@ def tiered_silver_table(spark: SparkSession, path: str) -> LakeTable:
     Both tiers share the table, so that one commit stores a day's bars and retires its ticks.
     """
     bar = "high_price double, low_price double, avg_price double, tick_count bigint"
-    return LakeTable(spark, path, f"date date, tier string, {TICK_SCHEMA}, {bar}", partition_by="date")
+    schema = f"date date, tier string, {TICK_SCHEMA}, {bar}"
+    return LakeTable(spark, path, schema, partition_by="date")
 
 
 def append_tiered_ticks(silver: LakeTable, ticks: DataFrame, load_name: str) -> None:
-    """Add the usable ``ticks`` to a :func:`tiered_silver_table`, unless it has this load already."""
+    """Add the usable ``ticks`` to a :func:`tiered_silver_table`, unless it has this load."""
     if silver.holds(Load(load_name)):
         return
     place = [utc_date().alias("date"), F.lit("ticks").alias("tier")]
-    rows = usable_ticks(ticks).select(*TICK_FIELDS, *place)
-    silver.append(silver.clustered(rows), Load(load_name))
+    silver.append(usable_ticks(ticks).select(*TICK_FIELDS, *place), Load(load_name))
 
 
 def apply_retention(silver: LakeTable, keep_days: int = 7) -> None:
@@ -103,7 +117,8 @@ def apply_retention(silver: LakeTable, keep_days: int = 7) -> None:
 
 def as_bars(tiered: DataFrame) -> DataFrame:
     """Rows of both tiers with price figures, a tick being a bar of one."""
-    prices = {name: F.coalesce(name, "price_usd") for name in ("high_price", "low_price", "avg_price")}
+    figures = ("high_price", "low_price", "avg_price")
+    prices = {name: F.coalesce(name, "price_usd") for name in figures}
     return tiered.withColumns({**prices, "tick_count": F.coalesce("tick_count", F.lit(1))})
 
 

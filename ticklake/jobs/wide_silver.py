@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ticklake.operators.audit import top_level_members
+from ticklake.functions.once import computed_once
 from ticklake.operators.cleanse import cleanse_ticks
-from ticklake.operators.ingest import parse_lines
+from ticklake.operators.ingest import is_usual_tick, line_fields, parse_lines
 from ticklake.schemas import TICK_FIELDS
 from ticklake.session import configured
-from ticklake.sources.lake import replace_folder
+from ticklake.sources.lake import replace_table
 from ticklake.workspace import materialize
 
 _SILVER_COLUMNS = (*TICK_FIELDS, "event_time")
@@ -20,25 +20,26 @@ def discover_extra_fields(lines: DataFrame, max_fields: int = 2000) -> list[str]
 
     Fails if there are over ``max_fields``, as happens when a producer uses data for keys.
     """
-    keys = top_level_members(lines).select("key").where(~F.col("key").isin(*_SILVER_COLUMNS))
-    found = [row["key"] for row in keys.distinct().take(max_fields + 1)]
+    names = line_fields(lines.where(~is_usual_tick(F.col("line")))).select("field_name")
+    found = names.where(~F.col("field_name").isin(*_SILVER_COLUMNS)).distinct().take(max_fields + 1)
     if len(found) > max_fields:
         raise ValueError(f"Bronze has over {max_fields} extra keys, too many to become columns")
-    return sorted(found)
+    return sorted(row["field_name"] for row in found)
 
 
 def rebuild_wide_silver(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the silver folder, extra fields included, and count each column's ``filled_rows``.
+    """Replace silver, extra fields included, and count each column's ``filled_rows``.
 
     Extra columns are text, with JSON for any other value, so a field whose type varies loses
     nothing. Keys that differ only in case need ``spark.sql.caseSensitive`` to be read back.
     """
-    extras = discover_extra_fields(lines)
+    schema = StructType([StructField(name, StringType()) for name in discover_extra_fields(lines)])
+    unusual_line = F.when(~is_usual_tick(F.col("line")), F.col("line"))
+    # The parser reserves one column name for itself, so it gets one that no extra field has.
+    extras = F.from_json(unusual_line, schema, {"columnNameOfCorruptRecord": "event_time"})
     with configured(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        silver = cleanse_ticks(parse_lines(lines))
-        extra_schema = StructType([StructField(name, StringType()) for name in extras])
-        silver = silver.withColumn("extras", F.explode(F.array(F.from_json("line", extra_schema))))
-        stored = replace_folder(silver.select(*_SILVER_COLUMNS, "extras.*"), path)
+        silver = cleanse_ticks(parse_lines(lines)).select("*", computed_once({"extras": extras}))
+        stored = replace_table(silver.select(*_SILVER_COLUMNS, "extras.*"), path)
         return materialize(_filled_rows(stored), "filled-rows")
 
 

@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions import json_objects as J
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE
-from ticklake.operators.ingest import landed_line, message_text
+from ticklake.operators.ingest import landed_line, line_fields, message_text
 from ticklake.operators.timeline import Timeline
 from ticklake.schemas import MESSAGE_KEY
 
-# The messages of each topic partition in order.
-OFFSETS = Timeline("message_offset", keys=("partition_id",), block_length=50_000)
-
 # The JSON types that producers are meant to use for the tick fields.
 EXPECTED_TYPES = {
     "symbol": ["string"],
@@ -24,6 +20,9 @@ EXPECTED_TYPES = {
 
 CANDIDATE_DELAYS = (0, 10, MINUTE, FIVE_MINUTES, HOUR, DAY)
 
+# All messages by their arrival in microseconds.
+_ARRIVALS = Timeline("arrival", keys=(), block_length=10 * MINUTE * 1_000_000)
+
 
 def reconcile_landing(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Per partition, the messages that are matched, altered, not landed, skipped or expired.
@@ -54,26 +53,6 @@ def reconcile_landing(messages: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(lines: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between landed ones, with the file just before each."""
-    landed = lines.groupBy("message_offset", "partition_id").agg(F.min("file_path").alias("file"))
-    neighbours = OFFSETS.with_previous(landed, lower="message_offset", file_before="file")
-    lower, higher = F.col("lower"), F.col("message_offset")
-    return neighbours.where(higher - lower > 1).select(
-        "partition_id",
-        (lower + 1).alias("first_missing"),
-        (higher - 1).alias("last_missing"),
-        (higher - lower - 1).alias("missing_count"),
-        "file_before",
-    )
-
-
-def top_level_members(lines: DataFrame) -> DataFrame:
-    """One row per ``key`` and ``token`` of each ``line`` that is a JSON object."""
-    parsed = J.with_json_object(lines, "_object", F.col("line"))
-    return parsed.select(*lines.columns, F.inline(J.members(F.col("_object"))))
-
-
 def schema_drift(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in bronze, and whether the tick schema expects them."""
     name, kind = F.col("field_name"), F.col("json_type")
@@ -81,8 +60,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     for field, kinds in EXPECTED_TYPES.items():
         expected |= (name == field) & kind.isin(kinds)
     return (
-        top_level_members(lines)
-        .groupBy(F.col("key").alias("field_name"), J.json_type(F.col("token")).alias("json_type"))
+        line_fields(lines)
+        .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.count_distinct("file_path").alias("file_count"))
         .withColumn("expected", expected)
     )
@@ -104,13 +83,15 @@ def late_shares(ticks: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> D
         .groupBy(F.unix_micros("appended_at").alias("arrival"), "timestamp")
         .agg(F.count("*").alias("ticks"))
     )
-    timeline = Timeline("arrival", keys=(), block_length=HOUR * 1_000_000)
-    judged = timeline.with_earlier(arrivals, newest=(F.max, F.col("timestamp")))
+    count = F.col("ticks")
+    # Naming the count keeps it in both of the timeline's reads, so they share one shuffle.
+    newest = (F.max, F.when(count > 0, F.col("timestamp")))
+    judged = _ARRIVALS.with_earlier(arrivals, newest=newest)
     lateness = F.try_subtract("newest", "timestamp")
     per_delay = [
         F.struct(
             F.lit(delay).cast("bigint").alias("delay_seconds"),
-            F.coalesce(F.sum(F.when(lateness > delay, F.col("ticks"))), F.lit(0)).alias("late_ticks"),
+            F.coalesce(F.sum(F.when(lateness > delay, count)), F.lit(0)).alias("late_ticks"),
         )
         for delay in delays
     ]

@@ -39,17 +39,16 @@ def bars(ticks: DataFrame, length: int) -> DataFrame:
 
 def candles(ticks: DataFrame, lengths: Sequence[int] = CANDLE_LENGTHS) -> DataFrame:
     """Candles at several resolutions. The longer ones are built from the shortest."""
-    shortest, *longer = sorted(lengths)
-    if any(length % shortest for length in longer):
+    if any(length % min(lengths) for length in lengths):
         raise ValueError("Every candle length must be a multiple of the shortest")
-    fine = bars(ticks, shortest)
     start, length = F.col("bar_start"), F.col("bar_seconds")
-    coarse = (
-        fine.withColumn("bar_seconds", F.explode(F.lit(longer).cast("array<bigint>")))
+    merged = (
+        bars(ticks, min(lengths))
+        .withColumn("bar_seconds", F.explode(F.lit(list(lengths)).cast("array<bigint>")))
         .groupBy((start - F.pmod(start, length)).alias("bar_start"), "symbol", "bar_seconds")
         .agg(F.min("open").alias("open"), F.max("close").alias("close"), *merged_price_figures())
     )
-    return coarse.unionByName(fine.withColumn("bar_seconds", F.lit(shortest))).select(
+    return merged.select(
         "bar_seconds",
         "symbol",
         instant("bar_start"),

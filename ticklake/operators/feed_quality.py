@@ -1,6 +1,6 @@
 """What tick history says about the feed: repeats, wrong clocks, gaps, spikes and stuck prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import (
@@ -18,8 +18,10 @@ from ticklake.functions.clock import (
 from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol
 from ticklake.operators.bars import SECONDS, second_prices
+from ticklake.operators.medians import lower_medians
 from ticklake.operators.runs import runs
 from ticklake.operators.timeline import Timeline
+from ticklake.workspace import materialize
 
 
 def duplicate_impact(ticks: DataFrame) -> DataFrame:
@@ -43,15 +45,16 @@ def duplicate_impact(ticks: DataFrame) -> DataFrame:
 
 def date_drift(ticks: DataFrame) -> DataFrame:
     """Count and mean price per date and symbol, by the ingest clock and by the event clock."""
-    date_pairs = ticks.groupBy("symbol", ingest_date().alias("ingest"), utc_date().alias("event")).agg(
+    clocks = [ingest_date().alias("ingest"), utc_date().alias("event")]
+    date_pairs = ticks.groupBy("symbol", *clocks).agg(
         F.count("*").alias("ticks"), F.sum("price_usd").alias("price_sum")
     )
     by_ingest, by_event = (F.col("date").eqNullSafe(F.col(clock)) for clock in ("ingest", "event"))
 
-    def total(name, condition):
+    def total(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
-    def mean(condition):
+    def mean(condition: Column) -> Column:
         return F.try_divide(total("price_sum", condition), total("ticks", condition))
 
     return (
@@ -132,10 +135,10 @@ def health(
 
     Age is measured from the newest tick of any symbol, so old history can be checked too.
     """
-    now = F.lit(ticks.agg(F.max("timestamp")).first()[0]).cast("bigint")
-    received = ticks.groupBy("symbol").agg(
-        F.count("*").alias("tick_count"), (now - F.max("timestamp")).alias("age_seconds")
-    )
+    figures = [F.count("*").alias("tick_count"), F.max("timestamp").alias("newest")]
+    received = materialize(ticks.groupBy("symbol").agg(*figures), "received")
+    now = F.lit(received.agg(F.max("newest")).first()[0]).cast("bigint")
+    received = received.withColumn("age_seconds", now - F.col("newest"))
     wanted = subscriptions.groupBy(feed_symbol("stream_name", quote).alias("symbol")).agg(
         F.count("*").alias("subscription_count"), F.min("subscribed_at").alias("subscribed_at")
     )
@@ -151,29 +154,16 @@ def health(
 
 
 def spikes(ticks: DataFrame, low: float = 0.9, high: float = 1.1, min_ticks: int = 5) -> DataFrame:
-    """Distinct ticks below ``low`` or above ``high`` times their symbol's median of the hour.
-
-    The exact median is found among an hour's distinct prices, each with its at most 3600 seconds.
-    """
-    prices = ticks.groupBy(floor_to("timestamp", HOUR).alias("hour"), "symbol", "price_usd").agg(
-        F.collect_set("timestamp").alias("seconds")
-    )
-    ordered = Window.partitionBy("hour", "symbol").orderBy("price_usd")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.sum(F.size("seconds"))
-    ranked = prices.withColumns({"rank": count.over(ordered), "ticks": count.over(whole)})
-    median = F.min(F.when(2 * F.col("rank") >= F.col("ticks"), F.col("price_usd"))).over(whole)
-    ratio = F.col("price_usd") / F.col("median_price")
+    """Distinct ticks below ``low`` or above ``high`` times their symbol's exact hourly median."""
+    tick, group = ["symbol", "timestamp", "price_usd"], ["hour", "symbol"]
+    hourly = ticks.select(*tick, floor_to("timestamp", HOUR).alias("hour"))
+    medians = lower_medians(hourly, group, "price_usd").where(F.col("size") >= min_ticks)
+    ratio = F.col("price_usd") / F.col("median")
     return (
-        ranked.withColumn("median_price", median)
-        .where((F.col("ticks") >= min_ticks) & ~ratio.between(low, high))
-        .select(
-            "symbol",
-            F.explode("seconds").alias("timestamp"),
-            "price_usd",
-            "median_price",
-            ratio.alias("ratio"),
-        )
+        hourly.join(materialize(medians.drop("size"), "medians"), group)
+        .where(~ratio.between(low, high))
+        .select(*tick, F.col("median").alias("median_price"), ratio.alias("ratio"))
+        .distinct()
     )
 
 

@@ -94,20 +94,46 @@ def landed_line() -> Column:
 
 
 def landable_lines(messages: DataFrame) -> DataFrame:
-    """Replace ``value`` with its bronze ``line``, JSON or not. Messages without text are skipped."""
+    """Replace ``value`` with its bronze ``line``, JSON or not. Skips messages without text."""
     landable = messages.where(message_text().isNotNull())
     return landable.withColumn("line", landed_line()).drop("value")
 
 
-def _with_tick_fields(rows: DataFrame, source: Column) -> DataFrame:
-    text, usual, tick = F.col("_text"), F.col("_usual"), F.col("_tick")
-    cut_out = F.struct(
-        _first_value(text).alias("symbol"),
-        _between(text, '"price_usd":', ",").cast("double").alias("price_usd"),
-        _between(text, '"timestamp":', ",").cast("bigint").alias("timestamp"),
-        F.substring_index(F.substring_index(text, '"', -2), '"', 1).alias("ingest_time"),
-        F.lit(True).alias("is_object"),
+def is_usual_tick(text: Column) -> Column:
+    """Whether ``text`` is a tick in the producer's own layout, with no field odd or added."""
+    return text.rlike(_USUAL_TICK)
+
+
+def line_fields(lines: DataFrame) -> DataFrame:
+    """One row per top-level ``field_name`` and ``json_type`` of each line that is a JSON object."""
+
+    def field(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+    line, usual = F.col("line"), F.col("_usual")
+    price_type = J.json_type(F.ltrim(_between(line, '"price_usd":', ",")))
+    usual_types = [F.lit("string"), price_type, F.lit("integer"), F.lit("string")]
+    known = F.array(*(field(F.lit(name), kind) for name, kind in zip(TICK_FIELDS, usual_types)))
+    members = J.members(F.col("_object"))
+    found = F.transform(members, lambda member: field(member["key"], J.json_type(member["token"])))
+    return (
+        lines.withColumn("_usual", is_usual_tick(line))
+        .transform(J.with_json_object, "_object", F.when(~usual, line))
+        .withColumn("_fields", F.when(usual, known).otherwise(found))
+        .select(*lines.columns, F.inline_outer("_fields"))
+        .where(F.col("field_name").isNotNull())
     )
+
+
+def _with_tick_fields(rows: DataFrame, source: Column) -> DataFrame:
+    text, tick = F.col("_text"), F.col("_tick")
+    cut_out = {
+        "symbol": _first_value(text),
+        "price_usd": _between(text, '"price_usd":', ",").try_cast("double"),
+        "timestamp": _between(text, '"timestamp":', ",").try_cast("bigint"),
+        "ingest_time": F.substring_index(F.substring_index(text, '"', -2), '"', 1),
+        "is_object": F.lit(True),
+    }
     parsed = {
         "symbol": J.as_text(J.member(tick, "symbol")),
         "price_usd": J.as_number(J.member(tick, "price_usd")),
@@ -117,22 +143,22 @@ def _with_tick_fields(rows: DataFrame, source: Column) -> DataFrame:
     }
     return (
         rows.withColumn("_text", source)
-        .withColumn("_usual", F.when(text.rlike(_USUAL_TICK), cut_out))
-        .transform(J.with_json_object, "_tick", F.when(usual.isNull(), text), TICK_FIELDS)
-        .select(*rows.columns, _usual_or(parsed))
+        .withColumn("_usual", is_usual_tick(text))
+        .transform(J.with_json_object, "_tick", F.when(~F.col("_usual"), text), TICK_FIELDS)
+        .select(*rows.columns, _by_layout(cut_out, parsed))
     )
 
 
 def _inspect_frames(frames: DataFrame) -> DataFrame:
     """Add a frame's feed name, price and event time, and the ``reason`` why it is unusable."""
     text, usual, frame, data = (F.col(name) for name in ("frame", "_usual", "_frame", "_data"))
-    cut_out = F.struct(
-        _first_value(text).alias("stream"),
-        _between(text, '"c":"', '"').cast("double").alias("price_usd"),
-        _between(text, '"E":', ",").cast("bigint").alias("event_millis"),
-        F.lit(True).alias("is_object"),
-        F.lit(True).alias("has_data"),
-    )
+    cut_out = {
+        "stream": _first_value(text),
+        "price_usd": _between(text, '"c":"', '"').try_cast("double"),
+        "event_millis": _between(text, '"E":', ",").try_cast("bigint"),
+        "is_object": F.lit(True),
+        "has_data": F.lit(True),
+    }
     parsed = {
         "stream": J.as_text(J.member(frame, "stream")),
         "price_usd": J.as_numeric(J.member(data, "c")),
@@ -148,17 +174,18 @@ def _inspect_frames(frames: DataFrame) -> DataFrame:
         .when(F.col("event_millis").isNull(), "bad_time")
     )
     return (
-        frames.withColumn("_usual", F.when(text.rlike(_USUAL_FRAME), cut_out))
-        .transform(J.with_json_object, "_frame", F.when(usual.isNull(), text), ["stream", "data"])
+        frames.withColumn("_usual", text.rlike(_USUAL_FRAME))
+        .transform(J.with_json_object, "_frame", F.when(~usual, text), ["stream", "data"])
         .withColumn("_data", J.as_object(J.member(frame, "data"), ["c", "E"]))
-        .select(*frames.columns, _usual_or(parsed))
+        .select(*frames.columns, _by_layout(cut_out, parsed))
         .withColumn("reason", reason)
     )
 
 
-def _usual_or(parsed: Mapping[str, Column]) -> Column:
-    """The fields that were cut out of a usual text, and for any other text the ``parsed`` ones."""
-    return computed_once({name: F.coalesce(f"_usual.{name}", parsed[name]) for name in parsed})
+def _by_layout(cut_out: Mapping[str, Column], parsed: Mapping[str, Column]) -> Column:
+    """The fields that are ``cut_out`` of a usual text, or else the ``parsed`` ones."""
+    usual = F.col("_usual")
+    return computed_once({key: F.when(usual, cut_out[key]).otherwise(parsed[key]) for key in parsed})
 
 
 def _between(text: Column, before: str, after: str) -> Column:

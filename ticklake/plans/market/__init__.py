@@ -10,7 +10,7 @@ from ticklake.operators.clipping import clipped_summary
 from ticklake.operators.correlation import correlated_groups, pair_correlations
 from ticklake.operators.shapes import similar_hours
 from ticklake.plans.inputs import usable_history
-from ticklake.sources.lake import replace_folder
+from ticklake.sources.lake import replace_table
 from ticklake.sources.recordings import RAW_TICKS
 from ticklake.workspace import new_folder
 
@@ -28,7 +28,7 @@ def price_change_history(spark: SparkSession, data: str) -> DataFrame:
 def price_candles(spark: SparkSession, data: str) -> DataFrame:
     """Store minute, five-minute, hourly and daily candles by resolution, and read them."""
     candles = bars.candles(usable_history(spark, data))
-    return replace_folder(candles, new_folder(spark, "candles"), partition_by=["bar_seconds"])
+    return replace_table(candles, new_folder(spark, "candles"), partition_by="bar_seconds")
 
 
 def summary_rollup(spark: SparkSession, data: str) -> DataFrame:

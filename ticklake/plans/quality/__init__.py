@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.jobs.quarantine import quarantine_frames, quarantine_lines
 from ticklake.operators import audit, feed_quality
 from ticklake.operators.coverage import combine_coverage, coverage_summaries
+from ticklake.operators.offsets import offset_gaps
 from ticklake.plans.inputs import topic_ticks, usable_history
-from ticklake.sources.lake import replace_folder
+from ticklake.sources.lake import replace_table
 from ticklake.sources.recordings import (
     BRONZE_LINES,
     FEED_SUBSCRIPTIONS,
@@ -24,7 +25,7 @@ def topic_bronze_reconcile(spark: SparkSession, data: str) -> DataFrame:
 
 def bronze_offset_gaps(spark: SparkSession, data: str) -> DataFrame:
     """The offset ranges missing from bronze, which reveal lost files without the topic."""
-    return audit.offset_gaps(BRONZE_LINES.read(spark, data))
+    return offset_gaps(BRONZE_LINES.read(spark, data))
 
 
 def frame_quarantine(spark: SparkSession, data: str) -> DataFrame:
@@ -88,4 +89,4 @@ def frozen_price_runs(spark: SparkSession, data: str) -> DataFrame:
 def feed_coverage_estimate(spark: SparkSession, data: str) -> DataFrame:
     """Seconds with a price per day, symbol and overall, combined from stored daily summaries."""
     summaries = coverage_summaries(usable_history(spark, data))
-    return combine_coverage(replace_folder(summaries, new_folder(spark, "coverage")))
+    return combine_coverage(replace_table(summaries, new_folder(spark, "coverage")))

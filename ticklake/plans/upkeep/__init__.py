@@ -9,9 +9,8 @@ from ticklake.jobs import bronze_upkeep, gold_upkeep, silver_upkeep
 from ticklake.operators.summaries import moving_average
 from ticklake.plans.inputs import bronze_ticks, daily_changelog, topic_ticks, usable_history
 from ticklake.sources.bronze import bronze_table, newly_landed
-from ticklake.sources.lake import LakeTable
+from ticklake.sources.lake import LakeTable, replace_table
 from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TOPIC_MESSAGES
-from ticklake.streaming.averages import WINDOW_SCHEMA
 from ticklake.workspace import new_folder
 
 _NEW_INGEST_DAYS = 3
@@ -68,14 +67,15 @@ def silver_retention(spark: SparkSession, data: str) -> DataFrame:
 
 def daily_summary_upsert(spark: SparkSession, data: str) -> DataFrame:
     """Fold the three latest ingest days into an event-day summary of all other ticks."""
-    ticks = usable_history(spark, data)
-    days = ticks.select(ingest_date().alias("day")).distinct().orderBy(F.desc("day"))
-    new_days = [row["day"] for row in days.take(_NEW_INGEST_DAYS)]
-    is_new = F.coalesce(ingest_date().isin(new_days), F.lit(False))
+    dates = [ingest_date().alias("day"), utc_date().alias("date")]
+    figures = usable_history(spark, data).groupBy(*dates, "symbol").agg(*price_figures())
+    figures = materialize(figures.withColumn("date", date_text()), "figures")
+    days = figures.select("day").distinct().orderBy(F.desc("day")).take(_NEW_INGEST_DAYS)
+    is_new = F.coalesce(F.col("day").isin([row["day"] for row in days]), F.lit(False))
 
     summary = gold_upkeep.event_day_table(spark, new_folder(spark, "event-days"))
-    gold_upkeep.fold_into_summary(summary, ticks.where(~is_new), "history")
-    gold_upkeep.fold_into_summary(summary, ticks.where(is_new), "latest")
+    gold_upkeep.fold_into_summary(summary, figures.where(~is_new), "history")
+    gold_upkeep.fold_into_summary(summary, figures.where(is_new), "latest")
     outcome = (
         F.when(F.col("first_load") == "latest", "inserted")
         .when(F.col("last_load") == "latest", "updated")
@@ -86,9 +86,8 @@ def daily_summary_upsert(spark: SparkSession, data: str) -> DataFrame:
 
 def moving_average_backfill(spark: SparkSession, data: str) -> DataFrame:
     """Store the five-minute moving average over all usable history, and read it."""
-    table = LakeTable(spark, new_folder(spark, "backfill"), WINDOW_SCHEMA)
-    table.replace(moving_average(usable_history(spark, data).withColumn("event_time", event_time())))
-    return table.read()
+    ticks = usable_history(spark, data).withColumn("event_time", event_time())
+    return replace_table(moving_average(ticks), new_folder(spark, "backfill"))
 
 
 def moving_average_repair(spark: SparkSession, data: str) -> DataFrame:

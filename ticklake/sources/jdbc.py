@@ -1,16 +1,18 @@
-"""Gold tables in a SQL database."""
+"""Gold tables in a SQL database, written and read by the executors in parallel."""
 
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.workspace import cached
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, its login, and how many connections a write may open."""
+    """A JDBC address, its login, and how many connections a job may open at once."""
 
-    url: str
+    url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     jdbc_class: str | None = None
@@ -25,34 +27,62 @@ class Database:
             "password": self.password,
             "driver": self.jdbc_class,
             "batchsize": "10000",
+            "fetchsize": "10000",
         }
         return {name: value for name, value in options.items() if value is not None}
 
+    def read(self, spark: SparkSession, table: str, **options: str | int) -> DataFrame:
+        """A table, with further options of Spark's JDBC source."""
+        return spark.read.format("jdbc").options(**self.options(table), **options).load()
+
+    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+        """Write ``rows`` in one of Spark's save modes."""
+        # A shuffle limits the connections without also limiting the tasks that compute the rows.
+        spread = rows.repartition(self.connections)
+        spread.write.format("jdbc").options(**self.options(table)).mode(mode).save()
+
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table that executors write to in parallel."""
+    """A database table that holds the whole result of a batch job."""
 
     spark: SparkSession
     database: Database
     name: str
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "overwrite")
+        """Make ``rows`` the whole table. The old rows stay until the new ones are computed."""
+        with cached(rows):
+            rows.count()
+            self.database.write(rows, self.name, "overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows. Those that a repeated task wrote twice show once."""
+        return self.database.read(self.spark, self.name).distinct()
+
+
+@dataclass(frozen=True)
+class JdbcLog:
+    """A database table to which a stream appends its micro-batches."""
+
+    spark: SparkSession
+    database: Database
+    name: str
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch with its ``batch_id``, which tells the current row of a key."""
-        self._write(rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), "append")
+        numbered = rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+        self.database.write(numbered, self.name, "append")
 
     def read(self) -> DataFrame:
         """All rows. Those that a repeated task or batch wrote twice show once."""
-        return self.spark.read.format("jdbc").options(**self._options()).load().distinct()
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # A shuffle limits the connections without also limiting the tasks that compute the rows.
-        spread = rows.repartition(self.database.connections)
-        spread.write.format("jdbc").options(**self._options()).mode(mode).save()
-
-    def _options(self) -> dict[str, str]:
-        return self.database.options(self.name)
+        batches = self.database.read(self.spark, f'(SELECT max("batch_id") n FROM {self.name}) t')
+        rows = self.database.read(
+            self.spark,
+            self.name,
+            partitionColumn="batch_id",
+            lowerBound=0,
+            upperBound=(batches.first()[0] or 0) + 1,
+            numPartitions=self.database.connections,
+        )
+        return rows.distinct()

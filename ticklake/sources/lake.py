@@ -1,9 +1,13 @@
-"""Parquet tables that stay readable and whole when a job fails halfway."""
+"""Parquet tables that stay readable and whole when a job fails halfway.
+
+Spark's overwrite mode deletes the old files before it writes the new ones. Here Spark always
+writes to new subfolders, and nothing that exists is altered or deleted.
+"""
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.sources.files import Folder
-from ticklake.workspace import cached
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,39 +47,53 @@ class Load(NamedTuple):
 
 
 class LakeTable:
-    """A Parquet table with one folder per value of ``partition_by``, changed by one writer.
+    """A Parquet table with one folder per value of ``partition_by``, changed by one job at a time.
 
-    Spark writes each change to new subfolders. A small commit file then names the subfolders that
-    make up the table, so a change takes effect entirely or not at all. Existing files are never
-    altered or deleted; :meth:`superseded` lists those that are no longer needed.
+    A small commit file names the subfolders that make up the table, so a change takes effect
+    entirely or not at all. :meth:`superseded` lists the subfolders that are no longer needed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = partition_by
-        self._commits = Folder(spark, f"{self.path}/_commits")
-        self._version = max(
-            (int(name.removesuffix(".json")) for name in self._commits.find("*.json")), default=0
-        )
+        self._root = Folder(spark, self.path)
+        self._commits = _Commits(self._root)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table that was last committed at ``path``, or None if none ever was."""
+        commit = _Commits(Folder(spark, path)).last()
+        if "schema" not in commit:
+            return None
+        return cls(spark, path, StructType.fromJson(commit["schema"]), commit["partition_by"])
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        folders = self._current()["folders"]
-        return self.read_staged(folders if partitions is None else _within(folders, partitions))
+        return self.read_folders(self.folders(partitions))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(self.stage(rows), replacing=self.partitions(), load=load)
+        self.commit(self.stage(rows), self.folders(), load)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection, load: Load | None = None
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``. A partition without rows is emptied."""
+        self.commit(self.stage(rows), self.folders(partitions), load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``rows`` and return them as they were stored."""
         staged = self.stage(rows)
         self.commit(staged, load=load)
-        return self.read_staged(staged)
+        return self.read_folders(staged)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, unless the table has it already."""
@@ -84,50 +101,59 @@ class LakeTable:
         if not self.holds(load):
             self.append(rows, load)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection, load: Load | None = None
-    ) -> None:
-        """Make ``rows`` the content of ``partitions``. A partition without rows is emptied."""
-        self.commit(self.stage(rows), replacing=partitions, load=load)
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with equal ``keys``. Null keys match too.
 
         Only the partitions that ``rows`` touch are rewritten, so ``keys`` must fix the partition.
+        ``rows`` is read several times, so it should be cached or stored.
         """
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            kept = self.read(touched).alias("stored").join(rows.alias("new"), same_key, "anti")
-            self.replace_partitions(self.clustered(kept.unionByName(self._typed(rows))), touched)
+        touched = self.partitions_of(rows)
+        if not touched:
+            return
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+        kept = self.read(touched).alias("stored").join(rows.alias("new"), same_key, "anti")
+        self.replace_partitions(self.clustered(kept.unionByName(rows.to(self.schema))), touched)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to new subfolders, which readers ignore until they are committed."""
-        write = f"w{uuid.uuid4().hex}"
+        write, typed = f"w{uuid.uuid4().hex}", rows.to(self.schema)
         if self.partition_by is None:
-            self._typed(rows).write.parquet(f"{self.path}/write={write}")
-            return [f"write={write}"]
-        labelled = self._typed(rows).withColumn("write", F.lit(write))
-        labelled.write.partitionBy(self.partition_by, "write").parquet(self.path, mode="append")
-        return Folder(self.spark, self.path).find(f"{self.partition_by}=*/write={write}")
-
-    def read_staged(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in subfolders that :meth:`stage` returned."""
-        return read_folders(self.spark, self.path, folders, self.schema)
+            typed.write.parquet(f"{self.path}/write={write}")
+        else:
+            writer = typed.withColumn("write", F.lit(write)).write.mode("append")
+            writer.partitionBy(self.partition_by, "write").parquet(self.path)
+        return self._written(write)
 
     def commit(
-        self, staged: Sequence[str], replacing: Collection = (), load: Load | None = None
+        self, staged: Collection[str], retired: Collection[str] = (), load: Load | None = None
     ) -> None:
-        """In one step, empty the partitions in ``replacing`` and add the ``staged`` subfolders."""
-        current = self._current()
-        replaced = _within(current["folders"], replacing)
-        folders = sorted(set(current["folders"]).difference(replaced).union(staged))
-        loads = current["loads"] | ({load.name: load.number} if load else {})
-        changed = {"folders": folders, "loads": loads}
-        if changed != current:
-            self._commits.write_text(f"{self._version + 1}.json", json.dumps(changed))
+        """In one step, add the ``staged`` subfolders and take out the ``retired`` ones."""
+        last = self._commits.last()
+        commit = {
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "folders": sorted(set(last["folders"]).difference(retired).union(staged)),
+            "loads": last["loads"] | ({load.name: load.number} if load else {}),
+        }
+        if commit != last:
+            self._commits.add(commit)
+
+    def folders(self, partitions: Collection | None = None) -> list[str]:
+        """The subfolders that hold the current rows, of all partitions or of the given ones."""
+        folders = self._commits.last()["folders"]
+        if partitions is None:
+            return folders
+        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in folders if _partition_of(folder) in names]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some subfolders, committed or not."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return _read_paths(self.spark, paths, self.schema, self.partition_by and self.path)
+
+    def superseded(self) -> list[str]:
+        """Subfolders that are no part of the table. They can go once no job is using them."""
+        return sorted(set(self._written("*")).difference(self.folders()))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` to give few large files. Spark splits a partition that is too large."""
@@ -135,44 +161,31 @@ class LakeTable:
 
     def partitions(self) -> set[str]:
         """The partition values that hold rows, as they are spelled in folder names."""
-        return {_partition_of(folder) for folder in self._current()["folders"]}
+        return {_partition_of(folder) for folder in self.folders()}
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that ``rows`` would be stored under."""
+        """The partition values that ``rows`` would be stored under, one for each folder."""
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
         return [row[0] for row in rows.select(value).distinct().collect()]
 
     def last_load(self, name: str) -> int | None:
         """The number of the last committed load with this name."""
-        return self._current()["loads"].get(name)
+        return self._commits.last()["loads"].get(name)
 
     def holds(self, load: Load) -> bool:
         """Whether ``load`` was committed."""
         last = self.last_load(load.name)
         return last is not None and last >= load.number
 
-    def superseded(self) -> list[str]:
-        """Subfolders that are no part of the table. They can go once no job is using them."""
-        pattern = f"{self.partition_by}=*/write=*" if self.partition_by else "write=*"
-        unused = set(Folder(self.spark, self.path).find(pattern)) - set(self._current()["folders"])
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema)
-
-    def _current(self) -> dict:
-        while self._commits.exists(f"{self._version + 1}.json"):
-            self._version += 1
-        if self._version == 0:
-            return {"folders": [], "loads": {}}
-        return json.loads(self._commits.read_text(f"{self._version}.json"))
+    def _written(self, write: str) -> list[str]:
+        parent = f"{self.partition_by}=*/" if self.partition_by else ""
+        return self._root.find(f"{parent}write={write}")
 
 
 class BatchLog:
     """A stream's output as Parquet, one folder per micro-batch.
 
-    A batch that is delivered again takes the place of its first attempt, and readers see only
-    finished batches.
+    Of a batch that was delivered more than once, readers see the last attempt that finished.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -180,39 +193,59 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._with_batch_id = StructType.fromDDL(f"batch_id bigint, {schema}")
+        self._root = Folder(spark, self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.to(self.schema).write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+        """Write a micro-batch."""
+        attempt = len(self._root.find(f"batch_id={batch_id}/attempt=*"))
+        writer = rows.to(self.schema).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt:04}")
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
-        markers = Folder(self.spark, self.path).find("batch_id=*/_SUCCESS")
-        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return read_folders(self.spark, self.path, finished, self._with_batch_id)
+        markers = self._root.find("batch_id=*/attempt=*/_SUCCESS")
+        last_attempts = dict(marker.split("/")[:2] for marker in markers)
+        paths = [f"{self.path}/{batch}/{attempt}" for batch, attempt in last_attempts.items()]
+        return _read_paths(self.spark, paths, self._with_batch_id, self.path)
 
 
-def read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
-) -> DataFrame:
-    """Read some subfolders of a partitioned Parquet folder, or none."""
-    if not folders:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-    reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole :class:`LakeTable` at ``path``, and return what it now holds."""
+    table = LakeTable(rows.sparkSession, path, rows.schema, partition_by)
+    table.replace(rows)
+    return table.read()
 
 
-def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rebuild a plain Parquet folder, which any tool can read, and return what it now holds."""
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+class _Commits:
+    """Numbered JSON files, of which the highest describes a table."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+        names = (path.removeprefix("_commits/") for path in root.find("_commits/*.json"))
+        self._number = max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def last(self) -> dict:
+        while self._root.exists(f"_commits/{self._number + 1}.json"):
+            self._number += 1
+        if self._number == 0:
+            return {"folders": [], "loads": {}}
+        return json.loads(self._root.read_text(f"_commits/{self._number}.json"))
+
+    def add(self, commit: dict) -> None:
+        self._root.create("_commits")
+        self._root.write_text(f"_commits/{self._number + 1}.json", json.dumps(commit))
+
+
+def _read_paths(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, partition_root: str | None
+) -> DataFrame:
+    if not paths:
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    options = {"basePath": partition_root} if partition_root else {}
+    return spark.read.schema(schema).options(**options).parquet(*paths).to(schema)
 
 
 def _partition_of(folder: str) -> str:
     parent, _, _ = folder.rpartition("/")
     return unquote(parent.partition("=")[2]) if parent else _NULL_PARTITION
-
-
-def _within(folders: Sequence[str], partitions: Collection) -> list[str]:
-    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in names]

@@ -11,6 +11,7 @@ from ticklake.operators.ingest import decode_ticks
 from ticklake.operators.summaries import daily_figures
 from ticklake.sources.lake import BatchLog, BatchSink, LakeTable
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch
+from ticklake.workspace import cached
 
 # Sessions are merged before the shuffle, so a busy symbol's ticks do not all meet in one task.
 _MERGE_SESSIONS_EARLY = {
@@ -134,4 +135,8 @@ def _watermarked_ticks(messages: DataFrame) -> DataFrame:
 def _start_upserts(
     rows: DataFrame, table: LakeTable, keys: list[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    return each_batch(rows, lambda changed, _: table.upsert(changed, keys), checkpoint, trigger, "update")
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            table.upsert(changed, keys)
+
+    return each_batch(rows, upsert, checkpoint, trigger, "update")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.clock import HOUR, MINUTE
-from ticklake.operators.audit import OFFSETS
 from ticklake.operators.cleanse import arrival_lag, usable_ticks
 from ticklake.operators.ingest import decode_ticks
+from ticklake.operators.offsets import OFFSETS
 from ticklake.schemas import MESSAGE_KEY, SILVER_SCHEMA, TICK_SCHEMA
 from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, Carryover, Trigger, each_batch

@@ -26,7 +26,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a written copy, which outlives any executor."""
+    """Cut the lineage of ``rows`` with a written copy, which outlives any executor.
+
+    Spark knows the copy's size when it plans a join. It broadcasts a copy that is within
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
