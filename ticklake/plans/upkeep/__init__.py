@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import date_text, event_time, ingest_date
-from ticklake.functions.prices import merged_price_figures
+from ticklake.functions.clock import date_text, event_time, ingest_date, utc_date
+from ticklake.functions.prices import merged_price_figures, price_figures
 from ticklake.jobs import bronze_upkeep, gold_upkeep, silver_upkeep
 from ticklake.operators.summaries import moving_average
 from ticklake.plans.inputs import bronze_ticks, daily_changelog, topic_ticks, usable_history
 from ticklake.sources.bronze import bronze_table, newly_landed
 from ticklake.sources.lake import LakeTable, replace_table
 from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TOPIC_MESSAGES
-from ticklake.workspace import new_folder
+from ticklake.workspace import materialize, new_folder
 
 _NEW_INGEST_DAYS = 3
 
