@@ -6,18 +6,13 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 
-from ticklake.commands import Commands
+from ticklake.commands import BatchJobs, StreamingJobs
 from ticklake.plans.catalog import PLANS
 from ticklake.session import build_session
 from ticklake.settings import Settings, SettingsError
+from ticklake.sources.lake import LakeTable
 from ticklake.streaming.runtime import ProgressLog, supervise
 
-JOBS = {
-    name.replace("_", "-"): method
-    for name, method in vars(Commands).items()
-    if inspect.isfunction(method) and not name.startswith("_")
-}
-
 
 def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
     """Run one job or plan."""
@@ -31,21 +26,25 @@ def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def _run_job(arguments: argparse.Namespace, settings: Settings) -> None:
+def _run_streaming_job(arguments: argparse.Namespace, settings: Settings) -> None:
+    spark = build_session(f"ticklake {arguments.command}", settings.spark_settings())
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        supervise(arguments.job(StreamingJobs(spark, settings, arguments.drain)))
+    finally:
+        spark.streams.removeListener(progress)
+
+
+def _run_batch_job(arguments: argparse.Namespace, settings: Settings) -> None:
     spark = build_session(f"ticklake {arguments.command}", settings.spark_settings())
-    queries = JOBS[arguments.command](Commands(spark, settings, arguments.drain))
-    if queries:
-        progress = ProgressLog()
-        spark.streams.addListener(progress)
-        try:
-            supervise(queries)
-        finally:
-            spark.streams.removeListener(progress)
+    arguments.job(BatchJobs(spark, settings))
 
 
 def _run_plan(arguments: argparse.Namespace, settings: Settings) -> None:
     storage = settings.spark_settings(arguments.data, arguments.output or "")
-    result = PLANS[arguments.name](build_session(f"ticklake {arguments.name}", storage), arguments.data)
+    spark = build_session(f"ticklake {arguments.name}", storage)
+    result = PLANS[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -57,26 +56,48 @@ def _list_plans(arguments: argparse.Namespace, settings: Settings) -> None:
         print(f"{name:28}{_summary(plan)}")
 
 
+def _list_folders(arguments: argparse.Namespace, settings: Settings) -> None:
+    spark = build_session("ticklake folders", settings.spark_settings(arguments.table))
+    table = LakeTable.open(spark, arguments.table)
+    if table is None:
+        raise SettingsError(f"There is no lake table at {arguments.table}")
+    for folder in table.superseded() if arguments.superseded else table.folders():
+        print(f"{table.path}/{folder}")
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="ticklake", description="Run a job of the tick lake. Settings come from the environment."
-    )
+    description = "Run a job of the tick lake. Settings come from the environment."
+    parser = argparse.ArgumentParser(prog="ticklake", description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, method in JOBS.items():
-        job = commands.add_parser(name, help=_summary(method), description=_summary(method))
-        job.set_defaults(run=_run_job, drain=False)
-        if inspect.signature(method).return_annotation is not None:
-            job.add_argument("--drain", action="store_true", help="stop once caught up")
 
-    plan = commands.add_parser("run", help="Run a plan over a folder of recorded data.")
+    def add(name: str, summary: str, **defaults) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(**defaults)
+        return command
+
+    for name, job in _jobs(StreamingJobs).items():
+        stream = add(name, _summary(job), run=_run_streaming_job, job=job)
+        stream.add_argument("--drain", action="store_true", help="stop once caught up")
+    for name, job in _jobs(BatchJobs).items():
+        add(name, _summary(job), run=_run_batch_job, job=job)
+
+    add("plans", "List the plans.", run=_list_plans)
+    plan = add("run", "Run a plan over recorded data or over silver.", run=_run_plan)
     plan.add_argument("name", choices=PLANS, metavar="PLAN")
-    plan.add_argument("data", help="the folder of recordings")
-    plan.add_argument("--output", help="a new folder for the result; by default some rows are shown")
-    plan.set_defaults(run=_run_plan)
+    plan.add_argument("data", help="a folder of recordings, or the silver folder")
+    plan.add_argument("--output", help="a new folder for the result; else some rows are shown")
 
-    commands.add_parser("plans", help="List the plans.").set_defaults(run=_list_plans)
+    folders = add("folders", "List the Parquet folders that make up a table.", run=_list_folders)
+    folders.add_argument("table", help="the path of a lake table")
+    folders.add_argument("--superseded", action="store_true", help="list those no longer needed")
     return parser
 
 
+def _jobs(group: type) -> dict[str, Callable]:
+    """The public methods of ``group`` under their command names."""
+    members = vars(group).items()
+    return {name.replace("_", "-"): job for name, job in members if not name.startswith("_")}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]

@@ -1,7 +1,7 @@
 """The jobs of a deployment, each wired from its source to its sink by the settings.
 
-A command looks up everything it needs before it reads or writes, so a missing setting stops it at
-the start. A streaming command returns its queries.
+Every public method of the two classes is a command. It looks up all that it needs before it
+writes anything, so a missing setting stops it at the start.
 """
 
 import logging
@@ -21,6 +21,7 @@ from ticklake.schemas import FRAME_SCHEMA, TICK_SCHEMA
 from ticklake.settings import Settings, SettingsError
 from ticklake.sources.jdbc import JdbcLog, JdbcTable
 from ticklake.sources.lake import BatchSink, LakeTable, ReplaceableTable
+from ticklake.sources.topics import requiring_offsets
 from ticklake.streaming import alerts, averages, fan_out, gold, ingest, routing, thresholds
 from ticklake.streaming.deviations import DeviationWatch
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, DRAIN, Trigger
@@ -32,115 +33,149 @@ Queries = dict[str, StreamingQuery]
 
 
 @dataclass(frozen=True)
-class Commands:
-    """Every public method is a command. With ``drain``, streams stop once they have caught up."""
+class StreamingJobs:
+    """Jobs that run until they are stopped or, with ``drain``, until they have caught up."""
 
     spark: SparkSession
     settings: Settings
-    drain: bool = False
+    drain: bool
 
     def publish(self) -> Queries:
         """Normalize exchange frames and publish them to the topic as ticks."""
         topic, checkpoint = self.settings.topic(), self.settings.checkpoint("publish")
-        quote = self.settings.quote_currency()
-        query = ingest.start_publishing(self._frames(), topic, checkpoint, self._trigger(), quote)
+        frames, quote = _frame_stream(self.spark, self.settings), self.settings.quote_currency()
+        query = ingest.start_publishing(frames, topic, checkpoint, self._trigger(), quote)
         return {"publish": query}
 
     def land_bronze(self) -> Queries:
         """Land the topic in bronze, unchecked."""
         bronze = self.settings.bronze(self.spark)
-        return self._follow("land-bronze", ingest.start_landing, bronze, first_offsets="earliest")
-
-    def silver(self) -> None:
-        """Rebuild silver from all of bronze."""
-        path = self.settings.path("silver")
-        medallion.rebuild_silver(self.settings.bronze(self.spark).read(), path)
-
-    def wide_silver(self) -> None:
-        """Rebuild silver, keeping the fields that producers have added."""
-        path = self.settings.path("silver")
-        filled = rebuild_wide_silver(self.settings.bronze(self.spark).read(), path)
-        logger.info("Filled rows per column: %s", dict(filled.collect()))
-
-    def daily_summary(self) -> None:
-        """Replace the gold daily summary from silver."""
-        medallion.publish_daily_summary(self.spark, self.settings.path("silver"), self._summary())
-
-    def chain(self) -> None:
-        """Carry the waiting frames through topic, bronze and silver to the daily summary."""
-        chain = medallion.Chain(
-            topic=self.settings.topic("earliest"),
-            bronze=self.settings.bronze(self.spark),
-            silver_path=self.settings.path("silver"),
-            gold=self._summary(),
-            checkpoints=self.settings.path("checkpoint"),
-            quote=self.settings.quote_currency(),
-        )
-        chain.run(self._frames())
+        return self._start("land-bronze", ingest.start_landing, self._topic("earliest"), bronze)
 
     def moving_average(self) -> Queries:
         """Append each symbol's sliding five-minute mean to the gold changelog."""
-        return self._follow("moving-average", averages.start_moving_average, self._changelog())
+        log = _changelog(self.spark, self.settings)
+        return self._start("moving-average", averages.start_moving_average, self._topic(), log)
 
     def alerts(self) -> Queries:
         """Every 30 seconds, post each symbol's price change to the webhook."""
-        start = alerts.start_price_alerts
-        return self._follow("alerts", start, self._delivery(), live_trigger=alerts.EVERY_SLOT)
+        start, delivery = alerts.start_price_alerts, self._delivery()
+        return self._start("alerts", start, self._topic(), delivery, live=alerts.EVERY_SLOT)
 
     def consumers(self) -> Queries:
         """Run land-bronze, moving-average and alerts side by side."""
         consumers = fan_out.Consumers(
-            self.settings.bronze(self.spark), self._changelog(), self._delivery()
+            bronze=self.settings.bronze(self.spark),
+            averages=_changelog(self.spark, self.settings),
+            alerts=self._delivery(),
         )
         return consumers.start(
-            self.settings.topic().stream(self.spark),
+            self._topic(),
             self.settings.path("checkpoint"),
             trigger=DRAIN if self.drain else None,
-            backlog=self.settings.topic("earliest").stream(self.spark),
+            backlog=self._topic("earliest"),
         )
 
     def silver_feed(self) -> Queries:
         """Feed silver straight from the topic, storing resent ticks once."""
         silver = routing.silver_log(self.spark, self.settings.path("live-silver"))
         set_aside = routing.set_aside_log(self.spark, self.settings.path("set-aside"))
-        return self._follow("silver-feed", routing.start_silver_feed, silver, set_aside)
+        messages = requiring_offsets(self._topic())
+        return self._start("silver-feed", routing.start_silver_feed, messages, silver, set_aside)
 
     def live_summary(self) -> Queries:
         """Keep a daily summary current by upserts."""
         table = gold.live_summary_table(self.spark, self.settings.path("live-summary"))
-        return self._follow("live-summary", gold.start_daily_summary, table)
+        return self._start("live-summary", gold.start_daily_summary, self._topic(), table)
 
     def latest_prices(self) -> Queries:
         """Keep a table of current prices."""
         table = gold.latest_price_table(self.spark, self.settings.path("latest-prices"))
-        return self._follow("latest-prices", gold.start_latest_prices, table)
+        return self._start("latest-prices", gold.start_latest_prices, self._topic(), table)
 
     def candles(self) -> Queries:
         """Append each one-minute candle when it is final."""
         log = gold.candle_log(self.spark, self.settings.path("candles"))
-        return self._follow("candles", gold.start_candles, log)
+        return self._start("candles", gold.start_candles, self._topic(), log)
 
     def silences(self) -> Queries:
         """Append a notice when a symbol falls silent for five minutes."""
         log = gold.silence_log(self.spark, self.settings.path("silences"))
-        return self._follow("silences", gold.start_silence_notices, log)
+        return self._start("silences", gold.start_silence_notices, self._topic(), log)
 
     def threshold_alerts(self) -> Queries:
         """Append an alert when a price is one percent from the last one reported."""
         log = thresholds.threshold_alert_log(self.spark, self.settings.path("threshold-alerts"))
-        return self._follow("threshold-alerts", thresholds.start_threshold_alerts, log)
+        messages = requiring_offsets(self._topic())
+        return self._start("threshold-alerts", thresholds.start_threshold_alerts, messages, log)
 
     def deviations(self) -> Queries:
         """Flag ticks that stray from their last completed moving average."""
         checkpoint = self.settings.checkpoint("deviations")
         watch = DeviationWatch(self.spark, self.settings.path("deviations"), checkpoint)
-        return {"deviations": watch.start(self.settings.topic().stream(self.spark), self._trigger())}
+        return {"deviations": watch.start(self._topic(), self._trigger())}
 
     def late_ticks(self) -> Queries:
         """Route ticks that are over a minute out of order to a side output."""
         main = routing.routed_tick_log(self.spark, self.settings.path("ordered-ticks"))
         late = routing.routed_tick_log(self.spark, self.settings.path("late-ticks"))
-        return self._follow("late-ticks", routing.start_late_routing, main, late)
+        messages = requiring_offsets(self._topic())
+        return self._start("late-ticks", routing.start_late_routing, messages, main, late)
+
+    def _start(
+        self,
+        job: str,
+        start: Callable[..., StreamingQuery],
+        messages: DataFrame,
+        *outputs: BatchSink,
+        live: Trigger = AS_DATA_ARRIVES,
+    ) -> Queries:
+        return {job: start(messages, *outputs, self.settings.checkpoint(job), self._trigger(live))}
+
+    def _topic(self, first_offsets: str = "latest") -> DataFrame:
+        return self.settings.topic(first_offsets).stream(self.spark)
+
+    def _trigger(self, live: Trigger = AS_DATA_ARRIVES) -> Trigger:
+        return DRAIN if self.drain else live
+
+    def _delivery(self) -> BatchSink:
+        receipts = self.settings.path("alerts")
+        return alerts.AlertDelivery(self.spark, receipts, self.settings.webhook())
+
+
+@dataclass(frozen=True)
+class BatchJobs:
+    """Jobs that run once. Each can be run again after it has failed or finished."""
+
+    spark: SparkSession
+    settings: Settings
+
+    def silver(self) -> None:
+        """Rebuild silver from all of bronze."""
+        path = self.settings.path("silver")
+        medallion.rebuild_silver(self._bronze_lines(), path)
+
+    def wide_silver(self) -> None:
+        """Rebuild silver, keeping the fields that producers have added."""
+        path = self.settings.path("silver")
+        filled = rebuild_wide_silver(self._bronze_lines(), path)
+        logger.info("Filled rows per column: %s", dict(filled.collect()))
+
+    def daily_summary(self) -> None:
+        """Replace the gold daily summary from silver."""
+        medallion.publish_daily_summary(self.spark, self.settings.path("silver"), self._summary())
+
+    def chain(self) -> None:
+        """Carry the waiting frames through topic, bronze and silver to the daily summary."""
+        chain = medallion.Chain(
+            topic=self.settings.topic("earliest"),
+            bronze=self.settings.bronze(self.spark),
+            silver_path=self.settings.path("silver"),
+            gold=self._summary(),
+            checkpoints=self.settings.path("checkpoint"),
+            quote=self.settings.quote_currency(),
+        )
+        chain.run(_frame_stream(self.spark, self.settings))
 
     def republish(self) -> None:
         """Publish the stored ticks in TICKS_PATH to the topic."""
@@ -148,39 +183,46 @@ class Commands:
 
     def catch_up(self) -> None:
         """Land the topic messages that bronze lacks."""
-        added = bronze_upkeep.catch_up(self._bronze_table(), self._retained_messages())
+        added = bronze_upkeep.catch_up(self._bronze_table(), requiring_offsets(self._messages()))
         logger.info("Lines added: %s", dict(added.groupBy("reason").count().collect()))
 
     def compact(self) -> None:
         """Rewrite bronze into few large files with one line per message."""
         bronze_upkeep.compact(self._bronze_table())
 
+    def quarantine_frames(self) -> None:
+        """Quarantine the frames in FRAMES_PATH that cannot become ticks."""
+        path = self.settings.path("frame-quarantine")
+        frames = self.spark.read.schema(FRAME_SCHEMA).parquet(self.settings.path("frames"))
+        rejected = quarantine.quarantine_frames(frames, path)
+        logger.info("Frames rejected: %s", dict(rejected.groupBy("reason").count().collect()))
+
     def quarantine_lines(self) -> None:
         """Quarantine the bronze lines that cleansing drops."""
         path = self.settings.path("line-quarantine")
-        report = quarantine.quarantine_lines(self.settings.bronze(self.spark).read(), path)
+        report = quarantine.quarantine_lines(self._bronze_lines(), path)
         logger.info("Lines: %s", dict(report.groupBy("outcome").sum("line_count").collect()))
 
     def merge_silver(self) -> None:
         """Merge the topic into silver without repeats. The first run starts from bronze."""
         silver = silver_upkeep.merged_silver_table(self.spark, self.settings.path("merged-silver"))
-        ticks = decode_ticks(self._retained_messages())
+        ticks = decode_ticks(self._messages())
         if not silver.partitions():
-            silver_upkeep.merge_ticks(silver, self._bronze_ticks(), origin="bronze")
+            silver_upkeep.merge_ticks(silver, parse_lines(self._bronze_lines()), origin="bronze")
         silver_upkeep.merge_ticks(silver, ticks, origin="topic")
 
     def reload_silver(self) -> None:
         """Reload the ingest dates that the topic covers. The first run starts from bronze."""
         silver = silver_upkeep.dated_silver_table(self.spark, self.settings.path("dated-silver"))
-        messages = self._retained_messages()
+        messages = self._messages()
         if not silver.partitions():
-            silver_upkeep.load_dated_silver(silver, self._bronze_ticks())
+            silver_upkeep.load_dated_silver(silver, parse_lines(self._bronze_lines()))
         logger.info("Dates reloaded: %s", silver_upkeep.reload_dates(silver, messages))
 
     def retention(self) -> None:
         """Add the load LOAD_NAME in TICKS_PATH to tiered silver, if set; fold old ticks to bars."""
         silver = silver_upkeep.tiered_silver_table(self.spark, self.settings.path("tiered-silver"))
-        keep_days = int(self.settings.get("RETENTION_DAYS", "7"))
+        keep_days = self.settings.number("RETENTION_DAYS", silver_upkeep.KEEP_DAYS)
         if load_name := self.settings.get("LOAD_NAME"):
             silver_upkeep.append_tiered_ticks(silver, self._stored_ticks(), load_name)
         silver_upkeep.apply_retention(silver, keep_days)
@@ -193,45 +235,39 @@ class Commands:
             if not gold_upkeep.fold_into_summary(summary, figures, load_name):
                 logger.warning("The load %s was applied before", load_name)
 
+    def backfill_averages(self) -> None:
+        """Store the moving average over all of silver, replacing an earlier backfill."""
+        path = self.settings.path("average-history")
+        gold_upkeep.backfill_averages(self._silver_ticks(), path)
+
+    def backfill_candles(self) -> None:
+        """Store minute, five-minute, hourly and daily candles over all of silver."""
+        path = self.settings.path("candle-history")
+        gold_upkeep.backfill_candles(self._silver_ticks(), path)
+
     def repair_averages(self) -> None:
         """Store the changelog's current windows, and correct those that lost late ticks."""
         windows = gold_upkeep.window_table(self.spark, self.settings.path("windows"))
-        ticks = decode_ticks(self._retained_messages())
-        gold_upkeep.store_current_windows(windows, self._changelog().read())
+        ticks = decode_ticks(self._messages())
+        gold_upkeep.store_current_windows(windows, _changelog(self.spark, self.settings).read())
         gold_upkeep.repair_windows(windows, ticks)
 
-    def _follow(
-        self,
-        job: str,
-        start: Callable[..., StreamingQuery],
-        *outputs,
-        live_trigger: Trigger = AS_DATA_ARRIVES,
-        first_offsets: str = "latest",
-    ) -> Queries:
-        topic, checkpoint = self.settings.topic(first_offsets), self.settings.checkpoint(job)
-        return {job: start(topic.stream(self.spark), *outputs, checkpoint, self._trigger(live_trigger))}
-
-    def _trigger(self, live_trigger: Trigger = AS_DATA_ARRIVES) -> Trigger:
-        return DRAIN if self.drain else live_trigger
-
-    def _frames(self) -> DataFrame:
-        if name := self.settings.get("KAFKA_FRAMES_TOPIC"):
-            return frames_in(self.settings.kafka_topic(name, "earliest").stream(self.spark))
-        return self.spark.readStream.schema(FRAME_SCHEMA).parquet(self.settings.path("frames"))
-
-    def _retained_messages(self) -> DataFrame:
+    def _messages(self) -> DataFrame:
         return self.settings.topic().read(self.spark)
 
     def _stored_ticks(self) -> DataFrame:
         return self.spark.read.schema(TICK_SCHEMA).parquet(self.settings.path("ticks"))
 
-    def _bronze_ticks(self) -> DataFrame:
-        return parse_lines(self.settings.bronze(self.spark).read())
+    def _bronze_lines(self) -> DataFrame:
+        return self.settings.bronze(self.spark).read()
+
+    def _silver_ticks(self) -> DataFrame:
+        return usable_ticks(medallion.read_silver(self.spark, self.settings.path("silver")))
 
     def _bronze_table(self) -> LakeTable:
         bronze = self.settings.bronze(self.spark)
         if not isinstance(bronze, LakeTable):
-            raise SettingsError("This job needs each line's offset, so BRONZE_FORMAT must be 'table'")
+            raise SettingsError("This job needs each line's offset: BRONZE_FORMAT must be 'table'")
         return bronze
 
     def _summary(self) -> ReplaceableTable:
@@ -240,11 +276,15 @@ class Commands:
             return JdbcTable(self.spark, database, name)
         return medallion.summary_table(self.spark, f"{self.settings.path('gold')}/{name}")
 
-    def _changelog(self) -> BatchSink:
-        name = self.settings.get("MOVING_AVERAGE_TABLE", "moving_average")
-        if database := self.settings.database():
-            return JdbcLog(self.spark, database, name)
-        return averages.window_log(self.spark, f"{self.settings.path('gold')}/{name}")
 
-    def _delivery(self) -> BatchSink:
-        return alerts.AlertDelivery(self.spark, self.settings.path("alerts"), self.settings.webhook())
+def _frame_stream(spark: SparkSession, settings: Settings) -> DataFrame:
+    if name := settings.get("KAFKA_FRAMES_TOPIC"):
+        return frames_in(settings.kafka_topic(name, "earliest").stream(spark))
+    return spark.readStream.schema(FRAME_SCHEMA).parquet(settings.path("frames"))
+
+
+def _changelog(spark: SparkSession, settings: Settings) -> BatchSink:
+    name = settings.get("MOVING_AVERAGE_TABLE", "moving_average")
+    if database := settings.database():
+        return JdbcLog(spark, database, name)
+    return averages.window_log(spark, f"{settings.path('gold')}/{name}")

@@ -44,7 +44,7 @@ def member(json_object: Column, key: str) -> Column:
 
 
 def members(json_object: Column) -> Column:
-    """A map of tokens as an array of ``(key, token)``. A repeated key counts with its last value."""
+    """A map of tokens as an array of ``(key, token)``. A repeated key keeps its last value."""
     keys = F.map_keys(json_object)
 
     def is_last(entry: Column, index: Column) -> Column:

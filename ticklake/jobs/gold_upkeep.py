@@ -1,18 +1,29 @@
-"""Correcting stored gold tables for ticks that came late."""
+"""Filling gold tables from history, and correcting them for ticks that came late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import utc_date
+from ticklake.functions.clock import event_time, utc_date
 from ticklake.functions.prices import merged_price_figures
+from ticklake.operators.bars import candles
 from ticklake.operators.summaries import moving_average
-from ticklake.sources.lake import LakeTable, Load
+from ticklake.sources.lake import LakeTable, Load, replace_table
 from ticklake.streaming.averages import WINDOW_SCHEMA, current_windows
 from ticklake.workspace import materialize
 
 _WINDOW = ["window_start", "symbol"]
 
 
+def backfill_averages(ticks: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the moving average of all ``ticks``, and return it."""
+    return replace_table(moving_average(ticks.withColumn("event_time", event_time())), path)
+
+
+def backfill_candles(ticks: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with candles, one folder per resolution, and return it."""
+    return replace_table(candles(ticks), path, partition_by="bar_seconds")
+
+
 def event_day_table(spark: SparkSession, path: str) -> LakeTable:
     """A summary per event date and symbol that knows the first and last load of each row."""
     schema = (

@@ -20,6 +20,9 @@ from ticklake.schemas import SILVER_SCHEMA, TICK_FIELDS, TICK_SCHEMA
 from ticklake.sources.lake import LakeTable, Load
 from ticklake.workspace import materialize
 
+# The newest calendar days, whose ticks retention leaves as they are.
+KEEP_DAYS = 7
+
 # As bits, the origins of a tick's copies combine without a sort.
 _ORIGIN_BITS = {"bronze": 1, "topic": 2, "both": 3}
 
@@ -97,7 +100,7 @@ def append_tiered_ticks(silver: LakeTable, ticks: DataFrame, load_name: str) ->
     silver.append(usable_ticks(ticks).select(*TICK_FIELDS, *place), Load(load_name))
 
 
-def apply_retention(silver: LakeTable, keep_days: int = 7) -> None:
+def apply_retention(silver: LakeTable, keep_days: int = KEEP_DAYS) -> None:
     """Fold ticks from before the newest ``keep_days`` calendar days into one-minute bars.
 
     A tick that arrives for a day which was folded earlier joins that day's bars on the next run.

@@ -8,7 +8,7 @@ so this is an audit of history and not a live signal.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, floor_to
@@ -37,7 +37,7 @@ def bar_levels(ticks: DataFrame) -> DataFrame:
     median = F.percentile_approx("price_usd", 0.5, 100)
     levels = materialize(grouped.agg(F.log(median).alias("level")), "levels")
 
-    def step(window):
+    def step(window: WindowSpec) -> dict[str, Column]:
         before = F.max("level").over(window.rangeBetween(-FIVE_MINUTES, -1))
         return {"step": F.col("level") - before}
 
@@ -52,10 +52,9 @@ def bar_levels(ticks: DataFrame) -> DataFrame:
 def learn_behaviour(levels: DataFrame) -> DataFrame:
     """Each symbol's ``beta`` to the market, and the ``noise`` of its moves beyond that."""
 
-    def moves(window):
-        near = F.col("bar_start") - F.lag("bar_start").over(window) <= _REACH
+    def moves(window: WindowSpec) -> dict[str, Column]:
         return {
-            f"{name}_move": F.when(near, F.col(name) - F.lag(name).over(window))
+            f"{name}_move": F.col(name) - _bars_back(1, F.col(name), window)
             for name in ("level", "market")
         }
 
@@ -67,7 +66,8 @@ def learn_behaviour(levels: DataFrame) -> DataFrame:
         ordinary = F.when(F.abs(own - market) <= _LARGEST_ORDINARY_MOVE, term).otherwise(0.0)
         return F.sum(ordinary) + (10 * _LEAST_NOISE) ** 2
 
-    betas = steps.groupBy("symbol").agg((total(own * market) / total(market * market)).alias("beta"))
+    beta = total(own * market) / total(market * market)
+    betas = steps.groupBy("symbol").agg(beta.alias("beta"))
     typical = F.percentile_approx(F.abs(own - F.col("beta") * market), 0.9, 100) / _NINE_IN_TEN
     noise = F.greatest(typical, F.lit(_LEAST_NOISE)).alias("noise")
     return steps.join(betas, "symbol").groupBy("symbol", "beta").agg(noise)
@@ -91,34 +91,31 @@ def score_ticks(
         .when(F.abs(jump - F.col("market_jump")) < F.abs("market_jump"), "market_move")
         .otherwise("symbol_move")
     )
+    expectations = materialize(_expectations(levels, behaviour), "expectations")
     return (
         ticks.select("*", _bar_start())
-        .join(_expectations(levels, behaviour), ["bar_start", "symbol"], "left")
-        .withColumn("score", score)
-        .select(*ticks.columns, F.exp(expected).alias("expected_price"), "score", verdict.alias("verdict"))
+        .join(expectations, ["bar_start", "symbol"], "left")
+        .withColumns({"expected_price": F.exp(expected), "score": score})
+        .select(*ticks.columns, "expected_price", "score", verdict.alias("verdict"))
     )
 
 
 def _expectations(levels: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Per bar: the ``expected`` log price, its ``jump`` from the bar before, and the ``leeway``."""
-    start, followed = F.col("bar_start"), F.col("followed")
+    followed, expected = F.col("followed"), F.col("expected")
     known = (
         levels.join(behaviour, "symbol", "left")
         .fillna({"beta": 1.0, "noise": _LEAST_NOISE})
         .withColumn("followed", F.col("beta") * F.col("market"))
     )
 
-    def expectation(window):
-        def neighbour(value: Column, offset: int) -> Column:
-            near = F.abs(start - F.lag(start, offset).over(window)) <= _REACH
-            return F.when(near, F.lag(value, offset).over(window))
-
+    def expectation(window: WindowSpec) -> dict[str, Column]:
         # A median of five bars ignores a fault in one or two, yet follows a step that lasts.
         own = F.col("level") - followed
-        around = F.array_compact(F.array(own, *(neighbour(own, at) for at in (-2, -1, 1, 2))))
+        around = F.array(own, *(_bars_back(count, own, window) for count in (-2, -1, 1, 2)))
         return {
-            "around": F.sort_array(around),
-            "market_jump": F.coalesce(followed - neighbour(followed, 1), F.lit(0.0)),
+            "around": F.sort_array(F.array_compact(around)),
+            "market_jump": F.coalesce(followed - _bars_back(1, followed, window), F.lit(0.0)),
         }
 
     middle = F.get("around", ((F.size("around") - 1) / 2).cast("int"))
@@ -126,16 +123,22 @@ def _expectations(levels: DataFrame, behaviour: DataFrame) -> DataFrame:
         "symbol", "bar_start", "noise", "market_jump", (middle + followed).alias("expected")
     )
 
-    def jumps(window):
-        def jump(offset: int) -> Column:
-            near = F.abs(start - F.lag(start, offset).over(window)) <= _REACH
-            return F.when(near, F.col("expected") - F.lag("expected", offset).over(window)).otherwise(0.0)
-
-        return {"jump": jump(1), "next_jump": jump(-1)}
+    def jumps(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.coalesce(expected - _bars_back(count, expected, window), F.lit(0.0))
+            for name, count in [("jump", 1), ("next_jump", -1)]
+        }
 
     # While the price really moves, a bar's ticks spread between the old level and the new.
     leeway = F.hypot("noise", F.hypot("jump", "next_jump") / 2)
-    return _BARS.with_nearby(bars, jumps, before=_REACH, after=_REACH).withColumn("leeway", leeway)
+    moving = _BARS.with_nearby(bars, jumps, before=_REACH, after=_REACH)
+    return moving.withColumn("leeway", leeway).drop("next_jump")
+
+
+def _bars_back(count: int, value: Column, window: WindowSpec) -> Column:
+    """``value`` some bars earlier, or later if ``count`` is negative; null if out of reach."""
+    distance = F.abs(F.col("bar_start") - F.lag("bar_start", count).over(window))
+    return F.when(distance <= _REACH, F.lag(value, count).over(window))
 
 
 def _bar_start() -> Column:

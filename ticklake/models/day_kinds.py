@@ -39,9 +39,10 @@ def train(days: DataFrame, kinds: int = 5) -> PipelineModel:
 
     possible_kinds = days.select(*FEATURES).distinct().limit(kinds).count()
     cost_to_beat = _split_cost(points)
+    k_means = KMeans(k=kinds, maxIter=100, tol=1e-3, predictionCol="cluster")
     attempts = []
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         unused = possible_kinds - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((unused, model.summary.trainingCost, seed, model))
         if unused == 0 and model.summary.trainingCost <= cost_to_beat + 1e-9:

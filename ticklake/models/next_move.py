@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import HOUR
@@ -26,7 +26,7 @@ def examples(hours: DataFrame) -> DataFrame:
     """
     close = F.col("close.price_usd")
 
-    def neighbours(window):
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
             "previous_close": F.max(close).over(window.rangeBetween(-HOUR, -1)),
             "next_close": F.max(close).over(window.rangeBetween(1, HOUR)),

@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, HOUR
@@ -31,7 +31,7 @@ def examples(hours: DataFrame) -> DataFrame:
         F.log("tick_count").alias("activity"),
     )
 
-    def surroundings(window):
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
         last_day = window.rangeBetween(-DAY, 0)
         levels = F.sort_array(F.collect_list("level").over(last_day))
         return {
@@ -56,7 +56,8 @@ def train(training: DataFrame) -> LinearRegressionModel:
 def score(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_range``."""
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))) * _SMALL_RANGE
-    return model.transform(_assembled(rows)).select(*rows.columns, predicted.alias("predicted_range"))
+    scored = model.transform(_assembled(rows))
+    return scored.select(*rows.columns, predicted.alias("predicted_range"))
 
 
 def evaluate(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:

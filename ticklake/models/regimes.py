@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, floor_to
@@ -44,7 +44,7 @@ def with_stress(hours: DataFrame) -> DataFrame:
     multiple = F.when(volatility == 0, 0.0).otherwise(volatility / F.col("usual"))
     capped = F.when(multiple > _GREATEST_STRESS, _GREATEST_STRESS).otherwise(multiple)
 
-    def smoothed(window):
+    def smoothed(window: WindowSpec) -> dict[str, Column]:
         # One usual hour is counted in, which steadies symbols that tick rarely.
         around = window.rangeBetween(-_SMOOTHING, _SMOOTHING)
         total = F.coalesce(F.sum(capped).over(around), F.lit(0.0))
@@ -73,10 +73,10 @@ def split_history(model: KMeansModel, stressed: DataFrame) -> DataFrame:
         stressed.withColumn("regime", clear),
         last_clear=(F.max, F.when(F.col("regime").isNotNull(), F.struct("bar_start", "regime"))),
     )
-    labelled = decided.withColumn("regime", F.coalesce("regime", "last_clear.regime", F.lit("calm")))
+    regime = F.coalesce("regime", "last_clear.regime", F.lit("calm"))
     volatility = F.col("volatility")
     stretches = runs(
-        labelled,
+        decided.withColumn("regime", regime),
         HOURLY_BARS,
         "regime",
         stress=stress,

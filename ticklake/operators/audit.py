@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE
@@ -87,15 +87,36 @@ def late_shares(ticks: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> D
     # Naming the count keeps it in both of the timeline's reads, so they share one shuffle.
     newest = (F.max, F.when(count > 0, F.col("timestamp")))
     judged = _ARRIVALS.with_earlier(arrivals, newest=newest)
-    lateness = F.try_subtract("newest", "timestamp")
-    per_delay = [
+    late = _counts_beyond(judged, F.try_subtract("newest", "timestamp"), count, delays)
+    return late.toDF("delay_seconds", "late_ticks", "late_share")
+
+
+def resend_shares(ticks: DataFrame, memories: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """How many resent ticks would get past a filter that remembers each for so many seconds.
+
+    Those are the decoded ticks whose last copy arrived longer than that after the first.
+    """
+    arrival = F.unix_micros("appended_at")
+    resent = (
+        ticks.groupBy("symbol", "timestamp", "price_usd")
+        .agg(F.count("*").alias("copies"), (F.max(arrival) - F.min(arrival)).alias("micros"))
+        .where(F.col("copies") > 1)
+    )
+    missed = _counts_beyond(resent, F.col("micros") / 1_000_000, F.lit(1), memories)
+    return missed.toDF("memory_seconds", "missed_ticks", "missed_share")
+
+
+def _counts_beyond(
+    rows: DataFrame, value: Column, weight: Column, limits: Sequence[int]
+) -> DataFrame:
+    """For each limit, the ``weight`` of the rows whose ``value`` exceeds it, and its share."""
+    per_limit = [
         F.struct(
-            F.lit(delay).cast("bigint").alias("delay_seconds"),
-            F.coalesce(F.sum(F.when(lateness > delay, count)), F.lit(0)).alias("late_ticks"),
+            F.lit(limit).cast("bigint").alias("limit"),
+            F.coalesce(F.sum(F.when(value > limit, weight)), F.lit(0)).alias("beyond"),
         )
-        for delay in delays
+        for limit in limits
     ]
-    totals = judged.agg(F.array(*per_delay).alias("per_delay"), F.sum("ticks").alias("ticks"))
-    return totals.select(F.inline("per_delay"), "ticks").select(
-        "delay_seconds", "late_ticks", F.try_divide("late_ticks", "ticks").alias("late_share")
-    )
+    totals = rows.agg(F.array(*per_limit).alias("per_limit"), F.sum(weight).alias("total"))
+    counts = totals.select(F.inline("per_limit"), "total")
+    return counts.select("limit", "beyond", F.try_divide("beyond", "total").alias("share"))

@@ -6,7 +6,7 @@ comes out with no more rows than the calendar has intervals. Times are epoch sec
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, floor_to, instant
@@ -65,7 +65,7 @@ def consecutive_closes(ticks: DataFrame, length: int) -> DataFrame:
     """Closes with the ``previous_close`` of the bar directly before, where both exist."""
     timeline = Timeline("bar_start", block_length=500 * length)
 
-    def previous(window):
+    def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous_close": F.max("close_price").over(window.rangeBetween(-length, -1))}
 
     paired = timeline.with_nearby(closes(ticks, length), previous, before=length)

@@ -23,7 +23,8 @@ def price_changes(ticks: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFra
     """Each symbol's latest price per slot of event time, against that of its preceding slot."""
     slotted = ticks.withColumn("slot_start", floor_to("timestamp", slot_seconds))
     reports = latest_ticks(slotted, ["slot_start", "symbol"])
-    return describe_changes(Timeline("slot_start").with_previous(reports, previous_price="price_usd"))
+    compared = Timeline("slot_start").with_previous(reports, previous_price="price_usd")
+    return describe_changes(compared)
 
 
 def describe_changes(reports: DataFrame) -> DataFrame:

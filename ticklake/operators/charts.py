@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, floor_to
 from ticklake.operators.bars import second_prices

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import ingest_date
@@ -91,7 +91,7 @@ def _clip_across_tasks(prices: DataFrame, deviations: float) -> DataFrame:
         )
         return materialize(figures, "clipping-pass")
 
-    def is_near(value):
+    def is_near(value: Column) -> Column:
         return F.abs(value - mean) <= deviations * F.col("deviation") + _SLACK * mean
 
     totals = prices.groupBy(*_GROUP).agg(
@@ -100,6 +100,7 @@ def _clip_across_tasks(prices: DataFrame, deviations: float) -> DataFrame:
     groups = describe(prices.join(totals, _GROUP))
     low, high = F.col("low_price"), F.col("high_price")
     while not groups.where(~is_near(low) | ~is_near(high)).isEmpty():
-        groups = describe(prices.join(groups, _GROUP).where(price.between(low, high) & is_near(price)))
+        remaining = prices.join(groups, _GROUP).where(price.between(low, high) & is_near(price))
+        groups = describe(remaining)
     removed = F.col("all_ticks") - F.col("kept_ticks")
     return groups.withColumn("removed_ticks", removed).drop("all_ticks", "deviation")

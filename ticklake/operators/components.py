@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = materialize(links.groupBy("node").agg(least), "labels")
     while True:
         borders = links.join(labels, "node").join(labels.toDF("neighbour", "other"), "neighbour")
-        lesser = borders.where(F.col("other") < F.col("component"))
-        merges = materialize(lesser.groupBy("component").agg(F.min("other").alias("into")), "merges")
+        lesser = borders.where(F.col("other") < F.col("component")).groupBy("component")
+        merges = materialize(lesser.agg(F.min("other").alias("into")), "merges")
         if merges.isEmpty():
             return labels
         targets = merges.join(merges.toDF("into", "onward"), "into", "left")

@@ -82,7 +82,9 @@ def return_series(returns: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("bar_start", "log_return"))).alias("points")
     )
     return points.select(
-        "symbol", F.col("points.bar_start").alias("hours"), F.col("points.log_return").alias("returns")
+        "symbol",
+        F.col("points.bar_start").alias("hours"),
+        F.col("points.log_return").alias("returns"),
     )
 
 

@@ -1,10 +1,9 @@
-"""What tick history says about the feed: repeats, wrong clocks, gaps, spikes and stuck prices."""
+"""What tick history says about the feed: repeats, wrong clocks, spikes and stuck prices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import (
-    FIVE_MINUTES,
     HOUR,
     MINUTE,
     clock_seconds,
@@ -16,31 +15,59 @@ from ticklake.functions.clock import (
     utc_date,
 )
 from ticklake.functions.once import computed_once
-from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol
+from ticklake.functions.prices import (
+    DEFAULT_QUOTE_CURRENCY,
+    feed_symbol,
+    price_figures,
+    weighted_mean,
+)
 from ticklake.operators.bars import SECONDS, second_prices
 from ticklake.operators.medians import lower_medians
 from ticklake.operators.runs import runs
-from ticklake.operators.timeline import Timeline
 from ticklake.workspace import materialize
 
 
 def duplicate_impact(ticks: DataFrame) -> DataFrame:
     """Per event date and symbol: repeats, seconds with rival prices, and the mean either way."""
-    copies = ticks.groupBy("symbol", "timestamp", "price_usd").agg(F.count("*").alias("rows"))
-    seconds = copies.groupBy("symbol", "timestamp").agg(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("prices"),
-        F.sum(F.col("price_usd") * F.col("rows")).alias("row_sum"),
-        F.sum("price_usd").alias("price_sum"),
+    day = [utc_date().alias("date"), "symbol"]
+    seconds = ticks.groupBy("symbol", "timestamp").agg(*price_figures())
+    with_repeats = seconds.groupBy(*day).agg(
+        F.sum("tick_count").alias("row_count"),
+        F.count_if(F.col("low_price") < F.col("high_price")).alias("conflicting_seconds"),
+        weighted_mean("avg_price", "tick_count").alias("avg_price"),
+    )
+    distinct = ticks.select("symbol", "timestamp", "price_usd").distinct()
+    without_repeats = distinct.groupBy(*day).agg(
+        F.count("*").alias("distinct_ticks"), F.avg("price_usd").alias("distinct_avg_price")
     )
-    days = seconds.groupBy(utc_date().alias("date"), "symbol").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("prices").alias("distinct_ticks"),
-        F.count_if(F.col("prices") > 1).alias("conflicting_seconds"),
-        (F.sum("row_sum") / F.sum("rows")).alias("avg_price"),
-        (F.sum("price_sum") / F.sum("prices")).alias("distinct_avg_price"),
+    return with_repeats.join(without_repeats, ["date", "symbol"]).select(
+        date_text(),
+        "symbol",
+        "row_count",
+        "distinct_ticks",
+        "conflicting_seconds",
+        "avg_price",
+        "distinct_avg_price",
+    )
+
+
+def odd_spellings(ticks: DataFrame) -> DataFrame:
+    """Symbols that differ from a busier one only in case or in white space around them.
+
+    Every job compares symbols exactly, so each of these splits off a part of an asset's figures.
+    """
+    spellings = ticks.groupBy("symbol").agg(
+        F.count("*").alias("tick_count"), F.max("timestamp").alias("last_seen")
     )
-    return days.withColumn("date", date_text())
+    asset = Window.partitionBy(F.lower(F.regexp_replace("symbol", r"^\s+|\s+$", "")))
+    usual = F.min_by("symbol", F.struct(-F.col("tick_count"), "symbol")).over(asset)
+    return spellings.select(
+        "symbol",
+        usual.alias("usual_symbol"),
+        "tick_count",
+        (F.col("tick_count") / F.sum("tick_count").over(asset)).alias("share"),
+        instant("last_seen"),
+    ).where(F.col("symbol") != F.col("usual_symbol"))
 
 
 def date_drift(ticks: DataFrame) -> DataFrame:
@@ -89,42 +116,6 @@ def lag_quantiles(ticks: DataFrame, accuracy: int = 4000) -> DataFrame:
     return hours.select(instant("hour_start"), "tick_count", "over_minute", "max_lag", *quantiles)
 
 
-def gaps(ticks: DataFrame, longer_than: int = FIVE_MINUTES) -> DataFrame:
-    """Each symbol's pauses of over ``longer_than`` seconds, and how much of each hit all symbols.
-
-    No such pause fits inside a bucket of that length, so only a bucket's first and last second
-    matter. The outage time within a gap is the difference of a running total at its two ends.
-    """
-    extent = [F.min("first").alias("first"), F.max("last").alias("last")]
-    buckets = (
-        ticks.withColumns({"first": F.col("timestamp"), "last": F.col("timestamp")})
-        .groupBy(floor_to("timestamp", longer_than).alias("bucket"), "symbol")
-        .agg(*extent)
-    )
-    pause = F.col("first") - F.col("gap_start")
-    outage = F.when(pause > longer_than, pause).otherwise(0)
-
-    whole_feed = Timeline("bucket", keys=())
-    feed = whole_feed.with_previous(buckets.groupBy("bucket").agg(*extent), gap_start="last")
-    outage_so_far = whole_feed.with_earlier(feed, earlier=(F.sum, outage)).select(
-        "bucket", (F.coalesce("earlier", F.lit(0)) + outage).alias("outage")
-    )
-
-    pauses = Timeline("bucket").with_previous(buckets, gap_start="last", start_bucket="bucket")
-    return (
-        pauses.where(pause > longer_than)
-        .join(outage_so_far.toDF("start_bucket", "outage_at_start"), "start_bucket", "left")
-        .join(outage_so_far.toDF("bucket", "outage_at_end"), "bucket", "left")
-        .select(
-            "symbol",
-            instant("gap_start"),
-            F.timestamp_seconds("first").alias("gap_end"),
-            pause.alias("gap_seconds"),
-            (F.col("outage_at_end") - F.col("outage_at_start")).alias("outage_seconds"),
-        )
-    )
-
-
 def health(
     ticks: DataFrame,
     subscriptions: DataFrame,

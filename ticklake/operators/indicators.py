@@ -32,10 +32,13 @@ def bollinger_bands(closes: DataFrame, length: int = 20, deviations: float = 2.0
 
 
 def crossovers(closes: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
-    """The bars at which the mean of the last ``fast`` closes changes sides with that of ``slow``."""
+    """The bars at which the mean of the last ``fast`` closes crosses the mean of ``slow``."""
     recent = _recent_closes(slow)
     averages = _with_full_history(closes, slow).select(
-        "symbol", "bar_start", _mean(recent[-fast:]).alias("fast_avg"), _mean(recent).alias("slow_avg")
+        "symbol",
+        "bar_start",
+        _mean(recent[-fast:]).alias("fast_avg"),
+        _mean(recent).alias("slow_avg"),
     )
     lead = F.col("fast_avg") - F.col("slow_avg")
     sided = averages.where(F.abs(lead) > _CROSSOVER_TOLERANCE * F.col("slow_avg")).withColumn(
@@ -70,7 +73,8 @@ def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         return weight * F.col(name) + (1 - weight) * F.col("signal")
 
     def without_noise(value: Column) -> Column:
-        return F.when(F.abs(value) < _MACD_TOLERANCE * (close - F.col("slow")), 0.0).otherwise(value)
+        noise = _MACD_TOLERANCE * (close - F.col("slow"))
+        return F.when(F.abs(value) < noise, 0.0).otherwise(value)
 
     return trailing.select(
         "symbol",
@@ -105,7 +109,8 @@ def relative_strength(closes: DataFrame, length: int = 14) -> DataFrame:
 
 
 def _with_full_history(closes: DataFrame, length: int) -> DataFrame:
-    return BARS.with_recent(closes, "close_price", length, "recent").where(F.size("recent") == length)
+    recent = BARS.with_recent(closes, "close_price", length, "recent")
+    return recent.where(F.size("recent") == length)
 
 
 def _recent_closes(length: int) -> list[Column]:

@@ -17,12 +17,14 @@ from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, is_finite
 from ticklake.schemas import TICK_FIELDS
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"(?:0|[1-9]\d{0,17})(?:\.\d{1,30})?(?:[eE][+-]?\d{1,2})?"
-_INTEGER = r"(?:0|[1-9]\d{0,17})"
+# Java matches a run of word characters or of listed ones much faster than a negated class.
+_PLAIN_STRING = r'"(?>\w*)[^"\\\x00-\x1f]*+"'
+_CLOCK_STRING = r'"[0123456789 :-]*"'
+_INTEGER = r"(?:[1-9]\d*|0)"
+_NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _USUAL_TICK = (
     rf'^\{{"symbol": ?{_PLAIN_STRING}, ?"price_usd": ?{_NUMBER},'
-    rf' ?"timestamp": ?{_INTEGER}, ?"ingest_time": ?{_PLAIN_STRING}\}}\z'
+    rf' ?"timestamp": ?{_INTEGER}, ?"ingest_time": ?{_CLOCK_STRING}\}}\z'
 )
 
 # In the exchange's ticker format, ``E`` is the time in milliseconds and ``c`` the last price.
@@ -185,7 +187,8 @@ def _inspect_frames(frames: DataFrame) -> DataFrame:
 def _by_layout(cut_out: Mapping[str, Column], parsed: Mapping[str, Column]) -> Column:
     """The fields that are ``cut_out`` of a usual text, or else the ``parsed`` ones."""
     usual = F.col("_usual")
-    return computed_once({key: F.when(usual, cut_out[key]).otherwise(parsed[key]) for key in parsed})
+    fields = {name: F.when(usual, cut_out[name]).otherwise(parsed[name]) for name in parsed}
+    return computed_once(fields)
 
 
 def _between(text: Column, before: str, after: str) -> Column:

@@ -26,15 +26,17 @@ def lower_medians(
 
     def middle_bins(candidates: DataFrame, bin_number: Column) -> DataFrame:
         """The bin of each group that holds the candidate of the wanted ``rank``."""
-        bins = candidates.distinct().groupBy(*keys, "size", "rank", bin_number.alias("bin"))
+        binned = candidates.distinct().groupBy(*keys, "size", "rank", bin_number.alias("bin"))
+        bins = binned.agg(
+            F.count("*").alias("count"), F.min(number).alias("low"), F.max(number).alias("high")
+        )
         count = F.col("count")
         ordered = Window.partitionBy(*keys).orderBy("bin")
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         size = F.coalesce("size", F.sum(count).over(whole))
         rank = F.coalesce("rank", F.ceil(size / 2)) - (F.sum(count).over(ordered) - count)
         return (
-            bins.agg(F.count("*").alias("count"), F.min(number).alias("low"), F.max(number).alias("high"))
-            .withColumns({"size": size, "rank": rank})
+            bins.withColumns({"size": size, "rank": rank})
             .where(F.col("rank").between(1, count))
             .drop("bin")
         )

@@ -5,12 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, date_text, floor_to, utc_date
+from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, date_text, utc_date
 from ticklake.functions.prices import percent_change
 from ticklake.operators.bars import HOURLY_BARS, SECONDS, closes, consecutive_closes, second_prices
-from ticklake.operators.changes import SLOT_SECONDS, latest_ticks
+from ticklake.operators.changes import price_changes
 from ticklake.operators.resample import asof_join
 from ticklake.operators.timeline import Timeline
+from ticklake.workspace import materialize
 
 
 def top_movers(ticks: DataFrame, places: int = 10) -> DataFrame:
@@ -33,6 +34,7 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
     """The root of each day's summed squared five-minute log returns, and of its falls alone."""
     day = Window.partitionBy("symbol", "date").orderBy("bar_start")
     move = F.col("log_return")
+    fall = F.least(move, F.lit(0.0))
     return (
         closes(ticks, FIVE_MINUTES)
         .withColumn("date", utc_date("bar_start"))
@@ -42,7 +44,7 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("return_count"),
             F.sqrt(F.sum(move * move)).alias("volatility"),
-            F.sqrt(F.sum(F.when(move < 0, move * move).otherwise(0.0))).alias("downside_volatility"),
+            F.sqrt(F.sum(fall * fall)).alias("downside_volatility"),
         )
         .withColumn("date", date_text())
     )
@@ -50,28 +52,33 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
 
 def worst_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it first regained that peak."""
-    prices = second_prices(ticks)
-    second, price = F.col("timestamp"), F.col("price_usd")
-    falls = SECONDS.with_earlier(prices, peak_price=(F.max, price)).withColumn(
-        "drawdown", 1 - price / F.col("peak_price")
+    second, price, peak = F.col("timestamp"), F.col("price_usd"), F.col("peak_price")
+    fall = F.struct(
+        (1 - price / peak).alias("drawdown"),
+        (-second).alias("earliness"),
+        price.alias("trough_price"),
+        peak,
+    )
+    worst = (
+        SECONDS.with_earlier(second_prices(ticks), peak_price=(F.max, price))
+        .where(fall["drawdown"] > 0)
+        .groupBy("symbol")
+        .agg(F.max(fall).alias("fall"))
+        .select("symbol", "fall.*")
     )
-    fall = F.struct("drawdown", (-second).alias("earliness"), price.alias("trough_price"), "peak_price")
-    worst = falls.where(F.col("drawdown") > 0).groupBy("symbol").agg(F.max(fall).alias("fall"))
 
     trough = -F.col("earliness")
-    at_peak = price >= F.col("peak_price")
+    at_peak = F.when(price >= peak, second)
     return (
-        prices.join(worst.select("symbol", "fall.*"), "symbol", "left")
+        ticks.join(materialize(worst, "worst-falls"), "symbol", "left")
         .groupBy("symbol")
         .agg(
             F.coalesce(F.max("drawdown"), F.lit(0.0)).alias("drawdown"),
-            F.timestamp_seconds(F.min(F.when(at_peak, second))).alias("peak_time"),
+            F.timestamp_seconds(F.min(at_peak)).alias("peak_time"),
             F.max("peak_price").alias("peak_price"),
             F.timestamp_seconds(F.max(trough)).alias("trough_time"),
             F.max("trough_price").alias("trough_price"),
-            F.timestamp_seconds(F.min(F.when(at_peak & (second > trough), second))).alias(
-                "recovery_time"
-            ),
+            F.timestamp_seconds(F.min(F.when(second > trough, at_peak))).alias("recovery_time"),
         )
     )
 
@@ -105,19 +112,12 @@ def follow_through(
 
     The verdict rests on the first price from ``wait`` to ``patience`` seconds after the alert.
     """
-    prices = second_prices(ticks)
-    slotted = prices.withColumn("slot_start", floor_to("timestamp", SLOT_SECONDS))
-    reports = latest_ticks(slotted, ["slot_start", "symbol"]).drop("slot_start")
-    price, change = F.col("price_usd"), F.col("pct_change")
-    alerts = (
-        SECONDS.with_previous(reports, previous_price="price_usd")
-        .withColumn("pct_change", percent_change(price, F.col("previous_price")))
-        .where(F.abs(change) >= percent)
-    )
+    second, price, change = F.col("timestamp"), F.col("price_usd"), F.col("pct_change")
+    alerts = price_changes(ticks).where(F.abs(change) >= percent)
     # With time reversed, the first price after a moment is the latest one before it.
     matched = asof_join(
-        alerts.withColumn("countdown", -(F.col("timestamp") + wait)),
-        prices.select("symbol", (-F.col("timestamp")).alias("countdown"), "price_usd"),
+        alerts.select("symbol", (-(second + wait)).alias("countdown"), second, price, change),
+        second_prices(ticks).select("symbol", (-second).alias("countdown"), price),
         Timeline("countdown"),
         tolerance=patience - wait,
     )

@@ -41,7 +41,8 @@ def nearest_neighbours(
     def nearest_centre(vectors: pa.Array) -> pa.Array:
         return pa.array(_best(_matrix(vectors), centres, 1)[0][:, 0])
 
-    placed = materialize(points.select("id", "vector", nearest_centre("vector").alias("cell")), "cells")
+    own_cell = nearest_centre("vector").alias("cell")
+    placed = materialize(points.select("id", "vector", own_cell), "cells")
     shards = np.zeros(len(centres), dtype=np.int64)
     for cell, size in placed.groupBy("cell").count().collect():
         shards[cell] = math.ceil(size / tile_size)

@@ -26,7 +26,8 @@ def packed_offsets(rows: DataFrame, **totals: Column) -> DataFrame:
 
 def absent_from(messages: DataFrame, packed: DataFrame) -> DataFrame:
     """The ``messages`` whose offsets are not among the ``packed`` ones."""
-    placed = messages.select("*", _word_start()).join(packed, ["partition_id", "word_start"], "left")
+    word = ["partition_id", "word_start"]
+    placed = messages.select("*", _word_start()).join(packed, word, "left")
     return placed.where(~F.getbit("bits", _bit()).eqNullSafe(1)).select(*messages.columns)
 
 
@@ -35,7 +36,9 @@ def offset_gaps(lines: DataFrame) -> DataFrame:
     bits = F.col("bits")
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     run_ends = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
-    runs = F.arrays_zip(_offsets(run_starts).alias("message_offset"), _offsets(run_ends).alias("end"))
+    runs = F.arrays_zip(
+        _offsets(run_starts).alias("message_offset"), _offsets(run_ends).alias("end")
+    )
     unbroken = packed_offsets(lines).select("partition_id", F.inline(runs))
 
     lower, higher = F.col("lower"), F.col("message_offset")
@@ -66,7 +69,8 @@ def _word_start() -> Column:
 
 
 def _offsets(bits: Column) -> Column:
-    """The offsets that the set ``bits`` of a word stand for."""
-    places = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+    """The offsets that the set ``bits`` of a word stand for. Mostly that is a single one."""
+    highest = F.length(F.bin(bits)) - 1
+    places = F.sequence(F.when(F.bit_count(bits) == 1, highest).otherwise(0), highest)
     present = F.filter(places, lambda place: F.getbit(bits, place) == 1)
     return F.transform(present, lambda place: F.col("word_start") + place)

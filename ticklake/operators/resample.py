@@ -1,6 +1,6 @@
 """Prices at moments other than their own: standing times, regular grids and as-of lookups."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, MINUTE, floor_to, instant
@@ -18,7 +18,7 @@ def asof_join(left: DataFrame, right: DataFrame, timeline: Timeline, tolerance:
     position = timeline.position
     offers = right.select(*timeline.keys, position, F.struct("*").alias("_offer"))
 
-    def latest_offer(window):
+    def latest_offer(window: WindowSpec) -> dict[str, Column]:
         so_far = window.rangeBetween(Window.unboundedPreceding, 0)
         return {"match": F.last("_offer", ignorenulls=True).over(so_far)}
 
@@ -33,7 +33,7 @@ def asof_join(left: DataFrame, right: DataFrame, timeline: Timeline, tolerance:
 def standing_prices(ticks: DataFrame, max_age: int = FIVE_MINUTES) -> DataFrame:
     """Each observed second's price with ``until``: when the next one or ``max_age`` ends it."""
 
-    def until(window):
+    def until(window: WindowSpec) -> dict[str, Column]:
         return {"until": F.least(F.lead("timestamp").over(window), F.col("timestamp") + max_age)}
 
     return SECONDS.with_nearby(second_prices(ticks), until, after=max_age)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ticklake.operators.timeline import BLOCK, Timeline
 
 
-def runs(rows: DataFrame, timeline: Timeline, value: str, min_rows: int = 1, **sums: Column) -> DataFrame:
+def runs(
+    rows: DataFrame, timeline: Timeline, value: str, min_rows: int = 1, **sums: Column
+) -> DataFrame:
     """One row per maximal run of at least ``min_rows`` neighbours with the same ``value``.
 
     A run has ``run_start``, ``run_end``, ``run_rows`` and the given ``sums``. Runs are found block
@@ -22,7 +24,8 @@ def runs(rows: DataFrame, timeline: Timeline, value: str, min_rows: int = 1, **s
     single_rows = {"run_start": position, "run_end": position, "run_rows": F.lit(1), **sums}
     pieces = (
         timeline.in_blocks(rows)
-        .withColumns({"run": _count_so_far(_differs(value, block), block), "at_edge": at_edge, **single_rows})
+        .withColumns({"run": _count_so_far(_differs(value, block), block), "at_edge": at_edge})
+        .withColumns(single_rows)
         .groupBy(BLOCK, *keys, "run", value)
         .agg(F.bool_or("at_edge").alias("at_edge"), *extent)
         .where(F.col("at_edge") | (F.col("run_rows") >= min_rows))

@@ -1,6 +1,8 @@
 """The shapes that prices trace within an hour, and where else in history they occur."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, floor_to, instant
@@ -22,16 +24,17 @@ def hour_shapes(ticks: DataFrame, min_bars: int = 4) -> DataFrame:
         F.max(F.when(offset == index * FIVE_MINUTES, close)).alias(name)
         for index, name in enumerate(_BARS)
     ]
+    extremes = [F.min(close).alias("low"), F.max(close).alias("high")]
     low, high = F.col("low"), F.col("high")
     hours = (
         closes(ticks, FIVE_MINUTES)
         .groupBy("symbol", floor_to("bar_start", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("bars"), F.min(close).alias("low"), F.max(close).alias("high"), *by_bar)
+        .agg(F.count("*").alias("bars"), *extremes, *by_bar)
         .where((F.col("bars") >= min_bars) & (low < high))
     )
     filled = F.array(*(F.coalesce(*_BARS[at::-1], *_BARS[at + 1 :]) for at in range(len(_BARS))))
 
-    def total(term):
+    def total(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + term(value))
 
     return (
@@ -46,7 +49,8 @@ def hour_shapes(ticks: DataFrame, min_bars: int = 4) -> DataFrame:
 
 def similar_hours(ticks: DataFrame, matches: int = 5, slack: float = 0.01) -> DataFrame:
     """Each shape's most similar other shapes, none more than ``slack`` short of the true best."""
-    shapes = materialize(hour_shapes(ticks).withColumn("id", F.monotonically_increasing_id()), "shapes")
+    numbered = hour_shapes(ticks).withColumn("id", F.monotonically_increasing_id())
+    shapes = materialize(numbered, "shapes")
     names = shapes.select("id", "symbol", "hour_start")
     return (
         nearest_neighbours(shapes, matches, slack)

@@ -35,9 +35,8 @@ def threshold_reports(
     Ticks count in order of arrival, except those older than one that arrived before them. A symbol
     that is not in ``standing`` reports its first tick.
     """
-    ticks = ticks.select(
-        "symbol", F.unix_micros("appended_at").alias("arrival"), *MESSAGE_KEY, "timestamp", "price_usd"
-    )
+    arrival = F.unix_micros("appended_at").alias("arrival")
+    ticks = ticks.select("symbol", arrival, *MESSAGE_KEY, "timestamp", "price_usd")
     sliced = with_slice(ticks, F.col("arrival"), slices)
     if slices == 1:
         starts = standing.withColumn("slice", F.lit(0))

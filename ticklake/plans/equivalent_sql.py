@@ -7,7 +7,10 @@ from importlib import resources
 def equivalent_sql(plan: Callable) -> str | None:
     """The SQL beside ``plan``, over views named like the recordings; None if it has none."""
     statement = resources.files(plan.__module__) / f"{plan.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_inputs(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_inputs(statement: str) -> str:
+    """``statement`` behind the common table expressions of ``inputs.sql``, which it may use."""
     inputs = (resources.files(__package__) / "inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{inputs}SELECT * FROM (\n{statement})"

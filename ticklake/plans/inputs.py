@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.functions.clock import DAY
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks, parse_lines
+from ticklake.schemas import TICK_FIELDS
+from ticklake.sources.lake import LakeTable
 from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TOPIC_MESSAGES
-from ticklake.sources.replay import Replay
+from ticklake.sources.replay import Replay, arrival_slot
 from ticklake.streaming.averages import start_moving_average, window_log
 from ticklake.workspace import new_folder
 
 
+def tick_history(spark: SparkSession, data: str) -> DataFrame:
+    """The recorded ticks or, if ``data`` is the lake's silver folder, the ticks of silver."""
+    if silver := LakeTable.open(spark, data):
+        return silver.read().select(*TICK_FIELDS)
+    return RAW_TICKS.read(spark, data)
+
+
 def usable_history(spark: SparkSession, data: str) -> DataFrame:
-    """The recorded ticks that have a symbol, a timestamp and a finite price above zero."""
-    return usable_ticks(RAW_TICKS.read(spark, data))
+    """The ticks of the history that have a symbol, a timestamp and a finite price above zero."""
+    return usable_ticks(tick_history(spark, data))
 
 
 def topic_ticks(spark: SparkSession, data: str) -> DataFrame:
@@ -29,6 +39,6 @@ def daily_changelog(spark: SparkSession, data: str) -> DataFrame:
     """Run the moving average over the recorded topic, a day per batch, and read its changelog."""
     work = new_folder(spark, "changelog")
     changelog = window_log(spark, f"{work}/changelog")
-    replay = Replay.day_by_day(spark, data)
-    replay.play(start_moving_average(replay.messages, changelog, f"{work}/checkpoint"))
+    replay = Replay.in_batches(TOPIC_MESSAGES.read(spark, data), arrival_slot(DAY))
+    replay.play(lambda messages: start_moving_average(messages, changelog, f"{work}/checkpoint"))
     return changelog.read()

@@ -8,9 +8,8 @@ from ticklake.models import anomalies, day_kinds, next_move, next_range, regimes
 from ticklake.models.market_factor import factor_loadings
 from ticklake.models.training import save_report, saved_copy, split_by_time
 from ticklake.operators.bars import bars, hourly_returns
-from ticklake.plans.inputs import usable_history
+from ticklake.plans.inputs import tick_history, usable_history
 from ticklake.sources.lake import replace_table
-from ticklake.sources.recordings import RAW_TICKS
 from ticklake.workspace import materialize, new_folder
 
 
@@ -50,7 +49,7 @@ def trading_day_clusters(spark: SparkSession, data: str) -> DataFrame:
 
 def tick_anomaly_scores(spark: SparkSession, data: str) -> DataFrame:
     """Every tick with a score and a verdict: normal, a real move, or a fault of the feed."""
-    ticks = RAW_TICKS.read(spark, data).drop("ingest_time")
+    ticks = tick_history(spark, data).drop("ingest_time")
     levels = anomalies.bar_levels(ticks)
     behaviour = replace_table(anomalies.learn_behaviour(levels), new_folder(spark, "behaviour"))
     return anomalies.score_ticks(ticks, levels, behaviour)

@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.wording import message_in_body
+from ticklake.operators.changes import SLOT_SECONDS
 from ticklake.plans.inputs import daily_changelog, topic_ticks
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.bronze import BronzeFiles
 from ticklake.sources.lake import BatchSink
 from ticklake.sources.recordings import TOPIC_MESSAGES
-from ticklake.sources.replay import Replay
+from ticklake.sources.replay import Replay, arrival_slot
 from ticklake.sources.webhook import Webhook, echo
 from ticklake.streaming import alerts, averages, gold, routing, thresholds
 from ticklake.streaming.deviations import DeviationWatch
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 
 def moving_average_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The newest five-minute mean of each window, with all messages waiting so that none is late."""
+    """The newest mean of each five-minute window, with all messages waiting so none is late."""
     work = new_folder(spark, "moving-average")
     changelog = averages.window_log(spark, f"{work}/changelog")
     messages = TOPIC_MESSAGES.stream(spark, data)
@@ -116,8 +117,7 @@ def average_deviation_stream(spark: SparkSession, data: str) -> DataFrame:
     """The ticks over half a percent from their symbol's last completed moving average."""
     work = new_folder(spark, "deviations")
     watch = DeviationWatch(spark, f"{work}/flagged", f"{work}/checkpoint")
-    replay = Replay.in_arrival_order(spark, data)
-    replay.play(watch.start(replay.messages))
+    Replay.in_order(spark, data, arrival_slot(SLOT_SECONDS)).play(watch.start)
     watch.flush()
     return watch.read()
 
@@ -127,14 +127,22 @@ def late_tick_stream(spark: SparkSession, data: str) -> DataFrame:
     work = new_folder(spark, "late-ticks")
     main = routing.routed_tick_log(spark, f"{work}/main")
     late = routing.routed_tick_log(spark, f"{work}/late")
-    _replay(spark, data, routing.start_late_routing, main, late)
+    _replay(spark, data, routing.start_late_routing, main, late, order=F.col("message_offset"))
     return late.read().select(*MESSAGE_KEY, "symbol", "price_usd", "timestamp", "seconds_behind")
 
 
 def _replay(
-    spark: SparkSession, data: str, start: Callable[..., StreamingQuery], *outputs: BatchSink
+    spark: SparkSession,
+    data: str,
+    start: Callable[..., StreamingQuery],
+    *outputs: BatchSink,
+    order: Column | None = None,
 ) -> DataFrame:
-    """Run a streaming job over the whole recorded topic, and read its first output."""
-    replay = Replay.in_arrival_order(spark, data)
-    replay.play(start(replay.messages, *outputs, new_folder(spark, "checkpoint"), AS_DATA_ARRIVES))
+    """Run a streaming job over the whole recorded topic, and read its first output.
+
+    Messages come in order of arrival, unless another ``order`` is given.
+    """
+    replay = Replay.in_order(spark, data, arrival_slot(SLOT_SECONDS) if order is None else order)
+    checkpoint = new_folder(spark, "checkpoint")
+    replay.play(lambda messages: start(messages, *outputs, checkpoint, AS_DATA_ARRIVES))
     return outputs[0].read()

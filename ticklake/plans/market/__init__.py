@@ -3,32 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import FIVE_MINUTES
+from ticklake.jobs.gold_upkeep import backfill_candles
 from ticklake.operators import bars, changes, indicators, moves, resample, summaries, trailing
 from ticklake.operators.charts import simplify_lines
 from ticklake.operators.cleanse import reportable_ticks
 from ticklake.operators.clipping import clipped_summary
 from ticklake.operators.correlation import correlated_groups, pair_correlations
 from ticklake.operators.shapes import similar_hours
-from ticklake.plans.inputs import usable_history
-from ticklake.sources.lake import replace_table
-from ticklake.sources.recordings import RAW_TICKS
+from ticklake.plans.inputs import tick_history, usable_history
 from ticklake.workspace import new_folder
 
 
 def latest_tick_per_symbol(spark: SparkSession, data: str) -> DataFrame:
     """Each symbol's newest finite price."""
-    return changes.latest_ticks(reportable_ticks(RAW_TICKS.read(spark, data)))
+    return changes.latest_ticks(reportable_ticks(tick_history(spark, data)))
 
 
 def price_change_history(spark: SparkSession, data: str) -> DataFrame:
     """The changes that alerts would have reported, in 30-second slots of event time."""
-    return changes.price_changes(reportable_ticks(RAW_TICKS.read(spark, data)))
+    return changes.price_changes(reportable_ticks(tick_history(spark, data)))
 
 
 def price_candles(spark: SparkSession, data: str) -> DataFrame:
     """Store minute, five-minute, hourly and daily candles by resolution, and read them."""
-    candles = bars.candles(usable_history(spark, data))
-    return replace_table(candles, new_folder(spark, "candles"), partition_by="bar_seconds")
+    return backfill_candles(usable_history(spark, data), new_folder(spark, "candles"))
 
 
 def summary_rollup(spark: SparkSession, data: str) -> DataFrame:

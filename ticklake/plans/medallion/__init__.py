@@ -11,10 +11,10 @@ from ticklake.jobs.medallion import (
 )
 from ticklake.jobs.wide_silver import rebuild_wide_silver
 from ticklake.operators.ingest import decode_ticks, encode_ticks
-from ticklake.plans.inputs import topic_ticks
+from ticklake.plans.inputs import tick_history, topic_ticks
 from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles
-from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TICKER_FRAMES, TOPIC_MESSAGES
+from ticklake.sources.recordings import BRONZE_LINES, TICKER_FRAMES, TOPIC_MESSAGES
 from ticklake.sources.topics import FolderTopic
 from ticklake.streaming.ingest import start_landing, start_publishing
 from ticklake.streaming.runtime import DRAIN
@@ -33,7 +33,7 @@ def publish_ticks(spark: SparkSession, data: str) -> DataFrame:
 def republish_ticks(spark: SparkSession, data: str) -> DataFrame:
     """Publish the whole tick history again, uncleansed, and read the topic."""
     topic = FolderTopic(new_folder(spark, "republish"))
-    topic.publish(encode_ticks(RAW_TICKS.read(spark, data)))
+    topic.publish(encode_ticks(tick_history(spark, data)))
     return decode_ticks(topic.read(spark)).select(*TICK_FIELDS)
 
 
@@ -67,7 +67,7 @@ def daily_summary(spark: SparkSession, data: str) -> DataFrame:
     """High, low and mean price per ingest date and symbol, by way of stored silver and gold."""
     work = new_folder(spark, "daily-summary")
     gold = summary_table(spark, f"{work}/gold")
-    write_silver(RAW_TICKS.read(spark, data), f"{work}/silver")
+    write_silver(tick_history(spark, data), f"{work}/silver")
     publish_daily_summary(spark, f"{work}/silver", gold)
     return gold.read()
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.jobs.quarantine import quarantine_frames, quarantine_lines
-from ticklake.operators import audit, feed_quality
+from ticklake.operators import audit, feed_quality, gaps
+from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.coverage import combine_coverage, coverage_summaries
 from ticklake.operators.offsets import offset_gaps
-from ticklake.plans.inputs import topic_ticks, usable_history
+from ticklake.plans.inputs import tick_history, topic_ticks, usable_history
 from ticklake.sources.lake import replace_table
 from ticklake.sources.recordings import (
     BRONZE_LINES,
     FEED_SUBSCRIPTIONS,
-    RAW_TICKS,
     TICKER_FRAMES,
     TOPIC_MESSAGES,
 )
@@ -51,6 +51,16 @@ def watermark_delay_sizing(spark: SparkSession, data: str) -> DataFrame:
     return audit.late_shares(topic_ticks(spark, data))
 
 
+def resend_memory_sizing(spark: SparkSession, data: str) -> DataFrame:
+    """How many resent ticks would be stored twice if ticks were forgotten after a given time."""
+    return audit.resend_shares(usable_ticks(topic_ticks(spark, data)))
+
+
+def symbol_spellings(spark: SparkSession, data: str) -> DataFrame:
+    """Padded or differently cased symbols, which split off a part of an asset's figures."""
+    return feed_quality.odd_spellings(usable_history(spark, data))
+
+
 def duplicate_tick_impact(spark: SparkSession, data: str) -> DataFrame:
     """Repeated and conflicting ticks per day and symbol, and their pull on the mean."""
     return feed_quality.duplicate_impact(usable_history(spark, data))
@@ -63,12 +73,17 @@ def ingest_date_drift(spark: SparkSession, data: str) -> DataFrame:
 
 def ingest_lag_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Hour by hour, the time that ticks took from the exchange to the collector."""
-    return feed_quality.lag_quantiles(RAW_TICKS.read(spark, data))
+    return feed_quality.lag_quantiles(tick_history(spark, data))
 
 
 def feed_gaps(spark: SparkSession, data: str) -> DataFrame:
     """Pauses of over five minutes per symbol, with the part that was an outage of the feed."""
-    return feed_quality.gaps(usable_history(spark, data))
+    return gaps.symbol_gaps(usable_history(spark, data))
+
+
+def feed_outages(spark: SparkSession, data: str) -> DataFrame:
+    """Pauses of over five minutes in which no symbol at all had a tick."""
+    return gaps.outages(usable_history(spark, data))
 
 
 def feed_health(spark: SparkSession, data: str) -> DataFrame:

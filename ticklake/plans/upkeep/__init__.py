@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import date_text, event_time, ingest_date, utc_date
+from ticklake.functions.clock import date_text, ingest_date, utc_date
 from ticklake.functions.prices import merged_price_figures, price_figures
 from ticklake.jobs import bronze_upkeep, gold_upkeep, silver_upkeep
-from ticklake.operators.summaries import moving_average
-from ticklake.plans.inputs import bronze_ticks, daily_changelog, topic_ticks, usable_history
+from ticklake.plans.inputs import (
+    bronze_ticks,
+    daily_changelog,
+    tick_history,
+    topic_ticks,
+    usable_history,
+)
 from ticklake.sources.bronze import bronze_table, newly_landed
-from ticklake.sources.lake import LakeTable, replace_table
-from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TOPIC_MESSAGES
+from ticklake.sources.lake import LakeTable
+from ticklake.sources.recordings import BRONZE_LINES, TOPIC_MESSAGES
 from ticklake.workspace import materialize, new_folder
 
 _NEW_INGEST_DAYS = 3
@@ -54,7 +59,7 @@ def silver_date_backfill(spark: SparkSession, data: str) -> DataFrame:
 def silver_retention(spark: SparkSession, data: str) -> DataFrame:
     """Fold ticks older than a week into minute bars, and describe silver by date and symbol."""
     silver = silver_upkeep.tiered_silver_table(spark, new_folder(spark, "tiered-silver"))
-    silver_upkeep.append_tiered_ticks(silver, RAW_TICKS.read(spark, data), "history")
+    silver_upkeep.append_tiered_ticks(silver, tick_history(spark, data), "history")
     silver_upkeep.apply_retention(silver)
     figures = ["stored_rows", "tick_count", "high_price", "low_price", "avg_price"]
     return (
@@ -86,8 +91,7 @@ def daily_summary_upsert(spark: SparkSession, data: str) -> DataFrame:
 
 def moving_average_backfill(spark: SparkSession, data: str) -> DataFrame:
     """Store the five-minute moving average over all usable history, and read it."""
-    ticks = usable_history(spark, data).withColumn("event_time", event_time())
-    return replace_table(moving_average(ticks), new_folder(spark, "backfill"))
+    return gold_upkeep.backfill_averages(usable_history(spark, data), new_folder(spark, "backfill"))
 
 
 def moving_average_repair(spark: SparkSession, data: str) -> DataFrame:

@@ -26,6 +26,13 @@ class Settings:
     def get(self, name: str, default: str = "") -> str:
         return self.environment.get(name) or default
 
+    def number(self, name: str, default: int) -> int:
+        """The value of ``name`` as a whole number that is not negative."""
+        text = self.get(name, str(default))
+        if not text.isdecimal():
+            raise SettingsError(f"{name} is {text!r}, but must be a whole number")
+        return int(text)
+
     def require(self, *names: str) -> list[str]:
         """The values of ``names``. One error lists all that are missing."""
         missing = [name for name in names if not self.get(name)]
@@ -57,14 +64,18 @@ class Settings:
 
     def kafka_topic(self, name: str, starting_offsets: str) -> KafkaTopic:
         (servers,) = self.require("KAFKA_BOOTSTRAP_SERVERS")
-        limit = int(self.get("KAFKA_MESSAGES_PER_BATCH", str(KafkaTopic.messages_per_batch)))
-        return KafkaTopic(servers, name, self.get("KAFKA_STARTING_OFFSETS", starting_offsets), limit)
+        return KafkaTopic(
+            servers,
+            name,
+            self.get("KAFKA_STARTING_OFFSETS", starting_offsets),
+            self.number("KAFKA_MESSAGES_PER_BATCH", KafkaTopic.messages_per_batch),
+        )
 
     def bronze(self, spark: SparkSession) -> BronzeFiles | LakeTable:
         """Bronze in the form that ``BRONZE_FORMAT`` asks for."""
         path, form = self.path("bronze"), self.get("BRONZE_FORMAT", "lines")
         if form == "lines":
-            return BronzeFiles(spark, path, int(self.get("BRONZE_RECORDS_PER_FILE", "0")))
+            return BronzeFiles(spark, path, self.number("BRONZE_RECORDS_PER_FILE", 0))
         if form == "table":
             return bronze_table(spark, path)
         raise SettingsError(f"BRONZE_FORMAT is {form!r}, but must be 'lines' or 'table'")
@@ -76,8 +87,9 @@ class Settings:
         if self.get("JDBC_URL"):
             return Database(self.get("JDBC_URL"))
         name, user, password = self.require("POSTGRES_DB", "POSTGRES_USER", "POSTGRES_PASSWORD")
-        server = f"{self.get('POSTGRES_HOST', 'postgres')}:{self.get('POSTGRES_PORT', '5432')}"
-        return Database(f"jdbc:postgresql://{server}/{name}", user, password, "org.postgresql.Driver")
+        host, port = self.get("POSTGRES_HOST", "postgres"), self.number("POSTGRES_PORT", 5432)
+        url = f"jdbc:postgresql://{host}:{port}/{name}"
+        return Database(url, user, password, "org.postgresql.Driver")
 
     def webhook(self) -> Webhook:
         return Webhook(self.get("WEBHOOK_URL") or self.get("DISCORD_WEBHOOK_URL"))

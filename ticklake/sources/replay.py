@@ -1,14 +1,14 @@
-"""Feeding a recorded topic to streaming jobs, batch by batch."""
+"""Feeding a recorded topic to a streaming job, batch by batch."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import DAY, floor_to
-from ticklake.operators.changes import SLOT_SECONDS
+from ticklake.functions.clock import floor_to
 from ticklake.operators.slices import with_slice
 from ticklake.schemas import MESSAGE_SCHEMA
 from ticklake.sources.files import Folder
@@ -19,18 +19,26 @@ from ticklake.workspace import new_folder
 BATCH_BYTES_PER_CORE = 8 << 20
 
 
+def arrival_slot(seconds: int) -> Column:
+    """The start of the slot of this many ``seconds`` in which a message arrived."""
+    return floor_to(F.unix_seconds("appended_at"), seconds)
+
+
 class Replay:
-    """A stream of ``messages`` that receives its batches when it is told to."""
+    """A stream of recorded messages that receives each batch once the one before is done.
+
+    A batch is released by renaming its folder, which the storage must do in one step.
+    """
 
     def __init__(
         self, messages: DataFrame, folder: Folder | None = None, waiting: Sequence[int] = ()
     ):
-        self.messages = messages
+        self.waiting = list(waiting)
+        self._messages = messages
         self._folder = folder
-        self._waiting = list(waiting)
 
     @classmethod
-    def in_batches(cls, recorded: DataFrame, batch: Column) -> "Replay":
+    def in_batches(cls, recorded: DataFrame, batch: Column) -> Self:
         """One micro-batch per value of the integer expression ``batch``, in rising order."""
         spark = recorded.sparkSession
         path = new_folder(spark, "replay")
@@ -44,45 +52,32 @@ class Replay:
         return cls(reader.parquet(f"{path}/released"), folder, waiting)
 
     @classmethod
-    def day_by_day(cls, spark: SparkSession, folder: str) -> "Replay":
-        """The recorded topic in ``folder``, one micro-batch per UTC day of arrival."""
-        return cls.in_batches(TOPIC_MESSAGES.read(spark, folder), _arrival(DAY))
-
-    @classmethod
-    def in_arrival_order(
-        cls, spark: SparkSession, folder: str, batch_bytes: int | None = None
-    ) -> "Replay":
-        """The recorded topic in ``folder``, in batches that suit the size of the cluster.
+    def in_order(cls, spark: SparkSession, folder: str, position: Column) -> Self:
+        """The recorded topic in ``folder`` by rising ``position``, in batches sized to the cluster.
 
-        A recording that fits in one batch is read where it lies.
+        Messages with equal positions share a batch. A recording that fits in one batch is read
+        where it lies.
         """
-        batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         batches = math.ceil(TOPIC_MESSAGES.size(spark, folder) / batch_bytes)
         if batches <= 1:
             return cls(TOPIC_MESSAGES.stream(spark, folder))
-        sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), _arrival(SLOT_SECONDS), batches)
+        sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), position, batches)
         return cls.in_batches(sliced, F.col("slice"))
 
-    def play(self, *queries: StreamingQuery, batches: int | None = None) -> None:
-        """Feed running queries the next ``batches``, by default all that are left, and stop them.
+    def play(
+        self, start: Callable[[DataFrame], StreamingQuery], batches: int | None = None
+    ) -> None:
+        """Start a job on the messages, feed it the next ``batches``, by default all, and stop it.
 
-        The queries must trigger as data arrives.
+        The job must trigger as data arrives.
         """
+        query = start(self._messages)
         try:
-            _await_idle(queries)
-            for batch in self._waiting[:batches]:
+            query.processAllAvailable()
+            for batch in self.waiting[:batches]:
                 self._folder.rename(f"waiting/batch={batch}", f"released/{batch}")
-                self._waiting.remove(batch)
-                _await_idle(queries)
+                self.waiting.remove(batch)
+                query.processAllAvailable()
         finally:
-            for query in queries:
-                query.stop()
-
-
-def _arrival(width: int) -> Column:
-    return floor_to(F.unix_seconds("appended_at"), width)
-
-
-def _await_idle(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
+            query.stop()

@@ -92,6 +92,14 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def requiring_offsets(messages: DataFrame) -> DataFrame:
+    """The same ``messages``, except that one without an offset fails the job that reads it."""
+    problem = "This job needs message offsets, which ticks published to a folder do not have"
+    return messages.withColumn(
+        "message_offset", F.coalesce("message_offset", F.raise_error(problem))
+    )
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the lake's column names."""
     return records.select(

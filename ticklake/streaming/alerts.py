@@ -1,6 +1,7 @@
 """Live price alerts: each symbol's latest price against the one last reported."""
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from ticklake.operators.ingest import decode_ticks
 from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.sources.webhook import RECEIPT_SCHEMA, Webhook
 from ticklake.streaming.runtime import Trigger, each_batch
+from ticklake.streaming.thinning import thinned
 
 EVERY_SLOT: Trigger = {"processingTime": f"{SLOT_SECONDS} seconds"}
 
@@ -27,6 +29,13 @@ _ALERT_SCHEMA = (
 _REPORT_SCHEMA = "slot_start bigint, timestamp bigint, price_usd double, previous_price double"
 
 
+class _Report(NamedTuple):
+    slot_start: int
+    timestamp: int
+    price_usd: float
+    previous_price: float | None
+
+
 def alert_log(spark: SparkSession, path: str) -> BatchLog:
     """Alerts as a Parquet folder."""
     return BatchLog(spark, path, _ALERT_SCHEMA)
@@ -81,9 +90,8 @@ def track_price_changes(ticks: DataFrame, clock: Column) -> DataFrame:
     """
     slot = floor_to(F.unix_seconds(clock), SLOT_SECONDS).alias("slot_start")
     slotted = ticks.select("symbol", slot, "timestamp", "price_usd")
-    # A stream cannot aggregate ahead of keyed state, so busy symbols are thinned in each task.
-    thinned = slotted.mapInPandas(lambda chunks: map(_latest_per_slot, chunks), slotted.schema)
-    reports = thinned.groupBy("symbol").applyInPandasWithState(
+    candidates = thinned(slotted, ["slot_start", "symbol"], order=["timestamp", "price_usd"])
+    reports = candidates.groupBy("symbol").applyInPandasWithState(
         _report,
         outputStructType=f"symbol string, {_REPORT_SCHEMA}",
         stateStructType=_REPORT_SCHEMA,
@@ -98,27 +106,34 @@ def current_alerts(written: DataFrame) -> DataFrame:
     return current_rows(written, ["slot_start", "symbol"])
 
 
-def _latest_per_slot(ticks: pd.DataFrame) -> pd.DataFrame:
-    ordered = ticks.sort_values(["slot_start", "timestamp", "price_usd"])
-    return ordered.drop_duplicates(["slot_start", "symbol"], keep="last")
-
-
-def _report(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare one symbol's slots in order. The state is the last report."""
-    reports = _latest_per_slot(pd.concat(chunks))
+def _report(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Compare one symbol's slots in order. The state is its last report."""
+    last = _Report(*state.get) if state.exists else None
+    reports = _latest_per_slot(chunks, last and last.slot_start)
     previous = None
-    if state.exists:
-        slot, timestamp, price, price_before_slot = state.get
-        reports = _latest_per_slot(reports.assign(slot_start=reports.slot_start.clip(lower=slot)))
-        first = reports.iloc[0]
-        previous = price
-        if (first.slot_start, first.timestamp, first.price_usd) <= (slot, timestamp, price):
-            reports = reports.iloc[1:]
-        elif first.slot_start == slot:
-            previous = price_before_slot
+    if last:
+        first = next(reports.itertuples())
+        if first.slot_start > last.slot_start:
+            previous = last.price_usd
+        elif (first.timestamp, first.price_usd) > (last.timestamp, last.price_usd):
+            previous = last.previous_price
+        else:
+            previous, reports = last.price_usd, reports.iloc[1:]
     if reports.empty:
         return
     prices = [previous, *reports.price_usd]
-    last = reports.iloc[-1]
-    state.update((int(last.slot_start), int(last.timestamp), prices[-1], prices[-2]))
+    newest = reports.iloc[-1]
+    state.update((int(newest.slot_start), int(newest.timestamp), prices[-1], prices[-2]))
     yield reports.assign(previous_price=np.array(prices[:-1], dtype=float))
+
+
+def _latest_per_slot(chunks: Iterator[pd.DataFrame], open_slot: int | None) -> pd.DataFrame:
+    """One symbol's newest tick in each slot. Ticks of closed slots count in the ``open_slot``."""
+    latest = None
+    for chunk in chunks:
+        chunk = chunk.assign(slot_start=chunk.slot_start.clip(lower=open_slot))
+        ordered = pd.concat([latest, chunk]).sort_values(["slot_start", "timestamp", "price_usd"])
+        latest = ordered.drop_duplicates("slot_start", keep="last")
+    return latest

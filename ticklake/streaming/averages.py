@@ -9,17 +9,13 @@ from ticklake.operators.changes import current_rows
 from ticklake.operators.ingest import decode_ticks
 from ticklake.operators.summaries import moving_average
 from ticklake.sources.lake import BatchLog, BatchSink
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, ONLY_BATCHES_WITH_DATA, Trigger, each_batch
 
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string,"
     " avg_price double, tick_count bigint"
 )
 
-# A batch without messages writes nothing, but would move the limit for late ticks. What is
-# dropped would then depend on how long the topic was idle.
-_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def window_log(spark: SparkSession, path: str) -> BatchLog:
     """The changelog as a Parquet folder."""
@@ -38,12 +34,13 @@ def start_moving_average(
     """Append every window that a batch touches to ``changelog``, with its mean so far.
 
     A window expires when it ended ``delay`` seconds before the newest event time. Spark applies
-    that limit one batch later and from then on drops contributions to the window.
+    that limit one batch later and from then on drops contributions to the window. Only batches
+    with messages are run, so what is dropped does not depend on how long the topic was idle.
     """
     ticks = decode_ticks(messages).withWatermark("event_time", f"{delay} seconds")
     windows = moving_average(ticks, size, slide)
     return each_batch(
-        windows, changelog.append_batch, checkpoint, trigger, "update", _ONLY_BATCHES_WITH_DATA
+        windows, changelog.append_batch, checkpoint, trigger, "update", ONLY_BATCHES_WITH_DATA
     )
 
 

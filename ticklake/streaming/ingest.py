@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY
 from ticklake.operators.ingest import encode_ticks, landable_lines, normalize_frames
+from ticklake.session import JVM_CASE_MAPPING
 from ticklake.sources.bronze import BronzeFiles, newly_landed
 from ticklake.sources.lake import LakeTable
-from ticklake.sources.topics import Topic
+from ticklake.sources.topics import Topic, requiring_offsets
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch, launch
 
 
@@ -19,8 +20,8 @@ def start_publishing(
     quote: str = DEFAULT_QUOTE_CURRENCY,
 ) -> StreamingQuery:
     """Publish a JSON tick for every valid exchange frame and skip the others."""
-    values = encode_ticks(normalize_frames(frames, quote))
-    return launch(frames.sparkSession, topic.publisher(values), checkpoint, trigger)
+    publisher = topic.publisher(encode_ticks(normalize_frames(frames, quote)))
+    return launch(frames.sparkSession, publisher, checkpoint, trigger, JVM_CASE_MAPPING)
 
 
 def start_landing(
@@ -33,4 +34,5 @@ def start_landing(
     lines = landable_lines(messages)
     if isinstance(bronze, BronzeFiles):
         return launch(messages.sparkSession, bronze.lander(lines), checkpoint, trigger)
-    return each_batch(newly_landed(lines), bronze.append_batch, checkpoint, trigger)
+    rows = newly_landed(requiring_offsets(lines))
+    return each_batch(rows, bronze.append_batch, checkpoint, trigger)

@@ -10,7 +10,14 @@ from ticklake.operators.ingest import decode_ticks
 from ticklake.operators.offsets import OFFSETS
 from ticklake.schemas import MESSAGE_KEY, SILVER_SCHEMA, TICK_SCHEMA
 from ticklake.sources.lake import BatchLog, BatchSink
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Carryover, Trigger, each_batch
+from ticklake.streaming.runtime import (
+    AS_DATA_ARRIVES,
+    ONLY_BATCHES_WITH_DATA,
+    Carryover,
+    Trigger,
+    each_batch,
+)
+from ticklake.streaming.thinning import thinned
 from ticklake.workspace import cached
 
 _TRACED_TICK_SCHEMA = (
@@ -43,11 +50,13 @@ def start_silver_feed(
     """
     timely = F.coalesce(F.abs(arrival_lag()) <= horizon, F.lit(False))
     # A set-aside tick carries its own place in the topic, so that it is a copy of no other.
-    ticks = (
-        usable_ticks(decode_ticks(messages))
-        .withColumn("set_aside", F.when(~timely, F.struct(*MESSAGE_KEY)))
+    own_place = F.when(~timely, F.concat_ws("/", *MESSAGE_KEY))
+    ticks = usable_ticks(decode_ticks(messages)).withColumn("set_aside", own_place)
+    identity = ["symbol", "timestamp", "price_usd", "set_aside"]
+    new_ticks = (
+        thinned(ticks, identity, order=["appended_at"])
         .withWatermark("appended_at", f"{2 * horizon + 1} seconds")
-        .dropDuplicatesWithinWatermark(["symbol", "timestamp", "price_usd", "set_aside"])
+        .dropDuplicatesWithinWatermark(identity)
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +65,7 @@ def start_silver_feed(
             silver.append_batch(batch.where(~aside).drop("set_aside"), batch_id)
             set_aside.append_batch(batch.where(aside).drop("set_aside"), batch_id)
 
-    return each_batch(ticks, route, checkpoint, trigger)
+    return each_batch(new_ticks, route, checkpoint, trigger, settings=ONLY_BATCHES_WITH_DATA)
 
 
 def routed_tick_log(spark: SparkSession, path: str) -> BatchLog:
@@ -80,6 +89,7 @@ def start_late_routing(
     newest = Carryover(messages.sparkSession, checkpoint, "partition_id bigint, timestamp bigint")
 
     def route(ticks: DataFrame, batch_id: int) -> None:
+        # Earlier batches take part as one row per partition, ahead of all real offsets.
         remembered = newest.read().withColumn("message_offset", F.lit(-1))
         known = ticks.unionByName(remembered, allowMissingColumns=True)
         judged = (

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from ticklake.session import configured
+from ticklake.session import configured, is_local
 from ticklake.sources.files import Folder
 from ticklake.sources.lake import LakeTable, Load
 from ticklake.workspace import cached
@@ -19,6 +19,11 @@ Trigger = Mapping[str, str | bool]
 AS_DATA_ARRIVES: Trigger = {"processingTime": "0 seconds"}
 DRAIN: Trigger = {"availableNow": True}
 
+# For jobs that write nothing when only the watermark moves. State is cleared by the next batch.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # On a mounted folder, Spark's default way of renaming checkpoint files starts a process per file.
 _MOUNTED_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -35,10 +40,18 @@ def launch(
     trigger: Trigger,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start ``writer``. The SQL ``settings`` apply to this query alone."""
-    defaults = _MOUNTED_CHECKPOINT_SETTINGS if Folder(spark, checkpoint).is_mounted() else {}
-    with configured(spark, {**defaults, **(settings or {})}):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    """Start ``writer``, named after its checkpoint. The SQL ``settings`` apply to it alone."""
+    writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    with configured(spark, {**_default_settings(spark, checkpoint), **(settings or {})}):
+        return writer.trigger(**trigger).start()
+
+
+def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(_MOUNTED_CHECKPOINT_SETTINGS) if Folder(spark, checkpoint).is_mounted() else {}
+    # Spark never merges partitions of state, and its default of 200 swamps a single machine.
+    if is_local(spark) and spark.conf.get(_STATE_PARTITIONS, None) is None:
+        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def each_batch(
@@ -112,7 +125,7 @@ class ProgressLog(StreamingQueryListener):
     """Logs one line per micro-batch, with the updates that came too late for the watermark."""
 
     def onQueryStarted(self, event) -> None:
-        logger.info("Stream %s started", event.id)
+        logger.info("Stream %s started from %s", event.id, event.name)
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
