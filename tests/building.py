@@ -71,6 +71,21 @@ def tick_json(symbol: str | None, second: int | None, price: float | None, **fie
     return json.dumps(tick | fields)
 
 
+def message(symbol: str | None, second: int | None, price: float | None, arrival: float) -> tuple:
+    """A tick as ``(arrival, value)``, with both times in seconds after START."""
+    return arrival, tick_json(symbol, second, price).encode()
+
+
+def frame_json(stream: str, second: int, price: str) -> str:
+    return json.dumps({"stream": stream, "data": {"E": (START + second) * 1000, "c": price}})
+
+
+def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Put one more Parquet file of the dataset ``name`` into ``folder``."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def lines_of(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     """Bronze lines of one partition, three to a file."""
     rows = [(f"file-{offset // 3}", 0, offset, line) for offset, line in enumerate(lines)]

@@ -1,13 +1,15 @@
 """Comparing results as unordered rows, with a tolerance for floating-point numbers."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ticklake.plans.equivalent_sql import equivalent_sql
+
 RECORDINGS = ["raw_ticks", "topic_messages", "bronze_lines", "ticker_frames", "feed_subscriptions"]
 
 
@@ -42,6 +44,16 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(rows_of(table), rows_of(expected))
 
 
+def assert_matches_sql(result: DataFrame, plan: Callable, data: str) -> None:
+    """``result`` is what the SQL beside ``plan`` gives over the recordings in ``data``."""
+    assert_same_table(result, run_sql(equivalent_sql(plan), data))
+
+
+def file_states(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, int]:
+    """When each matching file was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob(pattern)}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

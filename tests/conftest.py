@@ -6,6 +6,9 @@ import pytest
 from tests.building import awkward_recordings, record
 from ticklake.session import build_session
 
+# Tests run many tiny jobs, for which quick compilation and a small heap are fastest.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,8 @@ def spark(tmp_path_factory):
         "ticklake-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": f"{_SHORT_RUN_JVM} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",

@@ -119,7 +119,7 @@ def test_trading_days_lie_nearest_to_their_own_centre(spark, data):
     prices = by_bar(usable_ticks(data), DAY).price_usd
     days = prices.agg(["first", "last", "min", "max", "size"])
     expected = [
-        (f"{pd.Timestamp(start, unit='s'):%Y-%m-%d}", symbol, *np.log([last / first, high / low, n]))
+        (str(pd.Timestamp(start, unit="s").date()), symbol, *np.log([last / first, high / low, n]))
         for (symbol, start), first, last, low, high, n in days.itertuples()
     ]
     clustered = learning.trading_day_clusters(spark, data)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_matches_sql
 from ticklake.plans.catalog import PLANS
 from ticklake.plans.equivalent_sql import equivalent_sql
 
@@ -10,7 +10,7 @@ WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 
 
 def check(spark, name, data):
-    assert_same_table(PLANS[name](spark, data), run_sql(equivalent_sql(PLANS[name]), data))
+    assert_matches_sql(PLANS[name](spark, data), PLANS[name], data)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
