@@ -17,9 +17,10 @@ from ticklake.operators.medians import lower_medians
 from ticklake.operators.offsets import offset_gaps
 from ticklake.operators.resample import asof_join
 from ticklake.operators.runs import runs
+from ticklake.operators.slices import with_slice
 from ticklake.operators.timeline import Timeline
 from ticklake.plans import market
-from ticklake.plans.inputs import usable_history
+from ticklake.plans.inputs import history_closes, usable_history
 from ticklake.streaming.thinning import thinned
 
 SHORT_BLOCKS = Timeline("at", block_length=7)
@@ -119,7 +120,8 @@ def test_clipping_across_tasks_gives_what_one_task_would(spark, awkward):
 
 
 def test_correlations_do_not_depend_on_the_tiles(spark, awkward):
-    pairs = pair_correlations(hourly_returns(usable_history(spark, awkward)), 8, tile_symbols=2)
+    returns = hourly_returns(history_closes(spark, awkward, 3600))
+    pairs = pair_correlations(returns, 8, tile_symbols=2)
     assert_matches_sql(pairs, market.return_correlations, awkward)
 
 
@@ -147,3 +149,11 @@ def test_thinning_leaves_each_task_one_row_of_a_busy_key(spark):
     keyed = rows.withColumn("key", F.when(F.col("id") > 1, "busy"))
     expected = [(1, None), (29_999, "busy"), (59_999, "busy")]
     assert_same_rows(thinned(keyed, ["key"], order=["id"]), expected)
+
+
+def test_slices_follow_the_order_and_divide_a_burst_that_arrived_at_one_instant(spark):
+    rows = spark.range(6000).withColumn("arrival", F.least("id", F.lit(1000)))
+    sliced = with_slice(rows, ["arrival", "id"], slices=6).orderBy("id")
+    slices = [number for (number,) in rows_of(sliced.select("slice"))]
+    assert slices == sorted(slices)
+    assert all(600 < slices.count(number) < 1400 for number in range(6))

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from ticklake.models.market_factor import factor_loadings
 from ticklake.operators.bars import hourly_returns
 from ticklake.plans import learning
-from ticklake.plans.inputs import usable_history
+from ticklake.plans.inputs import history_closes
 
 HOUR, DAY = 3600, 86400
 
@@ -53,7 +53,7 @@ def test_loadings_are_the_leading_eigenvector(spark, data):
 
 
 def test_loadings_settle_when_the_basis_cannot_span_all_hours(spark, recorded):
-    returns = hourly_returns(usable_history(spark, recorded))
+    returns = hourly_returns(history_closes(spark, recorded, HOUR))
     assert_leading_factor(as_pandas(factor_loadings(returns, basis_cells=10_000)), recorded)
 
 

@@ -3,14 +3,16 @@
 import contextlib
 import io
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ticklake.operators.cleanse import cleanse_ticks
 from ticklake.operators.ingest import decode_ticks, encode_ticks, normalize_frames
 from ticklake.operators.summaries import daily_summary
 from ticklake.plans import market, quality
+from ticklake.session import configured
 from ticklake.sources.recordings import RAW_TICKS, TICKER_FRAMES, TOPIC_MESSAGES
 
 PYTHON = re.compile("EvalPython|InPandas|InArrow")
@@ -22,6 +24,23 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def all_physical_plans(spark, plan, data: str) -> str:
+    """The physical plans of all that ``plan`` stores on its way, and then that of its result."""
+    texts = []
+
+    def explaining_writer(rows: DataFrame) -> DataFrameWriter:
+        texts.append(physical_plan(rows))
+        return DataFrameWriter(rows)
+
+    # With adaptive execution, Spark shows that a shuffle is reused only after it has run.
+    with (
+        configured(spark, {"spark.sql.adaptive.enabled": "false"}),
+        mock.patch.object(type(spark.range(0)), "write", property(explaining_writer)),
+    ):
+        texts.append(physical_plan(plan(spark, data)))
+    return "".join(texts)
+
+
 def test_messages_are_parsed_once_without_shuffle_or_python(spark, awkward):
     plan = physical_plan(cleanse_ticks(decode_ticks(TOPIC_MESSAGES.read(spark, awkward))))
     assert plan.count("from_json(") == 1
@@ -54,6 +73,7 @@ def test_the_latest_tick_takes_one_filtered_scan_and_no_join(spark, awkward):
         market.time_weighted_average,
         market.price_grid_fill,
         market.cross_rates,
+        market.max_drawdown,
         market.market_index,
         market.trailing_average_per_tick,
         market.rolling_day_breakouts,
@@ -65,8 +85,24 @@ def test_the_latest_tick_takes_one_filtered_scan_and_no_join(spark, awkward):
         quality.watermark_delay_sizing,
     ],
 )
-def test_series_are_combined_first_and_then_sorted_block_by_block(spark, awkward, plan):
-    text = physical_plan(plan(spark, awkward))
+def test_series_are_read_once_combined_and_then_sorted_block_by_block(spark, awkward, plan):
+    text = all_physical_plans(spark, plan, awkward)
+    assert text.count(awkward) == 1
     assert text.index("partial_") < text.index("windowspecdefinition(")
     assert "windowspecdefinition(_block#" in text
     assert not re.search("Cartesian|NestedLoop", text) and not PYTHON.search(text)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        market.price_candles,
+        market.summary_rollup,
+        market.correlation_groups,
+        quality.duplicate_tick_impact,
+        quality.ingest_date_drift,
+        quality.feed_gaps,
+    ],
+)
+def test_figures_at_several_levels_take_one_read_of_the_history(spark, awkward, plan):
+    assert all_physical_plans(spark, plan, awkward).count(awkward) == 1

@@ -54,7 +54,7 @@ def merge_ticks(silver: LakeTable, ticks: DataFrame, origin: str) -> None:
         )
         .withColumns({"event_time": event_time(), "date": utc_date()})
     )
-    silver.replace_partitions(silver.clustered(merged), dates)
+    silver.replace_partitions(merged, dates)
 
 
 def dated_silver_table(spark: SparkSession, path: str) -> LakeTable:

@@ -21,7 +21,7 @@ EXPECTED_TYPES = {
 CANDIDATE_DELAYS = (0, 10, MINUTE, FIVE_MINUTES, HOUR, DAY)
 
 # All messages by their arrival in microseconds.
-_ARRIVALS = Timeline("arrival", keys=(), block_length=10 * MINUTE * 1_000_000)
+_ARRIVALS = Timeline("arrival", keys=(), block_length=MINUTE * 1_000_000)
 
 
 def reconcile_landing(messages: DataFrame, lines: DataFrame) -> DataFrame:

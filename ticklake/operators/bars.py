@@ -61,19 +61,22 @@ def candles(ticks: DataFrame, lengths: Sequence[int] = CANDLE_LENGTHS) -> DataFr
     )
 
 
-def consecutive_closes(ticks: DataFrame, length: int) -> DataFrame:
-    """Closes with the ``previous_close`` of the bar directly before, where both exist."""
+def consecutive_closes(closes: DataFrame, length: int) -> DataFrame:
+    """Closes of bars of ``length`` seconds, with the ``previous_close`` of the bar directly before.
+
+    A bar that follows an empty one has no row.
+    """
     timeline = Timeline("bar_start", block_length=500 * length)
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous_close": F.max("close_price").over(window.rangeBetween(-length, -1))}
 
-    paired = timeline.with_nearby(closes(ticks, length), previous, before=length)
+    paired = timeline.with_nearby(closes, previous, before=length)
     return paired.where(F.col("previous_close").isNotNull())
 
 
-def hourly_returns(ticks: DataFrame) -> DataFrame:
+def hourly_returns(hourly_closes: DataFrame) -> DataFrame:
     """Each symbol's ``log_return`` in the hours that have a close and follow one."""
     ratio = F.col("close_price") / F.col("previous_close")
-    paired = consecutive_closes(ticks, HOUR)
+    paired = consecutive_closes(hourly_closes, HOUR)
     return paired.select("symbol", "bar_start", F.log(ratio).alias("log_return"))

@@ -15,12 +15,7 @@ from ticklake.functions.clock import (
     utc_date,
 )
 from ticklake.functions.once import computed_once
-from ticklake.functions.prices import (
-    DEFAULT_QUOTE_CURRENCY,
-    feed_symbol,
-    price_figures,
-    weighted_mean,
-)
+from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, weighted_mean
 from ticklake.operators.bars import SECONDS, second_prices
 from ticklake.operators.medians import lower_medians
 from ticklake.operators.runs import runs
@@ -28,27 +23,25 @@ from ticklake.workspace import materialize
 
 
 def duplicate_impact(ticks: DataFrame) -> DataFrame:
-    """Per event date and symbol: repeats, seconds with rival prices, and the mean either way."""
-    day = [utc_date().alias("date"), "symbol"]
-    seconds = ticks.groupBy("symbol", "timestamp").agg(*price_figures())
-    with_repeats = seconds.groupBy(*day).agg(
-        F.sum("tick_count").alias("row_count"),
-        F.count_if(F.col("low_price") < F.col("high_price")).alias("conflicting_seconds"),
-        weighted_mean("avg_price", "tick_count").alias("avg_price"),
-    )
-    distinct = ticks.select("symbol", "timestamp", "price_usd").distinct()
-    without_repeats = distinct.groupBy(*day).agg(
-        F.count("*").alias("distinct_ticks"), F.avg("price_usd").alias("distinct_avg_price")
+    """Per event date and symbol: repeats, seconds with rival prices, and the mean either way.
+
+    Rows that agree in symbol, timestamp and price are copies of one tick.
+    """
+    distinct = ticks.groupBy("symbol", "timestamp", "price_usd").agg(F.count("*").alias("copies"))
+    seconds = distinct.groupBy("symbol", "timestamp").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_ticks"),
+        weighted_mean("price_usd", "copies").alias("avg_price"),
+        F.avg("price_usd").alias("distinct_avg_price"),
     )
-    return with_repeats.join(without_repeats, ["date", "symbol"]).select(
-        date_text(),
-        "symbol",
-        "row_count",
-        "distinct_ticks",
-        "conflicting_seconds",
-        "avg_price",
-        "distinct_avg_price",
+    days = seconds.groupBy(utc_date().alias("date"), "symbol").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("distinct_ticks").alias("distinct_ticks"),
+        F.count_if(F.col("distinct_ticks") > 1).alias("conflicting_seconds"),
+        weighted_mean("avg_price", "row_count").alias("avg_price"),
+        weighted_mean("distinct_avg_price", "distinct_ticks").alias("distinct_avg_price"),
     )
+    return days.withColumn("date", date_text())
 
 
 def odd_spellings(ticks: DataFrame) -> DataFrame:

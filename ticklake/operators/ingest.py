@@ -17,11 +17,12 @@ from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, is_finite
 from ticklake.schemas import TICK_FIELDS
 
-# Java matches a run of word characters or of listed ones much faster than a negated class.
-_PLAIN_STRING = r'"(?>\w*)[^"\\\x00-\x1f]*+"'
+# Java matches a run of word characters or of listed ones much faster than a negated class. It sees
+# invalid UTF-8 as U+FFFD, so a text that matches needs no other check of its encoding.
+_PLAIN_STRING = r'"(?>\w*)[^"\\\x00-\x1f\ufffd]*+"'
 _CLOCK_STRING = r'"[0123456789 :-]*"'
 _INTEGER = r"(?:[1-9]\d*|0)"
-_NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMBER = rf"-?{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _USUAL_TICK = (
     rf'^\{{"symbol": ?{_PLAIN_STRING}, ?"price_usd": ?{_NUMBER},'
     rf' ?"timestamp": ?{_INTEGER}, ?"ingest_time": ?{_CLOCK_STRING}\}}\z'
@@ -75,7 +76,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
     No message is lost: a missing or mistyped field is null, and a broken value gives only nulls.
     """
-    ticks = _with_tick_fields(messages, message_text())
+    ticks = _with_tick_fields(messages, F.col("value").cast("string"))
     return ticks.drop("value", "is_object").withColumn("event_time", event_time())
 
 
@@ -143,10 +144,11 @@ def _with_tick_fields(rows: DataFrame, source: Column) -> DataFrame:
         "ingest_time": J.as_text(J.member(tick, "ingest_time")),
         "is_object": tick.isNotNull(),
     }
+    unusual_text = F.when(~F.col("_usual"), F.try_validate_utf8(text))
     return (
         rows.withColumn("_text", source)
         .withColumn("_usual", is_usual_tick(text))
-        .transform(J.with_json_object, "_tick", F.when(~F.col("_usual"), text), TICK_FIELDS)
+        .transform(J.with_json_object, "_tick", unusual_text, TICK_FIELDS)
         .select(*rows.columns, _by_layout(cut_out, parsed))
     )
 

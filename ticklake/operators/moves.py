@@ -19,7 +19,7 @@ def top_movers(ticks: DataFrame, places: int = 10) -> DataFrame:
     change = F.col("pct_change")
     ranking = Window.partitionBy("date", "side").orderBy(F.abs(change).desc(), "symbol")
     return (
-        consecutive_closes(ticks, DAY)
+        consecutive_closes(closes(ticks, DAY), DAY)
         .withColumn("pct_change", percent_change(F.col("close_price"), F.col("previous_close")))
         .where(change != 0)
         .withColumn("date", utc_date("bar_start"))
@@ -51,7 +51,12 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it first regained that peak."""
+    """Each symbol's deepest fall from an earlier peak, and when it first regained that peak.
+
+    Of equally deep falls the earliest counts. A symbol that never fell has a drawdown of 0 and no
+    peak, trough or recovery.
+    """
+    seconds = materialize(second_prices(ticks), "seconds")
     second, price, peak = F.col("timestamp"), F.col("price_usd"), F.col("peak_price")
     fall = F.struct(
         (1 - price / peak).alias("drawdown"),
@@ -60,7 +65,7 @@ def worst_drawdowns(ticks: DataFrame) -> DataFrame:
         peak,
     )
     worst = (
-        SECONDS.with_earlier(second_prices(ticks), peak_price=(F.max, price))
+        SECONDS.with_earlier(seconds, peak_price=(F.max, price))
         .where(fall["drawdown"] > 0)
         .groupBy("symbol")
         .agg(F.max(fall).alias("fall"))
@@ -70,7 +75,7 @@ def worst_drawdowns(ticks: DataFrame) -> DataFrame:
     trough = -F.col("earliness")
     at_peak = F.when(price >= peak, second)
     return (
-        ticks.join(materialize(worst, "worst-falls"), "symbol", "left")
+        seconds.join(materialize(worst, "worst-falls"), "symbol", "left")
         .groupBy("symbol")
         .agg(
             F.coalesce(F.max("drawdown"), F.lit(0.0)).alias("drawdown"),
@@ -86,7 +91,8 @@ def worst_drawdowns(ticks: DataFrame) -> DataFrame:
 def chained_index(ticks: DataFrame, base_level: float = 100.0) -> DataFrame:
     """An hourly index that follows the median symbol, with the counts of risers and fallers."""
     ratio = F.col("close_price") / F.col("previous_close")
-    hours = consecutive_closes(ticks, HOUR).groupBy("bar_start").agg(
+    paired = consecutive_closes(closes(ticks, HOUR), HOUR)
+    hours = paired.groupBy("bar_start").agg(
         F.count_if(ratio > 1).alias("rising"),
         F.count_if(ratio < 1).alias("falling"),
         F.count_if(ratio == 1).alias("unchanged"),
@@ -113,11 +119,12 @@ def follow_through(
     The verdict rests on the first price from ``wait`` to ``patience`` seconds after the alert.
     """
     second, price, change = F.col("timestamp"), F.col("price_usd"), F.col("pct_change")
-    alerts = price_changes(ticks).where(F.abs(change) >= percent)
+    seconds = second_prices(ticks)
+    alerts = price_changes(seconds).where(F.abs(change) >= percent)
     # With time reversed, the first price after a moment is the latest one before it.
     matched = asof_join(
         alerts.select("symbol", (-(second + wait)).alias("countdown"), second, price, change),
-        second_prices(ticks).select("symbol", (-second).alias("countdown"), price),
+        seconds.select("symbol", (-second).alias("countdown"), price),
         Timeline("countdown"),
         tolerance=patience - wait,
     )

@@ -24,7 +24,9 @@ _HOME_SCHEMA = (
 
 # The centres travel with every task, so their number is limited. More points make more tiles.
 _MAX_CELLS = 8192
-_ROWS_AT_ONCE = 1024
+
+# The products of this many points with a tile fit in a processor's cache.
+_ROWS_AT_ONCE = 48
 
 
 def nearest_neighbours(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, MINUTE, floor_to, instant
 from ticklake.functions.prices import weighted_mean
 from ticklake.operators.bars import SECONDS, second_prices
+from ticklake.operators.changes import latest_ticks
 from ticklake.operators.timeline import Timeline
+from ticklake.workspace import materialize
 
 
 def asof_join(left: DataFrame, right: DataFrame, timeline: Timeline, tolerance: int) -> DataFrame:
@@ -30,13 +32,13 @@ def asof_join(left: DataFrame, right: DataFrame, timeline: Timeline, tolerance:
     )
 
 
-def standing_prices(ticks: DataFrame, max_age: int = FIVE_MINUTES) -> DataFrame:
-    """Each observed second's price with ``until``: when the next one or ``max_age`` ends it."""
+def standing_prices(seconds: DataFrame, max_age: int = FIVE_MINUTES) -> DataFrame:
+    """Add ``until`` to each second's price: when the symbol's next one or ``max_age`` ends it."""
 
     def until(window: WindowSpec) -> dict[str, Column]:
         return {"until": F.least(F.lead("timestamp").over(window), F.col("timestamp") + max_age)}
 
-    return SECONDS.with_nearby(second_prices(ticks), until, after=max_age)
+    return SECONDS.with_nearby(seconds, until, after=max_age)
 
 
 def time_weighted_hours(ticks: DataFrame, max_age: int = FIVE_MINUTES) -> DataFrame:
@@ -44,7 +46,7 @@ def time_weighted_hours(ticks: DataFrame, max_age: int = FIVE_MINUTES) -> DataFr
     start, until, hour = F.col("timestamp"), F.col("until"), F.col("hour_start")
     hours = F.sequence(floor_to(start, HOUR), floor_to(until - 1, HOUR), F.lit(HOUR))
     return (
-        standing_prices(ticks, max_age)
+        standing_prices(second_prices(ticks), max_age)
         .withColumn("hour_start", F.explode(hours))
         .withColumn("seconds", F.least(until, hour + HOUR) - F.greatest(start, hour))
         .groupBy("symbol", "hour_start")
@@ -57,11 +59,16 @@ def time_weighted_hours(ticks: DataFrame, max_age: int = FIVE_MINUTES) -> DataFr
 
 
 def price_grid(ticks: DataFrame, step: int = MINUTE, max_age: int = FIVE_MINUTES) -> DataFrame:
-    """The standing price at every multiple of ``step`` seconds. Longer gaps stay empty."""
+    """Each symbol's price at every multiple of ``step`` seconds, with its ``age_seconds``.
+
+    A price is carried forward for less than ``max_age``, so longer gaps stay empty. Only the last
+    tick ahead of each grid point can ever show, and the others are dropped before the shuffle.
+    """
     first = floor_to(F.col("timestamp") + (step - 1), step)
     last = floor_to(F.col("until") - 1, step)
+    showing = latest_ticks(ticks.withColumn("grid_time", first), ["grid_time", "symbol"])
     return (
-        standing_prices(ticks, max_age)
+        standing_prices(showing, max_age)
         .where(first <= last)
         .withColumn("grid_time", F.explode(F.sequence(first, last, F.lit(step))))
         .select(
@@ -73,24 +80,39 @@ def price_grid(ticks: DataFrame, step: int = MINUTE, max_age: int = FIVE_MINUTES
     )
 
 
-def most_active_symbol(ticks: DataFrame) -> str | None:
-    """The symbol with the most ticks, and the least of them on a tie; None without ticks."""
-    busiest = ticks.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").first()
-    return busiest["symbol"] if busiest else None
-
+def cross_rates(
+    ticks: DataFrame, base: str | None = None, max_age: int = FIVE_MINUTES
+) -> DataFrame:
+    """Every other symbol's price at each of its seconds, in units of the ``base`` symbol.
 
-def rates_against(ticks: DataFrame, base: str | None, max_age: int = FIVE_MINUTES) -> DataFrame:
-    """Every other symbol's prices in units of ``base``, at the base's price as of that second."""
-    prices = second_prices(ticks)
-    is_base = F.col("symbol") == F.lit(base)
-    all_symbols = Timeline("timestamp", keys=(), block_length=HOUR)
-    matched = asof_join(prices.where(~is_base), prices.where(is_base), all_symbols, max_age)
+    The base is by default the symbol with the most ticks. Its price may be up to ``max_age``
+    seconds old; without one, the rate is null. Each base price is listed under every second for
+    which it stands, which makes the lookup a plain join on the second.
+    """
+    figures = [F.max("price_usd").alias("price_usd"), F.count("*").alias("tick_count")]
+    seconds = materialize(ticks.groupBy("symbol", "timestamp").agg(*figures), "seconds")
+    base_symbol = F.lit(_most_active(seconds) if base is None else base).cast("string")
+    is_base = F.col("symbol") == base_symbol
+    base_prices = standing_prices(seconds.where(is_base), max_age + 1).select(
+        F.col("timestamp").alias("base_timestamp"),
+        F.col("price_usd").alias("base_price"),
+        F.explode(F.sequence("timestamp", F.col("until") - 1)).alias("timestamp"),
+    )
+    # Spark's size estimate misses the rows that exploding adds, so it must not pick a broadcast.
+    matched = seconds.where(~is_base).join(base_prices.hint("merge"), "timestamp", "left")
     return matched.select(
         "symbol",
         "timestamp",
         "price_usd",
-        F.lit(base).cast("string").alias("base_symbol"),
-        F.col("match.timestamp").alias("base_timestamp"),
-        F.col("match.price_usd").alias("base_price"),
-        (F.col("price_usd") / F.col("match.price_usd")).alias("rate"),
+        base_symbol.alias("base_symbol"),
+        "base_timestamp",
+        "base_price",
+        (F.col("price_usd") / F.col("base_price")).alias("rate"),
     )
+
+
+def _most_active(seconds: DataFrame) -> str | None:
+    """The symbol with the most ticks, and the least of them on a tie; None without ticks."""
+    totals = seconds.groupBy("symbol").agg(F.sum("tick_count").alias("tick_count"))
+    busiest = totals.orderBy(F.desc("tick_count"), "symbol").first()
+    return busiest["symbol"] if busiest else None

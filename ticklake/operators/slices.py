@@ -1,23 +1,39 @@
 """Cutting ordered rows into slices of similar size."""
 
-import math
+import json
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With this many rows drawn for each slice, sizes vary by about a tenth.
+_DRAWS_PER_SLICE = 100
 
-def with_slice(rows: DataFrame, position: Column, slices: int) -> DataFrame:
-    """Add ``slice``, a number below ``slices`` that never falls as ``position`` rises.
 
-    The cuts are quantiles, so bursts do not make some slices much larger than others. Rows with
-    equal positions share a slice.
+def with_slice(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
+    """Add ``slice``, a number below ``slices`` that never falls along the integers in ``order``.
+
+    The cuts are quantiles, so bursts do not make some slices much larger than others. Rows that
+    are equal in ``order`` share a slice. The cuts are fixed here, so a task that is run again
+    gives its rows the same slices.
     """
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = [index / slices for index in range(1, slices)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.1 / slices))) if shares else []
-    if not cuts:
-        return rows.withColumn("slice", F.lit(0))
-    splits = [-math.inf, *cuts, math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol="slice").transform(placed)
-    return sliced.select(*rows.columns, F.col("slice").cast("int"))
+    place = F.array(*order).cast("array<bigint>")
+    cuts = _cuts(rows.select(place), slices) if slices > 1 else []
+    return rows.withColumn("slice", _cuts_passed(place, cuts) if cuts else F.lit(0))
+
+
+def _cuts(places: DataFrame, slices: int) -> list[list[int]]:
+    share = min(1.0, _DRAWS_PER_SLICE * slices / max(places.count(), 1))
+    drawn = sorted(row[0] for row in places.sample(share, seed=0).collect())
+    return [drawn[len(drawn) * index // slices] for index in range(1, slices)] if drawn else []
+
+
+def _cuts_passed(place: Column, cuts: list[list[int]]) -> Column:
+    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    strides = [1 << level for level in reversed(range(len(cuts).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -37,7 +37,7 @@ def threshold_reports(
     """
     arrival = F.unix_micros("appended_at").alias("arrival")
     ticks = ticks.select("symbol", arrival, *MESSAGE_KEY, "timestamp", "price_usd")
-    sliced = with_slice(ticks, F.col("arrival"), slices)
+    sliced = with_slice(ticks, _ORDER, slices)
     if slices == 1:
         starts = standing.withColumn("slice", F.lit(0))
     else:

@@ -38,14 +38,16 @@ class Timeline:
         return Window.partitionBy(BLOCK, *self.keys).orderBy(self.position)
 
     def with_previous(self, rows: DataFrame, **sources: str) -> DataFrame:
-        """Add, for each ``name=source``, the ``source`` of the preceding row, however far back."""
-        values = [name for name in rows.columns if name not in (*self.keys, self.position)]
+        """Add, for each ``name=source``, the ``source`` of the preceding row, however far back.
+
+        No two rows of a series may share a position.
+        """
+        names = [name for name in rows.columns if name not in self.keys]
         blocked = self.in_blocks(rows)
-        ends = self._summarize(blocked, last=F.max(F.struct(self.position, *values)))
-        context = ends.withColumn("last", F.lag("last").over(self._across_blocks()))
+        ends = self._summarize(blocked, **{name: F.max_by(name, self.position) for name in names})
         return self._evaluate(
             blocked,
-            context.select(BLOCK, *self.keys, "last.*"),
+            ends.withColumns({name: F.lag(name).over(self._across_blocks()) for name in names}),
             lambda window: {name: F.lag(source).over(window) for name, source in sources.items()},
         )
 

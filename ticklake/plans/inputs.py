@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import DAY
+from ticklake.operators.bars import closes
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks, parse_lines
 from ticklake.schemas import TICK_FIELDS
@@ -25,6 +26,11 @@ def usable_history(spark: SparkSession, data: str) -> DataFrame:
     return usable_ticks(tick_history(spark, data))
 
 
+def history_closes(spark: SparkSession, data: str, length: int) -> DataFrame:
+    """The closing prices of the usable history, in bars of ``length`` seconds."""
+    return closes(usable_history(spark, data), length)
+
+
 def topic_ticks(spark: SparkSession, data: str) -> DataFrame:
     """The recorded topic, decoded."""
     return decode_ticks(TOPIC_MESSAGES.read_to_parse(spark, data))

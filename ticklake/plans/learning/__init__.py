@@ -8,14 +8,14 @@ from ticklake.models import anomalies, day_kinds, next_move, next_range, regimes
 from ticklake.models.market_factor import factor_loadings
 from ticklake.models.training import save_report, saved_copy, split_by_time
 from ticklake.operators.bars import bars, hourly_returns
-from ticklake.plans.inputs import tick_history, usable_history
+from ticklake.plans.inputs import history_closes, tick_history, usable_history
 from ticklake.sources.lake import replace_table
 from ticklake.workspace import materialize, new_folder
 
 
 def market_factor_loadings(spark: SparkSession, data: str) -> DataFrame:
     """How strongly each symbol follows the common factor behind all hourly returns."""
-    return factor_loadings(hourly_returns(usable_history(spark, data)))
+    return factor_loadings(hourly_returns(history_closes(spark, data, HOUR)))
 
 
 def next_move_classifier(spark: SparkSession, data: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.functions.clock import FIVE_MINUTES
+from ticklake.functions.clock import FIVE_MINUTES, HOUR
 from ticklake.jobs.gold_upkeep import backfill_candles
 from ticklake.operators import bars, changes, indicators, moves, resample, summaries, trailing
 from ticklake.operators.charts import simplify_lines
@@ -10,8 +10,8 @@ from ticklake.operators.cleanse import reportable_ticks
 from ticklake.operators.clipping import clipped_summary
 from ticklake.operators.correlation import correlated_groups, pair_correlations
 from ticklake.operators.shapes import similar_hours
-from ticklake.plans.inputs import tick_history, usable_history
-from ticklake.workspace import new_folder
+from ticklake.plans.inputs import history_closes, tick_history, usable_history
+from ticklake.workspace import materialize, new_folder
 
 
 def latest_tick_per_symbol(spark: SparkSession, data: str) -> DataFrame:
@@ -81,8 +81,7 @@ def price_grid_fill(spark: SparkSession, data: str) -> DataFrame:
 
 def cross_rates(spark: SparkSession, data: str) -> DataFrame:
     """All prices in units of the most active symbol."""
-    ticks = usable_history(spark, data)
-    return resample.rates_against(ticks, resample.most_active_symbol(ticks))
+    return resample.cross_rates(usable_history(spark, data))
 
 
 def trailing_average_per_tick(spark: SparkSession, data: str) -> DataFrame:
@@ -97,33 +96,33 @@ def rolling_day_breakouts(spark: SparkSession, data: str) -> DataFrame:
 
 def bollinger_bands(spark: SparkSession, data: str) -> DataFrame:
     """Bands two standard deviations around the mean of twenty five-minute closes."""
-    return indicators.bollinger_bands(_closes(spark, data))
+    return indicators.bollinger_bands(history_closes(spark, data, FIVE_MINUTES))
 
 
 def moving_average_crossovers(spark: SparkSession, data: str) -> DataFrame:
     """The bars at which the mean of five closes crosses that of twenty."""
-    return indicators.crossovers(_closes(spark, data))
+    return indicators.crossovers(history_closes(spark, data, FIVE_MINUTES))
 
 
 def exponential_averages(spark: SparkSession, data: str) -> DataFrame:
     """Exponential averages and MACD over each symbol's whole history."""
-    return indicators.macd(_closes(spark, data))
+    return indicators.macd(history_closes(spark, data, FIVE_MINUTES))
 
 
 def relative_strength_index(spark: SparkSession, data: str) -> DataFrame:
     """The 14-bar relative strength index over each symbol's whole history."""
-    return indicators.relative_strength(_closes(spark, data))
+    return indicators.relative_strength(history_closes(spark, data, FIVE_MINUTES))
 
 
 def return_correlations(spark: SparkSession, data: str) -> DataFrame:
     """The correlation of hourly returns for symbols that share eight hours or more."""
-    return pair_correlations(bars.hourly_returns(usable_history(spark, data)), min_hours=8)
+    return pair_correlations(bars.hourly_returns(history_closes(spark, data, HOUR)), min_hours=8)
 
 
 def correlation_groups(spark: SparkSession, data: str) -> DataFrame:
     """Groups of symbols that chains of strong correlations connect."""
-    ticks = usable_history(spark, data)
-    return correlated_groups(ticks.select("symbol").distinct(), bars.hourly_returns(ticks))
+    hours = materialize(history_closes(spark, data, HOUR), "hourly-closes")
+    return correlated_groups(hours.select("symbol").distinct(), bars.hourly_returns(hours))
 
 
 def chart_simplification(spark: SparkSession, data: str) -> DataFrame:
@@ -134,7 +133,3 @@ def chart_simplification(spark: SparkSession, data: str) -> DataFrame:
 def similar_price_hours(spark: SparkSession, data: str) -> DataFrame:
     """For each symbol's hours, the five hours anywhere whose prices moved most alike."""
     return similar_hours(usable_history(spark, data))
-
-
-def _closes(spark: SparkSession, data: str) -> DataFrame:
-    return bars.closes(usable_history(spark, data), FIVE_MINUTES)

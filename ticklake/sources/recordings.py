@@ -5,11 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import schemas
+from ticklake.functions.clock import floor_to
 from ticklake.sources.files import Folder
 
 # By default Spark gives a task no less of a file than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Neighbouring rows share their groups, so they are dealt out in runs that Spark can combine.
+_RUN_LENGTH = 256
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -46,7 +50,7 @@ class Recording:
         splits = self.size(spark, folder) / SMALLEST_SPLIT_BYTES
         if self.spread_by is None or splits > cores / 2:
             return rows
-        return rows.repartition(cores, self.spread_by)
+        return rows.repartition(cores, floor_to(self.spread_by, _RUN_LENGTH))
 
 
 RAW_TICKS = Recording("raw_ticks", schemas.TICK_SCHEMA)

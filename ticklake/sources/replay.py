@@ -62,7 +62,7 @@ class Replay:
         batches = math.ceil(TOPIC_MESSAGES.size(spark, folder) / batch_bytes)
         if batches <= 1:
             return cls(TOPIC_MESSAGES.stream(spark, folder))
-        sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), position, batches)
+        sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), [position], batches)
         return cls.in_batches(sliced, F.col("slice"))
 
     def play(
