@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "ticklake-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"{_SHORT_RUN_JVM} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),

@@ -6,6 +6,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from ticklake.sources.lake import LakeTable
 
@@ -24,3 +26,14 @@ def dying_before_commit() -> Iterator[None]:
     with mock.patch.object(LakeTable, "commit", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             yield
+
+
+def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
+    """The same ``rows``, but each task dies after it has passed them on and must be run again."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)

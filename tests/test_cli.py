@@ -1,11 +1,13 @@
 """Every command, run as a deployment would run it, with folders in place of services."""
 
+import json
+import math
 import uuid
 
 import pytest
 
-from tests.building import add_file, frame_json, moment, tick_json, tick_rows
-from tests.comparing import assert_same_rows
+from tests.building import START, add_file, frame_json, moment, tick_json, tick_rows
+from tests.comparing import assert_same_rows, rows_of
 from ticklake.cli import main
 from ticklake.plans.catalog import PLANS
 from ticklake.sources.jdbc import Database
@@ -89,6 +91,12 @@ def test_a_stream_drains_the_topic_into_its_outputs(run, topic, row_count, comma
     assert {name: row_count(name) for name in outputs} == outputs
 
 
+def test_settings_tune_the_streams(run, topic, row_count):
+    run("threshold-alerts --drain", THRESHOLD_PERCENT="3.5")
+    run("silver-feed --drain", RESEND_HORIZON_SECONDS="9000")
+    assert (row_count("threshold-alerts"), row_count("live-silver")) == (2, 4)
+
+
 def test_a_consumer_run_alone_goes_on_where_the_three_left_off(run, topic, row_count):
     for command in ("consumers", "moving-average", "alerts"):
         run(f"{command} --drain")
@@ -114,6 +122,50 @@ def test_jobs_over_bronze_and_silver(run, topic, row_count, tmp_path):
         assert row_count(name) == rows, command
 
 
+def test_connector_files_are_imported_once_and_audited(spark, run, topic, row_count, tmp_path):
+    folder = tmp_path / "connector" / "topics" / "ticks" / "partition=0"
+    folder.mkdir(parents=True)
+    lines = [tick_json(*tick[:3]) + "\n" for tick in TICKS]
+    (folder / "ticks+0+0000000000.json").write_text(lines[0] + lines[1])
+    (folder / "ticks+0+0000000003.json").write_text(lines[3])
+    for command in ("import-bronze", "import-bronze", "audit-landing", "audit-schema"):
+        run(command, BRONZE_FORMAT="table")
+
+    def report(name, *columns):
+        return LakeTable.open(spark, f"{tmp_path}/reports/{name}").read().select(*columns)
+
+    assert row_count("bronze") == 3
+    statuses = [("matched", 3), ("not_landed", 2)]
+    assert_same_rows(report("landing-status", "status", "message_count"), statuses)
+    assert_same_rows(report("landing-lag", "last_landed_offset", "waiting_messages"), [(3, 1)])
+    assert_same_rows(report("schema-drift", "expected", "file_count"), [(True, 1)] * 4)
+    ((missing, file),) = rows_of(report("offset-gaps", "first_missing", "file_before"))
+    assert missing == 2 and f"{tmp_path}/bronze" in file
+
+
+def test_audits_of_the_topic_and_of_silver(run, topic, row_count, tmp_path):
+    add_file(tmp_path / "feeds", "feed_subscriptions", [("ausdt@ticker", None), ("cusdt", None)])
+    for command in ("land-bronze --drain", "silver", "audit-arrivals", "audit-feed"):
+        run(command, SUBSCRIPTIONS_PATH=str(tmp_path / "feeds"))
+    reports = {"late-shares": 6, "resend-shares": 6, "gaps": 0, "repeats": 2, "health": 3}
+    assert {name: row_count(f"reports/{name}") for name in reports} == reports
+
+
+def test_saved_models_forecast_an_hour_that_has_no_ticks_yet(spark, run, tmp_path):
+    end = 120 * 3600
+    waves = [("A", at, 100 + math.sin(at / 30_000)) for at in range(0, end, 1200)]
+    add_file(tmp_path / "silver", "raw_ticks", tick_rows([*waves, ("GONE", 0, 1.0)]))
+    for command in ("train", "forecast", "forecast"):
+        run(command, MODEL_VERSION="first", FORECAST_TIME=str(START + end + 5))
+
+    errors = json.loads((tmp_path / "models/first/next-move/held_out.json").read_text())
+    assert errors["model_squared_error"] < errors["baseline_squared_error"]
+    outlook = LakeTable.open(spark, f"{tmp_path}/forecasts").read().drop("date")
+    ((symbol, hour, up_probability, predicted_range),) = rows_of(outlook)
+    assert (symbol, hour) == ("A", START + end)
+    assert up_probability < 0.5 and 0 < predicted_range < 0.01
+
+
 def test_jobs_over_a_named_load(run, stored_ticks, row_count, tmp_path, caplog, capsys):
     for command in ("retention", "fold-summary", "fold-summary"):
         run(command, LOAD_NAME="monday", RETENTION_DAYS="0")
@@ -143,6 +195,7 @@ def test_a_job_that_needs_offsets_refuses_a_topic_without_them(run, stored_ticks
         ("alerts", {"TOPIC_PATH": ""}, "KAFKA_BOOTSTRAP_SERVERS"),
         ("silver", {"LAKE_PATH": ""}, "SILVER_PATH or LAKE_PATH"),
         ("compact", {}, "BRONZE_FORMAT"),
+        ("train", {}, "MODEL_VERSION"),
     ],
 )
 def test_a_missing_setting_stops_a_job_at_once(run, tmp_path, capsys, command, settings, problem):
@@ -156,3 +209,9 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"], {})
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, purpose in lines if purpose.endswith(".")] == list(PLANS)
+
+
+def test_every_plan_can_be_described_at_more_length(capsys):
+    for name in PLANS:
+        main(["describe", name], {})
+        assert "\n\n" in capsys.readouterr().out, name

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.faults import forget_last_commit
+from tests.faults import forget_last_commit, lost_on_first_attempt
 from ticklake.plans import live
 from ticklake.plans.equivalent_sql import with_inputs
 from ticklake.schemas import MESSAGE_KEY
@@ -16,7 +16,7 @@ from ticklake.sources import replay
 from ticklake.sources.bronze import BronzeFiles
 from ticklake.sources.recordings import TOPIC_MESSAGES
 from ticklake.sources.replay import Replay, arrival_slot
-from ticklake.streaming import alerts, averages, gold, routing, thresholds
+from ticklake.streaming import alerts, averages, gold, routing, runtime, thresholds
 from ticklake.streaming.fan_out import Consumers
 from ticklake.streaming.runtime import DRAIN, supervise
 
@@ -123,12 +123,39 @@ def test_every_message_goes_to_exactly_one_of_main_and_late(spark, awkward, tmp_
     assert_same_rows(routed, rows_of(TOPIC_MESSAGES.read(spark, awkward).select(*MESSAGE_KEY)))
 
 
-def test_a_failed_consumer_is_reported_and_can_catch_up_alone(spark, awkward, tmp_path, caplog):
-    consumers = Consumers(
-        bronze=BronzeFiles(spark, f"{tmp_path}/bronze"),
-        averages=averages.window_log(spark, f"{tmp_path}/averages"),
-        alerts=alerts.alert_log(spark, f"{tmp_path}/alerts"),
+def consumers_in(spark, folder: Path) -> Consumers:
+    return Consumers(
+        bronze=BronzeFiles(spark, f"{folder}/bronze"),
+        averages=averages.window_log(spark, f"{folder}/averages"),
+        alerts=alerts.alert_log(spark, f"{folder}/alerts"),
     )
+
+
+def test_tasks_that_are_run_again_double_nothing(spark, awkward, tmp_path):
+    consumers = consumers_in(spark, tmp_path)
+    messages = lost_on_first_attempt(TOPIC_MESSAGES.stream(spark, awkward))
+    supervise(consumers.start(messages, f"{tmp_path}/checkpoints", DRAIN))
+    assert_matches_sql(consumers.account(), live.topic_fan_out, awkward)
+
+
+def test_a_cluster_keeps_state_on_disk_and_resumes_from_it(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda spark: False)
+    log, runs = alerts.alert_log(spark, f"{tmp_path}/alerts"), []
+
+    def start(messages):
+        checkpoint = f"{tmp_path}/checkpoint"
+        runs.append(alerts.start_price_alerts(messages, log, checkpoint, runtime.AS_DATA_ARRIVES))
+        return runs[-1]
+
+    batches = two_batches(spark, awkward)
+    batches.play(start, batches=1)
+    batches.play(start)
+    assert_matches_sql(alerts.current_alerts(log.read()), live.price_alert_stream, awkward)
+    assert "rocksdbGetCount" in runs[-1].lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_failed_consumer_is_reported_and_can_catch_up_alone(spark, awkward, tmp_path, caplog):
+    consumers = consumers_in(spark, tmp_path)
     messages, checkpoints = TOPIC_MESSAGES.stream(spark, awkward), f"{tmp_path}/checkpoints"
     with mock.patch.object(consumers.averages, "append_batch", side_effect=ConnectionError):
         with pytest.raises(ExceptionGroup, match="failed: moving-average"):

@@ -52,6 +52,8 @@ def test_secrets_stay_out_of_printed_objects():
 def test_a_number_must_be_one():
     with pytest.raises(SettingsError, match="RETENTION_DAYS is 'week'"):
         Settings({"RETENTION_DAYS": "week"}).number("RETENTION_DAYS", 7)
+    with pytest.raises(SettingsError, match="THRESHOLD_PERCENT is '1%'"):
+        Settings({"THRESHOLD_PERCENT": "1%"}).amount("THRESHOLD_PERCENT", 1.0)
 
 
 def test_a_new_consumer_starts_at_the_newest_offsets_and_uses_all_cores():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, file_states
+from tests.faults import lost_on_first_attempt
 from ticklake.session import configured
 from ticklake.sources.jdbc import Database, JdbcLog, JdbcTable
 from ticklake.sources.lake import BatchLog, LakeTable
@@ -47,6 +48,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert_same_rows(LakeTable.open(spark, table.path).read(), ROWS)
 
 
+def test_tasks_that_are_run_again_leave_one_copy_of_their_rows(table, rows):
+    table.replace(lost_on_first_attempt(rows))
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, rows):
     earlier = table.read()
     table.replace(rows.limit(0))
@@ -95,6 +101,19 @@ def test_a_database_table_is_replaced_only_by_rows_that_could_be_computed(spark,
     assert_same_rows(database.read(spark, "summary"), ROWS)
 
 
+def test_a_database_table_is_written_anew_if_a_task_committed_twice(spark, database, rows):
+    write, repeats = Database.write, [rows.limit(1)]
+
+    def write_with_repeat(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if repeats:
+            write(self, repeats.pop(), table, "append")
+
+    with mock.patch.object(Database, "write", write_with_repeat):
+        JdbcTable(spark, database, "summary").replace(rows)
+    assert_same_rows(database.read(spark, "summary"), ROWS)
+
+
 def test_a_database_log_shows_a_repeated_batch_once(spark, database, rows):
     log = JdbcLog(spark, database, "changelog")
     for batch_id in (0, 1, 1):

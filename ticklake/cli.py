@@ -6,7 +6,8 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 
-from ticklake.commands import BatchJobs, StreamingJobs
+from ticklake.commands import BATCH_JOBS, STREAMS
+from ticklake.commands.deployment import Deployment
 from ticklake.plans.catalog import PLANS
 from ticklake.session import build_session
 from ticklake.settings import Settings, SettingsError
@@ -31,14 +32,14 @@ def _run_streaming_job(arguments: argparse.Namespace, settings: Settings) -> Non
     progress = ProgressLog()
     spark.streams.addListener(progress)
     try:
-        supervise(arguments.job(StreamingJobs(spark, settings, arguments.drain)))
+        supervise(arguments.job(Deployment(spark, settings, arguments.drain)))
     finally:
         spark.streams.removeListener(progress)
 
 
 def _run_batch_job(arguments: argparse.Namespace, settings: Settings) -> None:
     spark = build_session(f"ticklake {arguments.command}", settings.spark_settings())
-    arguments.job(BatchJobs(spark, settings))
+    arguments.job(Deployment(spark, settings))
 
 
 def _run_plan(arguments: argparse.Namespace, settings: Settings) -> None:
@@ -56,6 +57,10 @@ def _list_plans(arguments: argparse.Namespace, settings: Settings) -> None:
         print(f"{name:28}{_summary(plan)}")
 
 
+def _describe_plan(arguments: argparse.Namespace, settings: Settings) -> None:
+    print(inspect.getdoc(PLANS[arguments.name]))
+
+
 def _list_folders(arguments: argparse.Namespace, settings: Settings) -> None:
     spark = build_session("ticklake folders", settings.spark_settings(arguments.table))
     table = LakeTable.open(spark, arguments.table)
@@ -75,13 +80,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(**defaults)
         return command
 
-    for name, job in _jobs(StreamingJobs).items():
+    for name, job in STREAMS.items():
         stream = add(name, _summary(job), run=_run_streaming_job, job=job)
         stream.add_argument("--drain", action="store_true", help="stop once caught up")
-    for name, job in _jobs(BatchJobs).items():
+    for name, job in BATCH_JOBS.items():
         add(name, _summary(job), run=_run_batch_job, job=job)
 
     add("plans", "List the plans.", run=_list_plans)
+    describe = add("describe", "Say what a plan returns and why.", run=_describe_plan)
+    describe.add_argument("name", choices=PLANS, metavar="PLAN")
     plan = add("run", "Run a plan over recorded data or over silver.", run=_run_plan)
     plan.add_argument("name", choices=PLANS, metavar="PLAN")
     plan.add_argument("data", help="a folder of recordings, or the silver folder")
@@ -93,11 +100,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _jobs(group: type) -> dict[str, Callable]:
-    """The public methods of ``group`` under their command names."""
-    members = vars(group).items()
-    return {name.replace("_", "-"): job for name, job in members if not name.startswith("_")}
-
-
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]

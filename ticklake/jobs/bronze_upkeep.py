@@ -1,4 +1,4 @@
-"""Keeping bronze whole and its files few. Both jobs need bronze with offsets."""
+"""Keeping bronze whole and its files few. All of these jobs need bronze with offsets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ from ticklake.sources.lake import LakeTable
 from ticklake.workspace import materialize
 
 
+def import_lines(bronze: LakeTable, lines: DataFrame) -> DataFrame:
+    """Add the ``lines`` whose offsets bronze lacks, and return them. A second import adds none."""
+    landed = materialize(packed_offsets(bronze.read()), "landed")
+    return bronze.append(bronze.clustered(newly_landed(absent_from(lines, landed))))
+
+
 def catch_up(bronze: LakeTable, messages: DataFrame) -> DataFrame:
     """Land the ``messages`` that bronze lacks, and return the added lines.
 

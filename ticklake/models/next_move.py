@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import HOUR
-from ticklake.models.training import with_prior
+from ticklake.models.training import Forecaster, with_prior
 from ticklake.operators.bars import HOURLY_BARS
 
 FEATURES = ["momentum", "finish", "jump", "unchanged", "market", "catch_up"]
@@ -19,7 +19,7 @@ _JUMP_RETURN = 0.1
 
 
 def examples(hours: DataFrame) -> DataFrame:
-    """Features and ``went_up`` for each hourly bar that has a bar before it and one after it.
+    """Features for each hourly bar that follows another, and whether the next one ``went_up``.
 
     ``finish`` is the close against the hour's mean. ``catch_up`` is the market's move, weighted by
     how much of the hour was left after the symbol's last tick. No feature looks past its hour.
@@ -40,20 +40,16 @@ def examples(hours: DataFrame) -> DataFrame:
     )
     market = moves.groupBy("bar_start").agg(F.avg("momentum").alias("market"))
     unseen_share = 1 - (F.col("close.timestamp") - F.col("bar_start")) / HOUR
-    return (
-        moves.where(F.col("next_close").isNotNull())
-        .join(market, "bar_start")
-        .select(
-            "symbol",
-            "bar_start",
-            (F.col("next_close") > close).alias("went_up"),
-            "momentum",
-            _squashed(F.log(close / F.col("avg_price"))).alias("finish"),
-            F.when(F.abs(move) > _JUMP_RETURN, F.signum(move)).otherwise(0.0).alias("jump"),
-            (move == 0).cast("double").alias("unchanged"),
-            "market",
-            (F.col("market") * unseen_share).alias("catch_up"),
-        )
+    return moves.join(market, "bar_start").select(
+        "symbol",
+        "bar_start",
+        (F.col("next_close") > close).alias("went_up"),
+        "momentum",
+        _squashed(F.log(close / F.col("avg_price"))).alias("finish"),
+        F.when(F.abs(move) > _JUMP_RETURN, F.signum(move)).otherwise(0.0).alias("jump"),
+        (move == 0).cast("double").alias("unchanged"),
+        "market",
+        (F.col("market") * unseen_share).alias("catch_up"),
     )
 
 
@@ -70,22 +66,41 @@ def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     return model.transform(_assembled(rows)).select(*rows.columns, chance)
 
 
-def evaluate(scored: DataFrame) -> dict[str, float | None]:
-    """Squared error and ROC area, beside those of assuming that the last move goes on."""
+def evaluate(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
+    """Squared error and ROC area, each beside that of a baseline.
+
+    For the error, the baseline always gives the share of rises in ``training``. For the area, it
+    expects the last move to go on.
+    """
     outcome = F.col("went_up").cast("double")
-    judged = scored.select(
-        outcome.alias("label"),
-        F.col("up_probability").alias("model"),
-        ((1 + F.col("momentum")) / 2).alias("baseline"),
-    )
-    guesses = ("model", "baseline")
-    errors = judged.agg(*(F.avg((F.col(name) - F.col("label")) ** 2) for name in guesses)).first()
-    report = {}
-    for name, error in zip(guesses, errors):
-        area = BinaryClassificationEvaluator(rawPredictionCol=name)
-        report[f"{name}_squared_error"] = error
-        report[f"{name}_roc_area"] = None if error is None else area.evaluate(judged)
-    return report
+    usual_chance = training.agg(F.avg(outcome)).first()[0]
+    errors = scored.agg(
+        F.avg((F.col("up_probability") - outcome) ** 2).alias("model_squared_error"),
+        F.avg((F.lit(usual_chance) - outcome) ** 2).alias("baseline_squared_error"),
+    ).first()
+
+    def roc_area(guess: str) -> float | None:
+        if errors["model_squared_error"] is None:
+            return None
+        judged = scored.select(guess, outcome.alias("label"))
+        return BinaryClassificationEvaluator(rawPredictionCol=guess).evaluate(judged)
+
+    return errors.asDict() | {
+        "model_roc_area": roc_area("up_probability"),
+        "baseline_roc_area": roc_area("momentum"),
+    }
+
+
+FORECASTER = Forecaster(
+    name="next-move",
+    answer="went_up",
+    prediction="up_probability",
+    model_type=LogisticRegressionModel,
+    examples=examples,
+    train=train,
+    score=score,
+    evaluate=evaluate,
+)
 
 
 def _squashed(log_return: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, HOUR
-from ticklake.models.training import with_prior
+from ticklake.models.training import Forecaster, with_prior
 from ticklake.operators.bars import HOURLY_BARS
 
 FEATURES = ["level", "recent_level", "day_level", "day_median", "activity", "day_activity"]
@@ -17,7 +17,7 @@ _SMALL_RANGE = 0.001
 
 
 def examples(hours: DataFrame) -> DataFrame:
-    """Features, ``this_range`` and ``next_range`` for each hourly bar that has both ranges.
+    """Features and ``this_range`` for each hourly bar that has a range, and the ``next_range``.
 
     A range is the log of high over low, and needs two distinct seconds. No feature looks past its
     hour.
@@ -42,8 +42,7 @@ def examples(hours: DataFrame) -> DataFrame:
             "day_activity": F.avg("activity").over(last_day),
         }
 
-    placed = HOURLY_BARS.with_nearby(ranges, surroundings, before=DAY, after=HOUR)
-    return placed.where(F.col("next_range").isNotNull())
+    return HOURLY_BARS.with_nearby(ranges, surroundings, before=DAY, after=HOUR)
 
 
 def train(training: DataFrame) -> LinearRegressionModel:
@@ -71,6 +70,18 @@ def evaluate(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
+FORECASTER = Forecaster(
+    name="next-range",
+    answer="next_range",
+    prediction="predicted_range",
+    model_type=LinearRegressionModel,
+    examples=examples,
+    train=train,
+    score=score,
+    evaluate=evaluate,
+)
+
+
 def _to_level(price_range: Column) -> Column:
     return F.log1p(price_range / _SMALL_RANGE)
 

@@ -2,6 +2,8 @@
 
 import json
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,25 @@ logger = logging.getLogger(__name__)
 HELD_OUT_HOURS = 72
 
 
+@dataclass(frozen=True)
+class Forecaster:
+    """One kind of model of a symbol's next hour.
+
+    ``examples`` turns hourly bars into features and the column ``answer``, which is null while the
+    next hour is unknown. ``score`` adds the column ``prediction``. ``evaluate`` takes the scored
+    examples and the training examples, and gives the errors of the model and of a baseline.
+    """
+
+    name: str
+    answer: str
+    prediction: str
+    model_type: type[Model]
+    examples: Callable[[DataFrame], DataFrame]
+    train: Callable[[DataFrame], Model]
+    score: Callable[[Model, DataFrame], DataFrame]
+    evaluate: Callable[[DataFrame, DataFrame], dict[str, float | None]]
+
+
 def split_by_time(
     examples: DataFrame, hours: DataFrame, held_out_hours: int = HELD_OUT_HOURS
 ) -> tuple[DataFrame, DataFrame]:
@@ -43,6 +64,7 @@ def with_prior(examples: DataFrame, features: list[str], labels: list[float]) ->
 def saved_copy(model: Model, path: str) -> Model:
     """Save ``model`` to a new path and load it from there, as a scoring job would."""
     model.save(path)
+    logger.info("Saved a %s to %s", type(model).__name__, path)
     return type(model).load(path)
 
 

@@ -9,6 +9,7 @@ from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE
 from ticklake.operators.ingest import landed_line, line_fields, message_text
 from ticklake.operators.timeline import Timeline
 from ticklake.schemas import MESSAGE_KEY
+from ticklake.workspace import materialize
 
 # The JSON types that producers are meant to use for the tick fields.
 EXPECTED_TYPES = {
@@ -53,6 +54,29 @@ def reconcile_landing(messages: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_lag(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per topic partition, the messages behind bronze's last line and how long they have waited.
+
+    ``lag_seconds`` runs from the oldest waiting message to the partition's newest one.
+    ``expired_messages`` left the topic after bronze's last line without ever being landed.
+    """
+    offset, landed = F.col("message_offset"), F.col("last_landed_offset")
+    ends = lines.groupBy("partition_id").agg(F.max(offset).alias("last_landed_offset"))
+    arrival = F.unix_seconds("appended_at")
+    is_waiting = landed.isNull() | (offset > landed)
+    lag = F.max(arrival) - F.min(F.when(is_waiting, arrival))
+    return (
+        messages.join(materialize(ends, "ends"), "partition_id", "left")
+        .groupBy("partition_id", "last_landed_offset")
+        .agg(
+            F.max(offset).alias("last_offset"),
+            F.count_if(is_waiting).alias("waiting_messages"),
+            F.coalesce(lag, F.lit(0)).alias("lag_seconds"),
+            F.greatest(F.min(offset) - landed - 1, F.lit(0)).alias("expired_messages"),
+        )
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in bronze, and whether the tick schema expects them."""
     name, kind = F.col("field_name"), F.col("json_type")

@@ -4,42 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import HOUR
+from ticklake.jobs.forecasts import stored_hours, train_and_test
 from ticklake.models import anomalies, day_kinds, next_move, next_range, regimes
 from ticklake.models.market_factor import factor_loadings
-from ticklake.models.training import save_report, saved_copy, split_by_time
-from ticklake.operators.bars import bars, hourly_returns
+from ticklake.models.training import saved_copy
+from ticklake.operators.bars import hourly_returns
 from ticklake.plans.inputs import history_closes, tick_history, usable_history
 from ticklake.sources.lake import replace_table
 from ticklake.workspace import materialize, new_folder
 
 
 def market_factor_loadings(spark: SparkSession, data: str) -> DataFrame:
-    """How strongly each symbol follows the common factor behind all hourly returns."""
+    """How strongly each symbol follows the common factor behind all hourly returns.
+
+    The factor is the first principal component, and ``variance_share`` says how much of all
+    movement it explains. Symbols need twelve returns that are not all equal.
+    """
     return factor_loadings(hourly_returns(history_closes(spark, data, HOUR)))
 
 
 def next_move_classifier(spark: SparkSession, data: str) -> DataFrame:
-    """For the last three days, each hour's chance of a higher close, learned from earlier days."""
-    work = new_folder(spark, "next-move")
-    hours = _hourly_bars(spark, data)
-    training, held_out = split_by_time(materialize(next_move.examples(hours), "examples"), hours)
-    scored = next_move.score(saved_copy(next_move.train(training), f"{work}/model"), held_out)
-    save_report(spark, work, next_move.evaluate(scored))
+    """For the last three days, each hour's chance of a higher close, learned from earlier days.
+
+    The hours are held out from training and come with what really happened, so the rows show how
+    far the model can be trusted. It is saved beside its errors and those of a baseline.
+    """
+    hours = stored_hours(usable_history(spark, data))
+    scored = train_and_test(next_move.FORECASTER, hours, new_folder(spark, "models"))
     return _by_hour(scored, "went_up", "up_probability")
 
 
 def volatility_forecast(spark: SparkSession, data: str) -> DataFrame:
-    """For the last three days, each next hour's price range, learned from earlier days."""
-    work = new_folder(spark, "next-range")
-    hours = _hourly_bars(spark, data)
-    training, held_out = split_by_time(materialize(next_range.examples(hours), "examples"), hours)
-    scored = next_range.score(saved_copy(next_range.train(training), f"{work}/model"), held_out)
-    save_report(spark, work, next_range.evaluate(scored, training))
+    """For the last three days, each next hour's price range, learned from earlier days.
+
+    An alert threshold can then follow what is normal for the symbol at the time. The hours are held
+    out from training and come with their true range, the log of high over low.
+    """
+    hours = stored_hours(usable_history(spark, data))
+    scored = train_and_test(next_range.FORECASTER, hours, new_folder(spark, "models"))
     return _by_hour(scored, "this_range", "next_range", "predicted_range")
 
 
 def trading_day_clusters(spark: SparkSession, data: str) -> DataFrame:
-    """Every symbol's trading days, sorted into five kinds."""
+    """Every symbol's trading days, sorted into five kinds.
+
+    The kinds tell rallies and sell-offs from quiet days without any hand-set limits. They come from
+    k-means over each day's return, range and activity, and the saved model can place new days.
+    """
     days = materialize(day_kinds.trading_days(usable_history(spark, data)), "days")
     if days.isEmpty():
         return days.withColumn("cluster", F.lit(0))
@@ -48,7 +59,12 @@ def trading_day_clusters(spark: SparkSession, data: str) -> DataFrame:
 
 
 def tick_anomaly_scores(spark: SparkSession, data: str) -> DataFrame:
-    """Every tick with a score and a verdict: normal, a real move, or a fault of the feed."""
+    """Every tick with a score and a verdict: normal, a real move, or a fault of the feed.
+
+    A fixed limit would flag a crash as readily as a misplaced decimal point. The score is the
+    distance from the price that the market and the neighbouring bars suggest, in units of the
+    symbol's own noise.
+    """
     ticks = tick_history(spark, data).drop("ingest_time")
     levels = anomalies.bar_levels(ticks)
     behaviour = replace_table(anomalies.learn_behaviour(levels), new_folder(spark, "behaviour"))
@@ -56,16 +72,16 @@ def tick_anomaly_scores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def volatility_regimes(spark: SparkSession, data: str) -> DataFrame:
-    """Each symbol's history as alternating calm and turbulent stretches."""
+    """Each symbol's history as alternating calm and turbulent stretches.
+
+    Alerts can use them to speak up in calm times and hold back in a storm. Volatility is taken
+    relative to each symbol's usual level, and k-means learns where the two regimes lie.
+    """
     hours = materialize(regimes.hourly_volatility(usable_history(spark, data)), "volatility")
     stressed = materialize(regimes.with_stress(hours), "stress")
     model = saved_copy(regimes.train(stressed), new_folder(spark, "regimes"))
     return regimes.split_history(model, stressed)
 
 
-def _hourly_bars(spark: SparkSession, data: str) -> DataFrame:
-    return materialize(bars(usable_history(spark, data), HOUR), "hours")
-
-
 def _by_hour(scored: DataFrame, *columns: str) -> DataFrame:
     return scored.select("symbol", F.timestamp_seconds("bar_start").alias("hour_start"), *columns)

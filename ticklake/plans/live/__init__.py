@@ -26,7 +26,12 @@ logger = logging.getLogger(__name__)
 
 
 def moving_average_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The newest mean of each five-minute window, with all messages waiting so none is late."""
+    """The newest mean of each five-minute window, with all messages waiting so none is late.
+
+    A window starts every minute, so a tick counts in five. The stream reads the topic uncleansed to
+    stay current: zero and negative prices enter the mean, and ticks without a symbol form a series
+    of their own.
+    """
     work = new_folder(spark, "moving-average")
     changelog = averages.window_log(spark, f"{work}/changelog")
     messages = TOPIC_MESSAGES.stream(spark, data)
@@ -36,7 +41,12 @@ def moving_average_stream(spark: SparkSession, data: str) -> DataFrame:
 
 
 def moving_average_changelog(spark: SparkSession, data: str) -> DataFrame:
-    """Every update of the moving average when the topic arrives one day at a time."""
+    """Every update of the moving average when the topic arrives one day at a time.
+
+    This is what a reader of the gold table would have seen over time: one row per batch, window and
+    symbol, with the mean so far. Ticks for expired windows are left out, and their number is
+    logged.
+    """
     changelog = daily_changelog(spark, data)
     dropped = averages.count_dropped_contributions(topic_ticks(spark, data), changelog)
     logger.log(
@@ -48,13 +58,21 @@ def moving_average_changelog(spark: SparkSession, data: str) -> DataFrame:
 
 
 def price_alert_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Each symbol's latest price per 30 seconds of arrival, against the one last reported."""
+    """Each symbol's latest price per 30 seconds of arrival, against the one last reported.
+
+    Subscribers get a steady pulse, so there is no threshold: a symbol has a row for every slot in
+    which it ticked. The trend is ``start`` for its first, and then ``up``, ``down`` or ``flat``.
+    """
     log = alerts.alert_log(spark, new_folder(spark, "alerts"))
     return alerts.current_alerts(_replay(spark, data, alerts.start_price_alerts, log))
 
 
 def alert_webhook_delivery(spark: SparkSession, data: str) -> DataFrame:
-    """Post every price alert to a webhook that echoes, and return the messages that it got."""
+    """Post every price alert to a webhook that echoes, and return the messages that it got.
+
+    This is a dry run of the alert job that opens no connection. There is one request per slot and
+    symbol, worded from the template of its trend.
+    """
     webhook = Webhook("https://webhook.invalid/alerts", transport=echo)
     delivery = alerts.AlertDelivery(spark, new_folder(spark, "receipts"), webhook)
     receipts = _replay(spark, data, alerts.start_price_alerts, delivery)
@@ -63,7 +81,11 @@ def alert_webhook_delivery(spark: SparkSession, data: str) -> DataFrame:
 
 
 def topic_fan_out(spark: SparkSession, data: str) -> DataFrame:
-    """Run landing, moving averages and alerts at once, and count what each wrote per symbol."""
+    """Run landing, moving averages and alerts at once, and count what each wrote per symbol.
+
+    The three consumers read the same topic from checkpoints of their own. Their counts side by side
+    show at a glance whether one of them has missed a symbol.
+    """
     work = new_folder(spark, "fan-out")
     consumers = Consumers(
         bronze=BronzeFiles(spark, f"{work}/bronze"),
@@ -75,7 +97,12 @@ def topic_fan_out(spark: SparkSession, data: str) -> DataFrame:
 
 
 def silver_dedup_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Silver as fed straight from the topic, with resent ticks stored once."""
+    """Silver as fed straight from the topic, with resent ticks stored once.
+
+    Analysts need not wait for the next rebuild, and resends do not weigh on means. Ticks are equal
+    if symbol, timestamp and price are. Those that arrive over an hour from their event time are set
+    aside, which bounds what the stream must remember.
+    """
     work = new_folder(spark, "silver-feed")
     silver = routing.silver_log(spark, f"{work}/silver")
     set_aside = routing.set_aside_log(spark, f"{work}/set-aside")
@@ -84,37 +111,61 @@ def silver_dedup_stream(spark: SparkSession, data: str) -> DataFrame:
 
 
 def daily_summary_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The daily summary as kept current by upserts from the topic."""
+    """The daily summary as kept current by upserts from the topic.
+
+    Today's figures are then at hand without rebuilding from silver. There is one row per ingest
+    date and symbol, and every usable tick counts, however late or often it comes.
+    """
     table = gold.live_summary_table(spark, new_folder(spark, "live-summary"))
     return _replay(spark, data, gold.start_daily_summary, table)
 
 
 def latest_price_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The table of current prices, which late ticks never set back."""
+    """The table of current prices, which late ticks never set back.
+
+    It serves lookups that cannot scan history. Each symbol has the highest price of its newest
+    second, and the time at which that tick first reached the topic.
+    """
     table = gold.latest_price_table(spark, new_folder(spark, "latest-prices"))
     return _replay(spark, data, gold.start_latest_prices, table)
 
 
 def candle_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The one-minute candles that have become final."""
+    """The one-minute candles that have become final.
+
+    They are for consumers that cannot handle a row being revised. Only ticks that arrive within a
+    minute count, and a candle is written once some tick is a minute past its end.
+    """
     log = gold.candle_log(spark, new_folder(spark, "live-candles"))
     return _replay(spark, data, gold.start_candles, log).drop("batch_id")
 
 
 def feed_silence_stream(spark: SparkSession, data: str) -> DataFrame:
-    """A notice for each time that a symbol fell silent for over five minutes."""
+    """A notice for each time that a symbol fell silent for over five minutes.
+
+    A dead feed sends nothing that could raise an alarm, so the other symbols' ticks keep the time.
+    A notice describes the stretch of activity that ended, with its last price.
+    """
     log = gold.silence_log(spark, new_folder(spark, "silences"))
     return _replay(spark, data, gold.start_silence_notices, log).drop("batch_id")
 
 
 def threshold_alert_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The ticks that lie one percent or more from their symbol's last reported price."""
+    """The ticks that lie one percent or more from their symbol's last reported price.
+
+    These are far fewer than the half-minute alerts, yet a slow drift is still reported once it adds
+    up. A symbol's first tick is always reported, and ticks that were overtaken are ignored.
+    """
     log = thresholds.threshold_alert_log(spark, new_folder(spark, "threshold-alerts"))
     return _replay(spark, data, thresholds.start_threshold_alerts, log).drop("batch_id")
 
 
 def average_deviation_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The ticks over half a percent from their symbol's last completed moving average."""
+    """The ticks over half a percent from their symbol's last completed moving average.
+
+    They mark sudden moves and bad prices as they happen. A tick is held against the five whole
+    minutes before its own, and only ticks that arrive within a minute take part.
+    """
     work = new_folder(spark, "deviations")
     watch = DeviationWatch(spark, f"{work}/flagged", f"{work}/checkpoint")
     Replay.in_order(spark, data, arrival_slot(SLOT_SECONDS)).play(watch.start)
@@ -123,7 +174,11 @@ def average_deviation_stream(spark: SparkSession, data: str) -> DataFrame:
 
 
 def late_tick_stream(spark: SparkSession, data: str) -> DataFrame:
-    """The side output of ticks that came over a minute out of order in their partition."""
+    """The side output of ticks that came over a minute out of order in their partition.
+
+    A watermark would drop such ticks without a trace. Here each is kept with its offset and with
+    the seconds by which it trails the newest timestamp before it.
+    """
     work = new_folder(spark, "late-ticks")
     main = routing.routed_tick_log(spark, f"{work}/main")
     late = routing.routed_tick_log(spark, f"{work}/late")

@@ -1,4 +1,9 @@
-"""Market analytics over the tick history."""
+"""Market analytics over the tick history.
+
+Unless a plan says otherwise, it reads the usable ticks: those with a symbol, a timestamp and a
+finite price above zero. Where it needs one price for a second that has several, it takes the
+highest. A bar's close is the price of its last second.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,121 +20,217 @@ from ticklake.workspace import materialize, new_folder
 
 
 def latest_tick_per_symbol(spark: SparkSession, data: str) -> DataFrame:
-    """Each symbol's newest finite price."""
+    """Each symbol's newest finite price.
+
+    This is the price that an alert would quote now, so zero and negative ones count. Among ticks of
+    the same second, the highest price wins.
+    """
     return changes.latest_ticks(reportable_ticks(tick_history(spark, data)))
 
 
 def price_change_history(spark: SparkSession, data: str) -> DataFrame:
-    """The changes that alerts would have reported, in 30-second slots of event time."""
+    """The changes that alerts would have reported, in 30-second slots of event time.
+
+    Live alerts depend on when ticks arrived; this form can be reproduced and studied. There is one
+    row per symbol and slot with a tick, compared with the symbol's previous row.
+    """
     return changes.price_changes(reportable_ticks(tick_history(spark, data)))
 
 
 def price_candles(spark: SparkSession, data: str) -> DataFrame:
-    """Store minute, five-minute, hourly and daily candles by resolution, and read them."""
+    """Store minute, five-minute, hourly and daily candles by resolution, and read them.
+
+    Charts read these in place of ticks. Each bar with a tick has its open, high, low, close, mean
+    and count. Within one second, the lowest price opens and the highest closes.
+    """
     return backfill_candles(usable_history(spark, data), new_folder(spark, "candles"))
 
 
 def summary_rollup(spark: SparkSession, data: str) -> DataFrame:
-    """High, low and mean price per week, month and all time."""
+    """High, low and mean price per week, month and all time.
+
+    Averaging daily means would give a quiet day the weight of a busy one, so every tick counts
+    equally here. Periods go by ingest date, and weeks are named after their Monday.
+    """
     return summaries.period_summaries(usable_history(spark, data))
 
 
 def daily_price_quantiles(spark: SparkSession, data: str) -> DataFrame:
-    """Approximate median and tail prices per ingest date and symbol."""
+    """Approximate median and tail prices per ingest date and symbol.
+
+    Unlike the high and the low, the 5th and 95th percentiles are not set by a single bad price.
+    Each is a price that occurred, within one percent in rank.
+    """
     return summaries.daily_quantiles(usable_history(spark, data))
 
 
 def clipped_daily_summary(spark: SparkSession, data: str) -> DataFrame:
-    """The daily summary after outliers have been removed until none is left."""
+    """The daily summary after outliers have been removed until none is left.
+
+    One wrong price inflates the standard deviation enough to hide others, so prices over three of
+    them from the mean are removed in passes. Each row counts the ticks kept and removed.
+    """
     return clipped_summary(usable_history(spark, data))
 
 
 def daily_top_movers(spark: SparkSession, data: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """Each day's ten biggest gainers and losers.
+
+    This is the market overview of a day. Symbols are ranked by the percentage between their closes
+    on that day and on the day before, and need both.
+    """
     return moves.top_movers(usable_history(spark, data))
 
 
 def realized_volatility(spark: SparkSession, data: str) -> DataFrame:
-    """Daily volatility per symbol from five-minute returns."""
+    """Daily volatility per symbol from five-minute returns.
+
+    It makes the risk of differently priced assets comparable. The figure is the root of the day's
+    summed squared log returns, and the downside figure counts falls only.
+    """
     return moves.daily_volatility(usable_history(spark, data))
 
 
 def max_drawdown(spark: SparkSession, data: str) -> DataFrame:
-    """Each symbol's worst fall from a peak, and its recovery."""
+    """Each symbol's worst fall from a peak, and its recovery.
+
+    That is the most that a holder could have lost, as a share of the peak price. The recovery time
+    is null while the peak has not been regained.
+    """
     return moves.worst_drawdowns(usable_history(spark, data))
 
 
 def market_index(spark: SparkSession, data: str) -> DataFrame:
-    """An hourly index chained from the median symbol's move."""
+    """An hourly index chained from the median symbol's move.
+
+    The median keeps single symbols and bad prices from moving it. The index starts from 100, and
+    each hour also counts the symbols that rose, fell or stood still.
+    """
     return moves.chained_index(usable_history(spark, data))
 
 
 def alert_follow_through(spark: SparkSession, data: str) -> DataFrame:
-    """Whether large 30-second moves had continued or reversed five minutes later."""
+    """Whether large 30-second moves had continued or reversed five minutes later.
+
+    This shows if alerts are worth acting on. Each move of half a percent or more is held against
+    the first price from five to fifteen minutes after it, and is ``unknown`` without one.
+    """
     return moves.follow_through(usable_history(spark, data))
 
 
 def time_weighted_average(spark: SparkSession, data: str) -> DataFrame:
-    """Hourly mean prices weighted by how long each price stood."""
+    """Hourly mean prices weighted by how long each price stood.
+
+    A plain mean leans toward the moments with the most ticks. Here a price stands until the next
+    one, for five minutes at most, and ``covered_seconds`` says how much of the hour had one.
+    """
     return resample.time_weighted_hours(usable_history(spark, data))
 
 
 def price_grid_fill(spark: SparkSession, data: str) -> DataFrame:
-    """Prices on a one-minute grid, carried forward for up to five minutes."""
+    """Prices on a one-minute grid, carried forward for up to five minutes.
+
+    Comparing symbols needs prices at the same moments. A minute shows the latest price at or before
+    it, with its age, and longer gaps are left empty.
+    """
     return resample.price_grid(usable_history(spark, data))
 
 
 def cross_rates(spark: SparkSession, data: str) -> DataFrame:
-    """All prices in units of the most active symbol."""
+    """All prices in units of the most active symbol.
+
+    This shows how an asset does against the market's leader and not against the dollar. The
+    leader's price may be up to five minutes old; without one, the rate is null.
+    """
     return resample.cross_rates(usable_history(spark, data))
 
 
 def trailing_average_per_tick(spark: SparkSession, data: str) -> DataFrame:
-    """Mean, high and low of the five minutes up to each observed second."""
+    """Mean, high and low of the five minutes up to each observed second.
+
+    Windows on whole minutes lag a tick by up to a minute, while these end with the tick's own
+    second. No later tick affects a row, so the figures are safe for backtests.
+    """
     return trailing.trailing_figures(usable_history(spark, data))
 
 
 def rolling_day_breakouts(spark: SparkSession, data: str) -> DataFrame:
-    """The seconds at which a price leaves its range of the preceding 24 hours."""
+    """The seconds at which a price leaves its range of the preceding 24 hours.
+
+    New highs and lows are a common trading signal. A range needs ten observed seconds, and each row
+    has the side that was broken and both ends of the range.
+    """
     return trailing.breakouts(usable_history(spark, data))
 
 
 def bollinger_bands(spark: SparkSession, data: str) -> DataFrame:
-    """Bands two standard deviations around the mean of twenty five-minute closes."""
+    """Bands two standard deviations around the mean of twenty five-minute closes.
+
+    A close outside them is unusual for the symbol's recent volatility. Empty bars are skipped, and
+    rows begin with a symbol's twentieth bar.
+    """
     return indicators.bollinger_bands(history_closes(spark, data, FIVE_MINUTES))
 
 
 def moving_average_crossovers(spark: SparkSession, data: str) -> DataFrame:
-    """The bars at which the mean of five closes crosses that of twenty."""
+    """The bars at which the mean of five closes crosses that of twenty.
+
+    A crossing is read as a turn of the trend. ``side`` says where the short mean now lies, so a
+    symbol's rows alternate between ``above`` and ``below``.
+    """
     return indicators.crossovers(history_closes(spark, data, FIVE_MINUTES))
 
 
 def exponential_averages(spark: SparkSession, data: str) -> DataFrame:
-    """Exponential averages and MACD over each symbol's whole history."""
+    """Exponential averages and MACD over each symbol's whole history.
+
+    They follow a trend faster than plain means. The spans are 12 and 26 five-minute bars, MACD is
+    their difference, and its signal line has a span of 9.
+    """
     return indicators.macd(history_closes(spark, data, FIVE_MINUTES))
 
 
 def relative_strength_index(spark: SparkSession, data: str) -> DataFrame:
-    """The 14-bar relative strength index over each symbol's whole history."""
+    """The 14-bar relative strength index over each symbol's whole history.
+
+    It is the share of gains in recent five-minute moves, from 0 to 100. Values near the ends mark a
+    symbol as oversold or overbought, and a price that never moved gives 50.
+    """
     return indicators.relative_strength(history_closes(spark, data, FIVE_MINUTES))
 
 
 def return_correlations(spark: SparkSession, data: str) -> DataFrame:
-    """The correlation of hourly returns for symbols that share eight hours or more."""
+    """The correlation of hourly returns for symbols that share eight hours or more.
+
+    It tells which assets spread a risk and which only repeat it. Each pair has one row over the
+    hours that both have, with a null correlation if either did not vary.
+    """
     return pair_correlations(bars.hourly_returns(history_closes(spark, data, HOUR)), min_hours=8)
 
 
 def correlation_groups(spark: SparkSession, data: str) -> DataFrame:
-    """Groups of symbols that chains of strong correlations connect."""
+    """Groups of symbols that chains of strong correlations connect.
+
+    These are the market's sectors as prices show them. A link needs a correlation of 0.75 over 24
+    shared hours. Every symbol has a row, and a group is named after its least symbol.
+    """
     hours = materialize(history_closes(spark, data, HOUR), "hourly-closes")
     return correlated_groups(hours.select("symbol").distinct(), bars.hourly_returns(hours))
 
 
 def chart_simplification(spark: SparkSession, data: str) -> DataFrame:
-    """Few points per symbol and day whose line stays within half a percent of every price."""
+    """Few points per symbol and day whose line stays within half a percent of every price.
+
+    A chart then looks the same from a fraction of the data, spikes included. Each day keeps its
+    first and last point, and no point that is kept could be spared.
+    """
     return simplify_lines(usable_history(spark, data))
 
 
 def similar_price_hours(spark: SparkSession, data: str) -> DataFrame:
-    """For each symbol's hours, the five hours anywhere whose prices moved most alike."""
+    """For each symbol's hours, the five hours anywhere whose prices moved most alike.
+
+    This finds precedents for a pattern. Hours are compared by the correlation of their twelve
+    five-minute closes, and no match is more than 0.01 short of the true one in its place.
+    """
     return similar_hours(usable_history(spark, data))

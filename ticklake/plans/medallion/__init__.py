@@ -22,7 +22,12 @@ from ticklake.workspace import new_folder
 
 
 def publish_ticks(spark: SparkSession, data: str) -> DataFrame:
-    """Stream the exchange frames into a topic as ticks, and read the topic."""
+    """Stream the exchange frames into a topic as ticks, and read the topic.
+
+    Consumers then need to know one flat format and not the exchange's. The symbol is the feed name
+    up to the quote currency, the event time is cut to seconds, and the receipt time becomes the
+    ingest time. Frames without a feed name, a numeric price or an integer time are skipped.
+    """
     work = new_folder(spark, "publish")
     topic = FolderTopic(f"{work}/topic")
     frames = TICKER_FRAMES.stream(spark, data)
@@ -31,19 +36,32 @@ def publish_ticks(spark: SparkSession, data: str) -> DataFrame:
 
 
 def republish_ticks(spark: SparkSession, data: str) -> DataFrame:
-    """Publish the whole tick history again, uncleansed, and read the topic."""
+    """Publish the whole tick history again, uncleansed, and read the topic.
+
+    This lets a new or corrected consumer work through ticks that the topic no longer holds. Every
+    row becomes one message and decodes to the same four values, nulls and NaN included.
+    """
     topic = FolderTopic(new_folder(spark, "republish"))
     topic.publish(encode_ticks(tick_history(spark, data)))
     return decode_ticks(topic.read(spark)).select(*TICK_FIELDS)
 
 
 def decode_topic_ticks(spark: SparkSession, data: str) -> DataFrame:
-    """Every message as a typed tick beside its offset, so that bad ones can be traced."""
+    """Every message as a typed tick beside its offset, so that bad ones can be traced.
+
+    No message is dropped. A missing or mistyped field is null, and a value that is not one complete
+    JSON object in UTF-8 has only nulls.
+    """
     return topic_ticks(spark, data).drop("appended_at")
 
 
 def land_bronze(spark: SparkSession, data: str) -> DataFrame:
-    """Land the topic as JSON-lines files, and read them."""
+    """Land the topic as JSON-lines files, and read them.
+
+    Bronze is the record from which all else can be rebuilt after the topic has expired, so nothing
+    is checked. Each message with any text becomes one line in its partition's folder, with spaces
+    for its line breaks.
+    """
     work = new_folder(spark, "landing")
     bronze = BronzeFiles(spark, f"{work}/bronze")
     messages = TOPIC_MESSAGES.stream(spark, data)
@@ -52,19 +70,31 @@ def land_bronze(spark: SparkSession, data: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data: str) -> DataFrame:
-    """Rebuild silver from the bronze files, and read it."""
+    """Rebuild silver from the bronze files, and read it.
+
+    Silver is what analysts query: typed ticks that have a symbol, a timestamp and a price above
+    zero, with the timestamp also as ``event_time``. Values are not altered and repeats stay.
+    """
     work = new_folder(spark, "silver")
     return rebuild_silver(_bronze_files(spark, data, work).read(), f"{work}/silver")
 
 
 def silver_extra_fields(spark: SparkSession, data: str) -> DataFrame:
-    """Rebuild silver with every field found in bronze, and count each column's values."""
+    """Rebuild silver with every field found in bronze, and count each column's values.
+
+    A fixed schema silently loses what producers add. The result has one row for each column of the
+    stored silver, with the number of rows that fill it.
+    """
     work = new_folder(spark, "wide-silver")
     return rebuild_wide_silver(_bronze_files(spark, data, work).read(), f"{work}/silver")
 
 
 def daily_summary(spark: SparkSession, data: str) -> DataFrame:
-    """High, low and mean price per ingest date and symbol, by way of stored silver and gold."""
+    """High, low and mean price per ingest date and symbol, by way of stored silver and gold.
+
+    This is the table that daily reports read. The date is the collector's, so a day's figures are
+    complete once that day is over. Ticks with an unreadable ingest time fall under a null date.
+    """
     work = new_folder(spark, "daily-summary")
     gold = summary_table(spark, f"{work}/gold")
     write_silver(tick_history(spark, data), f"{work}/silver")
@@ -73,7 +103,11 @@ def daily_summary(spark: SparkSession, data: str) -> DataFrame:
 
 
 def frames_to_daily_summary(spark: SparkSession, data: str) -> DataFrame:
-    """Carry the exchange frames through topic, bronze and silver to the daily summary."""
+    """Carry the exchange frames through topic, bronze and silver to the daily summary.
+
+    Every layer is stored and read back as in a deployment, which shows that they fit together. The
+    result is the summary table, with each frame counted under the day of its receipt.
+    """
     work = new_folder(spark, "chain")
     chain = Chain(
         topic=FolderTopic(f"{work}/topic"),

@@ -19,89 +19,168 @@ from ticklake.workspace import new_folder
 
 
 def topic_bronze_reconcile(spark: SparkSession, data: str) -> DataFrame:
-    """Per partition, the messages that bronze matches, altered, lacks, skipped or outlived."""
+    """Per partition, the messages that bronze matches, altered, lacks, skipped or outlived.
+
+    This shows whether bronze can be trusted before the topic expires. Each status comes with its
+    count, its range of offsets and the number of lines that were landed more than once.
+    """
     return audit.reconcile_landing(TOPIC_MESSAGES.read(spark, data), BRONZE_LINES.read(spark, data))
 
 
+def landing_lag(spark: SparkSession, data: str) -> DataFrame:
+    """Per partition, how many messages and seconds bronze is behind the topic.
+
+    A lag that nears the topic's retention is about to lose data, and ``expired_messages`` counts
+    what it has lost already. Only offsets and times are read, so the check is cheap.
+    """
+    return audit.landing_lag(TOPIC_MESSAGES.read(spark, data), BRONZE_LINES.read(spark, data))
+
+
 def bronze_offset_gaps(spark: SparkSession, data: str) -> DataFrame:
-    """The offset ranges missing from bronze, which reveal lost files without the topic."""
+    """The offset ranges missing from bronze, which reveal lost files without the topic.
+
+    There is one row per range between two landed offsets of a partition. It names the file just
+    before the range, as a place to start looking.
+    """
     return offset_gaps(BRONZE_LINES.read(spark, data))
 
 
 def frame_quarantine(spark: SparkSession, data: str) -> DataFrame:
-    """Quarantine the exchange frames that cannot become ticks, each with its reason."""
+    """Quarantine the exchange frames that cannot become ticks, each with its reason.
+
+    Publishing skips them silently, so a change in the exchange's format would go unnoticed. The
+    reason is the first of ``not_json``, ``no_stream``, ``no_data``, ``bad_price`` and ``bad_time``
+    that applies.
+    """
     frames = TICKER_FRAMES.read_to_parse(spark, data)
     stored = quarantine_frames(frames, new_folder(spark, "frame-quarantine"))
     return stored.select("frame_id", "reason", "frame")
 
 
 def silver_reject_report(spark: SparkSession, data: str) -> DataFrame:
-    """Quarantine the bronze lines that cleansing drops, and account for every line."""
+    """Quarantine the bronze lines that cleansing drops, and account for every line.
+
+    This explains why silver has fewer rows than bronze. There is one row per partition and outcome,
+    which is ``kept`` or a reason for dropping, with its share of the partition.
+    """
     lines = BRONZE_LINES.read_to_parse(spark, data)
     return quarantine_lines(lines, new_folder(spark, "line-quarantine"))
 
 
 def bronze_schema_drift(spark: SparkSession, data: str) -> DataFrame:
-    """The keys and JSON types that occur in bronze, expected or not."""
+    """The keys and JSON types that occur in bronze, expected or not.
+
+    A producer that renames a field or quotes a number causes no error, only nulls. Each top-level
+    key and type is listed with the lines and files that have it.
+    """
     return audit.schema_drift(BRONZE_LINES.read_to_parse(spark, data))
 
 
 def watermark_delay_sizing(spark: SparkSession, data: str) -> DataFrame:
-    """How many ticks each candidate watermark delay would count as late."""
+    """How many ticks each candidate watermark delay would count as late.
+
+    A longer delay loses fewer ticks but keeps more state, and this puts numbers on the choice. A
+    tick is as late as its timestamp is behind the newest one that arrived before it.
+    """
     return audit.late_shares(topic_ticks(spark, data))
 
 
 def resend_memory_sizing(spark: SparkSession, data: str) -> DataFrame:
-    """How many resent ticks would be stored twice if ticks were forgotten after a given time."""
+    """How many resent ticks would be stored twice if ticks were forgotten after a given time.
+
+    The silver feed can only recognize a copy while it remembers the original. There is one row per
+    candidate length of memory, with the share of resent ticks that it would miss.
+    """
     return audit.resend_shares(usable_ticks(topic_ticks(spark, data)))
 
 
 def symbol_spellings(spark: SparkSession, data: str) -> DataFrame:
-    """Padded or differently cased symbols, which split off a part of an asset's figures."""
+    """Padded or differently cased symbols, which split off a part of an asset's figures.
+
+    All jobs compare symbols exactly. Each stray spelling is listed beside the asset's most common
+    one, with its share of the ticks and the time it was last seen.
+    """
     return feed_quality.odd_spellings(usable_history(spark, data))
 
 
 def duplicate_tick_impact(spark: SparkSession, data: str) -> DataFrame:
-    """Repeated and conflicting ticks per day and symbol, and their pull on the mean."""
+    """Repeated and conflicting ticks per day and symbol, and their pull on the mean.
+
+    Silver keeps repeats, and this shows whether that matters. The mean over all rows stands beside
+    the mean over distinct ticks. A second is conflicting if it has several prices.
+    """
     return feed_quality.duplicate_impact(usable_history(spark, data))
 
 
 def ingest_date_drift(spark: SparkSession, data: str) -> DataFrame:
-    """Daily figures by ingest date beside those by event date."""
+    """Daily figures by ingest date beside those by event date.
+
+    Late ticks and wrong collector clocks put prices on the wrong day of the summary. Per date and
+    symbol, this gives count and mean on both clocks, and the ticks on which they agree.
+    """
     return feed_quality.date_drift(usable_history(spark, data))
 
 
 def ingest_lag_quantiles(spark: SparkSession, data: str) -> DataFrame:
-    """Hour by hour, the time that ticks took from the exchange to the collector."""
+    """Hour by hour, the time that ticks took from the exchange to the collector.
+
+    A growing tail warns of a collector that cannot keep up, and negative lags of a wrong clock.
+    Counts and the maximum are exact; the percentiles are within a thousandth in rank.
+    """
     return feed_quality.lag_quantiles(tick_history(spark, data))
 
 
 def feed_gaps(spark: SparkSession, data: str) -> DataFrame:
-    """Pauses of over five minutes per symbol, with the part that was an outage of the feed."""
+    """Pauses of over five minutes per symbol, with the part that was an outage of the feed.
+
+    A thin market and a broken collector both leave holes in a chart. A gap with no
+    ``outage_seconds`` is the symbol's own, because others kept ticking.
+    """
     return gaps.symbol_gaps(usable_history(spark, data))
 
 
 def feed_outages(spark: SparkSession, data: str) -> DataFrame:
-    """Pauses of over five minutes in which no symbol at all had a tick."""
+    """Pauses of over five minutes in which no symbol at all had a tick.
+
+    These point at the collector or its connection and not at the market. Each row runs from the
+    last tick before the pause to the first one after it.
+    """
     return gaps.outages(usable_history(spark, data))
 
 
 def feed_health(spark: SparkSession, data: str) -> DataFrame:
-    """Whether each symbol is live, stale, silent or not subscribed to."""
+    """Whether each symbol is live, stale, silent or not subscribed to.
+
+    Subscriptions are kept by hand and drift from what arrives. A symbol is ``unlisted`` without a
+    subscription, ``silent`` without ticks, and ``stale`` if it is over an hour behind the newest
+    tick.
+    """
     return feed_quality.health(usable_history(spark, data), FEED_SUBSCRIPTIONS.read(spark, data))
 
 
 def price_spikes(spark: SparkSession, data: str) -> DataFrame:
-    """Prices over a tenth away from their symbol's median of the hour."""
+    """Prices over a tenth away from their symbol's median of the hour.
+
+    Cleansing lets any positive price through, and a single wrong one sets a day's high or low. The
+    median is exact and counts repeated ticks once. Hours with under five ticks are not judged.
+    """
     return feed_quality.spikes(usable_history(spark, data))
 
 
 def frozen_price_runs(spark: SparkSession, data: str) -> DataFrame:
-    """Stretches of ten minutes or more in which a symbol ticked at a single price."""
+    """Stretches of ten minutes or more in which a symbol ticked at a single price.
+
+    A feed that repeats its last price looks healthy to every check on volume. A run needs five
+    observed seconds, and only a different price ends it.
+    """
     return feed_quality.frozen_runs(usable_history(spark, data))
 
 
 def feed_coverage_estimate(spark: SparkSession, data: str) -> DataFrame:
-    """Seconds with a price per day, symbol and overall, combined from stored daily summaries."""
+    """Seconds with a price per day, symbol and overall, combined from stored daily summaries.
+
+    Tick counts hide how evenly prices arrive. A null date or symbol stands for all of them. The
+    summaries hold one bit per second, so the counts are exact at every level.
+    """
     summaries = coverage_summaries(usable_history(spark, data))
     return combine_coverage(replace_table(summaries, new_folder(spark, "coverage")))

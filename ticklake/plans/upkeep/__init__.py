@@ -22,19 +22,31 @@ _NEW_INGEST_DAYS = 3
 
 
 def bronze_catch_up(spark: SparkSession, data: str) -> DataFrame:
-    """Land the topic messages that bronze lacks, and return the added lines."""
+    """Land the topic messages that bronze lacks, and return the added lines.
+
+    This mends bronze after an outage or a loss of files, for as long as the topic has the messages.
+    A line fills a ``hole`` between landed ones or extends the ``tail``. No existing file changes.
+    """
     return bronze_upkeep.catch_up(_stored_bronze(spark, data), TOPIC_MESSAGES.read(spark, data))
 
 
 def bronze_compaction(spark: SparkSession, data: str) -> DataFrame:
-    """Compact bronze to one line per message in few files, and read it."""
+    """Compact bronze to one line per message in few files, and read it.
+
+    Listing and opening tiny files costs more than reading them. Of a message that was landed
+    several times the longest line stays, and ``copies`` says how many there were.
+    """
     bronze = _stored_bronze(spark, data)
     bronze_upkeep.compact(bronze)
     return bronze.read()
 
 
 def silver_incremental_merge(spark: SparkSession, data: str) -> DataFrame:
-    """Merge the topic into silver built from bronze, storing no tick twice."""
+    """Merge the topic into silver built from bronze, storing no tick twice.
+
+    Only the event dates that get ticks are rewritten. A tick is known by symbol, timestamp and
+    price. It keeps its earliest valid ingest time, and ``origin`` says where its copies came from.
+    """
     silver = silver_upkeep.merged_silver_table(spark, new_folder(spark, "merged-silver"))
     silver_upkeep.merge_ticks(silver, bronze_ticks(spark, data), origin="bronze")
     silver_upkeep.merge_ticks(silver, topic_ticks(spark, data), origin="topic")
@@ -43,7 +55,11 @@ def silver_incremental_merge(spark: SparkSession, data: str) -> DataFrame:
 
 
 def silver_date_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """Reload the ingest dates that the topic covers, and describe silver by date and symbol."""
+    """Reload the ingest dates that the topic covers, and describe silver by date and symbol.
+
+    This repairs recent days after a fault in bronze, at the cost of those days alone. ``reloaded``
+    marks the dates whose rows now come from the topic.
+    """
     silver = silver_upkeep.dated_silver_table(spark, new_folder(spark, "dated-silver"))
     silver_upkeep.load_dated_silver(silver, bronze_ticks(spark, data))
     dates = silver_upkeep.reload_dates(silver, TOPIC_MESSAGES.read_to_parse(spark, data))
@@ -57,7 +73,11 @@ def silver_date_backfill(spark: SparkSession, data: str) -> DataFrame:
 
 
 def silver_retention(spark: SparkSession, data: str) -> DataFrame:
-    """Fold ticks older than a week into minute bars, and describe silver by date and symbol."""
+    """Fold ticks older than a week into minute bars, and describe silver by date and symbol.
+
+    Old single ticks are rarely needed but take most of the space. Bars carry their tick counts, so
+    each day's high, low and mean stay as they were, while ``stored_rows`` shrinks.
+    """
     silver = silver_upkeep.tiered_silver_table(spark, new_folder(spark, "tiered-silver"))
     silver_upkeep.append_tiered_ticks(silver, tick_history(spark, data), "history")
     silver_upkeep.apply_retention(silver)
@@ -71,7 +91,11 @@ def silver_retention(spark: SparkSession, data: str) -> DataFrame:
 
 
 def daily_summary_upsert(spark: SparkSession, data: str) -> DataFrame:
-    """Fold the three latest ingest days into an event-day summary of all other ticks."""
+    """Fold the three latest ingest days into an event-day summary of all other ticks.
+
+    Late ticks belong to old days, which this corrects without reading those days' ticks again.
+    ``outcome`` says whether the load inserted a row, updated it or left it untouched.
+    """
     dates = [ingest_date().alias("day"), utc_date().alias("date")]
     figures = usable_history(spark, data).groupBy(*dates, "symbol").agg(*price_figures())
     figures = materialize(figures.withColumn("date", date_text()), "figures")
@@ -90,12 +114,20 @@ def daily_summary_upsert(spark: SparkSession, data: str) -> DataFrame:
 
 
 def moving_average_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """Store the five-minute moving average over all usable history, and read it."""
+    """Store the five-minute moving average over all usable history, and read it.
+
+    This supplies the windows from before the stream was started. Unlike in the stream, no tick is
+    too late and bad prices are left out. Each row also has its tick count.
+    """
     return gold_upkeep.backfill_averages(usable_history(spark, data), new_folder(spark, "backfill"))
 
 
 def moving_average_repair(spark: SparkSession, data: str) -> DataFrame:
-    """Correct the windows from which the stream dropped late ticks, and return them."""
+    """Correct the windows from which the stream dropped late ticks, and return them.
+
+    The stream gives up on late ticks to bound its memory, and this job makes up for it afterwards.
+    Each row has the number of ticks that were missed, and the mean before and after.
+    """
     windows = gold_upkeep.window_table(spark, new_folder(spark, "windows"))
     gold_upkeep.store_current_windows(windows, daily_changelog(spark, data))
     gold_upkeep.repair_windows(windows, topic_ticks(spark, data))

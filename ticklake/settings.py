@@ -3,12 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
-
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY
-from ticklake.sources.bronze import BronzeFiles, bronze_table
 from ticklake.sources.jdbc import Database
-from ticklake.sources.lake import LakeTable
 from ticklake.sources.topics import FolderTopic, KafkaTopic, Topic
 from ticklake.sources.webhook import Webhook
 
@@ -24,6 +20,7 @@ class Settings:
     environment: Mapping[str, str] = field(repr=False)
 
     def get(self, name: str, default: str = "") -> str:
+        """The value of ``name`` as text."""
         return self.environment.get(name) or default
 
     def number(self, name: str, default: int) -> int:
@@ -33,6 +30,13 @@ class Settings:
             raise SettingsError(f"{name} is {text!r}, but must be a whole number")
         return int(text)
 
+    def amount(self, name: str, default: float) -> float:
+        """The value of ``name`` as a number that may have a fraction but is not negative."""
+        text = self.get(name, str(default))
+        if not text.replace(".", "", 1).isdecimal():
+            raise SettingsError(f"{name} is {text!r}, but must be a number such as {default}")
+        return float(text)
+
     def require(self, *names: str) -> list[str]:
         """The values of ``names``. One error lists all that are missing."""
         missing = [name for name in names if not self.get(name)]
@@ -54,6 +58,7 @@ class Settings:
         return f"{self.path('checkpoint')}/{job}"
 
     def quote_currency(self) -> str:
+        """The text at which the symbol ends in a feed name."""
         return self.get("QUOTE_CURRENCY", DEFAULT_QUOTE_CURRENCY)
 
     def topic(self, starting_offsets: str = "latest") -> Topic:
@@ -63,6 +68,7 @@ class Settings:
         return self.kafka_topic(self.get("KAFKA_TOPIC", "ticks"), starting_offsets)
 
     def kafka_topic(self, name: str, starting_offsets: str) -> KafkaTopic:
+        """A topic on the configured brokers."""
         (servers,) = self.require("KAFKA_BOOTSTRAP_SERVERS")
         return KafkaTopic(
             servers,
@@ -71,15 +77,6 @@ class Settings:
             self.number("KAFKA_MESSAGES_PER_BATCH", KafkaTopic.messages_per_batch),
         )
 
-    def bronze(self, spark: SparkSession) -> BronzeFiles | LakeTable:
-        """Bronze in the form that ``BRONZE_FORMAT`` asks for."""
-        path, form = self.path("bronze"), self.get("BRONZE_FORMAT", "lines")
-        if form == "lines":
-            return BronzeFiles(spark, path, self.number("BRONZE_RECORDS_PER_FILE", 0))
-        if form == "table":
-            return bronze_table(spark, path)
-        raise SettingsError(f"BRONZE_FORMAT is {form!r}, but must be 'lines' or 'table'")
-
     def database(self) -> Database | None:
         """The gold database; None if ``GOLD_PATH`` puts the gold tables in the lake instead."""
         if self.get("GOLD_PATH"):

@@ -12,6 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticklake.sources.lake import LakeTable
 
+# Kafka Connect's S3 sink names each file TOPIC+PARTITION+FIRST_OFFSET.json.
+_CONNECTOR_FILE_GLOB = "*+*+*.json"
+_CONNECTOR_FILE_NAME = r"\+(\d+)\+(\d+)\.json$"
+
 
 @dataclass(frozen=True)
 class BronzeFiles:
@@ -57,5 +61,27 @@ def newly_landed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("copies", F.lit(1))
 
 
+def connector_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files that Kafka Connect has landed anywhere below ``path``.
+
+    A line's offset is that in its file's name plus its place in the file. That holds as long as
+    the connector skipped no message. Each file is read whole, which its ``flush.size`` bounds.
+    """
+    files = spark.read.text(
+        path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_CONNECTOR_FILE_GLOB
+    )
+    partition, first_offset = (
+        F.regexp_extract("_metadata.file_name", _CONNECTOR_FILE_NAME, group).cast("bigint")
+        for group in (1, 2)
+    )
+    lines = files.select(
+        partition.alias("partition_id"),
+        first_offset.alias("first_offset"),
+        F.posexplode(F.split("value", r"\r?\n")).alias("place", "line"),
+    )
+    offset = (F.col("first_offset") + F.col("place")).alias("message_offset")
+    return lines.where(F.col("line") != "").select("partition_id", offset, "line")
+
+
 def _file_rows(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("partition_id").alias("partition"), F.col("line").alias("value"))

@@ -1,5 +1,6 @@
 """Gold tables in a SQL database, written and read by the executors in parallel."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from ticklake.workspace import cached
 
+logger = logging.getLogger(__name__)
+
+_REPLACE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -28,6 +33,9 @@ class Database:
             "driver": self.jdbc_class,
             "batchsize": "10000",
             "fetchsize": "10000",
+            # Emptying a table in place of dropping it keeps its indexes, grants and views.
+            "truncate": "true",
+            "reWriteBatchedInserts": "true" if self.url.startswith("jdbc:postgresql:") else None,
         }
         return {name: value for name, value in options.items() if value is not None}
 
@@ -35,10 +43,16 @@ class Database:
         """A table, with further options of Spark's JDBC source."""
         return spark.read.format("jdbc").options(**self.options(table), **options).load()
 
+    def total(self, spark: SparkSession, table: str, aggregate: str) -> int | None:
+        """One SQL ``aggregate`` over a table, computed by the database."""
+        return self.read(spark, f"(SELECT {aggregate} n FROM {table}) t").first()[0]
+
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Write ``rows`` in one of Spark's save modes."""
         # A shuffle limits the connections without also limiting the tasks that compute the rows.
-        spread = rows.repartition(self.connections)
+        # Sums can differ in their last digit when recomputed, so they must not decide a row's task.
+        exact = [name for name, kind in rows.dtypes if kind != "double"]
+        spread = rows.repartition(self.connections, *exact)
         spread.write.format("jdbc").options(**self.options(table)).mode(mode).save()
 
 
@@ -51,14 +65,24 @@ class JdbcTable:
     name: str
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows stay until the new ones are computed."""
+        """Make ``rows`` the whole table. The old rows stay until the new ones are computed.
+
+        An executor that is lost just after it has committed makes Spark insert its rows again. The
+        rows are therefore counted afterwards, and written anew if there are too many.
+        """
         with cached(rows):
-            rows.count()
-            self.database.write(rows, self.name, "overwrite")
+            expected = rows.count()
+            for _ in range(_REPLACE_ATTEMPTS):
+                self.database.write(rows, self.name, "overwrite")
+                stored = self.database.total(self.spark, self.name, "count(*)")
+                if stored == expected:
+                    return
+                logger.warning("%s holds %d rows in place of %d", self.name, stored, expected)
+        raise RuntimeError(f"{self.name} could not be replaced; is another job writing to it?")
 
     def read(self) -> DataFrame:
-        """All rows. Those that a repeated task wrote twice show once."""
-        return self.database.read(self.spark, self.name).distinct()
+        """All rows."""
+        return self.database.read(self.spark, self.name)
 
 
 @dataclass(frozen=True)
@@ -76,13 +100,13 @@ class JdbcLog:
 
     def read(self) -> DataFrame:
         """All rows. Those that a repeated task or batch wrote twice show once."""
-        batches = self.database.read(self.spark, f'(SELECT max("batch_id") n FROM {self.name}) t')
+        last_batch = self.database.total(self.spark, self.name, 'max("batch_id")')
         rows = self.database.read(
             self.spark,
             self.name,
             partitionColumn="batch_id",
             lowerBound=0,
-            upperBound=(batches.first()[0] or 0) + 1,
+            upperBound=(last_batch or 0) + 1,
             numPartitions=self.database.connections,
         )
         return rows.distinct()

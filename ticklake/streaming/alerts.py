@@ -17,10 +17,10 @@ from ticklake.operators.cleanse import reportable_ticks
 from ticklake.operators.ingest import decode_ticks
 from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.sources.webhook import RECEIPT_SCHEMA, Webhook
-from ticklake.streaming.runtime import Trigger, each_batch
+from ticklake.streaming.runtime import Trigger, each_batch, every
 from ticklake.streaming.thinning import thinned
 
-EVERY_SLOT: Trigger = {"processingTime": f"{SLOT_SECONDS} seconds"}
+EVERY_SLOT = every(SLOT_SECONDS)
 
 _ALERT_SCHEMA = (
     "slot_start timestamp, symbol string, timestamp bigint, price_usd double,"

@@ -11,6 +11,9 @@ from ticklake.operators.summaries import moving_average
 from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, ONLY_BATCHES_WITH_DATA, Trigger, each_batch
 
+# How long a window waits for late ticks after it has ended.
+DELAY_SECONDS = MINUTE
+
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string,"
     " avg_price double, tick_count bigint"
@@ -29,7 +32,7 @@ def start_moving_average(
     trigger: Trigger = AS_DATA_ARRIVES,
     size: int = FIVE_MINUTES,
     slide: int = MINUTE,
-    delay: int = MINUTE,
+    delay: int = DELAY_SECONDS,
 ) -> StreamingQuery:
     """Append every window that a batch touches to ``changelog``, with its mean so far.
 

@@ -10,9 +10,9 @@ from ticklake.operators.ingest import parse_lines
 from ticklake.sources.bronze import BronzeFiles
 from ticklake.sources.lake import BatchSink, LakeTable
 from ticklake.streaming.alerts import EVERY_SLOT, current_alerts, start_price_alerts
-from ticklake.streaming.averages import current_windows, start_moving_average
+from ticklake.streaming.averages import DELAY_SECONDS, current_windows, start_moving_average
 from ticklake.streaming.ingest import start_landing
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, DRAIN, Trigger
 
 
 @dataclass(frozen=True)
@@ -27,23 +27,28 @@ class Consumers:
         self,
         messages: DataFrame,
         checkpoints: str,
-        trigger: Trigger | None = None,
+        trigger: Trigger = AS_DATA_ARRIVES,
         backlog: DataFrame | None = None,
+        delay: int = DELAY_SECONDS,
     ) -> dict[str, StreamingQuery]:
-        """Start all three, on their live triggers unless another is given.
+        """Start all three. Unless the ``trigger`` drains the topic, alerts keep their own pace.
 
         Each has its own folder under ``checkpoints``, so it can fail and restart alone. Bronze
-        reads ``backlog``, if given: the same topic from its oldest message on.
+        reads ``backlog``, if given: the same topic from its oldest message on. The moving average
+        waits ``delay`` seconds for late ticks.
         """
         history = messages if backlog is None else backlog
-        consumers = {
-            "land-bronze": (start_landing, history, self.bronze, AS_DATA_ARRIVES),
-            "moving-average": (start_moving_average, messages, self.averages, AS_DATA_ARRIVES),
-            "alerts": (start_price_alerts, messages, self.alerts, EVERY_SLOT),
-        }
+        alert_trigger = DRAIN if trigger == DRAIN else EVERY_SLOT
         return {
-            name: start(source, output, f"{checkpoints}/{name}", trigger or live_trigger)
-            for name, (start, source, output, live_trigger) in consumers.items()
+            "land-bronze": start_landing(
+                history, self.bronze, f"{checkpoints}/land-bronze", trigger
+            ),
+            "moving-average": start_moving_average(
+                messages, self.averages, f"{checkpoints}/moving-average", trigger, delay=delay
+            ),
+            "alerts": start_price_alerts(
+                messages, self.alerts, f"{checkpoints}/alerts", alert_trigger
+            ),
         }
 
     def account(self) -> DataFrame:

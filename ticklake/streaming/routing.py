@@ -20,6 +20,9 @@ from ticklake.streaming.runtime import (
 from ticklake.streaming.thinning import thinned
 from ticklake.workspace import cached
 
+# How far from its event time a tick may arrive and still be checked against earlier copies.
+HORIZON_SECONDS = HOUR
+
 _TRACED_TICK_SCHEMA = (
     f"partition_id bigint, message_offset bigint, appended_at timestamp, {TICK_SCHEMA}"
 )
@@ -41,7 +44,7 @@ def start_silver_feed(
     set_aside: BatchSink,
     checkpoint: str,
     trigger: Trigger = AS_DATA_ARRIVES,
-    horizon: int = HOUR,
+    horizon: int = HORIZON_SECONDS,
 ) -> StreamingQuery:
     """Append each usable tick to ``silver`` once, however often it is resent.
 

@@ -22,7 +22,14 @@ DRAIN: Trigger = {"availableNow": True}
 # For jobs that write nothing when only the watermark moves. State is cleared by the next batch.
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# On a cluster, state can outgrow the executors' heaps. RocksDB keeps it on their disks and saves
+# only each batch's changes to the checkpoint.
+_CLUSTER_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # On a mounted folder, Spark's default way of renaming checkpoint files starts a process per file.
 _MOUNTED_CHECKPOINT_SETTINGS = {
@@ -33,6 +40,11 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+def every(seconds: int) -> Trigger:
+    """A trigger that starts a batch this often, if there is anything to do."""
+    return {"processingTime": f"{seconds} seconds"}
+
+
 def launch(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -47,11 +59,15 @@ def launch(
 
 
 def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    settings = dict(_MOUNTED_CHECKPOINT_SETTINGS) if Folder(spark, checkpoint).is_mounted() else {}
-    # Spark never merges partitions of state, and its default of 200 swamps a single machine.
-    if is_local(spark) and spark.conf.get(_STATE_PARTITIONS, None) is None:
-        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return settings
+    """Settings that suit where the query runs, as far as the session has not chosen its own."""
+    if is_local(spark):
+        # Spark never merges partitions of state, and its default of 200 swamps a single machine.
+        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    else:
+        settings = dict(_CLUSTER_STATE_SETTINGS)
+    if Folder(spark, checkpoint).is_mounted():
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def each_batch(

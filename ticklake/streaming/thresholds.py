@@ -12,6 +12,9 @@ from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.streaming.runtime import AS_DATA_ARRIVES, Carryover, Trigger
 from ticklake.workspace import cached
 
+# How far a price must be from the last reported one to be reported.
+PERCENT = 1.0
+
 
 def threshold_alert_log(spark: SparkSession, path: str) -> BatchLog:
     """The output of :func:`start_threshold_alerts`."""
@@ -27,7 +30,7 @@ def start_threshold_alerts(
     alerts: BatchSink,
     checkpoint: str,
     trigger: Trigger = AS_DATA_ARRIVES,
-    percent: float = 1.0,
+    percent: float = PERCENT,
     ticks_per_slice: int = 500_000,
 ) -> StreamingQuery:
     """Append an alert whenever a price lies ``percent`` or more from the one last reported.
