@@ -68,6 +68,14 @@ def test_a_new_consumer_starts_at_the_newest_offsets_and_uses_all_cores():
     assert topic.write_options()["topic"] == "prices"
 
 
+def test_client_properties_reach_both_the_source_and_the_sink():
+    login = {"KAFKA_CLIENT_SASL_JAAS_CONFIG": "made-up"}
+    topic = Settings({"KAFKA_BOOTSTRAP_SERVERS": "a:1", **login}).topic()
+    for options in (topic.stream_options(tasks=1), topic.write_options()):
+        assert options["kafka.sasl.jaas.config"] == "made-up"
+    assert "made-up" not in repr(topic)
+
+
 def test_kafka_records_get_the_columns_of_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     messages = kafka_messages(spark.createDataFrame([(None, b"{}", 2, 9, moment(0))], schema))

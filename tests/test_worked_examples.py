@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tests.building import START, frame_of, moment, ticks_of
 from tests.comparing import assert_same_rows
 from ticklake.functions.clock import DAY, HOUR
-from ticklake.operators import audit, bars, feed_quality, gaps, indicators, moves, resample, trailing
+from ticklake.operators import (
+    audit,
+    bars,
+    feed_quality,
+    gaps,
+    indicators,
+    moves,
+    resample,
+    trailing,
+)
 
 
 def since_start(rows: DataFrame, *names: str) -> DataFrame:

@@ -7,6 +7,7 @@ MINUTE = 60
 FIVE_MINUTES = 300
 HOUR = 3600
 DAY = 86400
+WEEK = 7 * DAY
 
 _CLOCK_PATTERN = r"^\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DAY, HOUR, utc_date
+from ticklake.functions.clock import HOUR, WEEK, utc_date
 from ticklake.models import next_move, next_range
 from ticklake.models.training import Forecaster, save_report, saved_copy, split_by_time
 from ticklake.operators.bars import bars
@@ -13,7 +13,7 @@ from ticklake.workspace import materialize
 FORECASTERS = (next_move.FORECASTER, next_range.FORECASTER)
 
 # No feature of an hour looks farther back than this.
-_FEATURE_REACH = DAY
+_FEATURE_REACH = WEEK
 
 
 def stored_hours(ticks: DataFrame) -> DataFrame:

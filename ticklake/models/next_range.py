@@ -5,16 +5,27 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DAY, HOUR
+from ticklake.functions.clock import DAY, HOUR, WEEK
 from ticklake.models.training import Forecaster, with_prior
 from ticklake.operators.bars import HOURLY_BARS
 
-FEATURES = ["level", "recent_level", "day_level", "day_median", "activity", "day_activity"]
+FEATURES = [
+    "level",
+    "recent_level",
+    "day_level",
+    "day_median",
+    "week_median",
+    "activity",
+    "day_activity",
+]
 
 # Ranges are modelled on a scale that is linear up to about this size and logarithmic above it.
-# Errors are nearly symmetric there, so a least-squares fit lands near the median.
 _SMALL_RANGE = 0.001
 
+# Training reweights the examples this often. Errors below the floor all weigh the same.
+_REWEIGHTINGS = 3
+_ERROR_FLOOR = 0.1
+
 
 def examples(hours: DataFrame) -> DataFrame:
     """Features and ``this_range`` for each hourly bar that has a range, and the ``next_range``.
@@ -33,23 +44,35 @@ def examples(hours: DataFrame) -> DataFrame:
 
     def surroundings(window: WindowSpec) -> dict[str, Column]:
         last_day = window.rangeBetween(-DAY, 0)
-        levels = F.sort_array(F.collect_list("level").over(last_day))
         return {
             "next_range": F.max("this_range").over(window.rangeBetween(1, HOUR)),
             "recent_level": F.avg("level").over(window.rangeBetween(-3 * HOUR, 0)),
             "day_level": F.avg("level").over(last_day),
-            "day_median": F.get(levels, ((F.count("*").over(last_day) - 1) / 2).cast("int")),
             "day_activity": F.avg("activity").over(last_day),
+            "day": F.collect_list("level").over(last_day),
+            "week": F.collect_list("level").over(window.rangeBetween(-WEEK, 0)),
         }
 
-    return HOURLY_BARS.with_nearby(ranges, surroundings, before=DAY, after=HOUR)
+    placed = HOURLY_BARS.with_nearby(ranges, surroundings, before=WEEK, after=HOUR)
+    medians = {"day_median": _lower_median("day"), "week_median": _lower_median("week")}
+    return placed.withColumns(medians).drop("day", "week")
 
 
 def train(training: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression to :func:`examples`, in one pass."""
+    """Fit a linear model of the median next range to :func:`examples`, which should be stored.
+
+    An hour with one bad price has an enormous range, which would drag a least-squares fit upward.
+    Weighting each example by the inverse of its last error minimizes absolute errors instead.
+    """
     labelled = training.withColumn("label", _to_level(F.col("next_range")))
-    regression = LinearRegression(regParam=0.01, solver="normal")
-    return regression.fit(_assembled(with_prior(labelled, FEATURES, [0.0])))
+    points = _assembled(with_prior(labelled, FEATURES, [0.0]))
+    regression = LinearRegression(regParam=0.001, solver="normal", weightCol="weight")
+    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ERROR_FLOOR))
+    guessed = points.withColumn("prediction", F.col("week_median"))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(guessed.withColumn("weight", weight).drop("prediction"))
+        guessed = model.transform(points)
+    return model
 
 
 def score(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
@@ -86,5 +109,9 @@ def _to_level(price_range: Column) -> Column:
     return F.log1p(price_range / _SMALL_RANGE)
 
 
+def _lower_median(values: str) -> Column:
+    return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))
+
+
 def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)

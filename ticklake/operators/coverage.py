@@ -32,9 +32,12 @@ def coverage_summaries(ticks: DataFrame) -> DataFrame:
 def combine_coverage(summaries: DataFrame) -> DataFrame:
     """Ticks and covered seconds per date and symbol, and over all of either (shown as null)."""
     tick_count = F.sum("tick_count").alias("tick_count")
-    covered = sum(F.bitmap_count(F.bitmap_or_agg(name)) for name in _BITMAPS)
-    days = summaries.groupingSets([["date", "symbol"], ["date"]], "date", "symbol").agg(
-        tick_count, covered.alias("covered_seconds")
+    covered = sum(F.bitmap_count(name) for name in _BITMAPS).alias("covered_seconds")
+    whole_feed = summaries.groupBy("date").agg(
+        tick_count, *(F.bitmap_or_agg(name).alias(name) for name in _BITMAPS)
+    )
+    days = summaries.unionByName(whole_feed, allowMissingColumns=True).select(
+        "date", "symbol", "tick_count", covered
     )
     # Different days share no second, so their counts add up.
     spans = days.groupingSets([["date", "symbol"], ["symbol"]], "date", "symbol").agg(

@@ -1,14 +1,15 @@
 """Reporting a price only when it has moved far enough from the price last reported.
 
-Each report depends on the one before, yet a busy symbol need not go through one task. Ticks are
-cut into slices of arrival time. Whatever was reported before a slice, its first report is a tick
-that sets a new high or low within it, and all later ones follow from that tick. So:
+Each report depends on the one before, yet a busy symbol need not go through one task. Its ticks
+are cut into slices in order of arrival. Whatever was reported before a slice, its first report is a
+tick that sets a new high or low within it, and all later ones follow from that tick. So:
 
 1. each slice works out, for each of those few ticks, which price it would report last;
 2. these summaries are chained per symbol, which gives the price that each slice starts from;
 3. each slice lists its reports.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -28,20 +29,23 @@ _SUMMARY_SCHEMA = "symbol string, slice int, entries array<double>, exits array<
 
 
 def threshold_reports(
-    ticks: DataFrame, standing: DataFrame, percent: float, slices: int = 1
+    ticks: DataFrame, standing: DataFrame, percent: float, ticks_per_slice: int
 ) -> DataFrame:
     """The usable ``ticks`` that lie at least ``percent`` from their symbol's last report.
 
     Ticks count in order of arrival, except those older than one that arrived before them. A symbol
-    that is not in ``standing`` reports its first tick.
+    that is not in ``standing`` reports its first tick. Symbols with over ``ticks_per_slice`` ticks
+    are sliced. ``ticks`` is read several times, so it should be cached or stored.
     """
     arrival = F.unix_micros("appended_at").alias("arrival")
     ticks = ticks.select("symbol", arrival, *MESSAGE_KEY, "timestamp", "price_usd")
-    sliced = with_slice(ticks, _ORDER, slices)
-    if slices == 1:
-        starts = standing.withColumn("slice", F.lit(0))
-    else:
-        starts = _slice_starts(sliced, standing, percent)
+    sliced, starts = (rows.withColumn("slice", F.lit(0)) for rows in (ticks, standing))
+    if busy := _busy_symbols(ticks, ticks_per_slice):
+        is_busy = F.col("symbol").isin(list(busy))
+        slices = math.ceil(sum(busy.values()) / ticks_per_slice)
+        busy_ticks = with_slice(ticks.where(is_busy), _ORDER, slices)
+        sliced = sliced.where(~is_busy).unionByName(busy_ticks)
+        starts = starts.where(~is_busy).unionByName(_slice_starts(busy_ticks, standing, percent))
     schema = ticks.withColumn("previous_price", F.lit(None).cast("double")).schema
     reports = _per_slice(sliced, starts, partial(_list_reports, percent=percent), schema)
     change = percent_change(F.col("price_usd"), F.col("previous_price"))
@@ -63,6 +67,11 @@ def standing_after(standing: DataFrame, ticks: DataFrame, reports: DataFrame) ->
     )
 
 
+def _busy_symbols(ticks: DataFrame, limit: int) -> dict[str, int]:
+    """The tick counts above ``limit``. There is at most one for every ``limit`` ticks."""
+    return dict(ticks.groupBy("symbol").count().where(F.col("count") > limit).collect())
+
+
 def _slice_starts(sliced: DataFrame, standing: DataFrame, percent: float) -> DataFrame:
     """The standing of each symbol as each of its slices begins."""
     earlier = Window.partitionBy("symbol").orderBy("slice")

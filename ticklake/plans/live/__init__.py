@@ -34,7 +34,7 @@ def moving_average_stream(spark: SparkSession, data: str) -> DataFrame:
     """
     work = new_folder(spark, "moving-average")
     changelog = averages.window_log(spark, f"{work}/changelog")
-    messages = TOPIC_MESSAGES.stream(spark, data)
+    messages = TOPIC_MESSAGES.stream_to_parse(spark, data)
     query = averages.start_moving_average(messages, changelog, f"{work}/checkpoint", DRAIN)
     query.awaitTermination()
     return averages.current_windows(changelog.read()).drop("tick_count")
@@ -92,7 +92,8 @@ def topic_fan_out(spark: SparkSession, data: str) -> DataFrame:
         averages=averages.window_log(spark, f"{work}/averages"),
         alerts=alerts.alert_log(spark, f"{work}/alerts"),
     )
-    supervise(consumers.start(TOPIC_MESSAGES.stream(spark, data), f"{work}/checkpoints", DRAIN))
+    messages = TOPIC_MESSAGES.stream_to_parse(spark, data)
+    supervise(consumers.start(messages, f"{work}/checkpoints", DRAIN))
     return consumers.account()
 
 

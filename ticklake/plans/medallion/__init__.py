@@ -30,7 +30,7 @@ def publish_ticks(spark: SparkSession, data: str) -> DataFrame:
     """
     work = new_folder(spark, "publish")
     topic = FolderTopic(f"{work}/topic")
-    frames = TICKER_FRAMES.stream(spark, data)
+    frames = TICKER_FRAMES.stream_to_parse(spark, data)
     start_publishing(frames, topic, f"{work}/checkpoint", DRAIN).awaitTermination()
     return decode_ticks(topic.read(spark)).select(*TICK_FIELDS)
 
@@ -116,12 +116,12 @@ def frames_to_daily_summary(spark: SparkSession, data: str) -> DataFrame:
         gold=summary_table(spark, f"{work}/gold"),
         checkpoints=f"{work}/checkpoints",
     )
-    chain.run(TICKER_FRAMES.stream(spark, data))
+    chain.run(TICKER_FRAMES.stream_to_parse(spark, data))
     return chain.gold.read()
 
 
 def _bronze_files(spark: SparkSession, data: str, work: str) -> BronzeFiles:
     """The recorded bronze, unchanged, in the layout that landing gives it."""
     bronze = BronzeFiles(spark, f"{work}/bronze")
-    bronze.write(BRONZE_LINES.read_to_parse(spark, data))
+    bronze.write(BRONZE_LINES.read(spark, data))
     return bronze

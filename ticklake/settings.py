@@ -8,6 +8,9 @@ from ticklake.sources.jdbc import Database
 from ticklake.sources.topics import FolderTopic, KafkaTopic, Topic
 from ticklake.sources.webhook import Webhook
 
+# KAFKA_CLIENT_SECURITY_PROTOCOL sets the client's security.protocol, and so on.
+_KAFKA_CLIENT = "KAFKA_CLIENT_"
+
 
 class SettingsError(RuntimeError):
     """A setting that a job needs is missing or makes no sense."""
@@ -70,11 +73,17 @@ class Settings:
     def kafka_topic(self, name: str, starting_offsets: str) -> KafkaTopic:
         """A topic on the configured brokers."""
         (servers,) = self.require("KAFKA_BOOTSTRAP_SERVERS")
+        client = {
+            variable.removeprefix(_KAFKA_CLIENT).lower().replace("_", "."): value
+            for variable, value in self.environment.items()
+            if variable.startswith(_KAFKA_CLIENT) and value
+        }
         return KafkaTopic(
             servers,
             name,
             self.get("KAFKA_STARTING_OFFSETS", starting_offsets),
             self.number("KAFKA_MESSAGES_PER_BATCH", KafkaTopic.messages_per_batch),
+            client,
         )
 
     def database(self) -> Database | None:

@@ -29,29 +29,31 @@ class Recording:
 
     def read_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
         """Like :meth:`read`, but a small recording is dealt out so that all cores parse it."""
-        return self._spread(self.read(spark, folder), folder)
+        return self.spread(self.read(spark, folder), self.size(spark, folder))
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
         """The recording as a stream whose rows all wait at the start."""
         # The file source accepts a single file only if a glob names it.
-        rows = spark.readStream.schema(self.schema).parquet(f"{folder}/{{{self.name}.parquet}}")
-        return self._spread(rows, folder)
+        return spark.readStream.schema(self.schema).parquet(f"{folder}/{{{self.name}.parquet}}")
+
+    def stream_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Like :meth:`stream`, but a small recording is dealt out so that all cores parse it."""
+        return self.spread(self.stream(spark, folder), self.size(spark, folder))
 
     def size(self, spark: SparkSession, folder: str) -> int:
         """The stored size in bytes."""
         return Folder(spark, self._path(folder)).size()
 
-    def _path(self, folder: str) -> str:
-        return f"{folder}/{self.name}.parquet"
-
-    def _spread(self, rows: DataFrame, folder: str) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        splits = self.size(spark, folder) / SMALLEST_SPLIT_BYTES
-        if self.spread_by is None or splits > cores / 2:
+    def spread(self, rows: DataFrame, stored_bytes: float) -> DataFrame:
+        """Deal ``rows`` out to all cores if their ``stored_bytes`` would leave most cores idle."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self.spread_by is None or stored_bytes / SMALLEST_SPLIT_BYTES > cores / 2:
             return rows
         return rows.repartition(cores, floor_to(self.spread_by, _RUN_LENGTH))
 
+    def _path(self, folder: str) -> str:
+        return f"{folder}/{self.name}.parquet"
+
 
 RAW_TICKS = Recording("raw_ticks", schemas.TICK_SCHEMA)
 TICKER_FRAMES = Recording("ticker_frames", schemas.FRAME_SCHEMA, "frame_id")

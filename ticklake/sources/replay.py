@@ -49,7 +49,9 @@ class Replay:
         folder.create("released")
         waiting = sorted(int(name.partition("=")[2]) for name in folder.find("waiting/batch=*"))
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return cls(reader.parquet(f"{path}/released"), folder, waiting)
+        batch_bytes = folder.size() / max(len(waiting), 1)
+        messages = TOPIC_MESSAGES.spread(reader.parquet(f"{path}/released"), batch_bytes)
+        return cls(messages, folder, waiting)
 
     @classmethod
     def in_order(cls, spark: SparkSession, folder: str, position: Column) -> Self:
@@ -61,7 +63,7 @@ class Replay:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         batches = math.ceil(TOPIC_MESSAGES.size(spark, folder) / batch_bytes)
         if batches <= 1:
-            return cls(TOPIC_MESSAGES.stream(spark, folder))
+            return cls(TOPIC_MESSAGES.stream_to_parse(spark, folder))
         sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), [position], batches)
         return cls.in_batches(sliced, F.col("slice"))
 

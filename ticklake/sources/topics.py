@@ -1,6 +1,7 @@
 """The tick topic: Kafka, or a folder that stands in for it."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ class KafkaTopic:
 
     ``starting_offsets`` applies to a consumer's first run; later runs resume from its checkpoint.
     ``messages_per_batch`` keeps micro-batches bounded while a consumer works off a backlog.
+    ``client`` holds further properties of Kafka's own client, such as those for logging in.
     """
 
     servers: str
     name: str
     starting_offsets: str = "latest"
     messages_per_batch: int = 50_000_000
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic."""
@@ -41,21 +44,24 @@ class KafkaTopic:
         return values.select("value").writeStream.format("kafka").options(**self.write_options())
 
     def read_options(self, tasks: int) -> dict[str, str]:
+        """Options of Spark's Kafka source that spread the messages over this many ``tasks``."""
         # Without minPartitions, a topic of three partitions would be decoded by three tasks.
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "minPartitions": str(tasks),
-        }
+        return self._client_options() | {"subscribe": self.name, "minPartitions": str(tasks)}
 
     def stream_options(self, tasks: int) -> dict[str, str]:
+        """Like :meth:`read_options`, for a stream."""
         return self.read_options(tasks) | {
             "startingOffsets": self.starting_offsets,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        """Options of Spark's Kafka sink."""
+        return {"kafka.acks": "all"} | self._client_options() | {"topic": self.name}
+
+    def _client_options(self) -> dict[str, str]:
+        properties = {"bootstrap.servers": self.servers, **self.client}
+        return {f"kafka.{name}": value for name, value in properties.items()}
 
 
 @dataclass(frozen=True)

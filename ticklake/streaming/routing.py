@@ -89,15 +89,15 @@ def start_late_routing(
     A message is late if its timestamp is over ``tolerance`` seconds behind the newest one at a
     lower offset of its partition.
     """
-    newest = Carryover(messages.sparkSession, checkpoint, "partition_id bigint, timestamp bigint")
+    schema = "partition_id bigint, message_offset bigint, timestamp bigint"
+    newest = Carryover(messages.sparkSession, checkpoint, schema)
 
     def route(ticks: DataFrame, batch_id: int) -> None:
-        # Earlier batches take part as one row per partition, ahead of all real offsets.
-        remembered = newest.read().withColumn("message_offset", F.lit(-1))
-        known = ticks.unionByName(remembered, allowMissingColumns=True)
+        # Earlier batches take part as one row per partition, which has no arrival time.
+        known = ticks.unionByName(newest.read(), allowMissingColumns=True)
         judged = (
             OFFSETS.with_earlier(known, newest=(F.max, F.col("timestamp")))
-            .where(F.col("message_offset") >= 0)
+            .where(F.col("appended_at").isNotNull())
             .withColumn("seconds_behind", F.try_subtract("newest", "timestamp"))
             .drop("newest")
         )
@@ -105,7 +105,7 @@ def start_late_routing(
         with cached(judged):
             main.append_batch(judged.where(~is_late), batch_id)
             late.append_batch(judged.where(is_late), batch_id)
-        per_partition = known.groupBy("partition_id").agg(F.max("timestamp").alias("timestamp"))
-        newest.save(per_partition, batch_id)
+        greatest = [F.max(name).alias(name) for name in ("message_offset", "timestamp")]
+        newest.save(known.groupBy("partition_id").agg(*greatest), batch_id)
 
     return newest.each_batch(decode_ticks(messages).drop("event_time"), route, trigger)

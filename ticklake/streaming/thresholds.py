@@ -1,7 +1,5 @@
 """Quiet alerts: a symbol is reported only once it has moved by a set percentage."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +29,7 @@ def start_threshold_alerts(
     checkpoint: str,
     trigger: Trigger = AS_DATA_ARRIVES,
     percent: float = PERCENT,
-    ticks_per_slice: int = 500_000,
+    ticks_per_slice: int = 200_000,
 ) -> StreamingQuery:
     """Append an alert whenever a price lies ``percent`` or more from the one last reported.
 
@@ -41,8 +39,7 @@ def start_threshold_alerts(
 
     def report(ticks: DataFrame, batch_id: int) -> None:
         standing = carried.read()
-        slices = max(1, math.ceil(ticks.count() / ticks_per_slice))
-        with cached(threshold_reports(ticks, standing, percent, slices)) as reports:
+        with cached(threshold_reports(ticks, standing, percent, ticks_per_slice)) as reports:
             alerts.append_batch(reports.drop("arrival"), batch_id)
             carried.save(standing_after(standing, ticks, reports), batch_id)
 

@@ -23,8 +23,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared root that no other run uses."""
-    return f"{shared_root(spark)}/ticklake/{label}-{uuid.uuid4().hex}"
+    """A new path under the shared root, in a parent that belongs to this Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/ticklake/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
