@@ -1,26 +1,54 @@
 """Every plan against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
+from ticklake.plans import live
 from ticklake.plans.catalog import PLANS
 from ticklake.plans.equivalent_sql import equivalent_sql
 
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 
+# Planning tiny jobs keeps only one core busy, so several plans are checked at a time.
+PLANS_AT_ONCE = 4
+
 
 def check(spark, name, data):
     assert_matches_sql(PLANS[name](spark, data), PLANS[name], data)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The running check of each selected test, by folder and plan. Each has its own session."""
+    selected = [
+        (test.callspec.params["folder"], test.callspec.params["name"])
+        for test in request.session.items
+        if "checks" in test.fixturenames
+    ]
+    # The first stream sets up PySpark's callbacks, which two threads must not do at once.
+    live.latest_price_stream(spark, request.getfixturevalue("empty"))
+    pool = ThreadPoolExecutor(PLANS_AT_ONCE)
+    yield {
+        (folder, name): pool.submit(
+            check, spark.newSession(), name, request.getfixturevalue(folder)
+        )
+        for folder, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql(spark, data, name):
-    check(spark, name, data)
+@pytest.mark.parametrize("folder", ["recorded", "awkward", "empty"])
+def test_plan_matches_its_sql(checks, folder, name):
+    checks[folder, name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in WITH_SQL])
+def test_plan_without_sql_runs_without_any_rows(spark, empty, name):
+    assert PLANS[name](spark, empty).collect() == []
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_without_any_rows(spark, empty, name):
-    if name in WITH_SQL:
-        check(spark, name, empty)
-    else:
-        assert PLANS[name](spark, empty).collect() == []
+def test_a_new_session_keeps_the_awkward_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"

@@ -6,6 +6,8 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import SparkSession
+
 from ticklake.commands import BATCH_JOBS, STREAMS
 from ticklake.commands.deployment import Deployment
 from ticklake.plans.catalog import PLANS
@@ -27,8 +29,14 @@ def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
+def _session(name: str, settings: Settings, *paths: str) -> SparkSession:
+    """A session that can reach the configured storage and the given ``paths``."""
+    log_level = {"spark.log.level": settings.get("SPARK_LOG_LEVEL", "WARN")}
+    return build_session(f"ticklake {name}", log_level | settings.spark_settings(*paths))
+
+
 def _run_streaming_job(arguments: argparse.Namespace, settings: Settings) -> None:
-    spark = build_session(f"ticklake {arguments.command}", settings.spark_settings())
+    spark = _session(arguments.command, settings)
     progress = ProgressLog()
     spark.streams.addListener(progress)
     try:
@@ -38,13 +46,12 @@ def _run_streaming_job(arguments: argparse.Namespace, settings: Settings) -> Non
 
 
 def _run_batch_job(arguments: argparse.Namespace, settings: Settings) -> None:
-    spark = build_session(f"ticklake {arguments.command}", settings.spark_settings())
+    spark = _session(arguments.command, settings)
     arguments.job(Deployment(spark, settings))
 
 
 def _run_plan(arguments: argparse.Namespace, settings: Settings) -> None:
-    storage = settings.spark_settings(arguments.data, arguments.output or "")
-    spark = build_session(f"ticklake {arguments.name}", storage)
+    spark = _session(arguments.name, settings, arguments.data, arguments.output or "")
     result = PLANS[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -62,7 +69,7 @@ def _describe_plan(arguments: argparse.Namespace, settings: Settings) -> None:
 
 
 def _list_folders(arguments: argparse.Namespace, settings: Settings) -> None:
-    spark = build_session("ticklake folders", settings.spark_settings(arguments.table))
+    spark = _session(arguments.command, settings, arguments.table)
     table = LakeTable.open(spark, arguments.table)
     if table is None:
         raise SettingsError(f"There is no lake table at {arguments.table}")

@@ -1,8 +1,6 @@
 """The shapes that prices trace within an hour, and where else in history they occur."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, floor_to, instant
@@ -32,17 +30,15 @@ def hour_shapes(ticks: DataFrame, min_bars: int = 4) -> DataFrame:
         .agg(F.count("*").alias("bars"), *extremes, *by_bar)
         .where((F.col("bars") >= min_bars) & (low < high))
     )
-    filled = F.array(*(F.coalesce(*_BARS[at::-1], *_BARS[at + 1 :]) for at in range(len(_BARS))))
-
-    def total(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + term(value))
-
+    filled = [F.coalesce(*_BARS[at::-1], *_BARS[at + 1 :]) for at in range(len(_BARS))]
+    scaled = {name: (value - low) / (high - low) for name, value in zip(_BARS, filled)}
+    values = [F.col(name) for name in _BARS]
+    centred = [value - F.col("mean") for value in values]
     return (
-        hours.withColumn("vector", F.transform(filled, lambda value: (value - low) / (high - low)))
-        .withColumn("mean", total(lambda value: value) / len(_BARS))
-        .withColumn("vector", F.transform("vector", lambda value: value - F.col("mean")))
-        .withColumn("length", F.sqrt(total(lambda value: value * value)))
-        .withColumn("vector", F.transform("vector", lambda value: value / F.col("length")))
+        hours.withColumns(scaled)
+        .withColumn("mean", sum(values) / len(values))
+        .withColumn("length", F.sqrt(sum(value * value for value in centred)))
+        .withColumn("vector", F.array(*(value / F.col("length") for value in centred)))
         .select("symbol", instant("hour_start"), "vector")
     )
 

@@ -98,6 +98,7 @@ class Settings:
         return Database(url, user, password, "org.postgresql.Driver")
 
     def webhook(self) -> Webhook:
+        """Where alerts go. Without an address, it sends nothing."""
         return Webhook(self.get("WEBHOOK_URL") or self.get("DISCORD_WEBHOOK_URL"))
 
     def spark_settings(self, *other_paths: str) -> dict[str, str]:

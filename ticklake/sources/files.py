@@ -18,9 +18,11 @@ class Folder:
         return self._files.getUri().getScheme() == "file"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
     def create(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
         self._files.mkdirs(self._path(name))
 
     def size(self) -> int:
@@ -41,6 +43,7 @@ class Folder:
             raise OSError(f"Could not rename {source} to {target} in {self._root.toString()}")
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

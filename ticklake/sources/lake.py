@@ -23,17 +23,21 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class ReplaceableTable(Protocol):
     """Where a batch job puts its whole result."""
 
-    def replace(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The current rows."""
 
 
 class BatchSink(Protocol):
     """Where a stream puts the result of each micro-batch."""
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None: ...
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch. After a crash, the last one can be offered again."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The rows of all batches, each batch once."""
 
 
 class Load(NamedTuple):
@@ -226,6 +230,7 @@ class _Commits:
         self._number = max((int(name.removesuffix(".json")) for name in names), default=0)
 
     def last(self) -> dict:
+        """The newest commit, also if another job has added it."""
         while self._root.exists(f"_commits/{self._number + 1}.json"):
             self._number += 1
         if self._number == 0:
@@ -233,6 +238,7 @@ class _Commits:
         return json.loads(self._root.read_text(f"_commits/{self._number}.json"))
 
     def add(self, commit: dict) -> None:
+        """Write the successor of the commit that was read last. Fails if it has one already."""
         self._root.create("_commits")
         self._root.write_text(f"_commits/{self._number + 1}.json", json.dumps(commit))
 

@@ -76,15 +76,19 @@ class FolderTopic:
     partitions: int = 3
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the folder."""
         return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages in the folder."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def publish(self, values: DataFrame) -> None:
+        """Store each ``value`` as a message."""
         self._messages(values).write.parquet(self.path, mode="append")
 
     def publisher(self, values: DataFrame) -> DataStreamWriter:
+        """Like :meth:`publish`, for a stream."""
         return self._messages(values).writeStream.format("parquet").option("path", self.path)
 
     def _messages(self, values: DataFrame) -> DataFrame:

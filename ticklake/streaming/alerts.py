@@ -57,6 +57,7 @@ class AlertDelivery:
         self._templates = templates
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Post the alerts of a micro-batch, each under a key made of its slot and symbol."""
         key = F.concat_ws("/", F.unix_seconds("slot_start"), F.url_encode("symbol"))
         requests = rows.withColumn("message", alert_message(self._templates)).withColumns(
             {"request_key": key, "body": webhook_body(F.col("message"))}

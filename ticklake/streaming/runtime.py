@@ -105,6 +105,7 @@ class Carryover:
         self._table.replace(rows, Load(self._LOAD, batch_id))
 
     def next_batch_id(self) -> int:
+        """The first batch that has not finished."""
         last = self._table.last_load(self._LOAD)
         return 0 if last is None else last + 1
 
