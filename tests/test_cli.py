@@ -10,8 +10,9 @@ from tests.building import START, add_file, frame_json, moment, tick_json, tick_
 from tests.comparing import assert_same_rows, rows_of
 from ticklake.cli import main
 from ticklake.plans.catalog import PLANS
+from ticklake.session import configured
 from ticklake.sources.jdbc import Database
-from ticklake.sources.lake import LakeTable
+from ticklake.sources.lake import ForeignOutputError, LakeTable
 
 # Made-up ticks as symbol, second, price and arrival: one is resent, and one comes two hours late.
 TICKS = [
@@ -31,7 +32,10 @@ def run(spark, tmp_path):
     def run_command(command: str, **settings: str) -> None:
         main(command.split(), {"LAKE_PATH": str(tmp_path), **lake, **settings})
 
-    return run_command
+    # Commands change these in the session, which the other tests share.
+    changed = ["spark.sql.session.timeZone", "spark.sql.caseSensitive"]
+    with configured(spark, {name: spark.conf.get(name) for name in changed}):
+        yield run_command
 
 
 @pytest.fixture
@@ -122,6 +126,20 @@ def test_jobs_over_bronze_and_silver(run, topic, row_count, tmp_path):
         assert row_count(name) == rows, command
 
 
+def test_landing_refuses_to_lose_messages_to_a_new_checkpoint(run, topic, tmp_path):
+    run("land-bronze --drain")
+    with pytest.raises(ForeignOutputError):
+        run("land-bronze --drain", CHECKPOINT_PATH=str(tmp_path / "elsewhere"))
+
+
+def test_a_key_in_another_case_does_not_stop_the_summary_of_wide_silver(run, row_count, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    (tmp_path / "bronze" / "ticks.json").write_text(tick_json("A", 0, 1.0, Symbol="a"))
+    run("wide-silver")
+    run("daily-summary")
+    assert row_count("gold/daily_summary") == 1
+
+
 def test_connector_files_are_imported_once_and_audited(spark, run, topic, row_count, tmp_path):
     folder = tmp_path / "connector" / "topics" / "ticks" / "partition=0"
     folder.mkdir(parents=True)

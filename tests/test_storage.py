@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, file_states
 from tests.faults import lost_on_first_attempt
 from ticklake.session import configured
 from ticklake.sources.jdbc import Database, JdbcLog, JdbcTable
-from ticklake.sources.lake import BatchLog, LakeTable
+from ticklake.sources.lake import BatchLog, ForeignOutputError, LakeTable
 from ticklake.workspace import materialize, new_folder
 
 SCHEMA = "day string, symbol string, price double"
@@ -77,11 +77,22 @@ def test_superseded_folders_are_not_needed(table, rows, tmp_path):
 
 
 def test_a_table_takes_a_batch_only_once(table, rows):
-    for batch_id in (0, 1, 1, 0):
+    for batch_id in (0, 1, 1):
         table.append_batch(rows, batch_id)
+    with pytest.raises(ForeignOutputError):
+        table.append_batch(rows, 0)
     assert_same_rows(table.read(), ROWS * 3)
 
 
+def test_a_log_refuses_a_stream_that_counts_from_the_start_again(spark, tmp_path, rows):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    for batch_id in (0, 1):
+        log.append_batch(rows, batch_id)
+    with pytest.raises(ForeignOutputError):
+        log.append_batch(rows.limit(0), 0)
+    assert log.read().count() == 2 * len(ROWS)
+
+
 def test_a_log_shows_the_last_finished_attempt_of_a_batch(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     assert log.read().isEmpty()

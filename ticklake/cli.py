@@ -31,8 +31,12 @@ def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.
 
 def _session(name: str, settings: Settings, *paths: str) -> SparkSession:
     """A session that can reach the configured storage and the given ``paths``."""
-    log_level = {"spark.log.level": settings.get("SPARK_LOG_LEVEL", "WARN")}
-    return build_session(f"ticklake {name}", log_level | settings.spark_settings(*paths))
+    own = {
+        "spark.log.level": settings.get("SPARK_LOG_LEVEL", "WARN"),
+        # Wide silver has a column for each JSON key, and keys can differ in case alone.
+        "spark.sql.caseSensitive": "true",
+    }
+    return build_session(f"ticklake {name}", own | settings.spark_settings(*paths))
 
 
 def _run_streaming_job(arguments: argparse.Namespace, settings: Settings) -> None:

@@ -11,6 +11,8 @@ JVM_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 DEFAULT_SETTINGS = {
     **JVM_CASE_MAPPING,
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of timestamps has no statistics, so filters could skip no data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of each column expression makes planning several times slower.

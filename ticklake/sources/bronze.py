@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ticklake.sources.files import Folder
 from ticklake.sources.lake import LakeTable
 
 # Kafka Connect's S3 sink names each file TOPIC+PARTITION+FIRST_OFFSET.json.
@@ -46,6 +47,10 @@ class BronzeFiles:
         writer = _file_rows(lines).writeStream.format("text").partitionBy("partition")
         return writer.options(path=self.path, **self._options())
 
+    def has_batches(self) -> bool:
+        """Whether a stream has landed anything here."""
+        return bool(Folder(self.spark, self.path).find("_spark_metadata/[0-9]*"))
+
     def _options(self) -> dict[str, int]:
         return {"maxRecordsPerFile": self.records_per_file}
 

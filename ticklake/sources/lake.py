@@ -19,6 +19,15 @@ from ticklake.sources.files import Folder
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_STREAM_LOAD = "stream"
+
+
+class ForeignOutputError(RuntimeError):
+    """A stream would number its batches anew, and so skip or hide those of an earlier stream."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} was written from another checkpoint; use that or a new output")
+
 
 class ReplaceableTable(Protocol):
     """Where a batch job puts its whole result."""
@@ -100,10 +109,12 @@ class LakeTable:
         return self.read_folders(staged)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch, unless the table has it already."""
-        load = Load("stream", batch_id)
-        if not self.holds(load):
-            self.append(rows, load)
+        """Add a micro-batch. The last one may come again and is ignored, but no earlier one."""
+        last_batch = self.last_load(_STREAM_LOAD)
+        if last_batch is None or batch_id > last_batch:
+            self.append(rows, Load(_STREAM_LOAD, batch_id))
+        elif batch_id < last_batch:
+            raise ForeignOutputError(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with equal ``keys``. Null keys match too.
@@ -200,7 +211,9 @@ class BatchLog:
         self._root = Folder(spark, self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch."""
+        """Write a micro-batch. The last one may come again, but no earlier one."""
+        if self._root.exists(f"batch_id={batch_id + 1}"):
+            raise ForeignOutputError(self.path)
         attempt = len(self._root.find(f"batch_id={batch_id}/attempt=*"))
         writer = rows.to(self.schema).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -7,9 +7,9 @@ from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY
 from ticklake.operators.ingest import encode_ticks, landable_lines, normalize_frames
 from ticklake.session import JVM_CASE_MAPPING
 from ticklake.sources.bronze import BronzeFiles, newly_landed
-from ticklake.sources.lake import LakeTable
+from ticklake.sources.lake import ForeignOutputError, LakeTable
 from ticklake.sources.topics import Topic, requiring_offsets
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch, launch
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch, has_progress, launch
 
 
 def start_publishing(
@@ -31,8 +31,11 @@ def start_landing(
     trigger: Trigger = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
     """Store the text of every message in bronze exactly once, without checking it."""
-    lines = landable_lines(messages)
+    spark, lines = messages.sparkSession, landable_lines(messages)
     if isinstance(bronze, BronzeFiles):
-        return launch(messages.sparkSession, bronze.lander(lines), checkpoint, trigger)
+        # Spark's file sink would take the new batches for repeats and drop them without a word.
+        if not has_progress(spark, checkpoint) and bronze.has_batches():
+            raise ForeignOutputError(bronze.path)
+        return launch(spark, bronze.lander(lines), checkpoint, trigger)
     rows = newly_landed(requiring_offsets(lines))
     return each_batch(rows, bronze.append_batch, checkpoint, trigger)

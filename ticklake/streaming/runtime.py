@@ -58,6 +58,11 @@ def launch(
         return writer.trigger(**trigger).start()
 
 
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query has begun any batch from this checkpoint."""
+    return bool(Folder(spark, checkpoint).find("offsets/[0-9]*"))
+
+
 def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Settings that suit where the query runs, as far as the session has not chosen its own."""
     if is_local(spark):
