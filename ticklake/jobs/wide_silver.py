@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ticklake.functions.once import computed_once
 from ticklake.operators.cleanse import cleanse_ticks
 from ticklake.operators.ingest import is_usual_tick, line_fields, parse_lines
 from ticklake.schemas import TICK_FIELDS
@@ -38,7 +37,7 @@ def rebuild_wide_silver(lines: DataFrame, path: str) -> DataFrame:
     # The parser reserves one column name for itself, so it gets one that no extra field has.
     extras = F.from_json(unusual_line, schema, {"columnNameOfCorruptRecord": "event_time"})
     with configured(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        silver = cleanse_ticks(parse_lines(lines)).select("*", computed_once({"extras": extras}))
+        silver = cleanse_ticks(parse_lines(lines.withColumn("extras", extras)))
         stored = replace_table(silver.select(*_SILVER_COLUMNS, "extras.*"), path)
         return materialize(_filled_rows(stored), "filled-rows")
 

@@ -17,9 +17,9 @@ from ticklake.functions.once import computed_once
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, is_finite
 from ticklake.schemas import TICK_FIELDS
 
-# Java matches a run of word characters or of listed ones much faster than a negated class. It sees
-# invalid UTF-8 as U+FFFD, so a text that matches needs no other check of its encoding.
-_PLAIN_STRING = r'"(?>\w*)[^"\\\x00-\x1f\ufffd]*+"'
+# The patterns admit only ASCII without escapes, so a text that matches is valid JSON and UTF-8.
+# Java also matches listed characters much faster than a negated class.
+_PLAIN_STRING = r'"[\w.@]*"'
 _CLOCK_STRING = r'"[0123456789 :-]*"'
 _INTEGER = r"(?:[1-9]\d*|0)"
 _NUMBER = rf"-?{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -113,10 +113,13 @@ def line_fields(lines: DataFrame) -> DataFrame:
     def field(name: Column, kind: Column) -> Column:
         return F.struct(name.alias("field_name"), kind.alias("json_type"))
 
+    def usual_fields(price_type: str) -> Column:
+        types = zip(TICK_FIELDS, ["string", price_type, "integer", "string"])
+        return F.array(*(field(F.lit(name), F.lit(kind)) for name, kind in types))
+
     line, usual = F.col("line"), F.col("_usual")
-    price_type = J.json_type(F.ltrim(_between(line, '"price_usd":', ",")))
-    usual_types = [F.lit("string"), price_type, F.lit("integer"), F.lit("string")]
-    known = F.array(*(field(F.lit(name), kind) for name, kind in zip(TICK_FIELDS, usual_types)))
+    is_float = _between(line, '"price_usd":', ",").rlike("[.eE]")
+    known = F.when(is_float, usual_fields("float")).otherwise(usual_fields("integer"))
     members = J.members(F.col("_object"))
     found = F.transform(members, lambda member: field(member["key"], J.json_type(member["token"])))
     return (
