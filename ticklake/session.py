@@ -28,7 +28,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +28,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ticklake/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` with a written copy, which outlives any executor.
 
     Spark knows the copy's size when it plans a join. It broadcasts a copy that is within
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one. ``options`` go to the
+    Parquet writer.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
