@@ -16,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def carried(names: Sequence[str]) -> list[Column]:
     """The named columns inside one struct, where they cannot clash with an operator's own."""
     return [F.struct(*map(named, names)).alias(CARRIED)] if names else []
