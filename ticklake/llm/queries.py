@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.decontamination import decontaminate
 from ticklake.llm.jaccard_join import near_duplicate_groups
+from ticklake.llm.language_id import LanguageModel, identify_languages
 from ticklake.llm.packing import pack_mixture
+from ticklake.llm.quality_classifier import classify_quality
+from ticklake.llm.quality_rules import judge_by_rules
 from ticklake.llm.substring_dedup import remove_repeated_words
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
 from ticklake.llm.tokens import Vocabulary
+from ticklake.llm.warc.pages import archive_pages, archived_pages
+from ticklake.workspace import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -61,6 +66,32 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page, with a text model that is trained on the documents."""
+    model = LanguageModel.fit(read_table(spark, folder, "documents"))
+    return identify_languages(read_table(spark, folder, "pages"), model)
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from new web archives, which store large payloads once."""
+    archives = new_folder(spark, "archives")
+    archive_pages(read_table(spark, folder, "pages"), archives)
+    return archived_pages(spark, archives).drop("url", "payload")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. Its source is its site, and its language the section of the site."""
+    tables = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return classify_quality(*tables, host=F.col("source"), path=F.col("lang"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighted vote of the quality rules keeps it."""
+    verdicts, _ = judge_by_rules(read_table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which."""
     tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
