@@ -15,7 +15,7 @@ from ticklake.llm.tokens import Vocabulary
 SCHEMA = "doc_id long, text string, source string"
 WORDS = Vocabulary("word_bpe_49k.json")
 GENERATOR = random.Random(5)
-ODD_TEXTS = [None, "", " \n", "It's é ́a ΟΔΟΣ 12 b\x1c<|endoftext|>x\x85y 　 😀"]
+ODD_TEXTS = [None, "", " \n", "a ^ b^ ^^", "It's é ́a ΟΔΟΣ 12 b\x1c<|endoftext|>x\x85y 　 😀"]
 TEXTS = [prose(GENERATOR, GENERATOR.randint(1, 200)) for _ in range(150)]
 TEXTS += [*ODD_TEXTS, prose(GENERATOR, 4000)]
 ROWS = [(n, text, GENERATOR.choice(["a", "a", "b", "c", None])) for n, text in enumerate(TEXTS)]

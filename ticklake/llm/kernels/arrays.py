@@ -137,7 +137,7 @@ class Ordering:
         return np.flatnonzero(np.bincount(self.ranks)[self.ranks] > 1)
 
     def refine(self, items: np.ndarray, deciders: np.ndarray) -> np.ndarray:
-        """Order whole groups of tied ``items`` as their ``deciders`` are; return those still tied."""
+        """Order whole groups of tied ``items`` like their ``deciders``; return those still tied."""
         keys = self.ranks[items] * len(self.ranks) + self.ranks[deciders]
         order = np.argsort(keys)
         items, keys = items[order], keys[order]
@@ -168,7 +168,7 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """The memory of consecutive parts of ``values``, as one binary value per part."""
-    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
+    offsets = _arrow_offsets(sizes * values.itemsize).buffers()[1]
     data = pa.py_buffer(np.ascontiguousarray(values))
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, data])
 
@@ -181,7 +181,7 @@ def unpack_binary(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray
 
 def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive parts of ``values`` as one list per part."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+    return pa.ListArray.from_arrays(_arrow_offsets(sizes), values)
 
 
 def by_bytes(
@@ -204,3 +204,10 @@ def by_bytes(
                 held, held_bytes, held_rows = [], 0, 0
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _arrow_offsets(sizes: np.ndarray) -> pa.Int32Array:
+    offsets = offsets_of(sizes)
+    if offsets[-1] >> 31:
+        raise OverflowError("A batch is too large for one Arrow array")
+    return pa.array(offsets.astype(np.int32))

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from ticklake.llm.frames import id_and_text
-from ticklake.llm.kernels.arrays import binary_array, by_bytes, offsets_of, part_sums, ranges
+from ticklake.llm.kernels.arrays import binary_array, by_bytes, list_array, part_sums, ranges
 from ticklake.llm.kernels.words import Words
 
 _BATCH_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1 << 19
-_WORDS_PER_CALL = 1 << 12
+_REMEMBERED_WORDS = 1 << 21
+_WORDS_PER_CALL = 64
+# Stands between words that are encoded in one call. Any rare word of a single token will do.
+_DIVIDER = "^"
 
 
 class Vocabulary:
@@ -40,21 +42,24 @@ class Vocabulary:
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, *more: Column) -> DataFrame:
-    """``doc_id``, ``more``, ``doc_tokens`` and ``ids``: the packed ids of the text, then ``end_id``."""
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    """``doc_id``, ``more``, ``doc_tokens`` and ``ids``: the text's ids and ``end_id``."""
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
     by_word, id_type = vocabulary.by_word, vocabulary.id_type(end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A Python worker keeps a broadcast value between tasks, and with it the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for rows in by_bytes(batches, _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition.value)
             ids, sizes = (encoder.by_word if by_word else encoder.by_text)(rows["text"])
             ids = np.insert(ids.astype(id_type), np.cumsum(sizes), end_id)
             rows = rows.drop_columns("text").append_column("doc_tokens", pa.array(sizes + 1))
             yield from rows.append_column("ids", binary_array(ids, sizes + 1)).to_batches()
 
     rows = id_and_text(docs, *more)
-    return rows.mapInArrow(encode, rows.drop("text").schema.add("doc_tokens", "long").add("ids", "binary"))
+    fields = rows.drop("text").schema.add("doc_tokens", "long").add("ids", "binary")
+    return rows.mapInArrow(encode, fields)
 
 
 class _Encoder:
@@ -67,8 +72,8 @@ class _Encoder:
         self._forget()
 
     def by_text(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        encoded = [encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
+        encode = self._tokenizer.encode_batch_fast
+        encoded = [encode([text], add_special_tokens=False)[0].ids for text in _decoded(texts)]
         sizes = np.fromiter(map(len, encoded), np.int64)
         return np.fromiter(chain.from_iterable(encoded), np.int32), sizes
 
@@ -78,26 +83,33 @@ class _Encoder:
             self._forget()
         words = Words(texts)
         codes, distinct = words.encode()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        recurring = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[recurring.drop_null().to_numpy()] = pc.indices_nonzero(recurring.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._learn(distinct.take(new))
-        starts, sizes = offsets_of(self._sizes)[places][codes], self._sizes[places][codes]
-        return self._ids[ranges(starts, sizes)], part_sums(sizes, words.offsets)
+        starts = self._offsets[places]
+        sizes = (self._offsets[places + 1] - starts)[codes]
+        return self._ids[ranges(starts[codes], sizes)], part_sums(sizes, words.offsets)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            part = _decoded(words.slice(first, _WORDS_PER_CALL))
-            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
+        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        marked = pc.binary_join_element_wise(words.cast(pa.binary()), _DIVIDER.encode(), b" ")
+        calls = np.bincount(np.arange(len(words)) // _WORDS_PER_CALL)
+        ids, _ = self.by_text(pc.binary_join(list_array(marked, calls), b" "))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(ends) == len(words):
+            ids, sizes = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        else:
+            ids, sizes = self.by_text(words)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids = np.append(self._ids, ids)
+        self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(sizes))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
 
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
