@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import all_ticks, as_pandas, by_bar, closes, usable_ticks
-from ticklake.operators.neighbours import nearest_neighbours
+from ticklake.operators.neighbours import nearest_neighbours, plan_visits
 from ticklake.plans import market, quality
 
 
@@ -74,7 +74,9 @@ def hour_shapes(data: str) -> dict[tuple[str, int], np.ndarray]:
     }
 
 
-def assert_near_the_best(matches: pd.DataFrame, similarities: np.ndarray, slack: float) -> None:
+def assert_near_the_best(
+    matches: pd.DataFrame, similarities: np.ndarray, slack: float, share: float = 1.0
+) -> None:
     """``matches`` names rows of the matrix ``similarities`` by ``id`` and ``match_id``."""
     np.fill_diagonal(similarities, -np.inf)
     count = len(similarities)
@@ -86,7 +88,7 @@ def assert_near_the_best(matches: pd.DataFrame, similarities: np.ndarray, slack:
     assert np.allclose(matches.similarity, similarities[matches.id, matches.match_id], 0, 1e-6)
     found = matches.similarity.to_numpy().reshape(count, places)
     assert (np.diff(found) <= 0).all()
-    assert (found >= -np.sort(-similarities)[:, :places] - slack - 1e-6).all()
+    assert (found >= -np.sort(-similarities)[:, :places] - slack - 1e-6).mean() >= share
 
 
 def test_similar_hours_are_close_to_the_true_best(spark, data):
@@ -97,14 +99,29 @@ def test_similar_hours_are_close_to_the_true_best(spark, data):
         id=[ids[key] for key in zip(result.symbol, result.hour_start)],
         match_id=[ids[key] for key in zip(result.match_symbol, result.match_hour_start)],
     )
-    assert_near_the_best(matches, np.corrcoef(list(shapes.values())), 0.01)
+    assert_near_the_best(matches, np.corrcoef(list(shapes.values())), 0.01, share=0.98)
 
 
 @pytest.mark.parametrize("count, copies", [(2, 0), (4, 2), (600, 0), (600, 200)])
-def test_neighbours_are_exact_without_slack_across_many_tiles(spark, count, copies):
+def test_neighbours_are_exact_when_all_cells_are_probed(spark, count, copies):
     vectors = np.random.default_rng(count).standard_normal((count, 6))
     vectors[:copies] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    matches = as_pandas(nearest_neighbours(points, 5, tile_size=25))
+    matches = as_pandas(nearest_neighbours(points, 5, probes=100, cell_size=25))
     assert_near_the_best(matches, vectors @ vectors.T, 0)
+
+
+def test_ten_times_the_points_take_no_more_comparisons_each(spark):
+    vectors = np.random.default_rng(0).standard_normal((6000, 5))
+    vectors[::3] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, vector array<double>")
+
+    def comparisons_each(count: int) -> float:
+        visits = as_pandas(plan_visits(points.where(f"id < {count}"), 12, 15).drop("vector"))
+        return visits.groupby("cell").home.transform("sum").sum() / count
+
+    assert comparisons_each(6000) < 1.5 * comparisons_each(600)
+    matches = as_pandas(nearest_neighbours(points, 5, cell_size=15))
+    assert_near_the_best(matches, vectors @ vectors.T, 0.01, share=0.98)

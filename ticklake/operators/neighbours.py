@@ -1,12 +1,10 @@
-"""Nearest neighbours among unit vectors, without comparing every pair.
+"""Nearest neighbours among unit vectors, at a fixed cost per point.
 
-Space is divided into cells around a bounded number of centres, and a crowded cell into tiles of
-similar size. Each point first searches its own tile. What it finds there tells how far away a
-better match could lie, and it then visits every tile within that reach and no other.
+K-means divides the points into cells, and divides crowded cells again until all are small. Each
+point has its home in one cell, and on the way down keeps the few cells whose centres are nearest.
+It is compared with the points of those cells alone.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,140 +13,124 @@ from pyspark.sql import functions as F
 
 from ticklake.workspace import materialize
 
-_TILE = ["cell", "shard"]
+_VISIT_SCHEMA = "id bigint, vector array<double>, cell bigint, closeness double, home boolean"
 _MATCH_SCHEMA = "id bigint, match_id bigint, similarity double"
-_HOME_SCHEMA = (
-    "id bigint, vector array<double>, match_id array<bigint>, similarity array<double>,"
-    " to_beat double, visits array<struct<cell: bigint, shard: bigint>>"
-)
 
-# The centres travel with every task, so their number is limited. More points make more tiles.
-_MAX_CELLS = 8192
+_MOST_CHILDREN = 256
+_SAMPLE_PER_CHILD = 40
+_K_MEANS_STEPS = 8
+_POINTS_PER_GROUP = 2000
 
-# The products of this many points with a tile fit in a processor's cache.
-_ROWS_AT_ONCE = 48
+# The products of this many points with a cell fit in a processor's cache.
+_ROWS_AT_ONCE = 256
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, slack: float = 0.0, tile_size: int = 2000
+    points: DataFrame, count: int, probes: int = 12, cell_size: int = 250
 ) -> DataFrame:
-    """For each ``id`` with its unit ``vector``, the ``count`` others with the greatest dot product.
+    """For each ``id`` with its unit ``vector``, ``count`` others with a great dot product.
 
-    The ``similarity`` of every match is exact, and at most ``slack`` below that of the true match
-    in the same ``place``. ``points`` is read several times, so it should be stored.
+    They are the best in the point's ``probes`` cells, so nearly always the best of all. Each has
+    its exact ``similarity`` and its ``place``. ``points`` is read twice, so it should be stored.
     """
-    centres = _pick_centres(points, tile_size)
-
-    @F.arrow_udf("bigint")
-    def nearest_centre(vectors: pa.Array) -> pa.Array:
-        return pa.array(_best(_matrix(vectors), centres, 1)[0][:, 0])
-
-    own_cell = nearest_centre("vector").alias("cell")
-    placed = materialize(points.select("id", "vector", own_cell), "cells")
-    shards = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        shards[cell] = math.ceil(size / tile_size)
-    shards_of_cell = F.lit(shards.tolist()).cast("array<bigint>")[F.col("cell")]
-    tiles = placed.withColumn("shard", F.pmod(F.xxhash64("id"), shards_of_cell)).groupBy(*_TILE)
-
-    def search_home(tile: tuple, members: pa.Table) -> pa.Table:
-        found = _search_among(members, count)
-        home = tuple(part.as_py() for part in tile)
-        return found.append_column("visits", _tiles_in_reach(found, home, centres, shards, slack))
-
-    at_home = materialize(tiles.applyInArrow(search_home, _HOME_SCHEMA), "home-matches")
-    visitors = at_home.select("id", "vector", "to_beat", F.inline("visits"))
-    abroad = (
-        visitors.groupBy(*_TILE)
-        .cogroup(tiles)
-        .applyInArrow(lambda guests, members: _search_for(guests, members, count), _MATCH_SCHEMA)
-    )
+    visits = plan_visits(points, max(probes, count + 1), cell_size)
+    members = visits.where("home").select("id", "vector", "cell").toDF("id", "vector", "cell")
+    cells = visits.groupBy("cell").cogroup(members.groupBy("cell"))
+    matches = cells.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCH_SCHEMA)
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "match_id")
-    return (
-        at_home.select("id", F.inline(F.arrays_zip("match_id", "similarity")))
-        .unionByName(abroad)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= count)
+    return matches.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
+
+
+def plan_visits(points: DataFrame, probes: int, cell_size: int) -> DataFrame:
+    """Each point with up to ``probes`` cells. A cell is ``home`` to 1 to 3 * ``cell_size`` points."""
+    start = {"cell": F.lit(0).cast("bigint"), "closeness": F.lit(1.0), "home": F.lit(True)}
+    visits = points.select("id", "vector").withColumns(start)
+    while True:
+        sizes = visits.where("home").groupBy("cell").count()
+        crowded = materialize(sizes.where(F.col("count") > 3 * cell_size), "crowded-cells")
+        if crowded.isEmpty():
+            return visits
+        finer = visits.join(crowded, "cell", "anti").unionByName(
+            _divide(visits, crowded, probes, cell_size)
+        )
+        nearest = Window.partitionBy("id").orderBy(F.desc("home"), F.desc("closeness"), "cell")
+        kept = finer.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= probes)
+        visits = materialize(kept.drop("rank"), "visits")
+
+
+def _divide(visits: DataFrame, crowded: DataFrame, probes: int, cell_size: int) -> DataFrame:
+    """Train centres on a sample of each crowded cell, and pass its visits on to the nearest."""
+    size = F.col("count")
+    children = F.least(F.ceil(size / cell_size), F.lit(_MOST_CHILDREN))
+    inside = visits.join(crowded.withColumn("children", children), "cell")
+    draw = F.pmod(F.xxhash64("id", "cell"), size)
+    sample = inside.where(F.col("home") & (draw < children * _SAMPLE_PER_CHILD))
+    fields = "cell bigint, count bigint, centres array<double>"
+    centres = sample.groupBy("cell").applyInArrow(_train, fields)
+
+    # A cell's centres are copied to as many groups as it takes to keep each of them small.
+    groups = F.ceil(size / _POINTS_PER_GROUP)
+    copies = centres.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    spread = inside.withColumn("group", draw % groups).groupBy("cell", "group")
+    return spread.cogroup(copies.groupBy("cell", "group")).applyInArrow(
+        lambda rows, trained: _descend(rows, trained, probes), _VISIT_SCHEMA
     )
 
 
-def _pick_centres(points: DataFrame, tile_size: int) -> np.ndarray:
-    """Centres drawn from the points, so that cells are small where points are dense."""
-    cells = min(_MAX_CELLS, math.ceil(points.count() / tile_size))
-    drawn = points.orderBy(F.xxhash64("id")).select("vector").take(cells)
-    return np.unique(np.array([row["vector"] for row in drawn]), axis=0)
-
-
-def _search_among(members: pa.Table, count: int) -> pa.Table:
-    """Each member's best matches in its own tile, and the similarity that others must beat."""
-    vectors, ids = _matrix(members["vector"]), members["id"].to_numpy()
-    found = min(count, len(ids) - 1)
-    matches, similarities = _best(vectors, vectors, found, skip_own=True)
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * found
-    return pa.table(
-        {
-            "id": ids,
-            "vector": members["vector"],
-            "match_id": pa.ListArray.from_arrays(offsets, ids[matches].ravel()),
-            "similarity": pa.ListArray.from_arrays(offsets, similarities.ravel()),
-            "to_beat": similarities.min(axis=1) if found == count else np.full(len(ids), -np.inf),
-        }
-    )
+def _train(sample: pa.Table) -> pa.Table:
+    """Spherical k-means. Only centres that are the nearest of some point are kept."""
+    sample = sample.sort_by("id")
+    vectors = _matrix(sample["vector"])
+    centres = np.random.default_rng(0).permutation(vectors)[: sample["children"][0].as_py()]
+    for _ in range(_K_MEANS_STEPS):
+        sums = centres * 1e-3
+        np.add.at(sums, _closeness(sample, centres).argmax(axis=1), vectors)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    used = centres[np.unique(_closeness(sample, centres).argmax(axis=1))]
+    return sample.select(["cell", "count"])[:1].append_column("centres", pa.array([used.ravel()]))
 
 
-def _tiles_in_reach(
-    found: pa.Table, home: tuple[int, int], centres: np.ndarray, shards: np.ndarray, slack: float
-) -> pa.Array:
-    """For each point, the other tiles that could improve on its matches by more than ``slack``.
-
-    Any point of another cell lies beyond the plane halfway between the two cells' centres.
-    """
-    reach = np.sqrt(2 * np.maximum(1 - found["to_beat"].to_numpy() - slack, 0))
-    normals = centres[home[0]] - centres
-    normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), np.finfo(float).tiny)
-    near = (_matrix(found["vector"]) @ normals.T < reach[:, None]) & (reach[:, None] > 0)
-    points, cells = np.nonzero(near)
-    repeats = shards[cells]
-    points, cells = np.repeat(points, repeats), np.repeat(cells, repeats)
-    numbers = np.arange(len(cells)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-    away = (cells != home[0]) | (numbers != home[1])
-    offsets = np.searchsorted(points[away], np.arange(found.num_rows + 1)).astype(np.int32)
-    visits = pa.StructArray.from_arrays([cells[away], numbers[away]], _TILE)
-    return pa.ListArray.from_arrays(offsets, visits)
-
-
-def _search_for(guests: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """The guests' best matches in a tile, as far as they beat what the guests have."""
-    if not guests.num_rows or not members.num_rows:
+def _descend(visits: pa.Table, trained: pa.Table, probes: int) -> pa.Table:
+    if not visits.num_rows:
         return pa.table({})
-    found = min(count, members.num_rows)
-    matches, similarities = _best(_matrix(guests["vector"]), _matrix(members["vector"]), found)
-    rows, places = np.nonzero(similarities > guests["to_beat"].to_numpy()[:, None])
-    return pa.table(
-        {
-            "id": guests["id"].take(rows),
-            "match_id": members["id"].take(matches[rows, places]),
-            "similarity": similarities[rows, places],
-        }
-    )
-
-
-def _best(
-    queries: np.ndarray, candidates: np.ndarray, count: int, skip_own: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the indices of its ``count`` best candidates and their dot products."""
-    indices = np.empty((len(queries), count), dtype=np.int64)
-    products = np.empty((len(queries), count))
-    for start in range(0, len(queries), _ROWS_AT_ONCE):
-        block = queries[start : start + _ROWS_AT_ONCE] @ candidates.T
+    centres = _matrix(trained["centres"]).reshape(-1, len(visits["vector"][0]))
+    closeness = _closeness(visits, centres)
+    nearest = np.argsort(-closeness, axis=1)[:, :probes]
+    rows, places = np.indices(nearest.shape).reshape(2, -1)
+    cells = visits["cell"].to_numpy()[rows] * (_MOST_CHILDREN + 1) + nearest.ravel() + 1
+    columns = {
+        "id": visits["id"].take(rows),
+        "vector": visits["vector"].take(rows),
+        "cell": cells,
+        "closeness": closeness[rows, nearest.ravel()],
+        "home": visits["home"].to_numpy()[rows] & (places == 0),
+    }
+    return pa.table(columns)
+
+
+def _closeness(points: pa.Table, centres: np.ndarray) -> np.ndarray:
+    """Dot products with a trace of noise by id, so that equal points spread over equal centres."""
+    noise = np.sin(np.outer(points["id"].to_numpy() % 1_000_003, 1.0 + np.arange(len(centres))))
+    return _matrix(points["vector"]) @ centres.T + 1e-9 * noise
+
+
+def _search(guests: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Each guest's best matches among the members of a cell, other than itself."""
+    if not members.num_rows:
+        return pa.table({})
+    queries, candidates = _matrix(guests["vector"]), _matrix(members["vector"])
+    ids, member_ids = guests["id"].to_numpy(), members["id"].to_numpy()
+    matches, products = np.empty((len(ids), count), np.int64), np.empty((len(ids), count))
+    for start in range(0, len(ids), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        block = np.where(ids[part, None] == member_ids, -np.inf, queries[part] @ candidates.T)
         rows = np.arange(len(block))
-        if skip_own:
-            block[rows, start + rows] = -np.inf
         for place in range(count):
             best = block.argmax(axis=1)
-            indices[start + rows, place], products[start + rows, place] = best, block[rows, best]
+            matches[part, place], products[part, place] = member_ids[best], block[rows, best]
             block[rows, best] = -np.inf
-    return indices, products
+    found = np.nonzero(np.isfinite(products))
+    return pa.table({"id": ids[found[0]], "match_id": matches[found], "similarity": products[found]})
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -43,13 +43,13 @@ def hour_shapes(ticks: DataFrame, min_bars: int = 4) -> DataFrame:
     )
 
 
-def similar_hours(ticks: DataFrame, matches: int = 5, slack: float = 0.01) -> DataFrame:
-    """Each shape's most similar other shapes, none more than ``slack`` short of the true best."""
+def similar_hours(ticks: DataFrame, matches: int = 5, probes: int = 12) -> DataFrame:
+    """Each shape's most similar other shapes, from the ``probes`` groups of shapes nearest to it."""
     numbered = hour_shapes(ticks).withColumn("id", F.monotonically_increasing_id())
     shapes = materialize(numbered, "shapes")
     names = shapes.select("id", "symbol", "hour_start")
     return (
-        nearest_neighbours(shapes, matches, slack)
+        nearest_neighbours(shapes, matches, probes)
         .join(names, "id")
         .join(names.toDF("match_id", "match_symbol", "match_hour_start"), "match_id")
         .select("symbol", "hour_start", "place", "match_symbol", "match_hour_start", "similarity")

@@ -231,6 +231,7 @@ def similar_price_hours(spark: SparkSession, data: str) -> DataFrame:
     """For each symbol's hours, the five hours anywhere whose prices moved most alike.
 
     This finds precedents for a pattern. Hours are compared by the correlation of their twelve
-    five-minute closes, and no match is more than 0.01 short of the true one in its place.
+    five-minute closes, each with a fixed number of groups of like shapes, so nearly every match is
+    within 0.01 of the true one in its place.
     """
     return similar_hours(usable_history(spark, data))
