@@ -177,6 +177,24 @@ def test_faults_are_told_from_a_crash_and_from_a_lasting_jump(spark, tmp_path):
     assert len(found["invalid"]) == 2
 
 
+def test_a_frozen_price_is_a_fault_unless_the_symbol_is_pegged(spark, tmp_path):
+    chance = np.random.default_rng(4)
+    seconds = np.arange(0, DAY, 100)
+    market = np.cumsum(chance.normal(0, 0.001, len(seconds)))
+    frozen = (seconds >= 30_000) & (seconds < 34_000)
+    rows = [("PEG", second, 1.0 + 1e-4 * (second // 9000 % 2)) for second in seconds.tolist()]
+    for symbol in "ABCDE":
+        prices = 100 * np.exp(market + np.cumsum(chance.normal(0, 0.0005, len(seconds))))
+        if symbol == "A":
+            prices[frozen] = prices[frozen][0]
+        rows += zip(itertools.repeat(symbol), seconds.tolist(), prices)
+
+    data = record(tmp_path, raw_ticks=tick_rows(rows))
+    faults = as_pandas(learning.tick_anomaly_scores(spark, data).where("verdict = 'feed_fault'"))
+    assert set(faults.symbol) == {"A"}
+    assert sorted(faults.timestamp) == list(START + seconds[frozen])
+
+
 def test_regimes_alternate_and_cover_every_observed_hour(spark, data):
     result = as_pandas(learning.volatility_regimes(spark, data)).sort_values("regime_start")
     assert result.observed_hours.sum() == len(closes(data, HOUR))

@@ -3,7 +3,8 @@
 A real move shows in the market or lasts; a fault does neither. Each symbol's ``beta`` to the
 market and the ``noise`` of its own are learned from five-minute median prices. A tick is then held
 against what the bars around it suggest once the market's move is taken out. Later bars count too,
-so this is an audit of history and not a live signal.
+so this is an audit of history and not a live signal. A price that stands still while the market
+moves is a fault too, unless its symbol does not follow the market or often stands still.
 """
 
 from dataclasses import replace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, floor_to
 from ticklake.operators.bars import FIVE_MINUTE_BARS
 from ticklake.operators.cleanse import is_usable, usable_ticks
+from ticklake.operators.runs import runs
 from ticklake.workspace import materialize
 
 # Bars farther apart than this say nothing about each other.
@@ -27,6 +29,9 @@ _MARKET_QUORUM = 3
 _LARGEST_ORDINARY_MOVE = 0.1
 _LEAST_NOISE = 0.001
 
+# A symbol with a smaller beta is taken to be pegged, and may stand still for any time.
+_LEAST_FLOATING_BETA = 0.25
+
 # Nine in ten draws of a normal distribution lie within this many standard deviations.
 _NINE_IN_TEN = 1.645
 
@@ -50,7 +55,10 @@ def bar_levels(ticks: DataFrame) -> DataFrame:
 
 
 def learn_behaviour(levels: DataFrame) -> DataFrame:
-    """Each symbol's ``beta`` to the market, and the ``noise`` of its moves beyond that."""
+    """Each symbol's ``beta`` to the market, and the ``noise`` of its moves beyond that.
+
+    Its ``stillness`` is the share of its bars that repeat the level of the bar before.
+    """
 
     def moves(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -70,7 +78,8 @@ def learn_behaviour(levels: DataFrame) -> DataFrame:
     betas = steps.groupBy("symbol").agg(beta.alias("beta"))
     typical = F.percentile_approx(F.abs(own - F.col("beta") * market), 0.9, 100) / _NINE_IN_TEN
     noise = F.greatest(typical, F.lit(_LEAST_NOISE)).alias("noise")
-    return steps.join(betas, "symbol").groupBy("symbol", "beta").agg(noise)
+    stillness = ((F.count_if(own == 0) + 1) / (F.count(own) + 2)).alias("stillness")
+    return steps.join(betas, "symbol").groupBy("symbol", "beta").agg(noise, stillness)
 
 
 def score_ticks(
@@ -83,7 +92,8 @@ def score_ticks(
     ``symbol_move`` by which explains more of the jump, and else ``normal``.
     """
     expected, jump, noise = F.col("expected"), F.col("jump"), F.col("noise")
-    score = F.when(is_usable(), F.abs(F.log("price_usd") - expected) / F.col("leeway"))
+    distance = F.abs(F.col("level") - expected) / F.col("leeway")
+    score = F.when(is_usable(), F.greatest(distance, "surprise"))
     verdict = (
         F.when(F.col("score").isNull(), "invalid")
         .when(F.col("score") > limit, "feed_fault")
@@ -91,10 +101,14 @@ def score_ticks(
         .when(F.abs(jump - F.col("market_jump")) < F.abs("market_jump"), "market_move")
         .otherwise("symbol_move")
     )
-    expectations = materialize(_expectations(levels, behaviour), "expectations")
+    expectations = _expectations(levels, behaviour).join(
+        _standstills(levels, behaviour), ["bar_start", "symbol"], "left"
+    )
+    expectations = materialize(expectations, "expectations")
     return (
-        ticks.select("*", _bar_start())
+        ticks.select("*", _bar_start(), F.log("price_usd").alias("level"))
         .join(expectations, ["bar_start", "symbol"], "left")
+        .withColumn("surprise", F.col("standstills")[F.col("level")])
         .withColumns({"expected_price": F.exp(expected), "score": score})
         .select(*ticks.columns, "expected_price", "score", verdict.alias("verdict"))
     )
@@ -135,6 +149,25 @@ def _expectations(levels: DataFrame, behaviour: DataFrame) -> DataFrame:
     return moving.withColumn("leeway", leeway).drop("next_jump")
 
 
+def _standstills(levels: DataFrame, behaviour: DataFrame) -> DataFrame:
+    """Per bar, the levels that stood still around it, each with minus the log of its chance."""
+    still = runs(levels.drop("market"), _BARS, "level", 3).join(behaviour, "symbol")
+    for edge in ("run_start", "run_end"):
+        market = levels.select("symbol", "bar_start", "market").toDF("symbol", edge, f"at_{edge}")
+        still = still.join(market, ["symbol", edge])
+    floats = (F.abs("beta") >= _LEAST_FLOATING_BETA) & F.expr("at_run_start != at_run_end")
+    step = F.lit(FIVE_MINUTES)
+    bars = F.explode(F.sequence(F.col("run_start") - step, F.col("run_end") + step, step))
+    surprises = (
+        still.where(floats)
+        .withColumn("bar_start", bars)
+        .groupBy("bar_start", "symbol", "level")
+        .agg(F.max((1 - F.col("run_rows")) * F.log("stillness")).alias("surprise"))
+    )
+    by_level = F.map_from_entries(F.collect_list(F.struct("level", "surprise")))
+    return surprises.groupBy("bar_start", "symbol").agg(by_level.alias("standstills"))
+
+
 def _bars_back(count: int, value: Column, window: WindowSpec) -> Column:
     """``value`` some bars earlier, or later if ``count`` is negative; null if out of reach."""
     distance = F.abs(F.col("bar_start") - F.lag("bar_start", count).over(window))

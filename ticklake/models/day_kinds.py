@@ -1,5 +1,7 @@
 """Kinds of trading day, by return, range and activity."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import DAY, utc_date
 from ticklake.operators.bars import bars
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ["day_return", "day_range", "activity"]
 
 _ATTEMPTS = 20
@@ -30,7 +34,8 @@ def train(days: DataFrame, kinds: int = 5) -> PipelineModel:
     """Learn the scaling and the centres. ``days`` is read several times, so it should be stored.
 
     K-means can start badly. It starts over until it uses every kind and fits at least as well as
-    simply splitting days by whether return and activity are above average.
+    simply splitting days by whether return and activity are above average. If no attempt does, the
+    best is returned with a warning.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="measures")
     measured = assembler.transform(days)
@@ -47,6 +52,10 @@ def train(days: DataFrame, kinds: int = 5) -> PipelineModel:
         attempts.append((unused, model.summary.trainingCost, seed, model))
         if unused == 0 and model.summary.trainingCost <= cost_to_beat + 1e-9:
             break
+    else:
+        unused, cost, *_ = min(attempts)
+        message = "K-means fell short in %d attempts: %d kinds unused, cost %g against %g"
+        logger.warning(message, _ATTEMPTS, unused, cost, cost_to_beat)
     return PipelineModel([assembler, scaler, min(attempts)[-1]])
 
 

@@ -63,7 +63,8 @@ def tick_anomaly_scores(spark: SparkSession, data: str) -> DataFrame:
 
     A fixed limit would flag a crash as readily as a misplaced decimal point. The score is the
     distance from the price that the market and the neighbouring bars suggest, in units of the
-    symbol's own noise.
+    symbol's own noise. A price that stands still while the market moves scores by how unlikely that
+    is for its symbol.
     """
     ticks = tick_history(spark, data).drop("ingest_time")
     levels = anomalies.bar_levels(ticks)
