@@ -65,6 +65,14 @@ def test_the_latest_tick_takes_one_filtered_scan_and_no_join(spark, awkward):
     assert "Join" not in plan and "ingest_time" not in plan
 
 
+@pytest.mark.parametrize(
+    "plan", [market.latest_tick_per_symbol, market.price_candles, market.bollinger_bands]
+)
+def test_raw_ticks_are_hashed_and_never_sorted(spark, awkward, plan):
+    text = all_physical_plans(spark, plan, awkward)
+    assert text.index(") HashAggregate") < text.index(") Sort")
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -102,6 +110,7 @@ def test_series_are_read_once_combined_and_then_sorted_block_by_block(spark, awk
         quality.duplicate_tick_impact,
         quality.ingest_date_drift,
         quality.feed_gaps,
+        quality.price_spikes,
     ],
 )
 def test_figures_at_several_levels_take_one_read_of_the_history(spark, awkward, plan):

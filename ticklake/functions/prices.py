@@ -18,14 +18,14 @@ def is_finite(price: Column) -> Column:
     return (price > -math.inf) & (price < math.inf)
 
 
-def first_tick() -> Column:
+def first_tick(price: str = "price_usd") -> Column:
     """Aggregate: ``(timestamp, price_usd)`` of the earliest tick; the lowest price breaks ties."""
-    return F.min(F.struct("timestamp", "price_usd"))
+    return F.min(F.struct("timestamp", F.col(price).alias("price_usd")))
 
 
-def last_tick() -> Column:
+def last_tick(price: str = "price_usd") -> Column:
     """Aggregate: ``(timestamp, price_usd)`` of the latest tick; the highest price breaks ties."""
-    return F.max(F.struct("timestamp", "price_usd"))
+    return F.max(F.struct("timestamp", F.col(price).alias("price_usd")))
 
 
 def price_figures() -> list[Column]:

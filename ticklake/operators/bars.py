@@ -2,6 +2,8 @@
 
 Analytics start here. Spark combines ticks before the shuffle, and however busy a symbol is, it
 comes out with no more rows than the calendar has intervals. Times are epoch seconds.
+
+Picking a first or last tick makes Spark sort, so ticks are first reduced to seconds by hashing.
 """
 
 from collections.abc import Sequence
@@ -27,14 +29,18 @@ def second_prices(ticks: DataFrame) -> DataFrame:
 
 def closes(ticks: DataFrame, length: int) -> DataFrame:
     """The ``close_price`` of each symbol's bars of ``length`` seconds. Empty bars have no row."""
-    bars = ticks.groupBy(floor_to("timestamp", length).alias("bar_start"), "symbol")
+    bars = second_prices(ticks).groupBy(floor_to("timestamp", length).alias("bar_start"), "symbol")
     return bars.agg(last_tick()["price_usd"].alias("close_price"))
 
 
 def bars(ticks: DataFrame, length: int) -> DataFrame:
     """The ``open`` and ``close`` tick and the price figures of bars of ``length`` seconds."""
-    grouped = ticks.groupBy(floor_to("timestamp", length).alias("bar_start"), "symbol")
-    return grouped.agg(first_tick().alias("open"), last_tick().alias("close"), *price_figures())
+    seconds = ticks.groupBy("symbol", "timestamp").agg(*price_figures())
+    return seconds.groupBy(floor_to("timestamp", length).alias("bar_start"), "symbol").agg(
+        first_tick("low_price").alias("open"),
+        last_tick("high_price").alias("close"),
+        *merged_price_figures(),
+    )
 
 
 def candles(ticks: DataFrame, lengths: Sequence[int] = CANDLE_LENGTHS) -> DataFrame:

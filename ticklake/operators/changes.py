@@ -15,7 +15,9 @@ SLOT_SECONDS = 30
 
 def latest_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The newest tick per group; among ticks of the same second, the one priced highest."""
-    latest = ticks.groupBy(*keys).agg(last_tick().alias("tick"))
+    # Seconds are reduced by hashing, so that only they are sorted and not all ticks.
+    seconds = ticks.groupBy(*keys, "timestamp").agg(F.max("price_usd").alias("price_usd"))
+    latest = seconds.groupBy(*keys).agg(last_tick().alias("tick"))
     return latest.select(*keys, "tick.price_usd", "tick.timestamp")
 
 

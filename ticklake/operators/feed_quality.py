@@ -140,14 +140,14 @@ def health(
 def spikes(ticks: DataFrame, low: float = 0.9, high: float = 1.1, min_ticks: int = 5) -> DataFrame:
     """Distinct ticks below ``low`` or above ``high`` times their symbol's exact hourly median."""
     tick, group = ["symbol", "timestamp", "price_usd"], ["hour", "symbol"]
-    hourly = ticks.select(*tick, floor_to("timestamp", HOUR).alias("hour"))
+    distinct = materialize(ticks.select(*tick).distinct(), "distinct-ticks")
+    hourly = distinct.withColumn("hour", floor_to("timestamp", HOUR))
     medians = lower_medians(hourly, group, "price_usd").where(F.col("size") >= min_ticks)
     ratio = F.col("price_usd") / F.col("median")
     return (
         hourly.join(materialize(medians.drop("size"), "medians"), group)
         .where(~ratio.between(low, high))
         .select(*tick, F.col("median").alias("median_price"), ratio.alias("ratio"))
-        .distinct()
     )
 
 

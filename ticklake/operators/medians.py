@@ -19,14 +19,14 @@ def lower_medians(
 ) -> DataFrame:
     """Each group's ``size`` and ``median``: its middle ``value``, or the lower of the middle two.
 
-    Values must be finite and above zero, and keys not null. Equal rows count once.
+    Values must be finite and above zero, and keys not null.
     """
     keys, number = list(keys), F.col(value)
     low, high = F.col("low"), F.col("high")
 
     def middle_bins(candidates: DataFrame, bin_number: Column) -> DataFrame:
         """The bin of each group that holds the candidate of the wanted ``rank``."""
-        binned = candidates.distinct().groupBy(*keys, "size", "rank", bin_number.alias("bin"))
+        binned = candidates.groupBy(*keys, "size", "rank", bin_number.alias("bin"))
         bins = binned.agg(
             F.count("*").alias("count"), F.min(number).alias("low"), F.max(number).alias("high")
         )
