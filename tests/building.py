@@ -102,7 +102,7 @@ def replay_of(spark: SparkSession, *batches: Sequence[tuple]) -> Replay:
     """A replay with the given batches of ``(arrival, value)``."""
     numbers = [number for number, batch in enumerate(batches) for _ in batch]
     messages = messages_of(spark, [row for batch in batches for row in batch])
-    return Replay.in_batches(messages, F.lit(numbers)[F.col("message_offset")])
+    return Replay(messages, F.lit(numbers)[F.col("message_offset")])
 
 
 def awkward_recordings(folder: Path, seed: int = 1) -> str:

@@ -1,5 +1,6 @@
 """Failures that tests bring about on purpose."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ticklake.sources import files
 from ticklake.sources.lake import LakeTable
 
 
@@ -21,13 +23,30 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 @contextmanager
-def dying_before_commit() -> Iterator[None]:
-    """The job in the block writes its files and then dies, just before it would commit them."""
-    with mock.patch.object(LakeTable, "commit", side_effect=InterruptedError):
+def dying_before_swap() -> Iterator[None]:
+    """The job in the block writes its files and then dies, just before it would swap them in."""
+    with mock.patch.object(LakeTable, "swap", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             yield
 
 
+@contextmanager
+def dying_during_swap() -> Iterator[None]:
+    """The job in the block dies with its new files in place and the old ones still there."""
+
+    def die(folder: files.Folder, name: str, archive: str) -> None:
+        if name.endswith(".parquet"):
+            raise InterruptedError
+
+    with mock.patch.object(files.Folder, "retire", die), pytest.raises(InterruptedError):
+        yield
+
+
+def another_run():
+    """The block works as a process of its own would, with no claim on files written outside it."""
+    return mock.patch.object(files, "_THIS_RUN", uuid.uuid4().hex)
+
+
 def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
     """The same ``rows``, but each task dies after it has passed them on and must be run again."""
 

@@ -12,7 +12,7 @@ from ticklake.cli import main
 from ticklake.plans.catalog import PLANS
 from ticklake.session import configured
 from ticklake.sources.jdbc import Database
-from ticklake.sources.lake import ForeignOutputError, LakeTable
+from ticklake.sources.lake import ForeignOutputError
 
 # Made-up ticks as symbol, second, price and arrival: one is resent, and one comes two hours late.
 TICKS = [
@@ -57,8 +57,7 @@ def row_count(spark, tmp_path):
     """Counts the rows of a table or log in the lake."""
 
     def count(name: str) -> int:
-        table = LakeTable.open(spark, str(tmp_path / name))
-        return (table.read() if table else spark.read.parquet(str(tmp_path / name))).count()
+        return spark.read.parquet(str(tmp_path / name)).count()
 
     return count
 
@@ -95,6 +94,14 @@ def test_a_stream_drains_the_topic_into_its_outputs(run, topic, row_count, comma
     assert {name: row_count(name) for name in outputs} == outputs
 
 
+def test_draining_deviations_judges_the_final_minutes_once(run, row_count, tmp_path):
+    for ticks, flagged in [([(0, 100.0), (60, 103.0)], 1), ([(61, 90.0), (900, 1.0)], 2)]:
+        messages = [(0, at, moment(at), tick_json("A", at, price).encode()) for at, price in ticks]
+        add_file(tmp_path / "topic", "topic_messages", messages)
+        run("deviations --drain")
+        assert row_count("deviations") == flagged
+
+
 def test_settings_tune_the_streams(run, topic, row_count):
     run("threshold-alerts --drain", THRESHOLD_PERCENT="3.5")
     run("silver-feed --drain", RESEND_HORIZON_SECONDS="9000")
@@ -150,7 +157,7 @@ def test_connector_files_are_imported_once_and_audited(spark, run, topic, row_co
         run(command, BRONZE_FORMAT="table")
 
     def report(name, *columns):
-        return LakeTable.open(spark, f"{tmp_path}/reports/{name}").read().select(*columns)
+        return spark.read.parquet(f"{tmp_path}/reports/{name}").select(*columns)
 
     assert row_count("bronze") == 3
     statuses = [("matched", 3), ("not_landed", 2)]
@@ -178,23 +185,18 @@ def test_saved_models_forecast_an_hour_that_has_no_ticks_yet(spark, run, tmp_pat
 
     errors = json.loads((tmp_path / "models/first/next-move/held_out.json").read_text())
     assert errors["model_squared_error"] < errors["baseline_squared_error"]
-    outlook = LakeTable.open(spark, f"{tmp_path}/forecasts").read().drop("date")
+    outlook = spark.read.parquet(f"{tmp_path}/forecasts").drop("date")
     ((symbol, hour, up_probability, predicted_range),) = rows_of(outlook)
     assert (symbol, hour) == ("A", START + end)
     assert up_probability < 0.5 and 0 < predicted_range < 0.01
 
 
-def test_jobs_over_a_named_load(run, stored_ticks, row_count, tmp_path, caplog, capsys):
+def test_jobs_over_a_named_load(run, stored_ticks, row_count, caplog):
     for command in ("retention", "fold-summary", "fold-summary"):
         run(command, LOAD_NAME="monday", RETENTION_DAYS="0")
     assert (row_count("tiered-silver"), row_count("event-summary")) == (3, 2)
     assert "The load monday was applied before" in caplog.text
 
-    run(f"folders {tmp_path}/tiered-silver")
-    run(f"folders {tmp_path}/tiered-silver --superseded")
-    written = [str(folder) for folder in tmp_path.glob("tiered-silver/date=*/write=*")]
-    assert sorted(capsys.readouterr().out.split()) == sorted(written) and len(written) == 2
-
 
 def test_a_job_that_needs_offsets_refuses_a_topic_without_them(run, stored_ticks, row_count):
     run("republish")

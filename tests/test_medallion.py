@@ -18,9 +18,8 @@ from ticklake.jobs import medallion
 from ticklake.jobs.quarantine import quarantine_lines
 from ticklake.jobs.wide_silver import rebuild_wide_silver
 from ticklake.operators.summaries import daily_summary
-from ticklake.schemas import FRAME_SCHEMA
+from ticklake.schemas import FRAME_SCHEMA, TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles, bronze_table
-from ticklake.sources.lake import LakeTable
 from ticklake.sources.topics import FolderTopic
 from ticklake.streaming.ingest import start_landing
 
@@ -51,10 +50,12 @@ SUMMARY = [
 def test_silver_and_summary_are_replaced_not_doubled(spark, tmp_path):
     gold = medallion.summary_table(spark, f"{tmp_path}/gold")
     for _ in range(2):
-        silver = medallion.rebuild_silver(lines_of(spark, [*KEPT, *DROPPED]), f"{tmp_path}/silver")
+        medallion.rebuild_silver(lines_of(spark, [*KEPT, *DROPPED]), f"{tmp_path}/silver")
         medallion.publish_daily_summary(spark, f"{tmp_path}/silver", gold)
+    silver = spark.read.parquet(f"{tmp_path}/silver")
+    assert silver.columns == [*TICK_FIELDS, "event_time"]
     assert [row[2] == row[4] for row in rows_of(silver)] == [True] * len(KEPT)
-    assert_same_rows(gold.read(), SUMMARY)
+    assert_same_rows(spark.read.parquet(gold.path), SUMMARY)
 
 
 def test_layers_that_other_tools_wrote_can_be_read(spark, tmp_path):
@@ -65,14 +66,16 @@ def test_layers_that_other_tools_wrote_can_be_read(spark, tmp_path):
     for path in (f"{tmp_path}/bronze", f"{tmp_path}/bronze/*/*"):
         silver = medallion.rebuild_silver(BronzeFiles(spark, path).read(), f"{tmp_path}/silver")
         assert silver.count() == len(KEPT)
-    silver.write.parquet(f"{tmp_path}/plain")
+    silver.withColumn("day", F.to_date("event_time")).write.partitionBy("day").parquet(
+        f"{tmp_path}/plain"
+    )
     assert_same_rows(daily_summary(medallion.read_silver(spark, f"{tmp_path}/plain")), SUMMARY)
 
 
 def test_dropped_lines_are_quarantined_with_their_place(spark, tmp_path):
     quarantine_lines(lines_of(spark, [*DROPPED, *KEPT]), str(tmp_path))
     expected = [(f"file-{at // 3}", 0, at, *case) for at, case in enumerate(DROPPED.items())]
-    assert_same_rows(LakeTable.open(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
 def test_an_added_field_keeps_values_of_every_type(spark, tmp_path):
@@ -85,6 +88,15 @@ def test_an_added_field_keeps_values_of_every_type(spark, tmp_path):
     assert_same_rows(stored, enumerate(["1", "one", '{"deep":[1]}', "true", None]))
 
 
+def test_thousands_of_added_fields_replace_an_earlier_silver(spark, tmp_path):
+    medallion.rebuild_silver(lines_of(spark, KEPT), str(tmp_path))
+    line = tick_json("A", 0, 1.0, **{f"key{number}": number for number in range(2001)})
+    filled = rows_of(rebuild_wide_silver(lines_of(spark, [line]), str(tmp_path)))
+    stored = spark.read.parquet(str(tmp_path))
+    assert_same_rows(filled, [(name, 1) for name in stored.columns])
+    assert (stored.count(), len(stored.columns)) == (1, 2006)
+
+
 def land_with_a_crash(spark, bronze, checkpoint) -> list[tuple]:
     """Land two batches. The job dies after writing the first, before it can note that it did."""
     batches = [[(0, b"same")] * 5, [(1, b"same"), (1, b"other")]]

@@ -1,5 +1,6 @@
 """Streams give the same results when they get many batches and are restarted after each."""
 
+import random
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -7,42 +8,47 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import moment, record, tick_json
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.faults import forget_last_commit, lost_on_first_attempt
 from ticklake.plans import live
 from ticklake.plans.equivalent_sql import with_inputs
 from ticklake.schemas import MESSAGE_KEY
-from ticklake.sources import replay
 from ticklake.sources.bronze import BronzeFiles
+from ticklake.sources.files import Folder
 from ticklake.sources.recordings import TOPIC_MESSAGES
 from ticklake.sources.replay import Replay, arrival_slot
 from ticklake.streaming import alerts, averages, gold, routing, runtime, thresholds
+from ticklake.streaming.deviations import DeviationWatch
 from ticklake.streaming.fan_out import Consumers
-from ticklake.streaming.runtime import DRAIN, supervise
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, DRAIN, supervise
+from ticklake.workspace import new_folder
 
 IS_TIMELY = "abs(arrival - timestamp * 1000000) <= 3600e6"
 
 
 @pytest.fixture
 def restarting(spark, awkward, monkeypatch):
-    """Makes a replay of the awkward recordings take four batches, each in a run of its own."""
-    size = (Path(awkward) / "topic_messages.parquet").stat().st_size
-    cores = spark.sparkContext.defaultParallelism
-    play = Replay.play
+    """Makes a plan read the awkward recordings in several batches, each in a run of its own."""
 
-    def play_with_restarts(self, start):
-        assert len(self.waiting) == 4
-        while self.waiting:
-            play(self, start, batches=1)
+    def replay(spark, data, start, *outputs):
+        batches, checkpoint = several_batches(spark, data), new_folder(spark, "checkpoint")
+        batches.play(lambda messages: start(messages, *outputs, checkpoint, AS_DATA_ARRIVES))
+        return outputs[0].read()
 
-    monkeypatch.setattr(replay, "BATCH_BYTES_PER_CORE", size / cores / 3.5)
-    monkeypatch.setattr(Replay, "play", play_with_restarts)
+    monkeypatch.setattr(live, "_drain", replay)
+
+
+def several_batches(spark, data) -> Replay:
+    batches = Replay(TOPIC_MESSAGES.read(spark, data), arrival_slot(72_030))
+    assert len(batches.waiting) >= 4
+    return batches
 
 
 def two_batches(spark, data) -> Replay:
     """The recorded topic, cut in the middle of a slot and of a minute."""
     is_second = F.col("message_offset") > 50_777
-    return Replay.in_batches(TOPIC_MESSAGES.read(spark, data), is_second.cast("int"))
+    return Replay(TOPIC_MESSAGES.read(spark, data), is_second.cast("int"))
 
 
 @pytest.mark.parametrize(
@@ -54,7 +60,6 @@ def two_batches(spark, data) -> Replay:
         live.candle_stream,
         live.feed_silence_stream,
         live.threshold_alert_stream,
-        live.average_deviation_stream,
         live.late_tick_stream,
     ],
 )
@@ -70,7 +75,7 @@ def test_batches_and_restarts_change_nothing(spark, awkward, restarting, plan):
         (live.candle_stream, gold.start_candles, gold.candle_log),
         (
             live.threshold_alert_stream,
-            partial(thresholds.start_threshold_alerts, ticks_per_slice=100),
+            partial(thresholds.start_threshold_alerts, slice_seconds=5_000),
             thresholds.threshold_alert_log,
         ),
     ],
@@ -84,6 +89,60 @@ def test_a_batch_delivered_twice_counts_once(spark, awkward, tmp_path, plan, sta
     assert_matches_sql(sink.read().drop("batch_id"), plan, awkward)
 
 
+@pytest.mark.parametrize("local", [True, False])
+def test_deviations_can_be_flushed_after_any_batch(spark, awkward, tmp_path, monkeypatch, local):
+    monkeypatch.setattr(runtime, "is_local", lambda spark: local)
+    watch = DeviationWatch(spark, f"{tmp_path}/flagged", f"{tmp_path}/checkpoint")
+    batches = several_batches(spark, awkward) if local else two_batches(spark, awkward)
+    while batches.waiting:
+        batches.play(watch.start, batches=1)
+        watch.flush()
+    assert_matches_sql(watch.read(), live.average_deviation_stream, awkward)
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() < 50
+
+
+def test_threshold_alerts_within_crowded_seconds(spark, tmp_path):
+    chance, price, messages = random.Random(4), 100.0, []
+    for offset in range(6000):
+        price *= 1 + chance.gauss(0, 0.002)
+        tick = tick_json("HOT", offset // 1000 - (chance.random() < 0.1), round(price, 1))
+        messages.append((offset % 3, offset, moment(offset // 7 / 100), tick.encode()))
+    data = record(tmp_path, topic_messages=messages)
+    assert_matches_sql(live.threshold_alert_stream(spark, data), live.threshold_alert_stream, data)
+
+
+@pytest.mark.parametrize("plan", [live.candle_stream, live.moving_average_changelog])
+def test_unordered_files_and_slow_renames_lose_no_row(spark, awkward, tmp_path, monkeypatch, plan):
+    TOPIC_MESSAGES.read(spark, awkward).repartition(9).write.parquet(
+        f"{tmp_path}/topic_messages.parquet"
+    )
+    rename = Folder.rename
+
+    def file_by_file(folder, source, target):
+        if not source.startswith("waiting/"):
+            return rename(folder, source, target)
+        for file in folder.data_files(source):
+            rename(folder, f"{source}/{file}", f"{target}/{file}")
+            for query in spark.streams.active:
+                query.processAllAvailable()
+
+    monkeypatch.setattr(Folder, "rename", file_by_file)
+    assert_matches_sql(plan(spark, str(tmp_path)), plan, awkward)
+
+
+def test_the_silver_feed_sets_aside_the_ticks_of_a_lagging_partition(spark, awkward, tmp_path):
+    silver = routing.silver_log(spark, f"{tmp_path}/silver")
+    aside = routing.set_aside_log(spark, f"{tmp_path}/aside")
+    Replay(TOPIC_MESSAGES.read(spark, awkward), F.col("partition_id")).play(
+        lambda messages: routing.start_silver_feed(messages, silver, aside, f"{tmp_path}/progress")
+    )
+    columns = ["symbol", "timestamp", "price_usd"]
+    stored, others = (rows_of(log.read().select(*columns)) for log in (silver, aside))
+    usable = with_inputs(f"SELECT {', '.join(columns)} FROM topic_ticks WHERE is_usable")
+    assert {*stored, *others} == set(rows_of(run_sql(usable, awkward)))
+    assert len(stored) == len(set(stored))
+
+
 def assert_one_copy_of_each_timely_tick(silver, data):
     columns = ["symbol", "timestamp", "price_usd", "ingest_time"]
     statement = f"SELECT {', '.join(columns)} FROM topic_ticks WHERE is_usable AND {IS_TIMELY}"
@@ -97,7 +156,7 @@ def test_the_silver_feed_stores_each_timely_tick_once(spark, recorded):
     assert_one_copy_of_each_timely_tick(live.silver_dedup_stream(spark, recorded), recorded)
 
 
-def test_the_silver_feed_forgets_old_ticks_and_loses_none(spark, awkward, restarting, tmp_path):
+def test_the_silver_feed_forgets_old_ticks_and_loses_none(spark, awkward, tmp_path):
     silver = routing.silver_log(spark, f"{tmp_path}/silver")
     aside = routing.set_aside_log(spark, f"{tmp_path}/aside")
     runs = []
@@ -106,7 +165,7 @@ def test_the_silver_feed_forgets_old_ticks_and_loses_none(spark, awkward, restar
         runs.append(routing.start_silver_feed(messages, silver, aside, f"{tmp_path}/checkpoint"))
         return runs[-1]
 
-    Replay.in_order(spark, awkward, arrival_slot(1)).play(start)
+    several_batches(spark, awkward).play(start)
     assert_one_copy_of_each_timely_tick(silver.read(), awkward)
     untimely = f"SELECT message_offset FROM topic_ticks WHERE is_usable AND NOT {IS_TIMELY}"
     expected = rows_of(run_sql(with_inputs(untimely), awkward))
@@ -144,7 +203,7 @@ def test_a_cluster_keeps_state_on_disk_and_resumes_from_it(spark, awkward, tmp_p
 
     def start(messages):
         checkpoint = f"{tmp_path}/checkpoint"
-        runs.append(alerts.start_price_alerts(messages, log, checkpoint, runtime.AS_DATA_ARRIVES))
+        runs.append(alerts.start_price_alerts(messages, log, checkpoint, AS_DATA_ARRIVES))
         return runs[-1]
 
     batches = two_batches(spark, awkward)

@@ -1,12 +1,14 @@
 """Settings and the connector options that follow from them. All hosts and secrets are made up."""
 
+from unittest import mock
+
 import pytest
 
 from tests.building import START, moment
 from tests.comparing import rows_of
 from ticklake.schemas import MESSAGE_SCHEMA
 from ticklake.settings import Settings, SettingsError
-from ticklake.sources.topics import kafka_messages
+from ticklake.sources.topics import KafkaTopic
 
 DATABASE = {"POSTGRES_DB": "gold", "POSTGRES_USER": "writer", "POSTGRES_PASSWORD": "made-up"}
 STORE_KEYS = {"MINIO_ACCESS_KEY": "made-up-id", "MINIO_SECRET_KEY": "made-up-secret"}
@@ -63,11 +65,25 @@ def test_a_new_consumer_starts_at_the_newest_offsets_and_uses_all_cores():
         "subscribe": "prices",
         "startingOffsets": "latest",
         "minPartitions": "64",
-        "maxOffsetsPerTrigger": "50000000",
     }
     assert topic.write_options()["topic"] == "prices"
 
 
+def test_a_backlog_is_split_only_on_request():
+    topic = Settings({"KAFKA_BOOTSTRAP_SERVERS": "a:1", "KAFKA_MESSAGES_PER_BATCH": "9"}).topic()
+    assert topic.stream_options(tasks=1)["maxOffsetsPerTrigger"] == "9"
+
+
+def test_a_session_brings_the_connectors_of_the_configured_services():
+    def packages(**environment: str) -> list[str]:
+        return [name.split(":")[1] for name in Settings(environment).connector_packages()]
+
+    services = {"KAFKA_BOOTSTRAP_SERVERS": "a:1", "LAKE_PATH": "s3a://lake", **DATABASE}
+    assert packages(**services) == ["spark-sql-kafka-0-10_2.13", "postgresql", "hadoop-aws"]
+    assert packages(**services, SPARK_PACKAGES="a:b:1, c:d:2") == ["b", "d"]
+    assert packages(**services, SPARK_PACKAGES="none") == packages(LAKE_PATH="/lake") == []
+
+
 def test_client_properties_reach_both_the_source_and_the_sink():
     login = {"KAFKA_CLIENT_SASL_JAAS_CONFIG": "made-up"}
     topic = Settings({"KAFKA_BOOTSTRAP_SERVERS": "a:1", **login}).topic()
@@ -76,8 +92,40 @@ def test_client_properties_reach_both_the_source_and_the_sink():
     assert "made-up" not in repr(topic)
 
 
-def test_kafka_records_get_the_columns_of_messages(spark):
+def recording_connector() -> mock.Mock:
+    """Stands in for one of Spark's readers or writers, and notes how it is set up."""
+    connector = mock.Mock()
+    connector.format.return_value = connector.options.return_value = connector
+    return connector
+
+
+@pytest.mark.parametrize("method, reader", [("read", "read"), ("stream", "readStream")])
+def test_kafka_records_get_the_columns_of_messages(spark, method, reader):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = kafka_messages(spark.createDataFrame([(None, b"{}", 2, 9, moment(0))], schema))
+    connector = recording_connector()
+    connector.load.return_value = spark.createDataFrame([(None, b"{}", 2, 9, moment(0))], schema)
+    with mock.patch.object(type(spark), reader, connector):
+        messages = getattr(KafkaTopic("a:1", "prices"), method)(spark)
+    connector.format.assert_called_once_with("kafka")
+    options = connector.options.call_args.kwargs
+    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:1", "prices")
+    assert options.get("startingOffsets") == ("latest" if method == "stream" else None)
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(2, 9, START, b"{}")]
+
+
+@pytest.mark.parametrize("method, writer", [("publish", "write"), ("publisher", "writeStream")])
+def test_kafka_is_sent_the_values_alone(spark, method, writer):
+    values = spark.createDataFrame([("A", b"{}")], "key string, value binary")
+    connector, sent = recording_connector(), []
+
+    def writer_of(rows) -> mock.Mock:
+        sent.extend(rows_of(rows))
+        return connector
+
+    with mock.patch.object(type(values), writer, property(writer_of)):
+        getattr(KafkaTopic("a:1", "prices"), method)(values)
+    connector.format.assert_called_once_with("kafka")
+    options = {"kafka.bootstrap.servers": "a:1", "kafka.acks": "all", "topic": "prices"}
+    connector.options.assert_called_once_with(**options)
+    assert sent == [(b"{}",)] and connector.save.called == (method == "publish")

@@ -1,6 +1,5 @@
 """Lake tables, batch logs, database tables and working folders."""
 
-import shutil
 import uuid
 from unittest import mock
 
@@ -8,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, file_states
-from tests.faults import lost_on_first_attempt
+from tests.faults import another_run, dying_during_swap, lost_on_first_attempt
 from ticklake.session import configured
+from ticklake.sources.files import Folder
 from ticklake.sources.jdbc import Database, JdbcLog, JdbcTable
-from ticklake.sources.lake import BatchLog, ForeignOutputError, LakeTable
-from ticklake.workspace import materialize, new_folder
+from ticklake.sources.lake import BatchLog, ForeignOutputError, LakeTable, Load, replace_table
+from ticklake.workspace import materialize, new_folder, without_leftovers
 
 SCHEMA = "day string, symbol string, price double"
 ROWS = [("a", "X", 1.0), ("a", None, 2.0), (None, "X", 3.0), ("b=/ %:", "X", 4.0)]
@@ -45,7 +45,7 @@ def failing(rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     with pytest.raises(Exception, match="lost"):
         table.replace(failing(rows))
-    assert_same_rows(LakeTable.open(spark, table.path).read(), ROWS)
+    assert_same_rows(spark.read.parquet(table.path).select(rows.columns), ROWS)
 
 
 def test_tasks_that_are_run_again_leave_one_copy_of_their_rows(table, rows):
@@ -53,11 +53,33 @@ def test_tasks_that_are_run_again_leave_one_copy_of_their_rows(table, rows):
     assert_same_rows(table.read(), ROWS)
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, rows):
-    earlier = table.read()
-    table.replace(rows.limit(0))
-    assert_same_rows(earlier, ROWS)
-    assert table.read().isEmpty()
+def test_files_of_an_earlier_run_are_hidden_but_never_deleted(spark, table, rows, tmp_path):
+    earlier = {file.name for file in file_states(tmp_path)}
+    with another_run():
+        table.replace(rows.where("price = 1"))
+    assert_same_rows(spark.read.parquet(table.path), [("X", 1.0, "a")])
+    assert {file.name for file in file_states(tmp_path / "_replaced")} == earlier
+
+
+def test_the_next_run_completes_an_interrupted_swap(spark, table, rows):
+    with dying_during_swap():
+        table.replace(rows.where("price > 2"), Load("monday"))
+    with another_run():
+        assert table.holds(Load("monday"))
+    assert_same_rows(spark.read.parquet(table.path).select("day", "symbol", "price"), ROWS[2:])
+
+
+def test_an_output_that_holds_the_input_is_refused(spark, table):
+    with pytest.raises(ValueError, match="would replace the input"):
+        replace_table(spark.read.parquet(f"{table.path}/day=a"), table.path)
+    assert_same_rows(table.read(), ROWS)
+
+
+def test_many_upserts_leave_no_stale_copy(spark, table, rows, tmp_path):
+    for price in range(20):
+        table.upsert(rows.withColumn("price", F.lit(price)), ["day", "symbol"])
+    assert_same_rows(spark.read.parquet(table.path).select("price"), [(19.0,)] * len(ROWS))
+    assert len(file_states(tmp_path)) == 3
 
 
 def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, table, tmp_path):
@@ -68,11 +90,8 @@ def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, table
     assert file_states(tmp_path / "day=a") == untouched
 
 
-def test_superseded_folders_are_not_needed(table, rows, tmp_path):
+def test_a_replaced_partition_without_new_rows_is_emptied(table, rows):
     table.replace_partitions(rows.where("price = 1"), ["a", None])
-    assert len(table.superseded()) == 2
-    for folder in table.superseded():
-        shutil.rmtree(tmp_path / folder)
     assert_same_rows(table.read(), [ROWS[0], ROWS[3]])
 
 
@@ -126,9 +145,9 @@ def test_a_database_table_is_written_anew_if_a_task_committed_twice(spark, datab
 
 
 def test_a_database_log_shows_a_repeated_batch_once(spark, database, rows):
-    log = JdbcLog(spark, database, "changelog")
-    for batch_id in (0, 1, 1):
-        log.append_batch(rows, batch_id)
+    log = JdbcLog(spark, database, "changelog", ["day", "symbol"])
+    for batch_id, rounding in [(0, 0.0), (1, 0.0), (1, 1e-13)]:
+        log.append_batch(rows.withColumn("price", F.col("price") + rounding), batch_id)
     assert_same_rows(log.read(), [(batch_id, *row) for batch_id in (0, 1) for row in ROWS])
 
 
@@ -137,6 +156,17 @@ def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_intermediate_copies_are_reclaimed(spark, rows):
+    earlier, steps = materialize(rows, "earlier"), []
+
+    def compute():
+        steps.append(materialize(earlier, "step"))
+        return steps[0]
+
+    assert_same_rows(without_leftovers(compute, "result").union(earlier), ROWS * 2)
+    assert not any(Folder(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_a_folder_of_one_machine():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import START, clock, frame_of, message, messages_of, ticks_of
 from tests.comparing import assert_same_rows, file_states, rows_of
-from tests.faults import dying_before_commit
+from tests.faults import dying_before_swap, dying_during_swap
 from ticklake.functions.clock import DAY, utc_date
 from ticklake.jobs import bronze_upkeep, gold_upkeep, silver_upkeep
 from ticklake.operators.summaries import daily_figures
@@ -32,7 +32,7 @@ def lines_in(bronze):
 def test_catching_up_lands_each_missing_message_once(spark, bronze, tmp_path):
     messages = messages_of(spark, enumerate([b"zero", b"o\nne", b"two", b"three", None]))
     before = file_states(tmp_path)
-    with dying_before_commit():
+    with dying_before_swap():
         bronze_upkeep.catch_up(bronze, messages)
     added = bronze_upkeep.catch_up(bronze, messages)
     assert_same_rows(added, [(0, 1, "o ne", "hole"), (0, 3, "three", "tail")])
@@ -41,14 +41,16 @@ def test_catching_up_lands_each_missing_message_once(spark, bronze, tmp_path):
     assert before.items() <= file_states(tmp_path).items()
 
 
-def test_compaction_leaves_one_file_with_the_longest_lines(bronze):
-    with dying_before_commit():
+def test_compaction_leaves_one_file_with_the_longest_lines(bronze, tmp_path):
+    with dying_before_swap():
         bronze_upkeep.compact(bronze)
     assert_same_rows(lines_in(bronze), LANDED)
+    with dying_during_swap():
+        bronze_upkeep.compact(bronze)
     for _ in range(2):
         bronze_upkeep.compact(bronze)
         assert_same_rows(bronze.read(), [(0, 0, "zero", 1), (0, 2, "two", 2)])
-    assert len(bronze.read().inputFiles()) == 1
+    assert len(file_states(tmp_path)) == 1
 
 
 def test_compacted_files_that_lack_a_message_do_not_take_over(bronze):
@@ -64,18 +66,18 @@ def test_merging_stores_no_tick_twice_and_keeps_its_earliest_valid_ingest_time(s
     old = [("A", 1.0, START, "soon"), ("A", 2.0, START + DAY, clock(9))]
     new = [("A", 2.0, START + DAY, clock(5)), ("A", 2.0, START + DAY, ""), ("A", 3.0, 0, None)]
     silver_upkeep.merge_ticks(silver, frame_of(spark, "raw_ticks", old), "bronze")
-    untouched = silver.folders(["2024-01-01"])
+    untouched = silver.files(["2024-01-01"])
 
     def merge():
         silver_upkeep.merge_ticks(silver, frame_of(spark, "raw_ticks", new), "topic")
 
-    with dying_before_commit():
+    with dying_before_swap():
         merge()
     merge()
     merge()
     expected = [(1.0, None, "bronze"), (2.0, clock(5), "both"), (3.0, None, "topic")]
     assert_same_rows(silver.read().select("price_usd", "ingest_time", "origin"), expected)
-    assert untouched and silver.folders(["2024-01-01"]) == untouched
+    assert untouched and silver.files(["2024-01-01"]) == untouched
 
 
 def test_reloading_replaces_or_empties_only_the_dates_that_the_topic_covers(spark, tmp_path):
@@ -88,7 +90,7 @@ def test_reloading_replaces_or_empties_only_the_dates_that_the_topic_covers(spar
         reloaded = silver_upkeep.reload_dates(silver, messages_of(spark, topic))
     assert reloaded == [date(2024, 1, 2), date(2024, 1, 3)]
     expected = [(date(2024, 1, 1), "OLD"), (date(2024, 1, 2), "NEW")]
-    assert_same_rows(silver.read().select("ingest_date", "symbol"), expected)
+    assert_same_rows(spark.read.parquet(silver.path).select("ingest_date", "symbol"), expected)
     assert untouched and file_states(tmp_path / "ingest_date=2024-01-01") == untouched
 
 
@@ -96,19 +98,21 @@ def test_retention_folds_old_ticks_once_also_those_that_come_late(spark, tmp_pat
     silver = silver_upkeep.tiered_silver_table(spark, str(tmp_path))
     history = [("A", 1, 1.0), ("A", 59, 3.0), ("A", DAY, 5.0), ("A", 7 * DAY, 5.0)]
     silver_upkeep.append_tiered_ticks(silver, ticks_of(spark, history), "history")
-    recent = silver.folders(["2024-01-02", "2024-01-08"])
-    with dying_before_commit():
+    recent = silver.files(["2024-01-02", "2024-01-08"])
+    with dying_before_swap():
         silver_upkeep.apply_retention(silver)
     assert silver.read().count() == len(history)
 
-    silver_upkeep.apply_retention(silver)
+    with dying_during_swap():
+        silver_upkeep.apply_retention(silver)
     for _ in range(2):
         silver_upkeep.append_tiered_ticks(silver, ticks_of(spark, [("A", 30, 8.0)]), "late")
         silver_upkeep.apply_retention(silver)
     figures = ["tier", "timestamp", "high_price", "low_price", "avg_price", "tick_count"]
     oldest_day = silver.read(["2024-01-01"]).select(*figures)
     assert rows_of(oldest_day) == [("bars", START, 8.0, 1.0, 4.0, 3)]
-    assert len(recent) == 2 and set(recent) < set(silver.folders())
+    assert len(recent) == 2 and set(recent) < set(silver.files())
+    assert len(file_states(tmp_path)) == spark.read.parquet(silver.path).count() == 3
 
 
 def test_a_load_is_folded_into_the_summary_once(spark, tmp_path):
@@ -119,9 +123,10 @@ def test_a_load_is_folded_into_the_summary_once(spark, tmp_path):
         return gold_upkeep.fold_into_summary(summary, figures, name)
 
     assert fold("first", ("A", 0, 1.0), ("A", 1, 2.0), ("B", 0, 5.0))
-    with dying_before_commit():
+    with dying_before_swap():
+        fold("second", ("A", 2, 9.0))
+    with dying_during_swap():
         fold("second", ("A", 2, 9.0))
-    assert fold("second", ("A", 2, 9.0))
     assert not fold("second", ("A", 2, 9.0))
     expected = [("A", 9.0, 1.0, 4.0, 3, "second"), ("B", 5.0, 5.0, 5.0, 1, "first")]
     assert_same_rows(summary.read().drop("date", "first_load"), expected)

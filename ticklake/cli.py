@@ -13,7 +13,6 @@ from ticklake.commands.deployment import Deployment
 from ticklake.plans.catalog import PLANS
 from ticklake.session import build_session
 from ticklake.settings import Settings, SettingsError
-from ticklake.sources.lake import LakeTable
 from ticklake.streaming.runtime import ProgressLog, supervise
 
 
@@ -36,6 +35,8 @@ def _session(name: str, settings: Settings, *paths: str) -> SparkSession:
         # Wide silver has a column for each JSON key, and keys can differ in case alone.
         "spark.sql.caseSensitive": "true",
     }
+    if packages := settings.connector_packages(*paths):
+        own["spark.jars.packages"] = ",".join(packages)
     return build_session(f"ticklake {name}", own | settings.spark_settings(*paths))
 
 
@@ -72,15 +73,6 @@ def _describe_plan(arguments: argparse.Namespace, settings: Settings) -> None:
     print(inspect.getdoc(PLANS[arguments.name]))
 
 
-def _list_folders(arguments: argparse.Namespace, settings: Settings) -> None:
-    spark = _session(arguments.command, settings, arguments.table)
-    table = LakeTable.open(spark, arguments.table)
-    if table is None:
-        raise SettingsError(f"There is no lake table at {arguments.table}")
-    for folder in table.superseded() if arguments.superseded else table.folders():
-        print(f"{table.path}/{folder}")
-
-
 def _parser() -> argparse.ArgumentParser:
     description = "Run a job of the tick lake. Settings come from the environment."
     parser = argparse.ArgumentParser(prog="ticklake", description=description)
@@ -104,10 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=PLANS, metavar="PLAN")
     plan.add_argument("data", help="a folder of recordings, or the silver folder")
     plan.add_argument("--output", help="a new folder for the result; else some rows are shown")
-
-    folders = add("folders", "List the Parquet folders that make up a table.", run=_list_folders)
-    folders.add_argument("table", help="the path of a lake table")
-    folders.add_argument("--superseded", action="store_true", help="list those no longer needed")
     return parser
 
 

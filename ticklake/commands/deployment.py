@@ -14,7 +14,7 @@ from ticklake.sources.bronze import BronzeFiles, bronze_table
 from ticklake.sources.jdbc import JdbcLog, JdbcTable
 from ticklake.sources.lake import BatchSink, LakeTable, ReplaceableTable
 from ticklake.streaming.alerts import AlertDelivery
-from ticklake.streaming.averages import window_log
+from ticklake.streaming.averages import WINDOW_KEY, window_log
 from ticklake.streaming.runtime import DRAIN, Trigger, every
 
 
@@ -89,7 +89,7 @@ class Deployment:
         """The gold changelog of moving averages, in the database or in the lake."""
         name = self.settings.get("MOVING_AVERAGE_TABLE", "moving_average")
         if database := self.settings.database():
-            return JdbcLog(self.spark, database, name)
+            return JdbcLog(self.spark, database, name, WINDOW_KEY)
         return window_log(self.spark, f"{self.path('gold')}/{name}")
 
     def alert_delivery(self) -> BatchSink:

@@ -97,7 +97,11 @@ def deviations(lake: Deployment) -> Queries:
     """Flag ticks that stray from their last completed moving average."""
     checkpoint = lake.settings.checkpoint("deviations")
     watch = DeviationWatch(lake.spark, lake.path("deviations"), checkpoint)
-    return {"deviations": watch.start(lake.topic_stream(), lake.trigger())}
+    query = watch.start(lake.topic_stream(), lake.trigger())
+    if lake.drain:
+        query.awaitTermination()
+        watch.flush()
+    return {"deviations": query}
 
 
 def late_ticks(lake: Deployment) -> Queries:

@@ -37,8 +37,7 @@ def compact(bronze: LakeTable, offsets_together: int = 250_000) -> None:
     Of a message's lines the longest is kept, since a copy that differs is usually cut short. The
     new files take over only after they have been read back and found to hold every message.
     """
-    old = bronze.folders()
-    lines = bronze.read_folders(old)
+    old, lines = bronze.files(), bronze.read()
     longest = F.max(F.struct(F.length("line"), "line"))["line"]
     messages = (
         lines.groupBy("message_offset", "partition_id")
@@ -50,10 +49,10 @@ def compact(bronze: LakeTable, offsets_together: int = 250_000) -> None:
 
     packed = packed_offsets(lines, copies=F.sum("copies"))
     before = _census(packed.withColumn("messages", F.bit_count("bits")))
-    after = _census(bronze.read_folders(new).withColumn("messages", F.lit(1)))
+    after = _census(bronze.read_staged(new).withColumn("messages", F.lit(1)))
     if before != after:
         raise RuntimeError(f"Compaction would change bronze from {before} to {after}")
-    bronze.commit(new, retired=old)
+    bronze.swap(new, old)
 
 
 def _census(rows: DataFrame) -> dict[int, tuple[int, int]]:

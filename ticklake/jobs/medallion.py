@@ -8,7 +8,7 @@ from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY
 from ticklake.operators.cleanse import cleanse_ticks
 from ticklake.operators.ingest import parse_lines
 from ticklake.operators.summaries import daily_summary
-from ticklake.schemas import SILVER_SCHEMA, TICK_FIELDS
+from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles
 from ticklake.sources.lake import LakeTable, ReplaceableTable, replace_table
 from ticklake.sources.topics import Topic
@@ -27,10 +27,8 @@ def rebuild_silver(lines: DataFrame, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """All of silver, whether this library wrote the folder or it holds plain Parquet files."""
-    if table := LakeTable.open(spark, path):
-        return table.read()
-    return spark.read.schema(SILVER_SCHEMA).parquet(f"{path}/*.parquet")
+    """All of silver: any Parquet folder of ticks, partitioned or not."""
+    return spark.read.parquet(path)
 
 
 def summary_table(spark: SparkSession, path: str) -> LakeTable:

@@ -54,7 +54,7 @@ def merge_ticks(silver: LakeTable, ticks: DataFrame, origin: str) -> None:
         )
         .withColumns({"event_time": event_time(), "date": utc_date()})
     )
-    silver.replace_partitions(merged, dates)
+    silver.replace_partitions(silver.clustered(merged), dates)
 
 
 def dated_silver_table(spark: SparkSession, path: str) -> LakeTable:
@@ -85,7 +85,7 @@ def reload_dates(silver: LakeTable, messages: DataFrame) -> list[date]:
 def tiered_silver_table(spark: SparkSession, path: str) -> LakeTable:
     """Silver by event date, whose rows are of the ``tier`` ``ticks`` or ``bars``.
 
-    Both tiers share the table, so that one commit stores a day's bars and retires its ticks.
+    Both tiers share the table, so that one change stores a day's bars and retires its ticks.
     """
     bar = "high_price double, low_price double, avg_price double, tick_count bigint"
     schema = f"date date, tier string, {TICK_SCHEMA}, {bar}"

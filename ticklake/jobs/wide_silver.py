@@ -14,15 +14,10 @@ from ticklake.workspace import materialize
 _SILVER_COLUMNS = (*TICK_FIELDS, "event_time")
 
 
-def discover_extra_fields(lines: DataFrame, max_fields: int = 2000) -> list[str]:
-    """The top-level keys in bronze beyond silver's own columns, sorted.
-
-    Fails if there are over ``max_fields``, as happens when a producer uses data for keys.
-    """
+def discover_extra_fields(lines: DataFrame) -> list[str]:
+    """The top-level keys in bronze beyond silver's own columns, sorted. Each becomes a column."""
     names = line_fields(lines.where(~is_usual_tick(F.col("line")))).select("field_name")
-    found = names.where(~F.col("field_name").isin(*_SILVER_COLUMNS)).distinct().take(max_fields + 1)
-    if len(found) > max_fields:
-        raise ValueError(f"Bronze has over {max_fields} extra keys, too many to become columns")
+    found = names.where(~F.col("field_name").isin(*_SILVER_COLUMNS)).distinct().collect()
     return sorted(row["field_name"] for row in found)
 
 

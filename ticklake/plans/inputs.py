@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import DAY
+from ticklake.jobs.medallion import read_silver
 from ticklake.operators.bars import closes
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks, parse_lines
 from ticklake.schemas import TICK_FIELDS
-from ticklake.sources.lake import LakeTable
+from ticklake.sources.files import Folder
 from ticklake.sources.recordings import BRONZE_LINES, RAW_TICKS, TOPIC_MESSAGES
 from ticklake.sources.replay import Replay, arrival_slot
 from ticklake.streaming.averages import start_moving_average, window_log
@@ -16,9 +17,9 @@ from ticklake.workspace import new_folder
 
 def tick_history(spark: SparkSession, data: str) -> DataFrame:
     """The recorded ticks or, if ``data`` is the lake's silver folder, the ticks of silver."""
-    if silver := LakeTable.open(spark, data):
-        return silver.read().select(*TICK_FIELDS)
-    return RAW_TICKS.read(spark, data)
+    if Folder(spark, data).exists(f"{RAW_TICKS.name}.parquet"):
+        return RAW_TICKS.read(spark, data)
+    return read_silver(spark, data).select(*TICK_FIELDS)
 
 
 def usable_history(spark: SparkSession, data: str) -> DataFrame:
@@ -33,18 +34,23 @@ def history_closes(spark: SparkSession, data: str, length: int) -> DataFrame:
 
 def topic_ticks(spark: SparkSession, data: str) -> DataFrame:
     """The recorded topic, decoded."""
-    return decode_ticks(TOPIC_MESSAGES.read_to_parse(spark, data))
+    return decode_ticks(TOPIC_MESSAGES.read(spark, data))
 
 
 def bronze_ticks(spark: SparkSession, data: str) -> DataFrame:
     """The recorded bronze lines, parsed."""
-    return parse_lines(BRONZE_LINES.read_to_parse(spark, data))
+    return parse_lines(BRONZE_LINES.read(spark, data))
+
+
+def daily_replay(spark: SparkSession, data: str) -> Replay:
+    """The recorded topic in one batch per day of arrival."""
+    return Replay(TOPIC_MESSAGES.read(spark, data), arrival_slot(DAY))
 
 
 def daily_changelog(spark: SparkSession, data: str) -> DataFrame:
     """Run the moving average over the recorded topic, a day per batch, and read its changelog."""
     work = new_folder(spark, "changelog")
     changelog = window_log(spark, f"{work}/changelog")
-    replay = Replay.in_batches(TOPIC_MESSAGES.read(spark, data), arrival_slot(DAY))
+    replay = daily_replay(spark, data)
     replay.play(lambda messages: start_moving_average(messages, changelog, f"{work}/checkpoint"))
     return changelog.read()

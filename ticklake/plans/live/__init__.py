@@ -1,25 +1,23 @@
-"""The streaming jobs, run over a replay of the recorded topic."""
+"""The streaming jobs, run over the recorded topic."""
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.wording import message_in_body
-from ticklake.operators.changes import SLOT_SECONDS
-from ticklake.plans.inputs import daily_changelog, topic_ticks
+from ticklake.plans.inputs import daily_changelog, daily_replay, topic_ticks
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.bronze import BronzeFiles
 from ticklake.sources.lake import BatchSink
 from ticklake.sources.recordings import TOPIC_MESSAGES
-from ticklake.sources.replay import Replay, arrival_slot
 from ticklake.sources.webhook import Webhook, echo
 from ticklake.streaming import alerts, averages, gold, routing, thresholds
 from ticklake.streaming.deviations import DeviationWatch
 from ticklake.streaming.fan_out import Consumers
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, DRAIN, supervise
+from ticklake.streaming.runtime import DRAIN, supervise
 from ticklake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -34,7 +32,7 @@ def moving_average_stream(spark: SparkSession, data: str) -> DataFrame:
     """
     work = new_folder(spark, "moving-average")
     changelog = averages.window_log(spark, f"{work}/changelog")
-    messages = TOPIC_MESSAGES.stream_to_parse(spark, data)
+    messages = TOPIC_MESSAGES.stream(spark, data)
     query = averages.start_moving_average(messages, changelog, f"{work}/checkpoint", DRAIN)
     query.awaitTermination()
     return averages.current_windows(changelog.read()).drop("tick_count")
@@ -64,7 +62,7 @@ def price_alert_stream(spark: SparkSession, data: str) -> DataFrame:
     which it ticked. The trend is ``start`` for its first, and then ``up``, ``down`` or ``flat``.
     """
     log = alerts.alert_log(spark, new_folder(spark, "alerts"))
-    return alerts.current_alerts(_replay(spark, data, alerts.start_price_alerts, log))
+    return alerts.current_alerts(_drain(spark, data, alerts.start_price_alerts, log))
 
 
 def alert_webhook_delivery(spark: SparkSession, data: str) -> DataFrame:
@@ -75,7 +73,7 @@ def alert_webhook_delivery(spark: SparkSession, data: str) -> DataFrame:
     """
     webhook = Webhook("https://webhook.invalid/alerts", transport=echo)
     delivery = alerts.AlertDelivery(spark, new_folder(spark, "receipts"), webhook)
-    receipts = _replay(spark, data, alerts.start_price_alerts, delivery)
+    receipts = _drain(spark, data, alerts.start_price_alerts, delivery)
     received = message_in_body(F.col("response")).alias("message")
     return alerts.current_alerts(receipts).select("slot_start", "symbol", received)
 
@@ -92,7 +90,7 @@ def topic_fan_out(spark: SparkSession, data: str) -> DataFrame:
         averages=averages.window_log(spark, f"{work}/averages"),
         alerts=alerts.alert_log(spark, f"{work}/alerts"),
     )
-    messages = TOPIC_MESSAGES.stream_to_parse(spark, data)
+    messages = TOPIC_MESSAGES.stream(spark, data)
     supervise(consumers.start(messages, f"{work}/checkpoints", DRAIN))
     return consumers.account()
 
@@ -102,13 +100,15 @@ def silver_dedup_stream(spark: SparkSession, data: str) -> DataFrame:
 
     Analysts need not wait for the next rebuild, and resends do not weigh on means. Ticks are equal
     if symbol, timestamp and price are. Those that arrive over an hour from their event time are set
-    aside, which bounds what the stream must remember.
+    aside, which bounds what the stream must remember. The topic is read a day at a time.
     """
     work = new_folder(spark, "silver-feed")
     silver = routing.silver_log(spark, f"{work}/silver")
-    set_aside = routing.set_aside_log(spark, f"{work}/set-aside")
-    stored = _replay(spark, data, routing.start_silver_feed, silver, set_aside)
-    return stored.select("symbol", "timestamp", "price_usd", "event_time", "ingest_time")
+    aside = routing.set_aside_log(spark, f"{work}/set-aside")
+    daily_replay(spark, data).play(
+        lambda messages: routing.start_silver_feed(messages, silver, aside, f"{work}/checkpoint")
+    )
+    return silver.read().select("symbol", "timestamp", "price_usd", "event_time", "ingest_time")
 
 
 def daily_summary_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -118,7 +118,7 @@ def daily_summary_stream(spark: SparkSession, data: str) -> DataFrame:
     date and symbol, and every usable tick counts, however late or often it comes.
     """
     table = gold.live_summary_table(spark, new_folder(spark, "live-summary"))
-    return _replay(spark, data, gold.start_daily_summary, table)
+    return _drain(spark, data, gold.start_daily_summary, table)
 
 
 def latest_price_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -128,7 +128,7 @@ def latest_price_stream(spark: SparkSession, data: str) -> DataFrame:
     second, and the time at which that tick first reached the topic.
     """
     table = gold.latest_price_table(spark, new_folder(spark, "latest-prices"))
-    return _replay(spark, data, gold.start_latest_prices, table)
+    return _drain(spark, data, gold.start_latest_prices, table)
 
 
 def candle_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -138,7 +138,7 @@ def candle_stream(spark: SparkSession, data: str) -> DataFrame:
     minute count, and a candle is written once some tick is a minute past its end.
     """
     log = gold.candle_log(spark, new_folder(spark, "live-candles"))
-    return _replay(spark, data, gold.start_candles, log).drop("batch_id")
+    return _drain(spark, data, gold.start_candles, log).drop("batch_id")
 
 
 def feed_silence_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -148,7 +148,7 @@ def feed_silence_stream(spark: SparkSession, data: str) -> DataFrame:
     A notice describes the stretch of activity that ended, with its last price.
     """
     log = gold.silence_log(spark, new_folder(spark, "silences"))
-    return _replay(spark, data, gold.start_silence_notices, log).drop("batch_id")
+    return _drain(spark, data, gold.start_silence_notices, log).drop("batch_id")
 
 
 def threshold_alert_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -158,7 +158,7 @@ def threshold_alert_stream(spark: SparkSession, data: str) -> DataFrame:
     up. A symbol's first tick is always reported, and ticks that were overtaken are ignored.
     """
     log = thresholds.threshold_alert_log(spark, new_folder(spark, "threshold-alerts"))
-    return _replay(spark, data, thresholds.start_threshold_alerts, log).drop("batch_id")
+    return _drain(spark, data, thresholds.start_threshold_alerts, log).drop("batch_id")
 
 
 def average_deviation_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -169,7 +169,7 @@ def average_deviation_stream(spark: SparkSession, data: str) -> DataFrame:
     """
     work = new_folder(spark, "deviations")
     watch = DeviationWatch(spark, f"{work}/flagged", f"{work}/checkpoint")
-    Replay.in_order(spark, data, arrival_slot(SLOT_SECONDS)).play(watch.start)
+    watch.start(TOPIC_MESSAGES.stream(spark, data), DRAIN).awaitTermination()
     watch.flush()
     return watch.read()
 
@@ -183,22 +183,14 @@ def late_tick_stream(spark: SparkSession, data: str) -> DataFrame:
     work = new_folder(spark, "late-ticks")
     main = routing.routed_tick_log(spark, f"{work}/main")
     late = routing.routed_tick_log(spark, f"{work}/late")
-    _replay(spark, data, routing.start_late_routing, main, late, order=F.col("message_offset"))
+    _drain(spark, data, routing.start_late_routing, main, late)
     return late.read().select(*MESSAGE_KEY, "symbol", "price_usd", "timestamp", "seconds_behind")
 
 
-def _replay(
-    spark: SparkSession,
-    data: str,
-    start: Callable[..., StreamingQuery],
-    *outputs: BatchSink,
-    order: Column | None = None,
+def _drain(
+    spark: SparkSession, data: str, start: Callable[..., StreamingQuery], *outputs: BatchSink
 ) -> DataFrame:
-    """Run a streaming job over the whole recorded topic, and read its first output.
-
-    Messages come in order of arrival, unless another ``order`` is given.
-    """
-    replay = Replay.in_order(spark, data, arrival_slot(SLOT_SECONDS) if order is None else order)
-    checkpoint = new_folder(spark, "checkpoint")
-    replay.play(lambda messages: start(messages, *outputs, checkpoint, AS_DATA_ARRIVES))
+    """Run a streaming job over the recorded topic where it lies, and read its first output."""
+    messages, checkpoint = TOPIC_MESSAGES.stream(spark, data), new_folder(spark, "checkpoint")
+    start(messages, *outputs, checkpoint, DRAIN).awaitTermination()
     return outputs[0].read()

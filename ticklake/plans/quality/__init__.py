@@ -52,7 +52,7 @@ def frame_quarantine(spark: SparkSession, data: str) -> DataFrame:
     reason is the first of ``not_json``, ``no_stream``, ``no_data``, ``bad_price`` and ``bad_time``
     that applies.
     """
-    frames = TICKER_FRAMES.read_to_parse(spark, data)
+    frames = TICKER_FRAMES.read(spark, data)
     stored = quarantine_frames(frames, new_folder(spark, "frame-quarantine"))
     return stored.select("frame_id", "reason", "frame")
 
@@ -63,7 +63,7 @@ def silver_reject_report(spark: SparkSession, data: str) -> DataFrame:
     This explains why silver has fewer rows than bronze. There is one row per partition and outcome,
     which is ``kept`` or a reason for dropping, with its share of the partition.
     """
-    lines = BRONZE_LINES.read_to_parse(spark, data)
+    lines = BRONZE_LINES.read(spark, data)
     return quarantine_lines(lines, new_folder(spark, "line-quarantine"))
 
 
@@ -73,7 +73,7 @@ def bronze_schema_drift(spark: SparkSession, data: str) -> DataFrame:
     A producer that renames a field or quotes a number causes no error, only nulls. Each top-level
     key and type is listed with the lines and files that have it.
     """
-    return audit.schema_drift(BRONZE_LINES.read_to_parse(spark, data))
+    return audit.schema_drift(BRONZE_LINES.read(spark, data))
 
 
 def watermark_delay_sizing(spark: SparkSession, data: str) -> DataFrame:

@@ -62,7 +62,7 @@ def silver_date_backfill(spark: SparkSession, data: str) -> DataFrame:
     """
     silver = silver_upkeep.dated_silver_table(spark, new_folder(spark, "dated-silver"))
     silver_upkeep.load_dated_silver(silver, bronze_ticks(spark, data))
-    dates = silver_upkeep.reload_dates(silver, TOPIC_MESSAGES.read_to_parse(spark, data))
+    dates = silver_upkeep.reload_dates(silver, TOPIC_MESSAGES.read(spark, data))
     reloaded = F.coalesce(F.col("ingest_date").isin(dates), F.lit(False)).alias("reloaded")
     return (
         silver.read()

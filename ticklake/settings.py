@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import pyspark
+
 from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY
 from ticklake.sources.jdbc import Database
 from ticklake.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -11,6 +13,10 @@ from ticklake.sources.webhook import Webhook
 # KAFKA_CLIENT_SECURITY_PROTOCOL sets the client's security.protocol, and so on.
 _KAFKA_CLIENT = "KAFKA_CLIENT_"
 
+_KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+_POSTGRES_PACKAGE = "org.postgresql:postgresql:42.7.4"
+_S3_PACKAGE = "org.apache.hadoop:hadoop-aws:3.4.2"
+
 
 class SettingsError(RuntimeError):
     """A setting that a job needs is missing or makes no sense."""
@@ -101,10 +107,23 @@ class Settings:
         """Where alerts go. Without an address, it sends nothing."""
         return Webhook(self.get("WEBHOOK_URL") or self.get("DISCORD_WEBHOOK_URL"))
 
+    def connector_packages(self, *other_paths: str) -> list[str]:
+        """The Maven packages that a new session fetches: those of the configured services.
+
+        ``SPARK_PACKAGES`` names others in their place, or is ``none`` if Spark has them already.
+        """
+        if chosen := self.get("SPARK_PACKAGES"):
+            return [] if chosen == "none" else [name.strip() for name in chosen.split(",")]
+        needed = {
+            _KAFKA_PACKAGE: self.get("KAFKA_BOOTSTRAP_SERVERS"),
+            _POSTGRES_PACKAGE: self.get("POSTGRES_DB") or ":postgresql:" in self.get("JDBC_URL"),
+            _S3_PACKAGE: self._uses_object_store(other_paths),
+        }
+        return [package for package, is_needed in needed.items() if is_needed]
+
     def spark_settings(self, *other_paths: str) -> dict[str, str]:
         """Session settings for S3-compatible storage, if any configured path lies there."""
-        paths = [value for name, value in self.environment.items() if name.endswith("_PATH")]
-        if not any(path.startswith("s3a://") for path in (*paths, *other_paths)):
+        if not self._uses_object_store(other_paths):
             return {}
         access_key, secret_key = self.require("MINIO_ACCESS_KEY", "MINIO_SECRET_KEY")
         endpoint = self.get("MINIO_ENDPOINT", "http://minio:9000")
@@ -116,3 +135,7 @@ class Settings:
             "connection.ssl.enabled": str(not endpoint.startswith("http://")).lower(),
         }
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items()}
+
+    def _uses_object_store(self, other_paths: tuple[str, ...]) -> bool:
+        paths = [value for name, value in self.environment.items() if name.endswith("_PATH")]
+        return any(path.startswith("s3a://") for path in (*paths, *other_paths))

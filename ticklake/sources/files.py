@@ -4,6 +4,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Part of the name of everything that this process may delete again.
+_THIS_RUN = uuid.uuid4().hex[:16]
+
+
+def own_name(label: str) -> str:
+    """A name that marks a file or folder as made by this run."""
+    return f"{_THIS_RUN}-{label}"
+
 
 class Folder:
     """A folder on a Hadoop file system. The methods take paths relative to it."""
@@ -13,11 +21,15 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def address(self) -> str:
+        """The folder's full URI."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, not through a service."""
         return self._files.getUri().getScheme() == "file"
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = ".") -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
@@ -25,23 +37,43 @@ class Folder:
         """Make a subfolder, unless it exists."""
         self._files.mkdirs(self._path(name))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def data_files(self, name: str = ".") -> list[str]:
+        """The files below a subfolder that readers do not ignore, relative to that subfolder."""
+        found = []
+        for entry in self._files.listStatus(self._path(name)) if self.exists(name) else []:
+            child = entry.getPath().getName()
+            if child.startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                found.append(child)
+            else:
+                found += [f"{child}/{file}" for file in self.data_files(f"{name}/{child}")]
+        return found
+
     def rename(self, source: str, target: str) -> None:
-        """Rename without replacing anything."""
-        if self.exists(target):
-            raise FileExistsError(self._path(target).toString())
-        if not self._files.rename(self._path(source), self._path(target)):
+        """Give a file or folder another name, in a parent that is made if need be."""
+        destination = self._path(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target} in {self._root.toString()}")
 
+    def delete_own(self, name: str) -> None:
+        """Delete what this run made under an :func:`own_name`. Anything else is left alone."""
+        if name.rpartition("/")[2].startswith(_THIS_RUN):
+            self._files.delete(self._path(name), True)
+
+    def retire(self, name: str, archive: str) -> None:
+        """Delete a file or folder if this run made it, and otherwise keep it in ``archive``."""
+        self.delete_own(name)
+        if self.exists(name):
+            self.rename(name, f"{archive}/{name}")
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._path(name))
@@ -52,7 +84,8 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file, which readers see either whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        parent, _, _ = f"./{name}".rpartition("/")
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())

@@ -1,6 +1,7 @@
 """Gold tables in a SQL database, written and read by the executors in parallel."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +88,12 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class JdbcLog:
-    """A database table to which a stream appends its micro-batches."""
+    """A database table to which a stream appends its micro-batches, each unique in ``keys``."""
 
     spark: SparkSession
     database: Database
     name: str
+    keys: Sequence[str]
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch with its ``batch_id``, which tells the current row of a key."""
@@ -109,4 +111,4 @@ class JdbcLog:
             upperBound=(last_batch or 0) + 1,
             numPartitions=self.database.connections,
         )
-        return rows.distinct()
+        return rows.dropDuplicates(["batch_id", *self.keys])

@@ -1,25 +1,29 @@
-"""Parquet tables that stay readable and whole when a job fails halfway.
+"""Tables as plain Parquet folders, which any reader can open.
 
-Spark's overwrite mode deletes the old files before it writes the new ones. Here Spark always
-writes to new subfolders, and nothing that exists is altered or deleted.
+Spark's overwrite mode drops the old files before it has the new ones, and cannot replace what a job
+is reading. Here new files are written to a hidden subfolder first, and then take the old ones'
+place. Replaced files that the same run wrote are deleted. Those of earlier runs or of other tools
+are never deleted: they are kept in the hidden ``_replaced`` subfolder for the owner to expire.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Sequence
-from typing import NamedTuple, Protocol, Self
-from urllib.parse import unquote
+from typing import NamedTuple, Protocol
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticklake.sources.files import Folder
+from ticklake.sources.files import Folder, own_name
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 _STREAM_LOAD = "stream"
+_SWAP = "_swap.json"
 
 
 class ForeignOutputError(RuntimeError):
@@ -60,10 +64,10 @@ class Load(NamedTuple):
 
 
 class LakeTable:
-    """A Parquet table with one folder per value of ``partition_by``, changed by one job at a time.
+    """A Parquet folder, optionally partitioned by one column, that one job at a time changes.
 
-    A small commit file names the subfolders that make up the table, so a change takes effect
-    entirely or not at all. :meth:`superseded` lists the subfolders that are no longer needed.
+    A change that dies while its files are being written has no effect. One that dies while they
+    are being moved into place is completed by the next use of the table.
     """
 
     def __init__(
@@ -78,41 +82,39 @@ class LakeTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = partition_by
         self._root = Folder(spark, self.path)
-        self._commits = _Commits(self._root)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self | None:
-        """The table that was last committed at ``path``, or None if none ever was."""
-        commit = _Commits(Folder(spark, path)).last()
-        if "schema" not in commit:
-            return None
-        return cls(spark, path, StructType.fromJson(commit["schema"]), commit["partition_by"])
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        return self.read_folders(self.folders(partitions))
+        self._complete_interrupted()
+        if not self._root.exists():
+            return self._no_rows()
+        rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        if partitions is None or self.partition_by is None:
+            return rows
+        value = F.col(self.partition_by)
+        return rows.where(value.isin(list(partitions)) | (value.isNull() & (None in partitions)))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(self.stage(rows), self.folders(), load)
+        self.swap(self.stage(rows), self.files(), load)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection, load: Load | None = None
     ) -> None:
         """Make ``rows`` the content of ``partitions``. A partition without rows is emptied."""
-        self.commit(self.stage(rows), self.folders(partitions), load)
+        self.swap(self.stage(rows), self.files(partitions), load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``rows`` and return them as they were stored."""
-        staged = self.stage(rows)
-        self.commit(staged, load=load)
-        return self.read_folders(staged)
+        paths = [f"{self.path}/{file}" for file in self.swap(self.stage(rows), [], load)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).to(self.schema) if paths else self._no_rows()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch. The last one may come again and is ignored, but no earlier one."""
         last_batch = self.last_load(_STREAM_LOAD)
         if last_batch is None or batch_id > last_batch:
-            self.append(rows, Load(_STREAM_LOAD, batch_id))
+            self.swap(self.stage(rows), [], Load(_STREAM_LOAD, batch_id))
         elif batch_id < last_batch:
             raise ForeignOutputError(self.path)
 
@@ -129,54 +131,51 @@ class LakeTable:
         kept = self.read(touched).alias("stored").join(rows.alias("new"), same_key, "anti")
         self.replace_partitions(self.clustered(kept.unionByName(rows.to(self.schema))), touched)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to new subfolders, which readers ignore until they are committed."""
-        write, typed = f"w{uuid.uuid4().hex}", rows.to(self.schema)
-        if self.partition_by is None:
-            typed.write.parquet(f"{self.path}/write={write}")
-        else:
-            writer = typed.withColumn("write", F.lit(write)).write.mode("append")
-            writer.partitionBy(self.partition_by, "write").parquet(self.path)
-        return self._written(write)
-
-    def commit(
-        self, staged: Collection[str], retired: Collection[str] = (), load: Load | None = None
-    ) -> None:
-        """In one step, add the ``staged`` subfolders and take out the ``retired`` ones."""
-        last = self._commits.last()
-        commit = {
-            "schema": self.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "folders": sorted(set(last["folders"]).difference(retired).union(staged)),
-            "loads": last["loads"] | ({load.name: load.number} if load else {}),
-        }
-        if commit != last:
-            self._commits.add(commit)
-
-    def folders(self, partitions: Collection | None = None) -> list[str]:
-        """The subfolders that hold the current rows, of all partitions or of the given ones."""
-        folders = self._commits.last()["folders"]
-        if partitions is None:
-            return folders
-        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if _partition_of(folder) in names]
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some subfolders, committed or not."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return _read_paths(self.spark, paths, self.schema, self.partition_by and self.path)
-
-    def superseded(self) -> list[str]:
-        """Subfolders that are no part of the table. They can go once no job is using them."""
-        return sorted(set(self._written("*")).difference(self.folders()))
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new hidden subfolder, and return its name."""
+        self._complete_interrupted()
+        for abandoned in self._root.find("_staged/*"):
+            self._root.retire(abandoned, "_replaced")
+        staged = f"_staged/{own_name(uuid.uuid4().hex)}"
+        rows.to(self.schema).write.parquet(f"{self.path}/{staged}", partitionBy=self.partition_by)
+        return staged
+
+    def read_staged(self, staged: str) -> DataFrame:
+        """Rows that are not yet part of the table."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{staged}")
+
+    def swap(self, staged: str, old: Collection[str], load: Load | None = None) -> list[str]:
+        """Put the ``staged`` files in place of the ``old`` ones, and return their new names."""
+        new = {}
+        for file in self._root.data_files(staged):
+            parent, slash, name = file.rpartition("/")
+            new[file] = parent + slash + own_name(name)
+        moves, old = dict(new), list(old)
+        if load:
+            self._root.write_text(f"{staged}/_load", "")
+            moves["_load"] = f"{_load_folder(load.name)}/{own_name(str(load.number))}"
+            old += [mark for mark in self._marks(load.name) if mark != moves["_load"]]
+        self._root.write_text(f"{staged}/{_SWAP}", json.dumps({"moves": moves, "old": old}))
+        self._complete(staged, moves, old)
+        return list(new.values())
+
+    def files(self, partitions: Collection | None = None) -> list[str]:
+        """The data files of all partitions or of the given ones."""
+        self._complete_interrupted()
+        if partitions is None or self.partition_by is None:
+            return self._root.data_files()
+        folders = {_partition_folder(self.partition_by, value) for value in partitions}
+        return [f"{folder}/{file}" for folder in folders for file in self._root.data_files(folder)]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` to give few large files. Spark splits a partition that is too large."""
         return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
 
     def partitions(self) -> set[str]:
-        """The partition values that hold rows, as they are spelled in folder names."""
-        return {_partition_of(folder) for folder in self.folders()}
+        """The partition values that have a folder, as text."""
+        self._complete_interrupted()
+        folders = self._root.find(f"{self.partition_by}=*")
+        return {unquote(folder.partition("=")[2]) for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that ``rows`` would be stored under, one for each folder."""
@@ -184,87 +183,73 @@ class LakeTable:
         return [row[0] for row in rows.select(value).distinct().collect()]
 
     def last_load(self, name: str) -> int | None:
-        """The number of the last committed load with this name."""
-        return self._commits.last()["loads"].get(name)
+        """The number of the last applied load with this name."""
+        self._complete_interrupted()
+        return max((int(mark.rpartition("-")[2]) for mark in self._marks(name)), default=None)
 
     def holds(self, load: Load) -> bool:
-        """Whether ``load`` was committed."""
+        """Whether ``load`` was applied."""
         last = self.last_load(load.name)
         return last is not None and last >= load.number
 
-    def _written(self, write: str) -> list[str]:
-        parent = f"{self.partition_by}=*/" if self.partition_by else ""
-        return self._root.find(f"{parent}write={write}")
+    def _marks(self, load_name: str) -> list[str]:
+        return self._root.find(f"{_load_folder(load_name)}/*")
 
+    def _complete_interrupted(self) -> None:
+        for note in self._root.find(f"_staged/*/{_SWAP}"):
+            self._complete(note.rpartition("/")[0], **json.loads(self._root.read_text(note)))
 
-class BatchLog:
-    """A stream's output as Parquet, one folder per micro-batch.
+    def _complete(self, staged: str, moves: dict[str, str], old: list[str]) -> None:
+        """Each step can be repeated, and new files come first, so no row is ever missing."""
+        for source, target in moves.items():
+            if not self._root.exists(target):
+                self._root.rename(f"{staged}/{source}", target)
+        for name in (*old, staged):
+            self._root.retire(name, staged.replace("_staged", "_replaced"))
+
+    def _no_rows(self) -> DataFrame:
+        row = F.lit(None).cast(self.schema).alias("row")
+        return self.spark.range(0).select(row).select("row.*").limit(0)
 
-    Of a batch that was delivered more than once, readers see the last attempt that finished.
-    """
+
+class BatchLog:
+    """A stream's output as plain Parquet, one ``batch_id`` partition per micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self._with_batch_id = StructType.fromDDL(f"batch_id bigint, {schema}")
-        self._root = Folder(spark, self.path)
+        self._table = LakeTable(spark, path, f"batch_id bigint, {schema}", partition_by="batch_id")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch. The last one may come again, but no earlier one."""
-        if self._root.exists(f"batch_id={batch_id + 1}"):
-            raise ForeignOutputError(self.path)
-        attempt = len(self._root.find(f"batch_id={batch_id}/attempt=*"))
-        writer = rows.to(self.schema).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt:04}")
+        """Write a micro-batch. The last one may come again and is replaced, but no earlier one."""
+        if self._table.holds(Load(_STREAM_LOAD, batch_id + 1)):
+            raise ForeignOutputError(self._table.path)
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        self._table.replace_partitions(numbered, [batch_id], Load(_STREAM_LOAD, batch_id))
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
-        markers = self._root.find("batch_id=*/attempt=*/_SUCCESS")
-        last_attempts = dict(marker.split("/")[:2] for marker in markers)
-        paths = [f"{self.path}/{batch}/{attempt}" for batch, attempt in last_attempts.items()]
-        return _read_paths(self.spark, paths, self._with_batch_id, self.path)
+        return self._table.read()
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make ``rows`` the whole :class:`LakeTable` at ``path``, and return what it now holds."""
+    """Make ``rows`` the whole Parquet folder at ``path``, and return what it now holds.
+
+    A folder that holds any of the files from which ``rows`` are computed is refused.
+    """
+    output = urlsplit(Folder(rows.sparkSession, path).address())
+    for source in map(urlsplit, rows.inputFiles()):
+        if source[:2] == output[:2] and f"{source.path}/".startswith(f"{output.path.rstrip('/')}/"):
+            raise ValueError(f"The output {path} would replace the input {source.geturl()}")
     table = LakeTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
 
 
-class _Commits:
-    """Numbered JSON files, of which the highest describes a table."""
-
-    def __init__(self, root: Folder):
-        self._root = root
-        names = (path.removeprefix("_commits/") for path in root.find("_commits/*.json"))
-        self._number = max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def last(self) -> dict:
-        """The newest commit, also if another job has added it."""
-        while self._root.exists(f"_commits/{self._number + 1}.json"):
-            self._number += 1
-        if self._number == 0:
-            return {"folders": [], "loads": {}}
-        return json.loads(self._root.read_text(f"_commits/{self._number}.json"))
-
-    def add(self, commit: dict) -> None:
-        """Write the successor of the commit that was read last. Fails if it has one already."""
-        self._root.create("_commits")
-        self._root.write_text(f"_commits/{self._number + 1}.json", json.dumps(commit))
-
-
-def _read_paths(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, partition_root: str | None
-) -> DataFrame:
-    if not paths:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-    options = {"basePath": partition_root} if partition_root else {}
-    return spark.read.schema(schema).options(**options).parquet(*paths).to(schema)
+def _load_folder(name: str) -> str:
+    return f"_loads/of-{quote(name, safe='')}"
 
 
-def _partition_of(folder: str) -> str:
-    parent, _, _ = folder.rpartition("/")
-    return unquote(parent.partition("=")[2]) if parent else _NULL_PARTITION
+def _partition_folder(column: str, value) -> str:
+    """The folder name that Spark gives to a partition value."""
+    if value in (None, ""):
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))

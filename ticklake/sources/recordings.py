@@ -5,58 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import schemas
-from ticklake.functions.clock import floor_to
-from ticklake.sources.files import Folder
-
-# By default Spark gives a task no less of a file than this.
-SMALLEST_SPLIT_BYTES = 4 << 20
-
-# Neighbouring rows share their groups, so they are dealt out in runs that Spark can combine.
-_RUN_LENGTH = 256
 
 
 @dataclass(frozen=True)
 class Recording:
-    """A recorded dataset. ``spread_by`` is set for those whose rows are costly to parse."""
+    """A recorded dataset."""
 
     name: str
     schema: str
-    spread_by: str | None = None
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The recording as a table."""
-        return spark.read.schema(self.schema).parquet(self._path(folder))
-
-    def read_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Like :meth:`read`, but a small recording is dealt out so that all cores parse it."""
-        return self.spread(self.read(spark, folder), self.size(spark, folder))
+        return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
         """The recording as a stream whose rows all wait at the start."""
         # The file source accepts a single file only if a glob names it.
         return spark.readStream.schema(self.schema).parquet(f"{folder}/{{{self.name}.parquet}}")
 
-    def stream_to_parse(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Like :meth:`stream`, but a small recording is dealt out so that all cores parse it."""
-        return self.spread(self.stream(spark, folder), self.size(spark, folder))
-
-    def size(self, spark: SparkSession, folder: str) -> int:
-        """The stored size in bytes."""
-        return Folder(spark, self._path(folder)).size()
-
-    def spread(self, rows: DataFrame, stored_bytes: float) -> DataFrame:
-        """Deal ``rows`` out to all cores if their ``stored_bytes`` would leave most cores idle."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.spread_by is None or stored_bytes / SMALLEST_SPLIT_BYTES > cores / 2:
-            return rows
-        return rows.repartition(cores, floor_to(self.spread_by, _RUN_LENGTH))
-
-    def _path(self, folder: str) -> str:
-        return f"{folder}/{self.name}.parquet"
-
 
 RAW_TICKS = Recording("raw_ticks", schemas.TICK_SCHEMA)
-TICKER_FRAMES = Recording("ticker_frames", schemas.FRAME_SCHEMA, "frame_id")
-TOPIC_MESSAGES = Recording("topic_messages", schemas.MESSAGE_SCHEMA, "message_offset")
-BRONZE_LINES = Recording("bronze_lines", schemas.BRONZE_LINE_SCHEMA, "message_offset")
+TICKER_FRAMES = Recording("ticker_frames", schemas.FRAME_SCHEMA)
+TOPIC_MESSAGES = Recording("topic_messages", schemas.MESSAGE_SCHEMA)
+BRONZE_LINES = Recording("bronze_lines", schemas.BRONZE_LINE_SCHEMA)
 FEED_SUBSCRIPTIONS = Recording("feed_subscriptions", schemas.SUBSCRIPTION_SCHEMA)

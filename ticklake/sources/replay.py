@@ -1,23 +1,16 @@
-"""Feeding a recorded topic to a streaming job, batch by batch."""
+"""Running a streaming job over a recorded topic, one period of it at a time."""
 
-import math
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.clock import floor_to
-from ticklake.operators.slices import with_slice
 from ticklake.schemas import MESSAGE_SCHEMA
 from ticklake.sources.files import Folder
-from ticklake.sources.recordings import SMALLEST_SPLIT_BYTES, TOPIC_MESSAGES
 from ticklake.workspace import new_folder
 
-# Stored bytes per core and micro-batch: about half a million messages.
-BATCH_BYTES_PER_CORE = 8 << 20
-
 
 def arrival_slot(seconds: int) -> Column:
     """The start of the slot of this many ``seconds`` in which a message arrived."""
@@ -25,61 +18,32 @@ def arrival_slot(seconds: int) -> Column:
 
 
 class Replay:
-    """A stream of recorded messages that receives each batch once the one before is done.
+    """The ``recorded`` messages in one micro-batch per value of the integer ``batch``, rising.
 
-    A batch is released by renaming its folder, which the storage must do in one step.
+    Each batch gets a run of its own, which starts only when all of the batch's files are in place.
+    The result thus does not depend on how the storage renames or in what order it lists.
     """
 
-    def __init__(
-        self, messages: DataFrame, folder: Folder | None = None, waiting: Sequence[int] = ()
-    ):
-        self.waiting = list(waiting)
-        self._messages = messages
-        self._folder = folder
-
-    @classmethod
-    def in_batches(cls, recorded: DataFrame, batch: Column) -> Self:
-        """One micro-batch per value of the integer expression ``batch``, in rising order."""
+    def __init__(self, recorded: DataFrame, batch: Column):
         spark = recorded.sparkSession
         path = new_folder(spark, "replay")
-        writer = recorded.withColumn("batch", batch).write.partitionBy("batch")
-        # Small row groups let all cores share a batch that was written as a few files.
-        writer.option("parquet.block.size", SMALLEST_SPLIT_BYTES // 2).parquet(f"{path}/waiting")
-        folder = Folder(spark, path)
-        folder.create("released")
-        waiting = sorted(int(name.partition("=")[2]) for name in folder.find("waiting/batch=*"))
+        recorded.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{path}/waiting")
+        self._folder = Folder(spark, path)
+        self._folder.create("due")
+        names = self._folder.find("waiting/batch=*")
+        self.waiting = sorted(int(name.partition("=")[2]) for name in names)
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        batch_bytes = folder.size() / max(len(waiting), 1)
-        messages = TOPIC_MESSAGES.spread(reader.parquet(f"{path}/released"), batch_bytes)
-        return cls(messages, folder, waiting)
-
-    @classmethod
-    def in_order(cls, spark: SparkSession, folder: str, position: Column) -> Self:
-        """The recorded topic in ``folder`` by rising ``position``, in batches sized to the cluster.
-
-        Messages with equal positions share a batch. A recording that fits in one batch is read
-        where it lies.
-        """
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        batches = math.ceil(TOPIC_MESSAGES.size(spark, folder) / batch_bytes)
-        if batches <= 1:
-            return cls(TOPIC_MESSAGES.stream_to_parse(spark, folder))
-        sliced = with_slice(TOPIC_MESSAGES.read(spark, folder), [position], batches)
-        return cls.in_batches(sliced, F.col("slice"))
+        self._messages = reader.parquet(f"{path}/due")
 
     def play(
         self, start: Callable[[DataFrame], StreamingQuery], batches: int | None = None
     ) -> None:
-        """Start a job on the messages, feed it the next ``batches``, by default all, and stop it.
-
-        The job must trigger as data arrives.
-        """
-        query = start(self._messages)
-        try:
-            query.processAllAvailable()
-            for batch in self.waiting[:batches]:
-                self._folder.rename(f"waiting/batch={batch}", f"released/{batch}")
-                self.waiting.remove(batch)
+        """Run a job on each of the next ``batches``, by default all. It resumes its checkpoint."""
+        for batch in self.waiting[:batches]:
+            self._folder.rename(f"waiting/batch={batch}", f"due/{batch}")
+            self.waiting.remove(batch)
+            query = start(self._messages)
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
+            finally:
+                query.stop()

@@ -15,14 +15,15 @@ class KafkaTopic:
     """A Kafka topic. Spark needs the ``spark-sql-kafka-0-10`` package to reach it.
 
     ``starting_offsets`` applies to a consumer's first run; later runs resume from its checkpoint.
-    ``messages_per_batch`` keeps micro-batches bounded while a consumer works off a backlog.
+    ``messages_per_batch``, if not 0, splits a backlog into batches. Kafka splits by offset and not
+    by time, so a partition can then fall behind a watermark.
     ``client`` holds further properties of Kafka's own client, such as those for logging in.
     """
 
     servers: str
     name: str
     starting_offsets: str = "latest"
-    messages_per_batch: int = 50_000_000
+    messages_per_batch: int = 0
     client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -50,10 +51,10 @@ class KafkaTopic:
 
     def stream_options(self, tasks: int) -> dict[str, str]:
         """Like :meth:`read_options`, for a stream."""
-        return self.read_options(tasks) | {
-            "startingOffsets": self.starting_offsets,
-            "maxOffsetsPerTrigger": str(self.messages_per_batch),
-        }
+        options = self.read_options(tasks) | {"startingOffsets": self.starting_offsets}
+        if self.messages_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
+        return options
 
     def write_options(self) -> dict[str, str]:
         """Options of Spark's Kafka sink."""

@@ -132,9 +132,12 @@ def _report(
 
 def _latest_per_slot(chunks: Iterator[pd.DataFrame], open_slot: int | None) -> pd.DataFrame:
     """One symbol's newest tick in each slot. Ticks of closed slots count in the ``open_slot``."""
-    latest = None
-    for chunk in chunks:
-        chunk = chunk.assign(slot_start=chunk.slot_start.clip(lower=open_slot))
-        ordered = pd.concat([latest, chunk]).sort_values(["slot_start", "timestamp", "price_usd"])
-        latest = ordered.drop_duplicates("slot_start", keep="last")
-    return latest
+
+    def newest(ticks: pd.DataFrame) -> pd.DataFrame:
+        ordered = ticks.sort_values(["slot_start", "timestamp", "price_usd"])
+        return ordered.drop_duplicates("slot_start", keep="last")
+
+    first, *further = (
+        newest(chunk.assign(slot_start=chunk.slot_start.clip(lower=open_slot))) for chunk in chunks
+    )
+    return newest(pd.concat([first, *further])) if further else first

@@ -14,6 +14,7 @@ from ticklake.streaming.runtime import AS_DATA_ARRIVES, ONLY_BATCHES_WITH_DATA,
 # How long a window waits for late ticks after it has ended.
 DELAY_SECONDS = MINUTE
 
+WINDOW_KEY = ["window_start", "window_end", "symbol"]
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string,"
     " avg_price double, tick_count bigint"
@@ -49,7 +50,7 @@ def start_moving_average(
 
 def current_windows(changelog: DataFrame) -> DataFrame:
     """The newest row of each window and symbol."""
-    return current_rows(changelog, ["window_start", "window_end", "symbol"])
+    return current_rows(changelog, WINDOW_KEY)
 
 
 def count_dropped_contributions(

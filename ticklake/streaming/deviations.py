@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import FIVE_MINUTES, MINUTE, floor_to
+from ticklake.functions.clock import FIVE_MINUTES, MINUTE
 from ticklake.functions.prices import percent_change
 from ticklake.operators.cleanse import punctual_ticks
 from ticklake.operators.ingest import decode_ticks
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.lake import BatchLog
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Carryover, Trigger
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch, finished_batches
 from ticklake.workspace import cached
 
 _FLAGGED_SCHEMA = (
@@ -18,89 +18,60 @@ _FLAGGED_SCHEMA = (
     " window_end timestamp, avg_price double, pct_deviation double"
 )
 
-# A row is either a tick that waits for its window to fill, or the totals of a recent minute.
-_CARRIED_SCHEMA = (
-    "symbol string, minute bigint, partition_id bigint, message_offset bigint, price_usd double,"
-    " arrival bigint, price_sum double, tick_count bigint"
-)
-
 
 class DeviationWatch:
     """Flags punctual ticks that lie over ``percent`` from the mean of the five minutes before.
 
-    A window can receive ticks for a minute after it ends, so ticks wait that long to be judged.
-    A join of two streams would do the same, but could never release the ticks of the last minute.
+    One windowed aggregation holds all state. A window covers those five minutes, whose ticks are
+    summed before the shuffle, and the minute after them, whose ticks each stay a row. Spark
+    releases both together once no tick can change them, and no key holds a symbol's traffic.
     """
 
     def __init__(self, spark: SparkSession, path: str, checkpoint: str, percent: float = 0.5):
+        self._spark, self._checkpoint, self._percent = spark, checkpoint, percent
         self._flagged = BatchLog(spark, path, _FLAGGED_SCHEMA)
-        self._carried = Carryover(spark, checkpoint, _CARRIED_SCHEMA)
-        self._percent = percent
 
     def start(self, messages: DataFrame, trigger: Trigger = AS_DATA_ARRIVES) -> StreamingQuery:
         """Follow ``messages``, from the checkpoint if there is one."""
-        ticks = punctual_ticks(decode_ticks(messages), MINUTE).select(
-            "symbol",
-            floor_to("timestamp", MINUTE).alias("minute"),
-            *MESSAGE_KEY,
-            "price_usd",
-            F.unix_seconds("appended_at").alias("arrival"),
+        ticks = punctual_ticks(decode_ticks(messages), MINUTE)
+        window = F.window("event_time", f"{FIVE_MINUTES + MINUTE} seconds", f"{MINUTE} seconds")
+        is_judged = F.col("timestamp") >= F.unix_seconds("window.start") + FIVE_MINUTES
+        judged = F.when(is_judged, F.struct(*MESSAGE_KEY, "price_usd")).alias("tick")
+        groups = (
+            ticks.withWatermark("event_time", f"{MINUTE} seconds")
+            .select("*", window)
+            .groupBy("window", "symbol", judged)
+            .agg(F.sum("price_usd").alias("sum"), F.count("*").alias("count"))
         )
-        return self._carried.each_batch(ticks, self._judge_batch, trigger)
+        return each_batch(groups, self._judge, self._checkpoint, trigger)
 
     def flush(self) -> None:
         """After the stream has stopped, judge the waiting ticks by what has arrived so far.
 
         They are written as the next batch, which a resumed stream replaces with its own.
         """
-        waiting, minutes = self._remembered()
-        self._flagged.append_batch(self._strays(waiting, minutes), self._carried.next_batch_id())
+        if batches := finished_batches(self._spark, self._checkpoint):
+            state = self._spark.read.format("statestore").load(self._checkpoint)
+            groups = state.select("key.*", "value.*")
+            self._judge(groups.toDF("window", "symbol", "tick", "sum", "count"), batches)
 
     def read(self) -> DataFrame:
         """The flagged ticks."""
         return self._flagged.read().drop("batch_id")
 
-    def _judge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        waiting, earlier_minutes = self._remembered()
-        ticks = batch.unionByName(waiting)
-        now = ticks.agg(F.max("arrival")).first()[0] or 0
-        last_complete_end = now // MINUTE * MINUTE - MINUTE
-        ready = F.col("minute") <= last_complete_end
-        still_needed = F.col("minute") >= last_complete_end - FIVE_MINUTES
-
-        new_minutes = batch.select(
-            "symbol", "minute", F.col("price_usd").alias("price_sum"), F.lit(1).alias("tick_count")
-        )
-        with cached(_totals(earlier_minutes.unionByName(new_minutes))) as minutes:
-            self._flagged.append_batch(self._strays(ticks.where(ready), minutes), batch_id)
-            carried = ticks.where(~ready).unionByName(
-                minutes.where(still_needed), allowMissingColumns=True
+    def _judge(self, groups: DataFrame, batch_id: int) -> None:
+        with cached(groups):
+            mean = (F.col("sum") / F.col("count")).alias("avg_price")
+            means = groups.where(F.isnull("tick")).select("window", "symbol", mean)
+            compared = groups.where(F.isnotnull("tick")).join(means, ["window", "symbol"])
+            deviation = percent_change(F.col("tick.price_usd"), F.col("avg_price"))
+            strays = compared.where(F.abs(deviation) > self._percent).select(
+                "tick.*",
+                "symbol",
+                F.timestamp_seconds(F.unix_seconds("window.end") - MINUTE).alias("window_end"),
+                "avg_price",
+                deviation.alias("pct_deviation"),
+                # Equal ticks share a row if the topic has no offsets.
+                F.explode(F.sequence(F.lit(1), "count")),
             )
-            self._carried.save(carried, batch_id)
-
-    def _remembered(self) -> tuple[DataFrame, DataFrame]:
-        carried = self._carried.read()
-        is_tick = F.col("tick_count").isNull()
-        return (
-            carried.where(is_tick).drop("price_sum", "tick_count"),
-            carried.where(~is_tick).select("symbol", "minute", "price_sum", "tick_count"),
-        )
-
-    def _strays(self, ticks: DataFrame, minutes: DataFrame) -> DataFrame:
-        minute = F.col("minute")
-        window_ends = F.sequence(minute + MINUTE, minute + FIVE_MINUTES, F.lit(MINUTE))
-        windows = _totals(minutes.withColumn("minute", F.explode(window_ends)))
-        mean = F.col("price_sum") / F.col("tick_count")
-        compared = ticks.join(windows, ["minute", "symbol"]).withColumns(
-            {
-                "window_end": F.timestamp_seconds(minute),
-                "avg_price": mean,
-                "pct_deviation": percent_change(F.col("price_usd"), mean),
-            }
-        )
-        return compared.where(F.abs("pct_deviation") > self._percent)
-
-
-def _totals(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("price_sum", "tick_count")]
-    return rows.groupBy("symbol", "minute").agg(*sums)
+            self._flagged.append_batch(strays, batch_id)

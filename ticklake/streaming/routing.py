@@ -1,8 +1,12 @@
 """Streams that send ticks which arrive at the wrong time to a second output."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticklake.functions.clock import HOUR, MINUTE
 from ticklake.operators.cleanse import arrival_lag, usable_ticks
@@ -13,9 +17,9 @@ from ticklake.sources.lake import BatchLog, BatchSink
 from ticklake.streaming.runtime import (
     AS_DATA_ARRIVES,
     ONLY_BATCHES_WITH_DATA,
-    Carryover,
     Trigger,
     each_batch,
+    lateness_limit,
 )
 from ticklake.streaming.thinning import thinned
 from ticklake.workspace import cached
@@ -23,6 +27,7 @@ from ticklake.workspace import cached
 # How far from its event time a tick may arrive and still be checked against earlier copies.
 HORIZON_SECONDS = HOUR
 
+_BEFORE_ALL_OFFSETS = -(1 << 62)
 _TRACED_TICK_SCHEMA = (
     f"partition_id bigint, message_offset bigint, appended_at timestamp, {TICK_SCHEMA}"
 )
@@ -50,6 +55,8 @@ def start_silver_feed(
 
     A tick that arrives more than ``horizon`` seconds from its event time is set aside. Copies of
     any other tick arrive within two horizons of each other, after which the tick is forgotten.
+    A partition that is read over two horizons behind the others can no longer be checked for
+    copies, so its ticks are set aside too.
     """
     timely = F.coalesce(F.abs(arrival_lag()) <= horizon, F.lit(False))
     # A set-aside tick carries its own place in the topic, so that it is a copy of no other.
@@ -62,13 +69,20 @@ def start_silver_feed(
         .dropDuplicatesWithinWatermark(identity)
     )
 
+    # Spark drops late rows inside the step above, so the undecoded messages also go around it.
+    bypass = messages.select(F.struct("*").alias("message"))
+    both = new_ticks.unionByName(bypass, allowMissingColumns=True)
+
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            aside = F.col("set_aside").isNotNull()
-            silver.append_batch(batch.where(~aside).drop("set_aside"), batch_id)
-            set_aside.append_batch(batch.where(aside).drop("set_aside"), batch_id)
+        limit = F.timestamp_millis(F.lit(lateness_limit(batch.sparkSession, checkpoint, batch_id)))
+        checked, aside = F.isnull("message"), F.isnotnull("set_aside")
+        with cached(batch.where(checked | (F.col("message.appended_at") <= limit))) as rows:
+            lagging = usable_ticks(decode_ticks(rows.where(~checked).select("message.*")))
+            silver.append_batch(rows.where(checked & ~aside).select(lagging.columns), batch_id)
+            untimely = rows.where(aside).select(lagging.columns)
+            set_aside.append_batch(untimely.union(lagging), batch_id)
 
-    return each_batch(new_ticks, route, checkpoint, trigger, settings=ONLY_BATCHES_WITH_DATA)
+    return each_batch(both, route, checkpoint, trigger, settings=ONLY_BATCHES_WITH_DATA)
 
 
 def routed_tick_log(spark: SparkSession, path: str) -> BatchLog:
@@ -89,12 +103,19 @@ def start_late_routing(
     A message is late if its timestamp is over ``tolerance`` seconds behind the newest one at a
     lower offset of its partition.
     """
-    schema = "partition_id bigint, message_offset bigint, timestamp bigint"
-    newest = Carryover(messages.sparkSession, checkpoint, schema)
-
-    def route(ticks: DataFrame, batch_id: int) -> None:
-        # Earlier batches take part as one row per partition, which has no arrival time.
-        known = ticks.unionByName(newest.read(), allowMissingColumns=True)
+    ticks = decode_ticks(messages).drop("event_time")
+    stamps = ticks.select("partition_id", "timestamp").where(F.isnotnull("timestamp"))
+    by_partition = thinned(stamps, ["partition_id"], order=["timestamp"]).groupBy("partition_id")
+    # Earlier batches take part as one row per partition, ahead of all offsets and with no arrival.
+    earlier = by_partition.applyInPandasWithState(
+        _newest_before_batch,
+        outputStructType=stamps.schema,
+        stateStructType="timestamp bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    ).withColumn("message_offset", F.lit(_BEFORE_ALL_OFFSETS))
+
+    def route(known: DataFrame, batch_id: int) -> None:
         judged = (
             OFFSETS.with_earlier(known, newest=(F.max, F.col("timestamp")))
             .where(F.col("appended_at").isNotNull())
@@ -102,10 +123,19 @@ def start_late_routing(
             .drop("newest")
         )
         is_late = F.coalesce(F.col("seconds_behind") > tolerance, F.lit(False))
-        with cached(judged):
+        with cached(known), cached(judged):
             main.append_batch(judged.where(~is_late), batch_id)
             late.append_batch(judged.where(is_late), batch_id)
-        greatest = [F.max(name).alias(name) for name in ("message_offset", "timestamp")]
-        newest.save(known.groupBy("partition_id").agg(*greatest), batch_id)
 
-    return newest.each_batch(decode_ticks(messages).drop("event_time"), route, trigger)
+    both = ticks.unionByName(earlier, allowMissingColumns=True)
+    return each_batch(both, route, checkpoint, trigger)
+
+
+def _newest_before_batch(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Give out a partition's newest timestamp of earlier batches, and bring it up to date."""
+    earlier = list(state.get) if state.exists else []
+    state.update((max(earlier + [int(chunk.timestamp.max()) for chunk in chunks]),))
+    if earlier:
+        yield pd.DataFrame({"partition_id": key, "timestamp": earlier})

@@ -1,5 +1,6 @@
 """Starting and watching streaming queries. Every query has a checkpoint and resumes from it."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 
@@ -9,8 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 
 from ticklake.session import configured, is_local
 from ticklake.sources.files import Folder
-from ticklake.sources.lake import LakeTable, Load
-from ticklake.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +62,23 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return bool(Folder(spark, checkpoint).find("offsets/[0-9]*"))
 
 
+def finished_batches(spark: SparkSession, checkpoint: str) -> int:
+    """How many batches a query has finished from this checkpoint."""
+    commits = Folder(spark, checkpoint).find("commits/[0-9]*")
+    return max((int(name.removeprefix("commits/")) + 1 for name in commits), default=0)
+
+
+def lateness_limit(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The epoch milliseconds up to which a batch's stateful operators drop rows as late.
+
+    That is the watermark of the batch before, which the checkpoint notes beside its offsets.
+    """
+    if batch_id == 0:
+        return 0
+    _, metadata, *_ = Folder(spark, checkpoint).read_text(f"offsets/{batch_id - 1}").splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Settings that suit where the query runs, as far as the session has not chosen its own."""
     if is_local(spark):
@@ -88,45 +104,6 @@ def each_batch(
     return launch(rows.sparkSession, writer, checkpoint, trigger, settings)
 
 
-class Carryover:
-    """Rows that one micro-batch leaves for the next, stored beside the query's checkpoint.
-
-    Spark's keyed state sends all rows of a key to one task. Jobs whose keys are too few or too
-    busy for that work on each batch as a table and keep what they must remember here.
-    """
-
-    _LOAD = "batch"
-
-    def __init__(self, spark: SparkSession, checkpoint: str, schema: str):
-        self._checkpoint = checkpoint
-        self._table = LakeTable(spark, f"{checkpoint}/carryover", schema)
-
-    def read(self) -> DataFrame:
-        """What the last finished batch left."""
-        return self._table.read()
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Finish a batch. Its output must be written before this is called."""
-        self._table.replace(rows, Load(self._LOAD, batch_id))
-
-    def next_batch_id(self) -> int:
-        """The first batch that has not finished."""
-        last = self._table.last_load(self._LOAD)
-        return 0 if last is None else last + 1
-
-    def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], trigger: Trigger
-    ) -> StreamingQuery:
-        """Start a query that hands each unfinished micro-batch, cached, to ``handle``."""
-
-        def handle_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id >= self.next_batch_id():
-                with cached(batch):
-                    handle(batch, batch_id)
-
-        return each_batch(rows, handle_once, self._checkpoint, trigger)
-
-
 def supervise(queries: Mapping[str, StreamingQuery], poll_seconds: float = 1) -> None:
     """Wait for all queries to end. A failure is logged at once and raised after the last one."""
     running, failures = dict(queries), {}

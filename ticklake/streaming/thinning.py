@@ -12,21 +12,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # By default an Arrow batch has 10,000 rows.
-_BATCHES_AT_ONCE = 25
+_BATCHES_AT_ONCE = 50
+_MOST_SURVIVORS = 500_000
 
 
 def thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of the rows with equal ``keys`` that a task sees together, keep the last by ``order``.
+    """Of the rows with equal ``keys`` that a task sees, keep the last by ``order``.
 
-    A key can still occur several times afterwards, so the next step must finish the job.
+    A task passes its survivors on early only if they fill its memory. A key can still occur
+    several times afterwards, so the next step must finish the job.
     """
     ascending = [(name, "ascending") for name in order]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while together := list(islice(batches, _BATCHES_AT_ONCE)):
-            ordered = pa.Table.from_batches(together).combine_chunks().sort_by(ascending)
+        survivors: list[pa.RecordBatch] = []
+        while more := list(islice(batches, _BATCHES_AT_ONCE)):
+            ordered = pa.Table.from_batches(survivors + more).combine_chunks().sort_by(ascending)
             numbered = ordered.append_column("_row", pa.array(np.arange(len(ordered))))
             last = numbered.group_by(keys, use_threads=False).aggregate([("_row", "max")])
-            yield from ordered.take(last["_row_max"]).to_batches()
+            survivors = ordered.take(last["_row_max"]).to_batches()
+            if len(last) > _MOST_SURVIVORS:
+                yield from survivors
+                survivors = []
+        yield from survivors
 
     return rows.mapInArrow(thin, rows.schema)

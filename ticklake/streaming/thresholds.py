@@ -1,26 +1,44 @@
-"""Quiet alerts: a symbol is reported only once it has moved by a set percentage."""
+"""Quiet alerts: a symbol is reported only once it has moved by a set percentage.
 
+Each report depends on the one before, yet a busy symbol's ticks need not all reach one task. Take
+the ticks of one symbol and event second within one slice of arrival time. Whatever was reported
+before them, their first report sets a new high or low among them, and all later ones follow from
+it. Slices are therefore thinned in parallel to the ticks that could be reported at all.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ticklake.functions.clock import floor_to
+from ticklake.functions.prices import percent_change
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks
-from ticklake.operators.thresholds import STANDING_SCHEMA, standing_after, threshold_reports
+from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.lake import BatchLog, BatchSink
-from ticklake.streaming.runtime import AS_DATA_ARRIVES, Carryover, Trigger
-from ticklake.workspace import cached
+from ticklake.streaming.runtime import AS_DATA_ARRIVES, Trigger, each_batch
 
 # How far a price must be from the last reported one to be reported.
 PERCENT = 1.0
 
+_ORDER = ["arrival", *MESSAGE_KEY]
+_GROUPS_PER_PARTITION = 8
+_REPORT_SCHEMA = (
+    "partition_id bigint, message_offset bigint, symbol string, timestamp bigint,"
+    " price_usd double, previous_price double"
+)
+
 
 def threshold_alert_log(spark: SparkSession, path: str) -> BatchLog:
     """The output of :func:`start_threshold_alerts`."""
-    schema = (
-        "partition_id bigint, message_offset bigint, symbol string, timestamp bigint,"
-        " price_usd double, previous_price double, pct_change double"
-    )
-    return BatchLog(spark, path, schema)
+    return BatchLog(spark, path, f"{_REPORT_SCHEMA}, pct_change double")
 
 
 def start_threshold_alerts(
@@ -29,19 +47,95 @@ def start_threshold_alerts(
     checkpoint: str,
     trigger: Trigger = AS_DATA_ARRIVES,
     percent: float = PERCENT,
-    ticks_per_slice: int = 200_000,
+    slice_seconds: int = 1,
 ) -> StreamingQuery:
     """Append an alert whenever a price lies ``percent`` or more from the one last reported.
 
-    Small moves add up, because the comparison is not with the price last seen.
+    Small moves add up, because the comparison is not with the price last seen. Ticks count in
+    order of arrival, except those older than one that arrived before them.
     """
-    carried = Carryover(messages.sparkSession, checkpoint, STANDING_SCHEMA)
+    ticks = usable_ticks(decode_ticks(messages)).select(
+        *MESSAGE_KEY,
+        "symbol",
+        "timestamp",
+        "price_usd",
+        F.unix_micros("appended_at").alias("arrival"),
+        floor_to(F.unix_seconds("appended_at"), slice_seconds).alias("slice"),
+    )
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64("symbol", "slice"), F.lit(_GROUPS_PER_PARTITION * partitions))
+    candidates = ticks.groupBy(group).applyInArrow(
+        lambda slices: _reportable(slices, percent), ticks.schema
+    )
+    reports = candidates.groupBy("symbol").applyInPandasWithState(
+        partial(_report, percent),
+        outputStructType=_REPORT_SCHEMA,
+        stateStructType="newest_timestamp bigint, reported_price double",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    change = percent_change(F.col("price_usd"), F.col("previous_price"))
+    reports = reports.withColumn("pct_change", change)
+    return each_batch(reports, alerts.append_batch, checkpoint, trigger)
+
 
-    def report(ticks: DataFrame, batch_id: int) -> None:
-        standing = carried.read()
-        with cached(threshold_reports(ticks, standing, percent, ticks_per_slice)) as reports:
-            alerts.append_batch(reports.drop("arrival"), batch_id)
-            carried.save(standing_after(standing, ticks, reports), batch_id)
+def _report(
+    percent: float, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Follow one symbol's reported price through its thinned ticks."""
+    ticks = pd.concat(chunks).sort_values(_ORDER)
+    newest, reported = state.get if state.exists else (ticks.timestamp.min(), None)
+    ticks = ticks[ticks.timestamp >= ticks.timestamp.cummax().clip(lower=newest)]
+    previous = {}
+    for place, price in enumerate(ticks.price_usd.tolist()):
+        if reported is None or _has_moved(price, reported, percent):
+            previous[place], reported = reported, price
+    if len(ticks):
+        state.update((int(ticks.timestamp.max()), reported))
+    reports = ticks.iloc[list(previous)].drop(columns=["arrival", "slice"])
+    yield reports.assign(previous_price=np.array(list(previous.values()), float))
 
-    ticks = usable_ticks(decode_ticks(messages)).drop("ingest_time", "event_time")
-    return carried.each_batch(ticks, report, trigger)
+
+def _reportable(ticks: pa.Table, percent: float) -> pa.Table:
+    """Of whole slices, the ticks that some earlier report would lead to."""
+    ticks = ticks.sort_by([(name, "ascending") for name in ("symbol", *_ORDER)])
+    symbols = ticks["symbol"].combine_chunks().dictionary_encode().indices
+    keys = ticks.select(["slice", "timestamp"]).append_column("symbol", symbols).to_pandas()
+    counts = keys.timestamp >= keys.groupby(["symbol", "slice"]).timestamp.cummax()
+    ticks = ticks.filter(counts.to_numpy())
+    run = (~keys[counts].duplicated()).cumsum().to_numpy()
+
+    prices = ticks["price_usd"].to_pandas()
+    extremes = [run, prices.groupby(run).cummax(), prices.groupby(run).cummin()]
+    kept = np.append(np.diff(extremes, prepend=0).any(axis=0), False)
+    following = _next_reports(prices.to_numpy(), percent)
+    following = np.append(np.where(np.append(run, 0)[following] == run, following, -1), -1)
+    while (following >= 0).any():
+        kept[following[kept]] = True
+        following = following[following]
+    return ticks.filter(kept[:-1])
+
+
+def _has_moved(prices: np.ndarray | float, reported: np.ndarray | float, percent: float):
+    return abs((prices - reported) / reported * 100) >= percent
+
+
+def _next_reports(prices: np.ndarray, percent: float) -> np.ndarray:
+    """For each price, the index of the next one far enough from it, or the length if none is.
+
+    All prices search at once. They skip ahead by halving strides for as long as the highest and
+    the lowest price in a stride are both too near.
+    """
+    count = len(prices)
+    strides = [1 << level for level in range(count.bit_length())]
+    extremes = [(prices, prices)]
+    for stride in strides[:-1]:
+        highs, lows = extremes[-1]
+        ahead = np.minimum(np.arange(count) + stride, count - 1)
+        extremes.append((np.maximum(highs, highs[ahead]), np.minimum(lows, lows[ahead])))
+    following = np.arange(1, count + 1)
+    for stride, (highs, lows) in zip(reversed(strides), reversed(extremes)):
+        at = np.minimum(following, count - 1)
+        moved = _has_moved(highs[at], prices, percent) | _has_moved(lows[at], prices, percent)
+        following = np.where(moved, following, following + stride)
+    return np.minimum(following, count)

@@ -1,13 +1,18 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.session import is_local
+from ticklake.sources.files import Folder, own_name
+
+# For each thread that is inside `without_leftovers`, the copies that it has made there so far.
+_COPIES: dict[int, list[str]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared root, in a parent that belongs to this Spark application."""
     application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/ticklake/{application}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/ticklake/{application}/{own_name(label)}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -37,10 +42,24 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None =
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
+    _COPIES.get(threading.get_ident(), []).append(path)
     rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def without_leftovers(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the result of ``compute``, and delete the copies that it made on its way."""
+    copies = _COPIES[threading.get_ident()] = []
+    try:
+        rows = compute()
+    finally:
+        _COPIES.pop(threading.get_ident(), None)
+    result = materialize(rows, label)
+    for parent, _, name in (path.rpartition("/") for path in copies):
+        Folder(rows.sparkSession, parent).delete_own(name)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
