@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.decontamination import decontaminate
-from ticklake.llm.frames import store
+from ticklake.llm.frames import carried, store
 from ticklake.llm.jaccard_join import near_duplicate_groups
 from ticklake.llm.quality_classifier import classify_quality
 from ticklake.llm.queries import packing_plan, read_table
@@ -19,9 +19,15 @@ from ticklake.llm.suffix_dedup import remove_repeated_bytes
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, among them all without words."""
-    labels = read_table(spark, sf_dir, "labels")
-    judged = classify_quality(docs, labels, F.col("source"), F.col("lang"), carry=docs.columns)
-    return judged.where("kept").select("carried.*")
+    # Rows that agree in these columns get the same verdict, so a digest of them finds the rejected
+    # ones again and no text has to be stored with the verdicts.
+    judged_by = ["doc_id", "text", "source", "lang"]
+    digest = F.struct("doc_id", F.md5("text"), "source", "lang")
+    rows, labels = docs.select(*judged_by, digest.alias("key")), read_table(spark, sf_dir, "labels")
+    verdicts = classify_quality(rows, labels, F.col("source"), F.col("lang"), carry=["key"])
+    rejected = store(verdicts.where("NOT kept").select("carried.key").distinct(), "rejected")
+    keyed = docs.select(digest.alias("key"), *carried(docs.columns))
+    return keyed.join(rejected, "key", "anti").select("carried.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder, monkeypatch):
 
     monkeypatch.setattr(corpus_pipeline, "store", recording)
     pieces = corpus_pipeline.run(spark, folder)
-    *filtered, _ = results.values()
+    *filtered, _ = (results[name] for name, _ in corpus_pipeline.STAGES)
     assert all(result.dtypes == documents(spark, [], SCHEMA).dtypes for result in filtered)
     good, distinct, trimmed, clean = ([tuple(row)[:5] for row in rows.collect()] for rows in filtered)
 

@@ -32,6 +32,7 @@ from ticklake.llm.frames import (
 from ticklake.llm.kernels.arrays import list_array, mix, offsets_of, owners_of, ranges
 from ticklake.llm.kernels.words import Words
 from ticklake.operators.components import connected_components
+from ticklake.workspace import without_leftovers
 
 _RANGES = 4
 _RESTS = [f"rest{number}" for number in range(_RANGES)]
@@ -68,6 +69,18 @@ def near_duplicate_groups(
         raise ValueError("The threshold must be above 0 and at most 1")
     rule = _Similarity(Fraction(threshold).limit_denominator(10_000), words)
     blocks = Blocks.of(id_and_text(docs, *carried(carry)), block_bytes)
+    groups = without_leftovers(lambda: _groups(blocks, rule, crowd), "groups")
+    if not carry:
+        return groups.drop("row")
+    fields = groups.drop("row").schema
+
+    def attach(_: int, rows: pa.Table, found: pa.Table) -> pa.Table:
+        return found.sort_by("row").select(fields.names).append_column(CARRIED, rows[CARRIED])
+
+    return blocks.visit(groups, attach, with_carried(fields.toDDL(), blocks.schema))
+
+
+def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
     census = Census.over(blocks)
 
     def profile(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
@@ -77,29 +90,21 @@ def near_duplicate_groups(
     profiles = store(profiles.withColumn("digest", F.unhex(F.sha2("text", 256))), "profiles")
 
     # Only documents with a shared shingle in their prefix keep their text and have a digest.
-    eligible = profiles.where(F.isnotnull("digest"))
-    originals = eligible.groupBy("digest").agg(F.min("row").alias("original"))
-    distinct = store(eligible.join(originals.select(F.col("original").alias("row")), "row"), "sets")
-    copies = eligible.join(originals, "digest").where("row != original").select("row", "original")
-    labels = _labels(_links(distinct, rule, crowd).union(copies))
+    row, digests = F.col("row"), profiles.select("row", "digest").dropna()
+    equals = with_group_totals(digests, ["digest"], row, {"original": row}, F.min)
+    equals = store(equals.select("row", "original"), "equal-texts")
+    distinct = store(profiles.join(equals.where("row = original"), "row", "semi"), "sets")
+    labels = _labels(_links(distinct, rule, crowd).union(equals.where("row != original")))
 
     members = _labelled(profiles.select("row", "doc_id", "size"), labels)
     precedence = {"first": F.struct(F.isnull("doc_id"), "doc_id", "row")}
-    groups = with_group_totals(members, ["group"], F.col("row"), precedence, F.min).select(
+    return with_group_totals(members, ["group"], row, precedence, F.min).select(
         "row",
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
-        (F.col("first.row") == F.col("row")).alias("is_first"),
+        (F.col("first.row") == row).alias("is_first"),
     )
-    if not carry:
-        return groups.drop("row")
-    fields = groups.drop("row").schema
-
-    def attach(_: int, rows: pa.Table, found: pa.Table) -> pa.Table:
-        return found.sort_by("row").select(fields.names).append_column(CARRIED, rows[CARRIED])
-
-    return blocks.visit(groups, attach, with_carried(fields.toDDL(), blocks.schema))
 
 
 @dataclass(frozen=True)
