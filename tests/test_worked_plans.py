@@ -22,7 +22,8 @@ def run(spark, tmp_path):
     def run_plan(plan, ticks=(), raw_ticks=(), topic=(), **recordings):
         messages = [(n % 2, n, moment(arrival), value) for n, (arrival, value) in enumerate(topic)]
         history = [*tick_rows(ticks), *raw_ticks]
-        return plan(spark, record(tmp_path, raw_ticks=history, topic_messages=messages, **recordings))
+        data = record(tmp_path, raw_ticks=history, topic_messages=messages, **recordings)
+        return plan(spark, data)
 
     return run_plan
 
@@ -39,7 +40,8 @@ def test_the_latest_tick_is_the_highest_finite_one_of_the_newest_second(run):
 
 
 def test_price_changes_span_gaps_and_a_zero_price(run):
-    ticks = [("A", 0, 9.0), ("A", 29, 4.0), ("A", 30, 0.0), ("A", 2 * DAY, 2.0), ("A", 3 * DAY, 2.0)]
+    prices = {0: 9.0, 29: 4.0, 30: 0.0, 2 * DAY: 2.0, 3 * DAY: 2.0}
+    ticks = [("A", second, price) for second, price in prices.items()]
     changes = run(market.price_change_history, ticks).drop("symbol", "timestamp", "price_usd")
     expected = [
         (START, None, None, None, "start"),
@@ -52,7 +54,7 @@ def test_price_changes_span_gaps_and_a_zero_price(run):
 
 def test_movers_need_a_close_on_the_day_before_and_ties_go_by_symbol(run):
     closes = {"B": (2.0, 3.0), "A": (4.0, 6.0), "C": (10.0, 9.0), "D": (8.0, 2.0), "E": (1.0, 1.0)}
-    ticks = [(name, day * DAY, close) for name, two in closes.items() for day, close in enumerate(two)]
+    ticks = [(name, n * DAY, close) for name, own in closes.items() for n, close in enumerate(own)]
     movers = run(market.daily_top_movers, [*ticks, ("F", -DAY, 1.0), ("F", DAY, 9.0)])
     expected = [
         (TUESDAY, "gainer", 1, "A", 6.0, 4.0, 50.0),
@@ -89,7 +91,10 @@ def test_rollups_weigh_ticks_and_not_days(run):
 
 def test_a_crossover_needs_an_earlier_side(run):
     crossovers = run(market.moving_average_crossovers, bars_of("A", [10] * 20 + [12, 4, 20]))
-    expected = [("A", START + 12_600, "below", 9.2, 9.8), ("A", START + 13_200, "above", 11.2, 10.3)]
+    expected = [
+        ("A", START + 12_600, "below", 9.2, 9.8),
+        ("A", START + 13_200, "above", 11.2, 10.3),
+    ]
     assert_same_rows(crossovers, expected)
 
 
@@ -147,7 +152,7 @@ def test_lateness_counts_only_against_earlier_arrivals(run):
 
 
 def test_an_outage_is_a_pause_of_all_symbols_over_five_minutes(run):
-    ticks = [("A", DAY - 700, 1.0), ("B", DAY - 400, 1.0), ("A", DAY - 100, 1.0), ("B", DAY + 201, 1.0)]
+    ticks = [(name, DAY + second, 1.0) for name, second in zip("ABAB", [-700, -400, -100, 201])]
     expected = [(START + DAY - 100, START + DAY + 201, 301)]
     assert_same_rows(run(quality.feed_outages, ticks), expected)
 

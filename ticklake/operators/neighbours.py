@@ -42,7 +42,7 @@ def nearest_neighbours(
 
 
 def plan_visits(points: DataFrame, probes: int, cell_size: int) -> DataFrame:
-    """Each point with up to ``probes`` cells. A cell is ``home`` to 1 to 3 * ``cell_size`` points."""
+    """Each point with up to ``probes`` cells. None is ``home`` to over 3 * ``cell_size`` points."""
     start = {"cell": F.lit(0).cast("bigint"), "closeness": F.lit(1.0), "home": F.lit(True)}
     visits = points.select("id", "vector").withColumns(start)
     while True:
@@ -130,7 +130,8 @@ def _search(guests: pa.Table, members: pa.Table, count: int) -> pa.Table:
             matches[part, place], products[part, place] = member_ids[best], block[rows, best]
             block[rows, best] = -np.inf
     found = np.nonzero(np.isfinite(products))
-    return pa.table({"id": ids[found[0]], "match_id": matches[found], "similarity": products[found]})
+    columns = {"id": ids[found[0]], "match_id": matches[found], "similarity": products[found]}
+    return pa.table(columns)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -44,7 +44,7 @@ def hour_shapes(ticks: DataFrame, min_bars: int = 4) -> DataFrame:
 
 
 def similar_hours(ticks: DataFrame, matches: int = 5, probes: int = 12) -> DataFrame:
-    """Each shape's most similar other shapes, from the ``probes`` groups of shapes nearest to it."""
+    """Each shape's most similar other shapes, from the ``probes`` groups nearest to it."""
     numbered = hour_shapes(ticks).withColumn("id", F.monotonically_increasing_id())
     shapes = materialize(numbered, "shapes")
     names = shapes.select("id", "symbol", "hour_start")
