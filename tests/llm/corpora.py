@@ -56,5 +56,6 @@ def documents(spark: SparkSession, rows, schema: str = "doc_id long, text string
 
 def same_rows(actual, expected) -> bool:
     """Whether both hold the same rows, in any order; fails with the difference if not."""
-    assert sorted(repr(tuple(row)) for row in actual) == sorted(repr(tuple(row)) for row in expected)
+    actual, expected = (sorted(repr(tuple(row)) for row in rows) for rows in (actual, expected))
+    assert actual == expected
     return True

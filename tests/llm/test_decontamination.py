@@ -35,9 +35,11 @@ def test_hits_match_brute_force(spark, sizes):
 
 def test_only_the_passage_is_cut_and_documents_do_not_run_together(spark):
     docs = documents(spark, [(1, "Keep: Red, GREEN blue! Rest."), (2, "red green"), (3, "blue")])
-    result = decontaminate(docs.coalesce(1), benchmark(spark, [(7, "red green blue")]), carry=["kept"])
+    items = benchmark(spark, [(7, "red green blue")])
+    result = decontaminate(docs.coalesce(1), items, carry=["kept"])
     found = [(row.doc_id, row.kept, row.carried.kept) for row in result.collect()]
-    assert same_rows(found, [(1, "Keep: ! Rest.", "extra"), (2, "red green", "extra"), (3, "blue", "extra")])
+    kept = {1: "Keep: ! Rest.", 2: "red green", 3: "blue"}
+    assert same_rows(found, [(doc_id, text, "extra") for doc_id, text in kept.items()])
 
 
 def test_empty_tables(spark):

@@ -29,9 +29,11 @@ def test_filters_lose_no_pair_at_the_threshold(spark):
             family = len(rows)
             for side, extra in enumerate(own):
                 words = [f"{family}c{n}" for n in range(common)]
-                rows.append((len(rows), " ".join(words + [f"{family}s{side}{n}" for n in range(extra)])))
+                words += [f"{family}s{side}{n}" for n in range(extra)]
+                rows.append((len(rows), " ".join(words)))
     # A document with every word makes each of them a shared one, wherever it sorts.
-    rows.append((len(rows), " ".join(word for _, text in rows for word in text.split() if "s" in word)))
+    own_words = [word for _, text in rows for word in text.split() if "s" in word]
+    rows.append((len(rows), " ".join(own_words)))
     assert same_rows([row[:3] for row in groups(spark, rows, 0.8, 1)], similar_groups(rows, 80, 1))
 
 

@@ -35,7 +35,8 @@ def test_memory_does_not_follow_the_size_of_a_mapped_text(tmp_path):
     def peak_bytes(size: int) -> int:
         text = np.memmap(tmp_path / f"text-{size}", np.uint8, "w+", shape=size)
         text[:] = np.tile(np.random.default_rng(0).integers(0, 4, size // 2), 2)
-        space, arrow_before = SortSpace(str(tmp_path / "queues"), 200_000, 4_096), pa.total_allocated_bytes()
+        space = SortSpace(str(tmp_path / "queues"), 200_000, 4_096)
+        arrow_before = pa.total_allocated_bytes()
         tracemalloc.start()
         arrow = max(pa.total_allocated_bytes() for _ in sorted_suffixes(text, 50, space))
         peak = tracemalloc.get_traced_memory()[1]
@@ -75,12 +76,13 @@ def test_search_and_locate(documents, size):
 def test_matching_statistics(documents):
     symbols, sizes = np.concatenate(documents), np.array([len(own) for own in documents])
     ages, offsets = np.arange(len(documents)) * 2 // 3, offsets_of(sizes)
-    found = MatchIndex(symbols, sizes, ages).matching_statistics(symbols, offsets[:-1], offsets[1:], ages)
+    index = MatchIndex(symbols, sizes, ages)
+    found = index.matching_statistics(symbols, offsets[:-1], offsets[1:], ages)
     expected = []
     for own, age in zip(map(bytes, documents), ages):
         earlier = b"|".join(bytes(other) for other, its in zip(documents, ages) if its < age)
         for start in range(len(own)):
-            expected.append(sum(own[start:end] in earlier for end in range(start + 1, len(own) + 1)))
+            expected.append(sum(own[start : end + 1] in earlier for end in range(start, len(own))))
     assert found.tolist() == expected
 
 

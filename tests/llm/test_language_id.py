@@ -25,7 +25,7 @@ def identify(spark, model, rows) -> list:
 def test_held_out_texts_are_recognized_despite_false_markup(spark, recorded, model):
     held_out = read_table(spark, recorded, "documents").where("doc_id % 2 = 1")
     html = F.concat(F.lit('<html lang="es-MX"><script>der die das</script>'), "text")
-    pages = held_out.select(F.col("doc_id").alias("page_id"), F.lit("?").alias("url"), html.alias("html"), "lang")
+    pages = held_out.withColumns({"page_id": F.col("doc_id"), "url": F.lit("?"), "html": html})
     found = identify_languages(pages, model).join(pages, "page_id")
     assert found.agg(F.expr("avg(int(language = lang))")).first()[0] > 0.97
 
@@ -53,14 +53,17 @@ def test_each_kind_of_evidence_decides_where_the_text_is_silent(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify(spark, model, []) == []
-    untrained = LanguageModel.fit(spark.createDataFrame([(None, "x"), ("en", None)], "lang string, text string"))
+    incomplete = spark.createDataFrame([(None, "x"), ("en", None)], "lang string, text string")
+    untrained = LanguageModel.fit(incomplete)
     assert [row.language for row in identify(spark, untrained, [(1, "//a.fr", FRENCH)])] == ["und"]
 
 
 def test_parts_of_addresses(spark):
-    urls = spark.createDataFrame([["https://WWW.a.b.co.uk./news/1?x=/y/"], ["//b.org/top"], ["a"]], ["url"])
+    addresses = [["https://WWW.a.b.co.uk./news/1?x=/y/"], ["//b.org/top"], ["a"]]
+    urls = spark.createDataFrame(addresses, ["url"])
     host = host_of(F.col("url"))
-    assert list(map(tuple, urls.select(host, domain_of(host), section_of(F.col("url"))).collect())) == [
+    parts = urls.select(host, domain_of(host), section_of(F.col("url")))
+    assert [tuple(row) for row in parts.collect()] == [
         ("a.b.co.uk", "b.co.uk", "news"),
         ("b.org", "b.org", ""),
         (None, None, None),

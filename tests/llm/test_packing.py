@@ -61,7 +61,8 @@ def test_every_token_is_packed_once_without_gaps(spark, file, options):
         assert piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     encode = Tokenizer.from_str(vocabulary.definition).encode
-    assert rebuilt == {n: [*encode(text or "", add_special_tokens=False).ids, 1] for n, text, _ in ROWS}
+    for doc_id, text, _ in ROWS:
+        assert rebuilt[doc_id] == [*encode(text or "", add_special_tokens=False).ids, 1]
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
 
 
@@ -86,7 +87,8 @@ def test_rounds_are_found_despite_rounding():
     rounds = DeficitRounds(np.array([10**13] * 3), np.array([0.1, 2048 / 3, 32 / 7]), 32)
     queues, tokens = np.arange(90_000) % 3, 10**12 + 32 * np.arange(90_000)
     found = rounds.round_of(queues, tokens)
-    assert np.all((rounds.served(queues, found) <= tokens) & (tokens < rounds.served(queues, found + 1)))
+    assert np.all(rounds.served(queues, found) <= tokens)
+    assert np.all(rounds.served(queues, found + 1) > tokens)
 
 
 def test_sequences_are_assembled_and_padded(spark):

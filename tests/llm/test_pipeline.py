@@ -15,7 +15,8 @@ PASSAGE, ITEM, OWN = prose(GENERATOR, 60), prose(GENERATOR, 25).rstrip(".,"), pr
 TEXTS = dict(enumerate(CLEAN))
 TEXTS |= {50 + number: prose(GENERATOR, 99).replace(" ", "### ") for number in range(10)}
 TEXTS |= {70: CLEAN[0], 71: edited(GENERATOR, CLEAN[1], 1), 72: None, 73: ""}
-TEXTS |= {80: f"{prose(GENERATOR, 99)}:{PASSAGE}", 81: f"{OWN};{PASSAGE}", 82: f"{OWN[::-1]} {ITEM}"}
+TEXTS |= {80: f"{prose(GENERATOR, 99)}:{PASSAGE}", 81: f"{OWN};{PASSAGE}"}
+TEXTS |= {82: f"{OWN[::-1]} {ITEM}"}
 ROWS = [(n, text, "en", f"site{n % 3}", text and len(text) or 0) for n, text in TEXTS.items()]
 ROWS += [ROWS[2], (None, prose(GENERATOR, 30_000), None, None, None)]
 
@@ -44,7 +45,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder, monkeypatch):
     pieces = corpus_pipeline.run(spark, folder)
     *filtered, _ = (results[name] for name, _ in corpus_pipeline.STAGES)
     assert all(result.dtypes == documents(spark, [], SCHEMA).dtypes for result in filtered)
-    good, distinct, trimmed, clean = ([tuple(row)[:5] for row in rows.collect()] for rows in filtered)
+    good, distinct, trimmed, clean = ([row[:5] for row in rows.collect()] for rows in filtered)
 
     def with_text(rows, doc_id, text):
         return [(doc_id, text, *row[2:4], len(text)) if row[0] == doc_id else row for row in rows]

@@ -47,7 +47,8 @@ def test_the_classifier_is_right_on_held_out_labels(spark, recorded):
 
 def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark):
     generator, rows, labels = random.Random(2), [], []
-    sites = [("good", "a", 1, 60), ("good", "b", 1, 60), ("good", "spam", 0, 30), ("tiny", "a", 0, 1)]
+    sites = [("good", "a", 1, 60), ("good", "b", 1, 60), ("good", "spam", 0, 30)]
+    sites += [("tiny", "a", 0, 1)]
     for host, path, quality, count in [*sites, ("bad", "a", 0, 45), ("bad", "b", 0, 45)]:
         for _ in range(count):
             text = prose(generator, 80)
@@ -55,7 +56,8 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark):
             rows.append((len(rows), text if quality else text.replace(" ", "$$$ "), host, path))
     # The same text is labelled both ways, so that the classifier cannot decide it.
     doubtful = "1 2 3 4 " * 20
-    places = [("good", "a"), ("good", "spam"), ("good", "new"), ("bad", "a"), ("tiny", "a"), (None, "a")]
+    places = [("good", "a"), ("good", "spam"), ("good", "new")]
+    places += [("bad", "a"), ("tiny", "a"), (None, "a")]
     for number, place in enumerate([*places, *[(None, None)] * 34]):
         rows.append((1000 + number, doubtful, *place))
         labels.append((1000 + number, number % 2))
@@ -91,7 +93,10 @@ def test_accuracies_are_recovered_without_labels():
     accuracies, coverage, good_share = (0.95, 0.8, 0.7, 0.55), 0.6, 0.7
 
     def chance(votes, truth: int) -> float:
-        odds = ({0: 1 - coverage, truth: coverage * a, -truth: coverage * (1 - a)} for a in accuracies)
+        odds = (
+            {0: 1 - coverage, truth: coverage * right, -truth: coverage * (1 - right)}
+            for right in accuracies
+        )
         return math.prod(own[vote] for own, vote in zip(odds, votes))
 
     patterns = [
@@ -99,7 +104,8 @@ def test_accuracies_are_recovered_without_labels():
         for votes in itertools.product((-1, 0, 1), repeat=4)
     ]
     model = LabelModel.fit(patterns, 4)
-    assert (model.good_share, *model.accuracies) == pytest.approx((good_share, *accuracies), abs=0.01)
+    assert model.good_share == pytest.approx(good_share, abs=0.01)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.01)
     assert model.log_odds((1, 0, -1, -1)) > 0
 
 

@@ -40,7 +40,7 @@ def test_words_match_brute_force(spark, length, sizes):
 
 
 def test_a_match_does_not_cross_documents(spark):
-    rows = [(1, "abcdef"), (2, "ghijkl"), (3, "abcdef"), (4, "ghijkl"), (5, "defghi"), (6, "jklabc")]
+    rows = list(enumerate(["abcdef", "ghijkl", "abcdef", "ghijkl", "defghi", "jklabc"], 1))
     result = remove_repeated_bytes(documents(spark, rows), 6)
     assert {row.doc_id for row in result.collect() if row.n_removed} == {3, 4}
 

@@ -38,9 +38,11 @@ def ref(call_id: str) -> dict:
 
 CHAIN = "".join(call(f"n{number}", x=ref(f"n{number + 1}")) for number in range(60)) + call("n60")
 IN_STRING = json.dumps({"id": "s", "name": "route", "arguments": '{"stops": 5}'})
+BACKWARDS = call("c", z=[ref("a"), ref('"b')]) + call('"b', y=ref("a")) + call("a")
+ALL_WRONG = {"stops": [{"city": "oslo"}, {}, 3], "seats": 0.5, "mode": "air", "y": 1}
 MESSAGES = [
     (1, 0, "user", f'Say "é" [twice]\n{call("not a call")}'),
-    (1, 1, "assistant", "On it. " + call("c", z=[ref("a"), ref('"b')]) + call('"b', y=ref("a")) + call("a")),
+    (1, 1, "assistant", f"On it. {BACKWARDS}"),
     (1, 2, "tool", result("c", {"z": 1.5, "a": {"y": None, "b": [2, 1]}})),
     (1, 3, "user", "Hurry"),
     (1, 4, "tool", result("a")),
@@ -55,7 +57,7 @@ MESSAGES = [
     (2, 5, "tool", "plain"),
     (3, 0, "assistant", call("ok", "route", stops=[{"city": "Oslo"}], seats=None, mode=True)),
     (3, 1, "assistant", call("r", "route", stops=ref("ok"), seats=2.0)),
-    (3, 2, "assistant", call("x", "route", stops=[{"city": "oslo"}, {}, 3], seats=0.5, mode="air", y=1)),
+    (3, 2, "assistant", call("x", "route", **ALL_WRONG)),
     (3, 3, "assistant", call("y", "route", seats="2") + f"<tool_call>{IN_STRING}</tool_call>"),
     (4, 0, "assistant", "word " * 200_000 + CHAIN),
     *[(None, None, None, None), (None, None, "assistant", call("a"))] * 2,

@@ -67,7 +67,8 @@ def test_pages_come_back(spark, tmp_path, options):
     ids = read_warc(spark, str(tmp_path), ["record_id", "refers_to", "target_uri"]).collect()
     (holder,) = (row.record_id for row in ids if row.target_uri == "http://b.example/")
     assert [row.refers_to for row in ids if row.refers_to] == [holder] * 2
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1") for f in tmp_path.glob("*.gz"))
+    for file in tmp_path.glob("*.gz"):
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1")
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):

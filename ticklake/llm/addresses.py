@@ -15,7 +15,8 @@ def host_of(url: Column) -> Column:
 def domain_of(host: Column) -> Column:
     """The registered domain: the last two labels, or three under one like ``co.uk``."""
     shared = host.rlike(r"\.(ac|co|com|edu|gob|gov|net|org)\.[a-z]{2}$")
-    return F.when(shared, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    two, three = (F.substring_index(host, ".", -labels) for labels in (2, 3))
+    return F.when(shared, three).otherwise(two)
 
 
 def suffix_of(host: Column) -> Column:

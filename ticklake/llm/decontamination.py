@@ -61,18 +61,20 @@ def decontaminate(
     cost = F.length("text") + F.length(F.coalesce("item_id", F.lit(""))) + _ITEM_OVERHEAD_BYTES
     parts = (items.agg(F.sum(cost)).first()[0] or 0) // benchmark_bytes + 1
 
-    nothing_yet = F.array().cast(SPANS).alias("hits"), F.array().cast("array<string>").alias("items")
+    nothing_yet = F.array().cast(SPANS).alias("hits"), F.array().cast(_ITEMS).alias("items")
     rows = id_and_text(docs, *nothing_yet, *carried(carry))
-    fields = f"doc_id long, n_words long, n_hit long, hits {SPANS}, items array<string>, text binary"
+    fields = f"doc_id long, n_words long, n_hit long, hits {SPANS}, items {_ITEMS}, text binary"
+    schema = with_carried(fields, rows.schema)
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         sent = docs.sparkSession.sparkContext.broadcast(chosen.toArrow())
         last = part == parts - 1
-        rows = rows.mapInArrow(_scanner(sent, length, shard_bytes, last), with_carried(fields, rows.schema))
+        rows = rows.mapInArrow(_scanner(sent, length, shard_bytes, last), schema)
         if not last:
             rows = store(rows, "decontaminated")
             sent.destroy()
-    finished = {"items": F.array_sort(F.array_distinct("items")), "text": F.col("text").cast("string")}
+    listed = F.array_sort(F.array_distinct("items"))
+    finished = {"items": listed, "text": F.col("text").cast("string")}
     return rows.withColumns(finished).withColumnRenamed("text", "kept")
 
 

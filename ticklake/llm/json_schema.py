@@ -61,7 +61,8 @@ def _own_checks(value: Column, text: Column, schema: Mapping) -> dict[str, Colum
     count = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
 
     def is_of(name: str) -> Column:
-        return F.coalesce(number % 1 == 0, F.lit(False)) if name == "integer" else text.rlike(_TYPES[name])
+        looks_right = text.rlike(_TYPES[name])
+        return looks_right & (number % 1 == 0) if name == "integer" else looks_right
 
     def none_of(choices: list) -> Column:
         return ~text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in choices))
@@ -81,7 +82,7 @@ def _own_checks(value: Column, text: Column, schema: Mapping) -> dict[str, Colum
         "minItems": lambda least: count < least,
         "maxItems": lambda most: count > most,
     }
-    return {keyword: check(schema[keyword]) for keyword, check in checks.items() if keyword in schema}
+    return {word: check(schema[word]) for word, check in checks.items() if word in schema}
 
 
 def _in_items(value: Column, schema: Mapping, path: Column, exempt: Callable) -> Column:
@@ -105,7 +106,8 @@ def _in_fields(fields: Column, schema: Mapping, path: Column, exempt: Callable)
         F.array(_report(~F.map_contains_key(fields, name), below(F.lit(name)), "required"))
         for name in schema.get("required", [])
     ]
-    found += [violations(fields[name], own, below(F.lit(name)), exempt) for name, own in known.items()]
+    for name, own in known.items():
+        found.append(violations(fields[name], own, below(F.lit(name)), exempt))
     if others is not True:
         extra = F.filter(F.map_keys(fields), lambda name: ~name.isin(*known))
         found.append(F.flatten(F.transform(extra, check_extra)))

@@ -33,7 +33,7 @@ class DiskQueue:
             order = np.argsort(narrow, kind="stable")
             priorities, rows = priorities[order], rows.take(order)
         firsts, sizes = runs(priorities)
-        for priority, first, size in zip(*(a.tolist() for a in (priorities[firsts], firsts, sizes))):
+        for priority, first, size in np.column_stack([priorities[firsts], firsts, sizes]).tolist():
             self._in_memory[priority].append(rows.slice(first, size))
             self.sizes[priority] += size
         self._pushed_bytes += rows.get_total_buffer_size()
@@ -41,7 +41,7 @@ class DiskQueue:
             self._spill()
 
     def pop(self, priority: int, batch_rows: int) -> Iterator[pa.RecordBatch]:
-        """Take out all rows that have ``priority`` now, to be read about ``batch_rows`` at a time."""
+        """Take out the rows that have ``priority`` now, to read about ``batch_rows`` at a time."""
         del self.sizes[priority]
         pieces = deque([*self._on_disk.pop(priority, []), *self._in_memory.pop(priority, [])])
         return self._read(pieces, batch_rows)

@@ -172,7 +172,8 @@ class MatchIndex(FMIndex):
         common = self._common[1:-1]
         while history:
             ranks = history.pop()
-            common[ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]] += 1 << len(history)
+            alike = ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]
+            common[alike] += 1 << len(history)
         before = len(text) - _next_lesser(self._common[::-1])[::-1]
         self._enclosing = np.stack([before, _next_lesser(self._common)])
         self._ages = RangeMinima(self._age_at[suffixes])

@@ -42,7 +42,9 @@ _BATCH_BYTES = 1 << 20
 _MOST_LANGUAGES = 256
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _LETTERS_ONLY = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS)).lower()
-_MARKUP = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+_MARKUP = (
+    r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+)
 _DECLARATIONS = [
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
@@ -80,7 +82,10 @@ class LanguageModel:
         """Each text's number of trigrams, and a row of its log-likelihood under each language."""
         buckets, offsets = _trigrams(texts)
         counts = np.diff(offsets)
-        sums = [np.add.reduceat(np.append(row[buckets], 0), offsets[:-1]) for row in self.log_probabilities]
+        sums = [
+            np.add.reduceat(np.append(of_language[buckets], 0), offsets[:-1])
+            for of_language in self.log_probabilities
+        ]
         # Trigrams overlap, so each byte has been counted three times.
         return counts, np.column_stack(sums) * (counts > 0)[:, None] / _GRAM_BYTES
 
@@ -121,13 +126,15 @@ def identify_languages(
 
     native = [F.col("suffix").isin(COUNTRY_SUFFIXES.get(name, [])) for name in model.languages]
     boost = country_share / (1 - country_share)
-    tilted = (F.when(own, boost).otherwise(0) + share for own, share in zip(native, votes / votes.sum()))
+    shares = votes / votes.sum()
+    tilted = (F.when(own, boost).otherwise(0) + share for own, share in zip(native, shares))
     evidence = evidence.withColumn("prior", _normalized(F.array(*tilted)))
     for level in ("suffix", "domain", "host"):
         evidence = store(_refine_prior(evidence, level, size, strength), "language-priors")
 
     def log_posterior(text: Column, number: Column) -> Column:
-        told = F.when(declared == number + 1, honesty).otherwise((1.001 - honesty) / max(size - 1, 1))
+        mistaken = (1.001 - honesty) / max(size - 1, 1)
+        told = F.when(declared == number + 1, honesty).otherwise(mistaken)
         return text + F.log(F.get("prior", number)) + F.when(declared > 0, F.log(told)).otherwise(0)
 
     posterior = _softmax(F.transform("likelihoods", log_posterior))
@@ -146,7 +153,8 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """All that a page says about itself. Its ``votes`` are its text's shares of the languages."""
     shared = pages.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
     html = F.make_valid_utf8("html")
-    declared = F.coalesce(*(F.nullif(F.regexp_extract(html, p, 1), F.lit("")) for p in _DECLARATIONS))
+    stated = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
+    declared = F.coalesce(*stated)
     visible = pages.select(
         F.col("page_id").cast("long"),
         host_of(F.make_valid_utf8("url")).alias("host"),
@@ -161,7 +169,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
             rows = rows.drop_columns("text").append_column("has_text", pa.array(counts > 0))
             yield from rows.append_column("likelihoods", likelihoods).to_batches()
 
-    fields = "page_id long, host string, declared string, has_text boolean, likelihoods array<double>"
+    fields = f"{visible.drop('text').schema.toDDL()}, has_text boolean, likelihoods array<double>"
     votes = F.transform(_softmax(F.col("likelihoods")), lambda p: p * F.col("has_text").cast("int"))
     host = F.col("host")
     return visible.mapInArrow(score, fields).withColumns(
@@ -177,10 +185,11 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 def _refine_prior(pages: DataFrame, level: str, size: int, strength: float) -> DataFrame:
     """Update each page's ``prior`` with the votes of the other pages of its group."""
     totals = {f"total{number}": F.col("votes")[number] for number in range(size)}
-    others = F.zip_with(F.array(*totals), "votes", lambda total, own: F.greatest(total - own, F.lit(0)))
+    others = F.zip_with(F.array(*totals), "votes", lambda total, own: F.abs(total - own))
     updated = _normalized(F.zip_with(others, "prior", lambda seen, prior: seen + strength * prior))
     prior = F.when(F.isnotnull(level), updated).otherwise(F.col("prior"))
-    return with_group_totals(pages, [level], F.col("row"), totals).withColumn("prior", prior).drop(*totals)
+    grouped = with_group_totals(pages, [level], F.col("row"), totals)
+    return grouped.withColumn("prior", prior).drop(*totals)
 
 
 def _trigrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

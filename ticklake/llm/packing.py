@@ -91,7 +91,8 @@ def pack_mixture(
 def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its padded ``ids``, its ``n_tokens`` and its ``pieces`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    filled = F.sum("length").alias("n_tokens")
+    sequences = pieces.groupBy("sequence_id").agg(filled, parts.alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return sequences.select(
         "sequence_id",
@@ -131,7 +132,7 @@ class DeficitRounds:
 
 
 def _largest_sources(tokens: DataFrame, count: int) -> list[str]:
-    sizes = tokens.where(F.isnotnull("source")).groupBy("source").agg(F.sum("doc_tokens").alias("n"))
+    sizes = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("n")).dropna()
     return sorted(row.source for row in sizes.orderBy(F.desc("n"), "source").take(count))
 
 
@@ -155,7 +156,8 @@ def _with_queue_position(tokens: DataFrame, stripes: Column) -> DataFrame:
     sizes = tokens.groupBy("queue", "stripe").agg(F.sum("doc_tokens").alias("size"))
     stripe_start = F.sum("size").over(ahead.partitionBy("queue").orderBy("stripe")) - F.col("size")
     starts = sizes.select("queue", "stripe", stripe_start.alias("stripe_start"))
-    within = F.sum("doc_tokens").over(ahead.partitionBy("queue", "stripe").orderBy("draw", "source", "ids"))
+    in_stripe = ahead.partitionBy("queue", "stripe").orderBy("draw", "source", "ids")
+    within = F.sum("doc_tokens").over(in_stripe)
     position = F.col("stripe_start") + within - F.col("doc_tokens")
     return tokens.join(starts, ["queue", "stripe"]).withColumn("position", position)
 

@@ -63,7 +63,8 @@ def classify_quality(
     site = host.cast("string").alias("host"), path.cast("string").alias("path")
     rows = id_and_text(docs, *site, *carried(carry))
     fields = rows.drop("text").schema.add("features", ArrayType(DoubleType()))
-    described = rows.mapInArrow(_describe, fields).withColumn("row", F.monotonically_increasing_id())
+    described = rows.mapInArrow(_describe, fields)
+    described = described.withColumn("row", F.monotonically_increasing_id())
     described = store(described, "quality-features")
 
     bias, *weights = _fit(described, labels, training_rows)
@@ -148,14 +149,16 @@ def _estimate_priors(scored: DataFrame) -> tuple[float, float, float]:
     """
     value = F.col("text_quality")
     paths = scored.where(value.isNotNull()).groupBy("host", "path")
-    paths = paths.agg(F.count("*").cast("double").alias("n"), F.sum(value).alias("s"), F.sum(value**2).alias("q"))
+    # Per group: the number n of values, their sum s, and the sum q of their squares.
+    paths = paths.agg(*(F.sum(value**power).alias(name) for power, name in enumerate("nsq")))
     hosts = paths.groupBy("host").agg(
         *(F.sum(name).alias(name) for name in "nsq"),
         F.count("*").alias("paths"),
         F.expr("sum(s * s / n)").alias("path_squares"),
         F.expr("sum(n * n)").alias("path_pairs"),
     )
-    sums = ["n", "s", "q", "1", "paths", "s * s / n", "path_squares", "n * n", "path_pairs", "path_pairs / n"]
+    sums = ["n", "s", "q", "1", "paths", "s * s / n", "path_squares"]
+    sums += ["n * n", "path_pairs", "path_pairs / n"]
     totals = hosts.agg(*(F.expr(f"sum({term})") for term in sums)).first()
     if not totals[0]:
         return 0.5, _STRENGTH_RANGE[1], _STRENGTH_RANGE[1]
@@ -178,7 +181,9 @@ def _estimate_priors(scored: DataFrame) -> tuple[float, float, float]:
     return mean, strength(spread, of_hosts), strength(spread - of_hosts, of_paths)
 
 
-def _with_posterior(scored: DataFrame, keys: list[str], parent: Column, strength: float) -> DataFrame:
+def _with_posterior(
+    scored: DataFrame, keys: list[str], parent: Column, strength: float
+) -> DataFrame:
     """Add the quality of each document's group, as its other documents show it."""
     counts, value = F.isnotnull("text_quality").cast("long"), F.coalesce("text_quality", F.lit(0.0))
     grouped = with_group_totals(scored, keys, F.col("row"), {"members": counts, "total": value})

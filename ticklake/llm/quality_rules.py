@@ -36,7 +36,9 @@ RULES = {
     "non_letters": Rule("n_non_letters > 0.12 * word_chars"),
     "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines"),
     "repeated_words": Rule("n_repeat_words > 0.3 * n_words"),
-    "function_words": Rule("n_function_words < 0.02 * n_words", "n_function_words > 0.06 * n_words"),
+    "function_words": Rule(
+        "n_function_words < 0.02 * n_words", "n_function_words > 0.06 * n_words"
+    ),
     "sentences": Rule("n_sentences < 0.005 * n_words", "n_sentences > 0.02 * n_words"),
 }
 
@@ -78,7 +80,8 @@ class LabelModel:
                     right[rule] += count * abs(vote) * (belief if vote > 0 else 1 - belief)
             accuracies = tuple(min(max(r / c, 0.5), 0.999) for r, c in zip(right, cast))
             before, model = model, cls(good / (10 + sum(n for _, n in patterns)), accuracies)
-            if math.dist((before.good_share, *before.accuracies), (model.good_share, *accuracies)) < 1e-8:
+            moved = abs(before.good_share - model.good_share)
+            if moved + math.dist(before.accuracies, accuracies) < 1e-8:
                 break
         return model
 
@@ -128,7 +131,8 @@ def text_statistics(
         "n_function_words": F.size(F.filter("words", lambda word: word.isin(*function_words))),
         "n_sentences": F.col("n_sentences"),
     }
-    return parts.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()), *extra)
+    columns = (count.cast("long").alias(name) for name, count in counts.items())
+    return parts.select("doc_id", *columns, *extra)
 
 
 def judge_by_rules(

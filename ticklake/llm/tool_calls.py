@@ -60,9 +60,10 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> Data
     links = store(first_calls.join(first_results.hint("shuffle_hash"), "link", "left"), "links")
 
     # Each mention of an id is looked up once: as a call, as a reference, or as a result.
+    references = calls.withColumn("needed", F.explode("needs"))
     mentions = [
         calls.where(F.isnotnull("id")).select("conv_id", "at", "step", "id", link("id")),
-        calls.withColumn("needed", F.explode("needs")).select("conv_id", "at", "id", link("needed")),
+        references.select("conv_id", "at", "id", link("needed")),
     ]
     mentions = mentions[0].unionByName(mentions[1], True).unionByName(results, True)
     is_result, is_call, at = F.isnull("id"), F.isnotnull("step"), F.col("at")
@@ -87,7 +88,8 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> Data
     anchor, step = F.coalesce("called.at", "at"), F.coalesce(F.col("called.step") + 1, F.lit(0))
     place = F.struct(anchor["turn"].alias("turn"), anchor["tie"].alias("tie"), step.alias("step"))
     problems = F.array_sort(F.array_union("problems", F.coalesce("link_problems", F.array())))
-    return noted.select("conv_id", "turn", "role", place.alias("place"), "json", problems.alias("problems"))
+    result = noted.withColumns({"place": place, "problems": problems})
+    return result.select("conv_id", "turn", "role", "place", "json", "problems")
 
 
 def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -132,9 +134,9 @@ def _parse_call(written: Column, tools: Mapping[str, Mapping]) -> Column:
         return F.struct(*named, arguments.alias("arguments"))
 
     def described(call: Column) -> Column:
-        arguments = F.to_json(call["arguments"])
+        arguments, root = F.to_json(call["arguments"]), F.lit("$")
         broken = (
-            F.when(call["name"] == name, violations(call["arguments"], schema, F.lit("$"), _is_reference))
+            F.when(call["name"] == name, violations(call["arguments"], schema, root, _is_reference))
             for name, schema in tools.items()
         )
         problems = F.coalesce(*broken, F.lit(["unknown_tool"]))
@@ -161,9 +163,11 @@ def _in_order(calls: Column) -> Column:
                 return F.arrays_overlap(call["needs"], waiting_ids)
 
             ready = F.filter(state["waiting"], lambda call: ~blocked(call))
-            return _state(F.concat(state["done"], ready), F.filter(state["waiting"], blocked), F.size(ready) > 0)
+            waiting = F.filter(state["waiting"], blocked)
+            return _state(F.concat(state["done"], ready), waiting, F.size(ready) > 0)
 
-        return F.when(state["moving"], let(F.array_compact(state["waiting"]["id"]), split)).otherwise(state)
+        advanced = let(F.array_compact(state["waiting"]["id"]), split)
+        return F.when(state["moving"], advanced).otherwise(state)
 
     def stuck(call: Column) -> Column:
         cycle = F.concat(call["id"], F.lit(": cycle"))

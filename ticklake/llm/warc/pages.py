@@ -87,9 +87,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _record_id(page_id: str) -> Column:
-    """A name-based UUID of a page and its payload, which a revisit can work out for its response."""
+    """A name-based UUID of a page and its payload, so a revisit can work out its response's."""
     name = F.md5(F.concat_ws(":", F.col(page_id).cast("string"), F.hex("content")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _text_map(entries: dict[str, Column]) -> Column:

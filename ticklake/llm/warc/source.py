@@ -134,7 +134,8 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[datasource.InputPartition]:
         archives = [file for file in _archives(self.path) if self._passes({"file": file.path})]
-        target = min(self.partition_bytes, sum(file.size for file in archives) / self.min_partitions)
+        stored = sum(file.size for file in archives)
+        target = min(self.partition_bytes, stored / self.min_partitions)
         groups, filled = [[]], 0
         for file in sorted(archives, key=lambda file: (-file.size, file.path)):
             if filled and filled + file.size > target:
@@ -161,14 +162,15 @@ class WarcReader(datasource.DataSourceReader):
         def described(offset: int, headers: records.Headers) -> dict:
             row = {column: headers.get(name.lower()) for column, name in HEADER_NAMES.items()}
             size = int(headers["content-length"])
-            return row | {"file": path, "offset": offset, "content_length": size, "headers": headers}
+            return dict(row, file=path, offset=offset, content_length=size, headers=headers)
 
         def needs_block(offset: int, headers: records.Headers) -> bool:
             return uses_block and self._passes(described(offset, headers))
 
         with open_storage(self.path)[0].open_input_file(path) as file:
             try:
-                for offset, headers, block in records.scan(io.BufferedReader(file, 1 << 20), needs_block):
+                source = io.BufferedReader(file, 1 << 20)
+                for offset, headers, block in records.scan(source, needs_block):
                     row = described(offset, headers)
                     if self._passes(row) and (block is None or self._add_block(row, block)):
                         yield row
@@ -207,7 +209,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         files, folder = open_storage(self.path)
-        parts = (batch.slice(first, 256) for batch in iterator for first in range(0, len(batch), 256))
+        parts = (batch[at : at + 256] for batch in iterator for at in range(0, len(batch), 256))
         encoded = (self._encode(row) for part in parts for row in part.to_pylist())
         names = []
         for first in encoded:
