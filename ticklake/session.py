@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding of timestamps has no statistics, so filters could skip no data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ticks compress well and are costly to parse, so even small parts of a file deserve a task.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of each column expression makes planning several times slower.
