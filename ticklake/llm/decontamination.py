@@ -29,6 +29,7 @@ from ticklake.llm.kernels.words import NOT_ALPHANUMERIC, Words
 
 # What an item costs beyond its text, so that a flood of tiny items is bounded too.
 _ITEM_OVERHEAD_BYTES = 16
+_ITEMS = "array<string>"
 
 
 def decontaminate(
