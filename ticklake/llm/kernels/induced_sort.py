@@ -30,6 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from ticklake.llm.kernels.arrays import (
     Ordering,
     RangeMinima,
+    binary_array,
     list_array,
     offsets_of,
     owners_of,
@@ -48,7 +49,7 @@ class SortSpace:
 
     folder: str
     queue_bytes: int = 32 << 20
-    batch: int = 1 << 15
+    batch: int = 1 << 16
 
     def queue(self) -> DiskQueue:
         """A new, empty queue."""
@@ -65,7 +66,8 @@ def sorted_suffixes(
     """
     if not len(text):
         return
-    slices = [slice(max(0, end - space.batch), end) for end in range(len(text), 0, -space.batch)]
+    stride = 4 * space.batch
+    slices = [slice(max(0, end - stride), end) for end in range(len(text), 0, -stride)]
     counts = sum(np.bincount(text[part], minlength=256) for part in slices)
     sampled_ranks = np.arange(space.batch, len(text), space.batch)
     pivots = np.unique(np.searchsorted(offsets_of(counts), sampled_ranks, "right"))
@@ -81,36 +83,35 @@ def _sort(
 
     Between two ``pivots`` lie the first symbols of at most one batch of suffixes.
     """
-    seeds, count = space.queue(), 0
-    naming = _Sweep(pivots, 0, space)
+    seeds, naming = space.queue(), _Naming(pivots, space)
     for found in _find_seeds(backwards, limit):
-        numbers = count + np.arange(len(found))
-        count += len(found)
-        seeds.push(numbers // space.batch, found)
-        # Extending adds to the length, so each stretch ends up with the number of the next seed.
-        label = numbers + 2 - found["symbols"].value_lengths().to_numpy()
-        naming.add_seeds(_seed_tuples(found, label, np.zeros_like(label)))
+        seeds.push((naming.count + np.arange(len(found))) // space.batch, found)
+        naming.add(found)
 
     by_rank = space.queue()
-    for found, ranks in zip(seeds.drain(), _rank_seeds(naming, count, space), strict=True):
+    for found, ranks in zip(seeds.drain(), naming.seed_ranks(), strict=True):
         by_rank.push(ranks // space.batch, found.append_column("rank", pa.array(ranks)))
 
-    final, previous = _Sweep(pivots, limit, space), np.zeros((1, limit), np.int16)
+    final = _Sweep(pivots, limit, space)
+    last_head, last_length = np.zeros((1, limit), np.uint8), 0
     for found in by_rank.drain():
-        found = found.take(np.argsort(found["rank"].to_numpy()))
-        prefixes = {}
+        order = np.empty(len(found), np.int64)
+        order[found["rank"].to_numpy() % space.batch] = np.arange(len(found))
+        found, prefixes = found.take(order), {}
         if limit:
-            heads = found["head"].flatten().to_numpy().reshape(-1, limit)
-            prefixes["common"] = _leading(heads == np.concatenate([previous, heads[:-1]]))
-            prefixes["run"] = _leading(heads == heads[:, :1])
-            previous = heads[-1:]
+            heads = np.frombuffer(found["head"].buffers()[1], np.uint8, len(found) * limit)
+            heads, lengths = heads.reshape(-1, limit), found["length"].to_numpy()
+            shorter = np.minimum(lengths, np.append(last_length, lengths[:-1]))
+            prefixes["common"] = _leading(heads == np.concatenate([last_head, heads[:-1]]), shorter)
+            prefixes["run"] = _leading(heads == heads[:, :1], lengths)
+            last_head, last_length = heads[-1:], lengths[-1]
         final.add_seeds(_seed_tuples(found, found["length"], found["rank"], **prefixes))
     return final.turn(keep_all=True).run()
 
 
 def _find_seeds(backwards: Iterable[np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
-    """The seeds from the empty suffix on, each with its first ``limit`` symbols as ``head``."""
-    pending, behind, origin = np.zeros(1, np.int16), np.zeros(limit, np.int16), 0
+    """The seeds from the empty suffix on, each with its first ``limit`` bytes as ``head``."""
+    pending, behind, origin = np.zeros(1, np.int16), np.zeros(limit, np.uint8), 0
     for chunk in chain(backwards, [pending[:0]]):
         text = np.concatenate([pending, chunk])
         small = np.append(True, text[1:] < text[:-1])[run_starts(text)]
@@ -123,44 +124,82 @@ def _find_seeds(backwards: Iterable[np.ndarray], limit: int) -> Iterator[pa.Reco
             "symbols": _stretches(text, cuts[:-1], np.diff(cuts) + 1),
         }
         if limit:
-            known = np.concatenate([behind, text])
+            known = np.concatenate([behind, (text - 1).astype(np.uint8)])
             heads = sliding_window_view(known[::-1].copy(), limit)[len(text) - 1 - cuts[:-1]]
-            columns["head"] = pa.FixedSizeListArray.from_arrays(heads.ravel(), limit)
+            buffers = [None, pa.py_buffer(heads.ravel())]
+            columns["head"] = pa.Array.from_buffers(pa.binary(limit), len(heads), buffers)
             behind = known[cuts[-1] : cuts[-1] + limit]
         if len(cuts) > 1:
             yield pa.record_batch(columns)
         pending, origin = text[cuts[-1] :], origin + cuts[-1]
 
 
-def _rank_seeds(naming: "_Sweep", count: int, space: SortSpace) -> Iterator[np.ndarray]:
-    """The rank of each of the ``count`` seeds among them, in the order they were found."""
-    names, pivots = _Numbered(space), [np.zeros(0, np.int64)]
-    done, distinct, last_rank, last_name = 0, 0, -1, 0
-    for batch in naming.turn(keep_all=False).run():
-        whole = np.flatnonzero(~batch.seed & (batch.steps == 0) & (batch.length < count))
-        if not len(whole):
-            continue
-        ranks = batch.rank[whole]
-        name = np.where(ranks == last_rank, last_name, count - 1 - done - run_starts(ranks))
-        names.put(batch.length[whole], name)
-        pivots.append(name[(-1 - done) % space.batch :: space.batch].copy())
-        distinct += np.count_nonzero(np.diff(name, prepend=last_name))
-        done, last_rank, last_name = done + len(whole), ranks[-1], name[-1]
-    if distinct == done:
-        return names.in_order()
-
-    # Name 0 belongs to the empty suffix, which every level adds by itself.
-    dtype = np.min_scalar_type(-count)
-    shorter = (name[name > 0].astype(dtype) for name in names.in_order() if name.any())
-    ranked, remaining = _Numbered(space), count - 1
-    for batch in _sort(shorter, np.unique(np.concatenate(pivots)), 0, space):
-        ranked.put(batch.length, remaining - np.arange(len(batch.length)))
-        remaining -= len(batch.length)
-    return ranked.in_order()
+class _Naming:
+    """Ranks seeds. The stretch that is carried by one seed is what the next seed begins with."""
+
+    def __init__(self, pivots: np.ndarray, space: SortSpace):
+        self.count = 0
+        self._space, self._sweep = space, _Sweep(pivots, 0, space)
+        self._pending, self._kinds = space.queue(), space.queue()
+
+    def add(self, found: pa.RecordBatch) -> None:
+        """Take the next seeds."""
+        following = self.count + 1 + np.arange(len(found))
+        self._pending.push(following // self._space.batch, found.select(["steps", "symbols"]))
+        self.count += len(found)
+
+    def seed_ranks(self) -> Iterator[np.ndarray]:
+        """The rank of each seed among the seeds, a batch at a time in the order they came."""
+        self._queue_distinct_stretches()
+        size, names, pivots = self._space.batch, _Numbered(self._space), [np.zeros(0, np.int64)]
+        done, distinct, last_rank, last_name = 0, 0, -1, 0
+        for batch in self._sweep.turn(keep_all=False).run():
+            whole = np.flatnonzero(~batch.seed & (batch.steps == 0))
+            if not len(whole):
+                continue
+            ranks, (kinds, others) = batch.rank[whole], np.divmod(batch.length[whole], size)
+            before = done + offsets_of(others + 1)
+            name = self.count - 1 - before[run_starts(ranks)]
+            name[ranks == last_rank] = last_name
+            names.put(kinds, name)
+            pivots.append(name[np.diff(before // size) > 0])
+            distinct += np.count_nonzero(np.diff(name, prepend=last_name))
+            done, last_rank, last_name = before[-1], ranks[-1], name[-1]
+        batches = zip(names.in_order(), self._kinds.drain(), strict=True)
+        named = (of_kind[rows["kind"].to_numpy()] for of_kind, rows in batches)
+        if distinct == done:
+            return named
+
+        # Name 0 belongs to the empty suffix, which every level adds by itself.
+        dtype = np.min_scalar_type(-self.count)
+        shorter = (name[name > 0].astype(dtype) for name in named if name.any())
+        ranked, remaining = _Numbered(self._space), self.count - 1
+        for batch in _sort(shorter, np.unique(np.concatenate(pivots)), 0, self._space):
+            ranked.put(batch.length, remaining - np.arange(len(batch.length)))
+            remaining -= len(batch.length)
+        return ranked.in_order()
+
+    def _queue_distinct_stretches(self) -> None:
+        """Equal stretches get equal names, so one of them is sorted for all those of its batch."""
+        size = self._space.batch
+        for number, found in enumerate(self._pending.drain()):
+            # The first seed is the empty suffix, a kind of its own. The last stretch leads to none.
+            skipped = int(number == 0)
+            found = found.slice(0, self.count - number * size - skipped)
+            sizes = found["symbols"].value_lengths().to_numpy()
+            stretches = binary_array(found["symbols"].flatten().to_numpy(), sizes)
+            kinds = stretches.dictionary_encode().indices.to_numpy()
+            firsts = np.flatnonzero(run_heads(np.maximum.accumulate(kinds)))
+            # The label holds the kind and its further copies. Extending adds the last of it.
+            label = (number * size + skipped + np.arange(len(firsts))) * size + np.bincount(kinds)
+            chosen = _seed_tuples(found.take(firsts), label - sizes[firsts], np.zeros_like(label))
+            self._sweep.add_seeds(chosen)
+            kinds = np.pad(kinds + skipped, (skipped, 0))
+            self._kinds.push(np.full(len(kinds), number), pa.record_batch({"kind": kinds}))
 
 
 class _Numbered:
-    """A value for each seed, put in any order and read by seed number. Seed 0 has the value 0."""
+    """Values that are put in any order and read by number, a batch at a time. Number 0 has 0."""
 
     def __init__(self, space: SortSpace):
         self._queue, self._batch = space.queue(), space.batch
@@ -191,7 +230,9 @@ class _Sweep:
 
     def add_seeds(self, tuples: pa.RecordBatch) -> None:
         """Queue suffixes whose order is known. Within a symbol they follow the induced ones."""
-        self._push(self._seeds, tuples)
+        symbols = tuples["symbols"]
+        firsts = symbols.values.to_numpy()[symbols.offsets.to_numpy()[:-1]]
+        self._seeds.push(self._priorities(firsts), tuples)
 
     def run(self) -> Iterator[SimpleNamespace]:
         """The seeds and all suffixes induced from them, in ascending batches."""
@@ -239,10 +280,9 @@ class _Sweep:
             opposite.add_seeds(tuples)
         return opposite
 
-    def _push(self, queue: DiskQueue, tuples: pa.RecordBatch) -> None:
-        symbols = tuples["symbols"]
-        firsts = symbols.values.to_numpy()[symbols.offsets.to_numpy()[:-1]]
-        queue.push(np.searchsorted(self._bounds, firsts, "right"), tuples)
+    def _priorities(self, symbols: np.ndarray) -> np.ndarray:
+        narrowest = np.min_scalar_type(-len(self._bounds))
+        return np.searchsorted(self._bounds, symbols, "right").astype(narrowest)
 
     def _settle(
         self, tuples: pa.RecordBatch, induced: int, bound: int, depth: int
@@ -289,6 +329,10 @@ class _Sweep:
 
         stays = moved + 1 < sizes[origin]
         leaving = np.flatnonzero((batch.steps > 0) & ~stays)
+        # Sorted before their tuples are built, so that the queue need not move those again.
+        priorities = self._priorities(text[batch.at[leaving] + 1])
+        by_priority = np.argsort(priorities, kind="stable")
+        leaving = leaving[by_priority]
         onward = batch.at[leaving] + 1
         columns = {
             "length": batch.length[leaving] + 1,
@@ -304,7 +348,7 @@ class _Sweep:
             extension = np.where(stays, np.roll(ordering.ranks, -1)[order], -1)
             columns["common"] = self._induce_common(batch, extension)[leaving]
             columns["run"] = batch.run[leaving] * (text[onward] == text[onward - 1]) + 1
-        self._push(self._induced, pa.record_batch(columns))
+        self._induced.push(priorities[by_priority], pa.record_batch(columns))
         return batch
 
     def _induce_common(self, batch: SimpleNamespace, extension: np.ndarray) -> np.ndarray:
@@ -326,7 +370,7 @@ class _Sweep:
         places, added = places[order], added[order]
         heads = run_heads(added)
         begins = np.where(heads, 0, np.roll(places, 1) + 1)
-        ceiling = np.minimum(np.where(heads, self._least_since[added], self._limit), self._limit - 1)
+        ceiling = np.where(heads, self._least_since[added], self._limit).clip(max=self._limit - 1)
 
         inner = np.flatnonzero(extension[places] >= 0)
         while True:
@@ -354,7 +398,8 @@ def _stretches(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Li
     return list_array(text[ranges(starts, sizes)], sizes)
 
 
-def _leading(flags: np.ndarray) -> np.ndarray:
-    """How many true values each row begins with."""
+def _leading(flags: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many true values each row begins with, up to its own ``most``."""
     first_false = flags.argmin(axis=1)
-    return np.where(flags[:, 0] & (first_false == 0), flags.shape[1], first_false).astype(np.int16)
+    count = np.where(flags[:, 0] & (first_false == 0), flags.shape[1], first_false)
+    return np.minimum(count, most).astype(np.int16)

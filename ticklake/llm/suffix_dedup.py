@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 
 from ticklake.llm.blocks import BLOCK_BYTES, Blocks
 from ticklake.llm.frames import CARRIED, carried, id_and_text, with_carried
-from ticklake.llm.kernels.arrays import SPANS, Spans, binary_array, flat_bytes, ranges
+from ticklake.llm.kernels.arrays import (
+    SPANS,
+    Spans,
+    binary_array,
+    eight_bytes,
+    flat_bytes,
+    mix,
+    ranges,
+    run_heads,
+)
 from ticklake.llm.kernels.induced_sort import SortSpace, sorted_suffixes
 from ticklake.llm.repeats import RepeatSearch, Units, distinct_passages, gram_for
 from ticklake.workspace import new_folder
@@ -77,14 +86,46 @@ def _byte_units(texts: pa.ChunkedArray) -> Units:
 def _repeated_windows(
     texts: pa.ChunkedArray, doc_ids: np.ndarray, length: int, space: SortSpace
 ) -> np.ndarray:
-    """For each byte, whether the ``length`` bytes from it also start in a text of a smaller id."""
+    """For each byte, whether the ``length`` bytes from it also start in a text of a smaller id.
+
+    The texts are first trimmed of windows whose hash occurs only once. Many then become equal.
+    """
+    units = _byte_units(texts)
+    starts = np.flatnonzero(units.window_starts(length))
+    place_bits = len(units.data).bit_length()
+    hashes = _window_hashes(units.data, length)[starts]
+    keys = np.sort(hashes >> place_bits << place_bits | starts.view(np.uint64))
+    heads = run_heads(keys >> place_bits)
+    marked = np.zeros(len(units.data), bool)
+    marked[(keys & (1 << place_bits) - 1).view(np.int64)] = ~(heads & np.roll(heads, -1))
+    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+    if len(edges):
+        trimmed = pa.chunked_array([units.excerpts(edges[::2], edges[1::2] + length - 1)])
+        marked[marked] = _judge_windows(trimmed, doc_ids[units.owners(edges[::2])], length, space)
+    return marked
+
+
+def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place, whose high bits depend on all of them."""
+    covered = min(length, 8)
+    hashes = mix(eight_bytes(data) << 8 * (8 - covered))
+    while covered < length:
+        step = min(covered, length - covered)
+        factor = pow(0x9E3779B97F4A7C15, step, 1 << 64)
+        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
+    return hashes
+
+
+def _judge_windows(
+    texts: pa.ChunkedArray, doc_ids: np.ndarray, length: int, space: SortSpace
+) -> np.ndarray:
+    """For each window of each text, whether the suffix array has it in a text of a smaller id."""
     passages, least_ids, numbers = distinct_passages(texts, doc_ids)
     units = _byte_units(passages)
     sizes = np.diff(units.offsets)
     first_holder = np.repeat(least_ids, sizes)
     # A suffix that runs into the next passage within a window's length holds nothing.
-    crossing = ~units.window_starts(length)
-    first_holder[crossing] = _NO_ID
+    first_holder[~units.window_starts(length)] = _NO_ID
 
     # Suffixes that begin alike are neighbours. A batch's last group may go on in the next batch.
     open_group, open_least = [], _NO_ID
@@ -99,10 +140,9 @@ def _repeated_windows(
             first_holder[suffixes[heads[0] :]] = np.repeat(least, members)
             open_group, open_least = [suffixes[heads[-1] :]], least[-1]
     first_holder[np.concatenate(open_group)] = open_least
-    first_holder[crossing] = _NO_ID
 
-    places = ranges(units.offsets[numbers], sizes[numbers])
-    return first_holder[places] < np.repeat(doc_ids, sizes[numbers])
+    windows = sizes[numbers] - length + 1
+    return first_holder[ranges(units.offsets[numbers], windows)] < np.repeat(doc_ids, windows)
 
 
 def _to_character_edge(
