@@ -2,7 +2,7 @@
 
 Such an operator sends small keys around the cluster and then needs the answers next to the texts
 again. Blocks make that cheap and even: they are of one size whatever the documents' skew, they
-shuffle at a third of the texts' bytes, and each document has a fixed ``row`` number in them, also
+shuffle at under half the texts' bytes, and each document has a fixed ``row`` number in them, also
 when ids are null or repeated.
 """
 
@@ -80,7 +80,7 @@ class Census:
 
     A block reports each of its keys once, so a key that is everywhere costs no more than any
     other. Keys are told apart by their bucket and 32 further bits; the few that agree in those are
-    counted together, so a count can be too high but never too low.
+    counted together, so a shared key is never taken for a unique one. Counts have seven digits.
     """
 
     buckets: int
@@ -95,8 +95,8 @@ class Census:
     ) -> DataFrame:
         """Notes that tell each block which of its keys are in several documents.
 
-        ``keys_of`` gives a block's keys, once per document that has them, and for each a 16-bit
-        mark that says where in the block it is. The least block and mark are the key's *anchor*.
+        ``keys_of`` gives a block's keys, once per document that has them, and for each a one-byte
+        mark that says where in the block it is. The least block and mark give the key's *anchor*.
         """
 
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +106,14 @@ class Census:
 
         fields = "block long, bucket long, keys binary, counts binary, marks binary"
         by_bucket = blocks.table.mapInArrow(report, fields).groupBy("bucket")
-        return by_bucket.applyInArrow(_tally, "block long, keys binary, counts binary, anchors binary")
+        return by_bucket.applyInArrow(_tally, fields.replace("marks", "anchors"))
 
     def look_up(self, notes: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where ``keys`` has keys of several documents, and those keys' counts and anchors."""
-        known, counts, anchors = (
-            unpack_binary(notes[name], np.int64)[0] for name in ("keys", "counts", "anchors")
-        )
+        known, sizes = unpack_binary(notes["keys"], np.uint32)
+        known = np.repeat(notes["bucket"].to_numpy() << 32, sizes) | known
+        counts, _ = unpack_binary(notes["counts"], np.float32)
+        anchors, _ = unpack_binary(notes["anchors"], np.uint32)
         found = pc.index_in(self._shorten(keys), pa.array(known)).fill_null(-1).to_numpy()
         shared = np.flatnonzero(found >= 0)
         return shared, counts[found[shared]], anchors[found[shared]]
@@ -152,22 +153,26 @@ def once_per_document(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
 def _tally(reports: pa.Table) -> pa.Table:
     """Add up one bucket's reports, and answer each block about its shared keys."""
     keys, sizes = unpack_binary(reports["keys"], np.uint32)
-    counts, marks = (unpack_binary(reports[name], np.uint16)[0] for name in ("counts", "marks"))
+    counts, _ = unpack_binary(reports["counts"], np.uint16)
+    marks, _ = unpack_binary(reports["marks"], np.uint8)
     ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     entries, alike = ordered.astype(np.uint32), (ordered[1:] ^ ordered[:-1]) >> 32 == 0
     entries = entries[np.append(alike, False) | np.append(False, alike) | (counts[entries] > 1)]
 
     blocks = reports["block"].to_numpy()[np.searchsorted(np.cumsum(sizes), entries, "right")]
     firsts, holders = runs(keys[entries])
-    answers = {
-        "keys": reports["bucket"][0].as_py() << 32 | keys[entries].astype(np.int64),
-        "counts": np.repeat(np.add.reduceat(counts[entries].astype(np.int64), firsts), holders),
-        "anchors": np.repeat(np.minimum.reduceat(blocks + marks[entries], firsts), holders),
-    }
+    totals = np.repeat(np.add.reduceat(counts[entries].astype(np.int64), firsts), holders)
+    anchors = np.repeat(np.minimum.reduceat(blocks + marks[entries], firsts), holders)
     order = np.argsort(blocks)
     firsts, sizes = runs(blocks[order])
-    packed = {name: binary_array(values[order], sizes) for name, values in answers.items()}
-    return pa.table({"block": blocks[order[firsts]], **packed})
+    columns = {
+        "block": blocks[order[firsts]],
+        "bucket": np.full(len(sizes), reports["bucket"][0].as_py()),
+        "keys": binary_array(keys[entries[order]], sizes),
+        "counts": binary_array(totals[order].astype(np.float32), sizes),
+        "anchors": binary_array(mix(anchors[order]).astype(np.uint32), sizes),
+    }
+    return pa.table(columns)
 
 
 def _compress(rows: pa.Table) -> bytes:

@@ -133,7 +133,7 @@ class _Similarity:
 
     def census_keys(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, _ = self.shingles(rows["text"])
-        return keys, np.zeros(len(keys), np.uint16)
+        return keys, np.zeros(len(keys), np.uint8)
 
     def profiles(self, census: Census, block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
         """Each document's size and postings. Shingles of one document come first and need none."""

@@ -28,7 +28,7 @@ from ticklake.llm.frames import store
 from ticklake.llm.kernels.arrays import by_bytes, eight_bytes, mix, runs
 
 _LARGEST_ID = np.iinfo(np.int64).max
-_PAGE_UNITS = 4096
+_PAGES_PER_BLOCK = 256
 _STRIDE = 1 << 15
 _PASSAGES = "row long, doc_id long, start long, text binary, route long, spread boolean"
 _FINDINGS = "row long, doc_id long, start long, end long, text binary"
@@ -94,7 +94,8 @@ class RepeatSearch:
                 return reduce(DataFrame.union, found)
             # Rows with one and the same id do not thin each other out, so they need larger shards.
             stalled = waiting_before is not None and 2 * waiting > waiting_before
-            search = replace(search, gram=self.window, fan_in=search.fan_in * (32 if stalled else 1))
+            fan_in = search.fan_in * (32 if stalled else 1)
+            search = replace(search, gram=self.window, fan_in=fan_in)
             blocks, waiting_before = Blocks.of(undecided, BLOCK_BYTES // 8), waiting
 
     def _pass(self, blocks: Blocks) -> DataFrame:
@@ -108,7 +109,8 @@ class RepeatSearch:
                 yield from self._findings(shard)
 
         passages = blocks.visit(census.take(blocks, self._keys), cut, _PASSAGES)
-        return passages.repartition("route").sortWithinPartitions("route").mapInArrow(match, _FINDINGS)
+        by_route = passages.repartition("route").sortWithinPartitions("route")
+        return by_route.mapInArrow(match, _FINDINGS)
 
     def _segments(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of windows that pick one gram: first window, number of windows, gram's hash."""
@@ -123,7 +125,8 @@ class RepeatSearch:
         units = self.split(rows["text"])
         firsts, _, keys = self._segments(units)
         once = once_per_document(keys, units.owners(firsts))
-        return keys[once], (firsts[once] // _PAGE_UNITS).astype(np.uint16)
+        pages = firsts[once] * _PAGES_PER_BLOCK // max(len(units.symbols), 1)
+        return keys[once], pages.astype(np.uint8)
 
     def _passages(self, census: Census, block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
         if "row" not in rows.column_names:

@@ -25,7 +25,7 @@ def remove_repeated_words(
     length: int = 50,
     *,
     carry: Sequence[str] = (),
-    fan_in: int = 1024,
+    fan_in: int = 256,
     shard_bytes: int = 2 << 20,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:

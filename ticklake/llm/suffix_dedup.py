@@ -32,7 +32,7 @@ def remove_repeated_bytes(
     *,
     whole_characters: bool = False,
     carry: Sequence[str] = (),
-    fan_in: int = 1024,
+    fan_in: int = 256,
     shard_bytes: int = 2 << 20,
     queue_bytes: int = 32 << 20,
     block_bytes: int = BLOCK_BYTES,
