@@ -7,7 +7,7 @@ Matches on Compressed Full-Text Indexes" (2010).
 
 import numpy as np
 
-from ticklake.llm.kernels.arrays import Ordering, RangeMinima, offsets_of, owners_of, ranges
+from ticklake.llm.kernels.arrays import Ordering, RangeMinima, offsets_of, owners_of
 
 # Symbol 0 ends the indexed text and 1 ends each document. The caller's symbols follow.
 _SEPARATOR = 1
