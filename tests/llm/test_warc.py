@@ -8,10 +8,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
+from tests.faults import lost_on_first_attempt
 from tests.llm.corpora import documents, same_rows
 from ticklake.llm.warc import records
 from ticklake.llm.warc.pages import archive_pages, archived_pages
-from ticklake.llm.warc.source import WarcReader, read_warc
+from ticklake.llm.warc.source import WarcReader, read_warc, write_warc
 
 SCHEMA = "page_id long, url string, html string"
 LARGE = "é" * 500
@@ -71,6 +72,12 @@ def test_pages_come_back(spark, tmp_path, options):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1")
 
 
+def test_a_task_that_is_run_again_leaves_one_copy_of_its_records(spark, tmp_path):
+    rows = spark.createDataFrame([(b"one",), (b"two",)], "payload binary").coalesce(1)
+    write_warc(lost_on_first_attempt(rows), str(tmp_path))
+    assert same_rows(read_warc(spark, str(tmp_path), ["payload"]).collect(), rows.collect())
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     archive_pages(documents(spark, [], SCHEMA), str(tmp_path / "new"))
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []
@@ -117,6 +124,16 @@ def test_a_cut_file_can_be_read_up_to_the_cut(spark, tmp_path):
     assert read_warc(spark, str(tmp_path / "cut.warc"), ["date"], skip_damaged=True).count() == 3
 
 
+def test_a_split_file_gives_each_record_once_even_if_it_holds_archives(spark, tmp_path):
+    inner = b"".join(map(gzip.compress, FOREIGN)) * 300
+    blocks = [inner if number % 7 == 3 else b"%d" % number * 900 for number in range(30)]
+    members = (gzip.compress(record("resource", None, block, "x"), 0) for block in blocks)
+    (tmp_path / "nested.warc.gz").write_bytes(b"".join(members))
+    rows = read_warc(spark, str(tmp_path), ["payload"], partition_bytes=50_000)
+    assert rows.rdd.getNumPartitions() > 10
+    assert sorted(row.payload for row in rows.collect()) == sorted(blocks)
+
+
 def test_files_are_pruned_and_combined(foreign):
     def planned(*filters, **options) -> list[int]:
         reader = WarcReader(StructType(), {"path": foreign, **options})
@@ -124,5 +141,5 @@ def test_files_are_pruned_and_combined(foreign):
         return [len(partition.value) for partition in reader.partitions()]
 
     assert planned() == [3]
-    assert planned(partition_bytes="1") == [1, 1, 1]
+    assert len(planned(partition_bytes="200")) > 3
     assert planned(datasource.StringEndsWith(("file",), ".gz")) == [2]

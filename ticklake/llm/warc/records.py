@@ -14,8 +14,11 @@ _BLANK_LINE = b"\r\n\r\n"
 _LONGEST_LINE = 1 << 24
 _CONTROL = re.compile(r"[\x00-\x1f]")
 _ENCODING_HEADERS = ("content-encoding", "transfer-encoding")
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+# The most that deflate stores as it is, without a header of its own in between.
+_STORED_BLOCK_BYTES = 0xFFFF
 # A gzip header with the extra field "sl", in which archivers note a member's stored and plain size.
-_SIZED_MEMBER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
+_SIZED_MEMBER = _GZIP_MAGIC + b"\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _SIZED_HEADER_BYTES = len(_SIZED_MEMBER) + 8
 
 
@@ -24,17 +27,17 @@ class DamagedArchive(ValueError):
 
 
 def scan(
-    source: io.BufferedReader, needs_block: Callable[[int, Headers], bool]
+    source: io.BufferedReader, end: int, needs_block: Callable[[int, Headers], bool]
 ) -> Iterator[tuple[int, Headers, bytes | None]]:
-    """The offset, the headers under lower-case names, and the block of each record.
+    """The offset, the headers by lower-case name, and the block of each record up to ``end``.
 
     Headers are parsed first, and a block is read only if ``needs_block`` then asks for it. Other
     blocks are jumped over, unless they are in a gzip member that does not state its size.
     """
     try:
-        while start := source.read(_SIZED_HEADER_BYTES):
+        while source.tell() < end and (start := source.read(_SIZED_HEADER_BYTES)):
             offset = source.seek(-len(start), io.SEEK_CUR)
-            if start.startswith(_SIZED_MEMBER[:2]):
+            if start.startswith(_GZIP_MAGIC):
                 yield from _scan_member(source, offset, start, needs_block)
             elif start[0] in b"\r\n":
                 source.seek(len(start) - len(start.lstrip(b"\r\n")), io.SEEK_CUR)
@@ -44,6 +47,21 @@ def scan(
         raise DamagedArchive(str(error)) from error
 
 
+def next_member(source: io.BufferedReader, start: int, end: int) -> int:
+    """The first offset from ``start`` at which a gzipped record begins, or else ``end``.
+
+    A payload can itself be an archive, whose members then lie in the file unchanged. They cannot
+    go on for longer than one stored block, so a true start is one from which members do.
+    """
+    for first in range(start, end, 1 << 20):
+        source.seek(first)
+        searched = source.read(min(1 << 20, end - first) + len(_GZIP_MAGIC) - 1)
+        for found in re.finditer(_GZIP_MAGIC, searched):
+            if _members_follow(source, first + found.start()):
+                return first + found.start()
+    return end
+
+
 def serialize(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with its ``Content-Length``. Control characters in headers are percent-encoded."""
     fields = [*headers.items(), ("Content-Length", len(block))]
@@ -110,6 +128,21 @@ class _Inflated(io.RawIOBase):
         return len(content)
 
 
+def _members_follow(source: io.BufferedReader, offset: int) -> bool:
+    source.seek(offset)
+    try:
+        while source.tell() <= offset + _STORED_BLOCK_BYTES and source.read(1):
+            source.seek(-1, io.SEEK_CUR)
+            member = io.BufferedReader(_Inflated(source))
+            if member.read(5) != b"WARC/":
+                return False
+            while member.read(1 << 16):
+                pass
+    except (DamagedArchive, zlib.error):
+        return False
+    return True
+
+
 def _head(first_line: str, fields: Iterable[tuple[str, object]]) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields if value is not None)
     escaped = (_CONTROL.sub(lambda found: quote(found[0]), line) for line in lines)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,6 +52,7 @@ _COMPARISONS = {
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 2 << 10
+_SMALLEST_SPLIT_BYTES = 1 << 20
 
 
 def register(spark: SparkSession) -> None:
@@ -68,8 +70,9 @@ def read_warc(
     ``http_status`` before its payload is decoded. Without the last three ``columns`` no block is
     read at all. A missing header is null, and header names in the maps are lower case.
 
-    Files are never split; they are combined into partitions of up to ``partition_bytes``. A
-    damaged file fails the read, unless ``skip_damaged`` keeps the records before the damage.
+    Small files are combined into partitions of up to ``partition_bytes``, and large ones are split
+    if their records are gzipped one by one. A damaged file fails the read, unless ``skip_damaged``
+    gives up only the rest of its part.
 
     Spark keeps one set of pushed filters per loaded table. To read the same archives under two
     different filters within one query, call this function twice.
@@ -113,6 +116,14 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options)
 
 
+class _Part(NamedTuple):
+    """The records of a file that begin from ``start`` and before ``end``."""
+
+    path: str
+    start: int
+    end: int
+
+
 class WarcReader(datasource.DataSourceReader):
     """Plans partitions of files, and reads from them the records that pass the pushed filters."""
 
@@ -135,19 +146,24 @@ class WarcReader(datasource.DataSourceReader):
     def partitions(self) -> list[datasource.InputPartition]:
         archives = [file for file in _archives(self.path) if self._passes({"file": file.path})]
         stored = sum(file.size for file in archives)
-        target = min(self.partition_bytes, stored / self.min_partitions)
+        even_share = max(-(-stored // self.min_partitions), _SMALLEST_SPLIT_BYTES)
+        target, parts = min(self.partition_bytes, even_share), []
+        for file in archives:
+            step = target if file.path.endswith(".gz") else max(file.size, 1)
+            starts = range(0, file.size, step)
+            parts += [_Part(file.path, start, min(start + step, file.size)) for start in starts]
         groups, filled = [[]], 0
-        for file in sorted(archives, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > target:
+        for part in sorted(parts, key=lambda part: (part.start - part.end, part)):
+            if filled and filled + part.end - part.start > target:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
+            groups[-1].append(part)
+            filled += part.end - part.start
         return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._read_file, partition.value)):
+        for row in chain.from_iterable(map(self._read_part, partition.value)):
             rows.append(row)
             size += _ROW_BYTES + len(row.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -156,7 +172,8 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _read_file(self, path: str) -> Iterator[dict]:
+    def _read_part(self, part: _Part) -> Iterator[dict]:
+        path, start, end = part
         uses_block = not _IN_BLOCK.keys().isdisjoint(self.schema.names)
 
         def described(offset: int, headers: records.Headers) -> dict:
@@ -170,7 +187,11 @@ class WarcReader(datasource.DataSourceReader):
         with open_storage(self.path)[0].open_input_file(path) as file:
             try:
                 source = io.BufferedReader(file, 1 << 20)
-                for offset, headers, block in records.scan(source, needs_block):
+                first = records.next_member(source, start, end) if start else 0
+                if first < end:
+                    end = records.next_member(source, end, file.size())
+                source.seek(first)
+                for offset, headers, block in records.scan(source, end, needs_block):
                     row = described(offset, headers)
                     if self._passes(row) and (block is None or self._add_block(row, block)):
                         yield row
