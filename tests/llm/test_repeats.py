@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.faults import lost_on_first_attempt
 from tests.llm.brute_force import repeated_units, spans_of
 from tests.llm.corpora import documents, repetitive_corpus, same_rows
 from ticklake.llm.substring_dedup import remove_repeated_words
@@ -39,6 +40,12 @@ def test_words_match_brute_force(spark, length, sizes):
     assert same_rows(found_rows(result), expected)
 
 
+def test_tasks_that_are_run_again_change_nothing(spark):
+    docs = lost_on_first_attempt(documents(spark, ROWS[:40]).select("doc_id", "text"))
+    rows = [(doc_id, (text or "").encode()) for doc_id, text in ROWS[:40]]
+    assert same_rows(found_rows(remove_repeated_bytes(docs)), expected_rows(rows, 50, bytes))
+
+
 def test_a_match_does_not_cross_documents(spark):
     rows = list(enumerate(["abcdef", "ghijkl", "abcdef", "ghijkl", "defghi", "jklabc"], 1))
     result = remove_repeated_bytes(documents(spark, rows), 6)

@@ -133,7 +133,7 @@ class Census:
             "block": np.full(len(sizes), block),
             "bucket": keys[bucket_firsts] >> 32,
             "keys": binary_array(keys.astype(np.uint32), sizes),
-            "counts": binary_array(counts.astype(np.uint16), sizes),
+            "counts": binary_array(counts.clip(max=0xFFFF).astype(np.uint16), sizes),
             "marks": binary_array(np.minimum.reduceat(marks[order], firsts), sizes),
         }
         return pa.record_batch(columns)

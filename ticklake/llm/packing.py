@@ -55,8 +55,8 @@ def pack_mixture(
     ``weights`` gives the target proportions by source; the key ``None`` stands for all sources not
     named. Without that key, those have the share that they have of the corpus. Without
     ``weights`` every source has that share, and all but the ``queues`` largest wait in one queue.
-    A source is never more than a round and a ``cell`` from its target until it runs out; the
-    others then go on in their own proportions.
+    After every round, a source is less than a ``cell`` short of its target. Once it has run out,
+    the others go on in their own proportions.
 
     Within a queue, documents are in a fixed pseudo-random order, counted off in stripes of about
     ``stripe_tokens`` so that no source meets in one task.

@@ -119,7 +119,7 @@ def _fit(described: DataFrame, labels: DataFrame, rows: int) -> list[float]:
     known = labels.select("doc_id", "quality").dropna()
     targets = known.groupBy("doc_id").agg(F.avg((F.col("quality") > 0).cast("int")).alias("target"))
     examples = described.select("doc_id", "features").dropna().join(targets, "doc_id")
-    # Thinning by hash first spares the driver a full set of rows from every partition.
+    # Without thinning by hash first, every partition would send a full sample to be merged.
     share = 1.1 * (rows + 100) / max(examples.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 40)) / (1 << 40)
     drawn = store(examples.withColumn("draw", draw).where(F.col("draw") < share), "examples")

@@ -178,7 +178,7 @@ class RepeatSearch:
 
 
 def gram_for(window: int) -> int:
-    """A gram that is rarely shared by chance, and that about a fifth of a window's length share."""
+    """A gram long enough to be rare, yet short enough that many neighbouring windows pick it."""
     return window - 9 * window // 25
 
 
