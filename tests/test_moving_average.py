@@ -80,7 +80,7 @@ def test_repair_gives_the_means_of_all_ticks_and_then_has_nothing_to_do(
     for _ in range(2):
         gold_upkeep.store_current_windows(windows, changelog)
         gold_upkeep.repair_windows(windows, ticks)
-        stored.append(windows.folders())
+        stored.append(sorted(windows.files()))
     complete = moving_average(ticks)
     assert_same_rows(windows.read().select(*complete.columns), rows_of(complete))
     assert stored[0] == stored[1]

@@ -14,6 +14,7 @@ from ticklake.workspace import materialize
 
 def import_lines(bronze: LakeTable, lines: DataFrame) -> DataFrame:
     """Add the ``lines`` whose offsets bronze lacks, and return them. A second import adds none."""
+    bronze.recover()
     landed = materialize(packed_offsets(bronze.read()), "landed")
     return bronze.append(bronze.clustered(newly_landed(absent_from(lines, landed))))
 
@@ -23,6 +24,7 @@ def catch_up(bronze: LakeTable, messages: DataFrame) -> DataFrame:
 
     The ``reason`` is ``hole`` if the partition already had a later message, and else ``tail``.
     """
+    bronze.recover()
     landed = materialize(packed_offsets(bronze.read(), last=F.max("message_offset")), "landed")
     added = bronze.append(newly_landed(landable_lines(absent_from(messages, landed))))
     ends = materialize(landed.groupBy("partition_id").agg(F.max("last").alias("last")), "ends")

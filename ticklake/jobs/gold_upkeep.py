@@ -79,6 +79,7 @@ def repair_windows(windows: LakeTable, ticks: DataFrame) -> None:
 
     A repaired window has them all, so a second repair finds nothing to do.
     """
+    windows.recover()
     repaired_before = F.coalesce("stored.dropped_ticks", F.lit(0))
     streamed = F.when(repaired_before > 0, F.col("streamed_avg"))
     repairs = _fuller(_by_date(moving_average(ticks)), windows).select(

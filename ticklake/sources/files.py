@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach."""
 
 import uuid
+from posixpath import dirname, join
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +30,7 @@ class Folder:
         """Whether the folder is reached through the operating system, not through a service."""
         return self._files.getUri().getScheme() == "file"
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
@@ -43,7 +44,7 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def data_files(self, name: str = ".") -> list[str]:
+    def data_files(self, name: str = "") -> list[str]:
         """The files below a subfolder that readers do not ignore, relative to that subfolder."""
         found = []
         for entry in self._files.listStatus(self._path(name)) if self.exists(name) else []:
@@ -53,12 +54,14 @@ class Folder:
             if entry.isFile():
                 found.append(child)
             else:
-                found += [f"{child}/{file}" for file in self.data_files(f"{name}/{child}")]
+                found += [f"{child}/{file}" for file in self.data_files(join(name, child))]
         return found
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder another name, in a parent that is made if need be."""
+        """Rename without replacing anything, into a parent that is made if need be."""
         destination = self._path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(destination.toString())
         self._files.mkdirs(destination.getParent())
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target} in {self._root.toString()}")
@@ -84,8 +87,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file, which readers see either whole or not at all."""
-        parent, _, _ = f"./{name}".rpartition("/")
-        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        draft = join(dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -94,4 +96,4 @@ class Folder:
         self.rename(draft, name)
 
     def _path(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._hadoop_path(self._root, name) if name else self._root

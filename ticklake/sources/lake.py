@@ -10,6 +10,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from posixpath import join, split
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote, urlsplit
 
@@ -67,7 +68,7 @@ class LakeTable:
     """A Parquet folder, optionally partitioned by one column, that one job at a time changes.
 
     A change that dies while its files are being written has no effect. One that dies while they
-    are being moved into place is completed by the next use of the table.
+    are being moved into place is completed by the next job that changes the table.
     """
 
     def __init__(
@@ -85,14 +86,12 @@ class LakeTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        self._complete_interrupted()
-        if not self._root.exists():
-            return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
-        if partitions is None or self.partition_by is None:
-            return rows
-        value = F.col(self.partition_by)
-        return rows.where(value.isin(list(partitions)) | (value.isNull() & (None in partitions)))
+        return self._read_paths(list(filter(self._root.exists, self._folders(partitions))))
+
+    def recover(self) -> None:
+        """Complete an interrupted swap. A job that changes the table does so before it reads."""
+        for note in self._root.find(f"_staged/*/{_SWAP}"):
+            self._complete(note.rpartition("/")[0], **json.loads(self._root.read_text(note)))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -106,9 +105,7 @@ class LakeTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``rows`` and return them as they were stored."""
-        paths = [f"{self.path}/{file}" for file in self.swap(self.stage(rows), [], load)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).to(self.schema) if paths else self._no_rows()
+        return self._read_paths(self.swap(self.stage(rows), [], load))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch. The last one may come again and is ignored, but no earlier one."""
@@ -124,6 +121,7 @@ class LakeTable:
         Only the partitions that ``rows`` touch are rewritten, so ``keys`` must fix the partition.
         ``rows`` is read several times, so it should be cached or stored.
         """
+        self.recover()
         touched = self.partitions_of(rows)
         if not touched:
             return
@@ -133,7 +131,7 @@ class LakeTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new hidden subfolder, and return its name."""
-        self._complete_interrupted()
+        self.recover()
         for abandoned in self._root.find("_staged/*"):
             self._root.retire(abandoned, "_replaced")
         staged = f"_staged/{own_name(uuid.uuid4().hex)}"
@@ -148,8 +146,8 @@ class LakeTable:
         """Put the ``staged`` files in place of the ``old`` ones, and return their new names."""
         new = {}
         for file in self._root.data_files(staged):
-            parent, slash, name = file.rpartition("/")
-            new[file] = parent + slash + own_name(name)
+            parent, name = split(file)
+            new[file] = join(parent, own_name(name))
         moves, old = dict(new), list(old)
         if load:
             self._root.write_text(f"{staged}/_load", "")
@@ -161,11 +159,9 @@ class LakeTable:
 
     def files(self, partitions: Collection | None = None) -> list[str]:
         """The data files of all partitions or of the given ones."""
-        self._complete_interrupted()
-        if partitions is None or self.partition_by is None:
-            return self._root.data_files()
-        folders = {_partition_folder(self.partition_by, value) for value in partitions}
-        return [f"{folder}/{file}" for folder in folders for file in self._root.data_files(folder)]
+        self.recover()
+        folders = self._folders(partitions)
+        return [join(folder, file) for folder in folders for file in self._root.data_files(folder)]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` to give few large files. Spark splits a partition that is too large."""
@@ -173,7 +169,7 @@ class LakeTable:
 
     def partitions(self) -> set[str]:
         """The partition values that have a folder, as text."""
-        self._complete_interrupted()
+        self.recover()
         folders = self._root.find(f"{self.partition_by}=*")
         return {unquote(folder.partition("=")[2]) for folder in folders}
 
@@ -184,7 +180,7 @@ class LakeTable:
 
     def last_load(self, name: str) -> int | None:
         """The number of the last applied load with this name."""
-        self._complete_interrupted()
+        self.recover()
         return max((int(mark.rpartition("-")[2]) for mark in self._marks(name)), default=None)
 
     def holds(self, load: Load) -> bool:
@@ -195,9 +191,10 @@ class LakeTable:
     def _marks(self, load_name: str) -> list[str]:
         return self._root.find(f"{_load_folder(load_name)}/*")
 
-    def _complete_interrupted(self) -> None:
-        for note in self._root.find(f"_staged/*/{_SWAP}"):
-            self._complete(note.rpartition("/")[0], **json.loads(self._root.read_text(note)))
+    def _folders(self, partitions: Collection | None) -> set[str]:
+        if partitions is None or self.partition_by is None:
+            return {""}
+        return {_partition_folder(self.partition_by, value) for value in partitions}
 
     def _complete(self, staged: str, moves: dict[str, str], old: list[str]) -> None:
         """Each step can be repeated, and new files come first, so no row is ever missing."""
@@ -207,9 +204,12 @@ class LakeTable:
         for name in (*old, staged):
             self._root.retire(name, staged.replace("_staged", "_replaced"))
 
-    def _no_rows(self) -> DataFrame:
-        row = F.lit(None).cast(self.schema).alias("row")
-        return self.spark.range(0).select(row).select("row.*").limit(0)
+    def _read_paths(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            row = F.lit(None).cast(self.schema).alias("row")
+            return self.spark.range(0).select(row).select("row.*").limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(join(self.path, name) for name in names)).to(self.schema)
 
 
 class BatchLog:
