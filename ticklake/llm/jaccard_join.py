@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticklake.llm.blocks import BLOCK_BYTES, Blocks, Census, once_per_document
 from ticklake.llm.frames import (
@@ -26,7 +27,6 @@ from ticklake.llm.frames import (
     id_and_text,
     shuffle_width,
     store,
-    with_carried,
     with_group_totals,
 )
 from ticklake.llm.kernels.arrays import list_array, mix, offsets_of, owners_of, ranges
@@ -68,16 +68,23 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     rule = _Similarity(Fraction(threshold).limit_denominator(10_000), words)
-    blocks = Blocks.of(id_and_text(docs, *carried(carry)), block_bytes)
+    # The blocks hold the text anyway, so it is not stored again among the carried columns.
+    others = [name for name in carry if name != "text"]
+    blocks = Blocks.of(id_and_text(docs, *carried(others)), block_bytes)
     groups = without_leftovers(lambda: _groups(blocks, rule, crowd), "groups")
     if not carry:
         return groups.drop("row")
-    fields = groups.drop("row").schema
+    verdicts = groups.drop("row").schema
+    fields = StructType([*verdicts, *blocks.schema[1:]])
 
     def attach(_: int, rows: pa.Table, found: pa.Table) -> pa.Table:
-        return found.sort_by("row").select(fields.names).append_column(CARRIED, rows[CARRIED])
+        ordered = found.sort_by("row").select(verdicts.names)
+        return pa.table([*ordered.columns, *rows.columns[1:]], fields.names)
 
-    return blocks.visit(groups, attach, with_carried(fields.toDDL(), blocks.schema))
+    text = F.col("text").cast("string")
+    columns = ((F.col(CARRIED)[name] if name in others else text).alias(name) for name in carry)
+    attached = blocks.visit(groups, attach, fields)
+    return attached.select(*verdicts.names, F.struct(*columns).alias(CARRIED))
 
 
 def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
