@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticklake.session import configured
 from ticklake.workspace import materialize
 
 CARRIED = "carried"
 
+_COMPACT_FILES = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+# Spark would otherwise keep a finished write's shuffle files until it next collects garbage.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, whatever characters it holds."""
@@ -40,7 +45,8 @@ def with_carried(fields: str, source: StructType) -> StructType:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a well-compressed copy on shared storage."""
-    return materialize(rows, label, {"compression": "zstd", "parquet.block.size": str(16 << 20)})
+    with configured(rows.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+        return materialize(rows, label, _COMPACT_FILES)
 
 
 def shuffle_width(spark: SparkSession) -> int:
