@@ -5,6 +5,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,10 +20,7 @@ TEXTS = REPEATED_PIECES.map(lambda parts: b"".join(bytes(piece) * n for piece, n
 DOCUMENTS = st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1, max_size=5)
 
 
-@settings(max_examples=80, deadline=None)
-@given(TEXTS, st.sampled_from([1, 4, 50]), st.sampled_from([3, 16, 999]), st.booleans())
-def test_suffixes_and_common_lengths(tmp_path_factory, text, limit, batch, spilling):
-    space = SortSpace(str(tmp_path_factory.getbasetemp()), 1_000 if spilling else 1 << 20, batch)
+def assert_sorted_with_common_lengths(text: bytes, limit: int, space: SortSpace) -> None:
     batches = sorted_suffixes(np.frombuffer(text, np.uint8), limit, space)
     starts, common = (np.concatenate(column).tolist() for column in zip(*batches))
     expected = sorted((text[start:] for start in range(len(text))), reverse=True)
@@ -31,6 +29,22 @@ def test_suffixes_and_common_lengths(tmp_path_factory, text, limit, batch, spill
     assert common == [min(limit, len(os.path.commonprefix(pair))) for pair in pairs]
 
 
+@settings(max_examples=80, deadline=None)
+@given(TEXTS, st.sampled_from([1, 4, 5, 50]), st.sampled_from([3, 16, 999]), st.booleans())
+def test_suffixes_and_common_lengths(tmp_path_factory, text, limit, batch, spilling):
+    space = SortSpace(str(tmp_path_factory.getbasetemp()), 1_000 if spilling else 1 << 20, batch)
+    assert_sorted_with_common_lengths(text, limit, space)
+
+
+@pytest.mark.parametrize("limit", [7, 50, 2_000])
+def test_common_lengths_come_back_from_a_deep_recursion(tmp_path, limit):
+    # The names of a Fibonacci word repeat in the same way, level after level.
+    shorter, text = b"aaa", b"aaab"
+    while len(text) < 1_000:
+        shorter, text = text, text + shorter
+    assert_sorted_with_common_lengths(text, limit, SortSpace(str(tmp_path), 4_000, 64))
+
+
 def test_memory_does_not_follow_the_size_of_a_mapped_text(tmp_path):
     def peak_bytes(size: int) -> int:
         text = np.memmap(tmp_path / f"text-{size}", np.uint8, "w+", shape=size)

@@ -7,6 +7,8 @@ A suffix is *large* if it is greater than the suffix one symbol shorter, and oth
 *seed* is a small suffix whose extension by one symbol is large. From the sorted seeds, one sweep
 upwards sorts the large suffixes and one sweep downwards the small ones. The seeds are sorted by
 giving a name to each stretch of text between two of them, and sorting the suffixes of the names.
+Common lengths are induced along with the order at every level: the names that two neighbouring
+seeds share in the recursion tell how many symbols they share in the level above.
 
 The text is read in order and never looked up. Each suffix travels as a tuple of:
 
@@ -25,7 +27,6 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from ticklake.llm.kernels.arrays import (
     Ordering,
@@ -83,55 +84,113 @@ def _sort(
 
     Between two ``pivots`` lie the first symbols of at most one batch of suffixes.
     """
-    seeds, naming = space.queue(), _Naming(pivots, space)
-    for found in _find_seeds(backwards, limit):
-        seeds.push((naming.count + np.arange(len(found))) // space.batch, found)
+    seeds, naming, prefixes = space.queue(), _Naming(pivots, space), _SeedPrefixes(limit, space)
+    for found, openings in _find_seeds(backwards, limit):
+        batch_numbers = found["number"].to_numpy() // space.batch
+        seeds.push(batch_numbers, found)
+        prefixes.openings.push(batch_numbers, openings)
         naming.add(found)
 
     by_rank = space.queue()
-    for found, ranks in zip(seeds.drain(), naming.seed_ranks(), strict=True):
-        by_rank.push(ranks // space.batch, found.append_column("rank", pa.array(ranks)))
+    ranked = naming.seed_ranks(prefixes.name_limit)
+    for found, (ranks, shared) in zip(seeds.drain(), ranked, strict=True):
+        found = found.append_column("rank", pa.array(ranks))
+        by_rank.push(ranks // space.batch, found.append_column("shared", pa.array(shared)))
+
+    in_order = space.queue()
+    for number, found in enumerate(by_rank.drain()):
+        found = found.take(_inverse(found["rank"].to_numpy() % space.batch))
+        prefixes.ask(found)
+        in_order.push(np.full(len(found), number), found)
 
     final = _Sweep(pivots, limit, space)
-    last_head, last_length = np.zeros((1, limit), np.uint8), 0
-    for found in by_rank.drain():
-        order = np.empty(len(found), np.int64)
-        order[found["rank"].to_numpy() % space.batch] = np.arange(len(found))
-        found, prefixes = found.take(order), {}
-        if limit:
-            heads = np.frombuffer(found["head"].buffers()[1], np.uint8, len(found) * limit)
-            heads, lengths = heads.reshape(-1, limit), found["length"].to_numpy()
-            shorter = np.minimum(lengths, np.append(last_length, lengths[:-1]))
-            prefixes["common"] = _leading(heads == np.concatenate([last_head, heads[:-1]]), shorter)
-            prefixes["run"] = _leading(heads == heads[:, :1], lengths)
-            last_head, last_length = heads[-1:], lengths[-1]
-        final.add_seeds(_seed_tuples(found, found["length"], found["rank"], **prefixes))
+    for found, common in prefixes.answer(in_order.drain()):
+        known = {"common": common, "run": found["run"]}
+        final.add_seeds(_seed_tuples(found, found["length"], found["rank"], **known))
     return final.turn(keep_all=True).run()
 
 
-def _find_seeds(backwards: Iterable[np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
-    """The seeds from the empty suffix on, each with its first ``limit`` bytes as ``head``."""
-    pending, behind, origin = np.zeros(1, np.int16), np.zeros(limit, np.uint8), 0
+def _find_seeds(
+    backwards: Iterable[np.ndarray], limit: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The seeds from the empty suffix on, and for each the length and opening of the next one.
+
+    A seed's *opening* is its first stretch and all further repeats of that stretch's last symbol.
+    """
+    pending, origin, count, first_run = np.zeros(1, np.int16), 0, 0, 1
     for chunk in chain(backwards, [pending[:0]]):
         text = np.concatenate([pending, chunk])
-        small = np.append(True, text[1:] < text[:-1])[run_starts(text)]
+        run_start = run_starts(text)
+        small = np.append(True, text[1:] < text[:-1])[run_start]
         cuts = np.flatnonzero(small[:-1] & ~small[1:])
         if not len(chunk):
             cuts = np.append(cuts, len(text) - 1)
-        columns = {
-            "length": origin + cuts[:-1],
-            "steps": np.diff(np.cumsum(~small)[cuts]).astype(np.int32),
-            "symbols": _stretches(text, cuts[:-1], np.diff(cuts) + 1),
-        }
-        if limit:
-            known = np.concatenate([behind, (text - 1).astype(np.uint8)])
-            heads = sliding_window_view(known[::-1].copy(), limit)[len(text) - 1 - cuts[:-1]]
-            buffers = [None, pa.py_buffer(heads.ravel())]
-            columns["head"] = pa.Array.from_buffers(pa.binary(limit), len(heads), buffers)
-            behind = known[cuts[-1] : cuts[-1] + limit]
+        repeats = np.append(first_run, (cuts - run_start[cuts] + 1)[1:]).clip(max=limit)
         if len(cuts) > 1:
-            yield pa.record_batch(columns)
+            seeds = {
+                "number": count + np.arange(len(cuts) - 1),
+                "length": origin + cuts[:-1],
+                "steps": np.diff(np.cumsum(~small)[cuts]).astype(np.int32),
+                "symbols": _stretches(text, cuts[:-1], np.diff(cuts) + 1),
+                "run": repeats[:-1].astype(np.int16),
+            }
+            sizes = np.minimum(np.diff(cuts) + repeats[:-1], limit)
+            # Repeats that lie in an earlier chunk equal this chunk's first symbol.
+            opening = list_array(text.take(-ranges(-cuts[1:], sizes), mode="clip"), sizes)
+            openings = {"length": origin + cuts[1:], "opening": opening}
+            yield pa.record_batch(seeds), pa.record_batch(openings)
         pending, origin = text[cuts[-1] :], origin + cuts[-1]
+        count, first_run = count + len(cuts) - 1, repeats[-1]
+
+
+class _SeedPrefixes:
+    """Turns the names that neighbouring seeds have in common into the symbols that they have.
+
+    Past their shared names, two seeds go on as two shorter seeds with different names, and those
+    differ within their openings. The openings are fetched by a join through the queues.
+    """
+
+    def __init__(self, limit: int, space: SortSpace):
+        # A name stands for two symbols or more, and fixes the symbol after them as well.
+        self.name_limit = max(1, limit // 2)
+        self.openings, self._questions = space.queue(), space.queue()
+        self._limit, self._space = limit, space
+        self._last_number, self._last_shared = 0, 0
+
+    def ask(self, seeds: pa.RecordBatch) -> None:
+        """Take the next seeds by rank, each with the names ``shared`` with the seed above it."""
+        numbers, ranks, above = (seeds[name].to_numpy() for name in ("number", "rank", "shared"))
+        below = np.append(self._last_number, numbers[:-1])
+        shared = np.append(self._last_shared, above[:-1])
+        self._last_number, self._last_shared = numbers[-1], above[-1]
+
+        unsettled = np.flatnonzero((shared < self.name_limit) & (below > 0))
+        for side, asking in enumerate([below, numbers]):
+            batches, places = np.divmod((asking - shared - 1)[unsettled], self._space.batch)
+            questions = {"place": places, "slot": 2 * ranks[unsettled] + side}
+            self._questions.push(batches, pa.record_batch(questions))
+
+    def answer(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """The same seeds again, with the symbols that each has in common with the one below it."""
+        size, answers = self._space.batch, self._space.queue()
+        for number, openings in enumerate(self.openings.drain()):
+            for asked in self._questions.pop(number, size):
+                found = openings.take(asked["place"]).append_column("slot", asked["slot"])
+                answers.push(asked["slot"].to_numpy() // (2 * size), found)
+
+        for number, seeds in enumerate(batches):
+            # The first two seeds are the empty suffix and its neighbour.
+            common = np.where(seeds["rank"].to_numpy() < 2, 0, self._limit)
+            for found in answers.pop(number, 2 * size):
+                rows = np.full(2 * size, -1)
+                rows[found["slot"].to_numpy() % (2 * size)] = np.arange(len(found))
+                places = np.flatnonzero(rows[::2] >= 0)
+                lower, upper = rows[2 * places], rows[2 * places + 1]
+                skipped = seeds["length"].to_numpy()[places] - found["length"].to_numpy()[upper]
+                common[places] = skipped + _common_lengths(found["opening"], lower, upper)
+            yield seeds, common.clip(max=self._limit).astype(np.int16)
 
 
 class _Naming:
@@ -148,8 +207,11 @@ class _Naming:
         self._pending.push(following // self._space.batch, found.select(["steps", "symbols"]))
         self.count += len(found)
 
-    def seed_ranks(self) -> Iterator[np.ndarray]:
-        """The rank of each seed among the seeds, a batch at a time in the order they came."""
+    def seed_ranks(self, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rank of each seed among the seeds, a batch at a time in the order they came.
+
+        With it comes the number of names, up to ``limit``, that it shares with the seed above it.
+        """
         self._queue_distinct_stretches()
         size, names, pivots = self._space.batch, _Numbered(self._space), [np.zeros(0, np.int64)]
         done, distinct, last_rank, last_name = 0, 0, -1, 0
@@ -168,16 +230,17 @@ class _Naming:
         batches = zip(names.in_order(), self._kinds.drain(), strict=True)
         named = (of_kind[rows["kind"].to_numpy()] for of_kind, rows in batches)
         if distinct == done:
-            return named
+            return ((ranks, np.zeros_like(ranks)) for ranks in named)
 
         # Name 0 belongs to the empty suffix, which every level adds by itself.
         dtype = np.min_scalar_type(-self.count)
         shorter = (name[name > 0].astype(dtype) for name in named if name.any())
         ranked, remaining = _Numbered(self._space), self.count - 1
-        for batch in _sort(shorter, np.unique(np.concatenate(pivots)), 0, self._space):
-            ranked.put(batch.length, remaining - np.arange(len(batch.length)))
+        for batch in _sort(shorter, np.unique(np.concatenate(pivots)), limit, self._space):
+            ranks = remaining - np.arange(len(batch.length))
+            ranked.put(batch.length, ranks * (limit + 1) + batch.common)
             remaining -= len(batch.length)
-        return ranked.in_order()
+        return (np.divmod(both, limit + 1) for both in ranked.in_order())
 
     def _queue_distinct_stretches(self) -> None:
         """Equal stretches get equal names, so one of them is sorted for all those of its batch."""
@@ -225,8 +288,7 @@ class _Sweep:
         self._bounds = np.append(np.column_stack([pivots, pivots + 1]), 1 << _RANK_BITS)
         self._seeds, self._induced = space.queue(), space.queue()
         self._done, self._last = 0, SimpleNamespace(key=None, symbol=0, seed=True, run=0, rank=0)
-        # Per byte, the least common length since a suffix was last extended by it.
-        self._least_since = np.full(257, -1, np.int16)
+        self._least_since = _LeastSince()
 
     def add_seeds(self, tuples: pa.RecordBatch) -> None:
         """Queue suffixes whose order is known. Within a symbol they follow the induced ones."""
@@ -358,37 +420,63 @@ class _Sweep:
         the least common length between them. ``extension`` is a place in the batch, or -1.
         """
         common, symbol, last = batch.common, batch.text[batch.at], self._last
+        alike = symbol == np.append(last.symbol, symbol[:-1])
+        common *= alike
         # Where a symbol's seeds follow its induced suffixes, only repeats of it are in common.
-        seam = batch.seed & ~np.append(last.seed, batch.seed[:-1])
-        seam &= symbol == np.append(last.symbol, symbol[:-1])
+        seam = alike & batch.seed & ~np.append(last.seed, batch.seed[:-1])
         common[seam] = np.minimum(batch.run, np.append(last.run, batch.run[:-1]))[seam]
         last.symbol, last.seed, last.run = symbol[-1], batch.seed[-1], batch.run[-1]
 
         places = np.flatnonzero(batch.steps > 0)
-        added = np.abs(batch.text[batch.at[places] + 1])
+        added = batch.text[batch.at[places] + 1]
         order = np.argsort(added, kind="stable")
         places, added = places[order], added[order]
         heads = run_heads(added)
         begins = np.where(heads, 0, np.roll(places, 1) + 1)
-        ceiling = np.where(heads, self._least_since[added], self._limit).clip(max=self._limit - 1)
+        ceiling = np.full(len(places), self._limit - 1, np.int16)
+        ceiling[heads] = self._least_since.of(added[heads]).clip(max=self._limit - 1)
 
         inner = np.flatnonzero(extension[places] >= 0)
+        extended = extension[places[inner]]
+        inner, extended = inner[alike[extended]], extended[alike[extended]]
         while True:
             minima = RangeMinima(common)
             found = 1 + np.minimum(minima.least(begins[inner], places[inner] + 1), ceiling[inner])
-            if np.array_equal(found, common[extension[places[inner]]]):
+            if np.array_equal(found, common[extended]):
                 break
-            common[extension[places[inner]]] = found
+            common[extended] = found
 
         after = np.append(np.minimum.accumulate(common[::-1])[::-1], np.int16(self._limit))
         tails = np.roll(heads, -1)
-        np.minimum(self._least_since, after[0], out=self._least_since)
-        self._least_since[added[tails]] = after[places[tails] + 1]
+        self._least_since.advance(after[0], added[tails], after[places[tails] + 1])
         handed = np.zeros_like(common)
         handed[places] = 1 + np.minimum(minima.least(begins, places + 1), ceiling)
         return handed
 
 
+class _LeastSince:
+    """Per symbol, the least common length since a suffix was last extended by it.
+
+    Zeros are not kept, so the table empties whenever a sweep moves on to another first symbol.
+    """
+
+    def __init__(self):
+        self._symbols, self._least = np.zeros(0, np.int64), np.zeros(0, np.int16)
+
+    def of(self, symbols: np.ndarray) -> np.ndarray:
+        if not len(self._symbols):
+            return np.zeros(len(symbols), np.int16)
+        places = np.searchsorted(self._symbols[:-1], symbols)
+        return self._least[places] * (self._symbols[places] == symbols)
+
+    def advance(self, least_of_batch: int, symbols: np.ndarray, least: np.ndarray) -> None:
+        """Pass a batch in which ``symbols`` were used, each followed by its own ``least``."""
+        symbols = np.concatenate([symbols, self._symbols])
+        least = np.concatenate([least, np.minimum(self._least, least_of_batch)])
+        self._symbols, newest = np.unique(symbols[least > 0], return_index=True)
+        self._least = least[least > 0][newest]
+
+
 def _seed_tuples(found: pa.RecordBatch, length, rank, **prefixes: np.ndarray) -> pa.RecordBatch:
     carried = {"steps": found["steps"], "symbols": found["symbols"]}
     return pa.record_batch({"length": length, "rank": rank, **carried, **prefixes})
@@ -398,8 +486,17 @@ def _stretches(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Li
     return list_array(text[ranges(starts, sizes)], sizes)
 
 
-def _leading(flags: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many true values each row begins with, up to its own ``most``."""
-    first_false = flags.argmin(axis=1)
-    count = np.where(flags[:, 0] & (first_false == 0), flags.shape[1], first_false)
-    return np.minimum(count, most).astype(np.int16)
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
+def _common_lengths(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many leading values each of the ``left`` lists shares with its ``right`` one."""
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sizes = np.diff(offsets)
+    sizes = np.minimum(sizes[left], sizes[right])
+    unequal = values[ranges(offsets[left], sizes)] != values[ranges(offsets[right], sizes)]
+    mismatches, starts = np.flatnonzero(np.append(unequal, True)), offsets_of(sizes)[:-1]
+    return np.minimum(mismatches[offsets_of(unequal)[starts]] - starts, sizes)
