@@ -1,13 +1,14 @@
-"""Near-duplicate groups against all pairs."""
+"""Near-duplicate pairs and groups against a comparison of all pairs."""
 
+import itertools
 import random
 
 import pytest
 
-from tests.llm.brute_force import similar_groups
+from tests.llm.brute_force import rank, shingle_set, similar_groups
 from tests.llm.corpora import documents, edited, prose, repetitive_corpus, same_rows
 from ticklake.llm import jaccard_join
-from ticklake.llm.jaccard_join import near_duplicate_groups
+from ticklake.llm.jaccard_join import near_duplicate_groups, similar_pairs
 
 
 def groups(spark, rows, *args, **options):
@@ -63,3 +64,28 @@ def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(3, None), (4, " "), (5, " ")]])
 def test_nothing_links_without_words(spark, rows):
     assert same_rows(groups(spark, rows), [(doc_id, 0, doc_id, True) for doc_id, _ in rows])
+
+
+@pytest.mark.parametrize(("percent", "words"), [(80, 5), (55, 2)])
+def test_every_link_is_listed_and_counted(spark, percent, words):
+    rows = repetitive_corpus()
+    sets = {text: own for _, text in rows if (own := shingle_set(text, words))}
+    names = {text: min((doc_id for doc_id, its in rows if its == text), key=rank) for text in sets}
+    links = {(text, text): 1.0 for text in sets}
+    pairs = []
+    for a, b in itertools.combinations(sets, 2):
+        common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if 100 * common >= percent * union:
+            links[a, b] = links[b, a] = common / union
+            pairs.append((*sorted([names[a], names[b]], key=rank), links[a, b]))
+    counts = {text: sum((text, other) in links for _, other in rows) - 1 for text in sets}
+    members = [
+        (doc_id, len(sets.get(text, ())), names.get(text, doc_id), counts.get(text, 0))
+        for doc_id, text in rows
+    ]
+    found = similar_pairs(documents(spark, rows), percent / 100, words, block_bytes=30_000)
+    assert same_rows(found.pairs.collect(), pairs) and same_rows(found.members.collect(), members)
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]

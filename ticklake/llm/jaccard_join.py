@@ -1,4 +1,4 @@
-"""Grouping near-duplicate documents by an exact Jaccard join on word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
 Detection" (2008). With all shingles ordered rarest first, two similar sets must share a shingle
@@ -13,10 +13,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,15 +60,14 @@ def near_duplicate_groups(
 
     No link is missed, and each is verified on the texts, once. Copies are not expanded into pairs:
     equal texts are joined as one, and a pair that is already connected is not compared. Where more
-    than ``crowd`` groups share a prefix shingle, they are first compared with one pivot.
+    than ``crowd`` groups share a prefix shingle, they are first compared with one pivot. For the
+    links themselves, see :func:`similar_pairs`.
 
     A null text or one without words links with nothing. Rows with equal ids are separate
     documents. A null id counts as the largest. Other columns are ignored, and an empty table
     gives an empty one.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    rule = _Similarity(Fraction(threshold).limit_denominator(10_000), words)
+    rule = _Similarity.of(threshold, words)
     # The blocks hold the text anyway, so it is not stored again among the carried columns.
     others = [name for name in carry if name != "text"]
     blocks = Blocks.of(id_and_text(docs, *carried(others)), block_bytes)
@@ -87,7 +87,56 @@ def near_duplicate_groups(
     return attached.select(*verdicts.names, F.struct(*columns).alias(CARRIED))
 
 
-def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
+class SimilarPairs(NamedTuple):
+    """The links between classes of equal texts, and the documents of each class."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, words: int = 5, *, block_bytes: int = BLOCK_BYTES
+) -> SimilarPairs:
+    """Every pair of different texts with a Jaccard similarity of ``threshold`` or more.
+
+    Sets are those of :func:`near_duplicate_groups`. Equal texts form a class, which is named by
+    its least ``doc_id``. ``pairs`` has ``class_id``, the not smaller ``other_class_id`` and their
+    ``similarity``. ``members`` has a row for each input row: ``doc_id``, ``n_shingles``,
+    ``class_id``, and ``n_links``, the number of other rows that it is similar or equal to.
+
+    A shingle's postings are cut into tiles, so that the pairs of a large group are made in many
+    tasks. There are as many as the square of its different texts; groups alone cost far less.
+
+    A null text or one without words is a class of its own and has no links. Rows with equal ids
+    are separate documents, so two classes may have one name. A null id counts as the largest.
+    Other columns are ignored, and an empty table gives two empty ones.
+    """
+    rule = _Similarity.of(threshold, words)
+    profiles, equals, sets = _distinct_sets(Blocks.of(id_and_text(docs), block_bytes), rule)
+    postings = sets.select("row", "size", F.inline("postings"))
+    tiled = postings.where("reach >= size").withColumn("group", _cell(sets, "row"))
+    # A probe is in none of the tiles, and so visits them all.
+    met = _candidates(postings.withColumn("group", F.lit(-1)), _lists(tiled), tiled, rule.threshold)
+    links = _verified(met.where("a != b").select("a", "b").distinct(), sets, rule).where("similar")
+
+    members = _labelled(profiles.select("row", "doc_id", "size"), equals.toDF("row", "group"))
+    classes = store(members.groupBy("group").agg(F.min("doc_id"), F.count("*")), "classes")
+    for end in "ab":
+        links = links.join(classes.toDF(end, f"{end}_id", f"{end}_copies"), end)
+    links = store(links, "similar-pairs")
+    larger = F.when(F.isnotnull("a_id") & F.isnotnull("b_id"), F.greatest("a_id", "b_id"))
+    names = F.least("a_id", "b_id").alias("class_id"), larger.alias("other_class_id")
+
+    sides = [links.select(end, f"{end}_id", f"{other}_copies") for end, other in ("ab", "ba")]
+    reached = reduce(DataFrame.union, sides, classes.toDF("group", "class_id", "copies"))
+    totals = reached.groupBy("group", "class_id").agg((F.sum("copies") - 1).alias("n_links"))
+    members = _join_in_cells(members, totals, "group", spread="row")
+    members = members.select("doc_id", F.col("size").alias("n_shingles"), "class_id", "n_links")
+    return SimilarPairs(links.select(*names, "similarity"), members)
+
+
+def _distinct_sets(blocks: Blocks, rule: "_Similarity") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All profiles, the ``original`` of each row that may link, and the originals' profiles."""
     census = Census.over(blocks)
 
     def profile(block: int, rows: pa.Table, notes: pa.Table) -> pa.Table:
@@ -101,8 +150,14 @@ def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
     equals = with_group_totals(digests, ["digest"], row, {"original": row}, F.min)
     equals = store(equals.select("row", "original"), "equal-texts")
     distinct = store(profiles.join(equals.where("row = original"), "row", "semi"), "sets")
+    return profiles, equals, distinct
+
+
+def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
+    profiles, equals, distinct = _distinct_sets(blocks, rule)
     labels = _labels(_links(distinct, rule, crowd).union(equals.where("row != original")))
 
+    row = F.col("row")
     members = _labelled(profiles.select("row", "doc_id", "size"), labels)
     precedence = {"first": F.struct(F.isnull("doc_id"), "doc_id", "row")}
     return with_group_totals(members, ["group"], row, precedence, F.min).select(
@@ -121,6 +176,12 @@ class _Similarity:
     threshold: Fraction
     words: int
 
+    @classmethod
+    def of(cls, threshold: float, words: int) -> "_Similarity":
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1")
+        return cls(Fraction(threshold).limit_denominator(10_000), words)
+
     def shingles(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of each text's distinct shingles, and the text that each is of."""
         words = Words(texts, lower=True)
@@ -171,17 +232,19 @@ class _Similarity:
         return pa.table(profiles)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whether each pair is similar, judged on its words and not on hashes."""
-        known_row, known = None, set()
+        """How similar each pair is, judged on its words and not on hashes."""
+        known_row, known, (part, whole) = None, set(), self.threshold.as_integer_ratio()
         for batch in batches:
-            similar = []
-            for row, text, other in zip(batch["a"].to_pylist(), batch["a_text"], batch["b_text"]):
+            common, union = np.zeros((2, len(batch)), np.int64)
+            pairs = zip(batch["a"].to_pylist(), batch["a_text"], batch["b_text"])
+            for number, (row, text, other) in enumerate(pairs):
                 if row != known_row:
                     known_row, known = row, self._set_of(text.as_py())
                 shingles = self._set_of(other.as_py())
-                common = len(known & shingles)
-                similar.append(common >= self.threshold * (len(known) + len(shingles) - common))
-            yield batch.select(["a", "b"]).append_column("similar", pa.array(similar, pa.bool_()))
+                common[number] = len(known & shingles)
+                union[number] = len(known) + len(shingles) - common[number]
+            verdicts = {"similarity": common / union, "similar": common * whole >= union * part}
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], **verdicts})
 
     def _set_of(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -200,11 +263,7 @@ def _links(sets: DataFrame, rule: _Similarity, crowd: int) -> DataFrame:
         # The smaller set of a similar pair reaches at least its own size, so only such postings
         # are looked up. Those of one shingle and group form a list.
         indexed = grouped.where("reach >= size")
-        lists = indexed.groupBy("shingle", "group").agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("size"),
-            F.max("reach").alias("reach"),
-        )
+        lists = _lists(indexed)
         pivots = store(_pivots(lists, crowd), "pivots")
         crowding = pivots.agg(F.sum("lists")).first()[0]
         last = not crowding or (crowding_before is not None and crowding > 0.9 * crowding_before)
@@ -223,6 +282,12 @@ def _links(sets: DataFrame, rule: _Similarity, crowd: int) -> DataFrame:
         crowding_before = crowding
 
 
+def _lists(indexed: DataFrame) -> DataFrame:
+    """The postings of each shingle and group as one row, which passes a filter if any does."""
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
+    return indexed.groupBy("shingle", "group").agg(F.count("*").alias("members"), *bounds)
+
+
 def _pivots(lists: DataFrame, crowd: int) -> DataFrame:
     """For each crowded shingle, of its shortest lists the one that reaches farthest."""
     best = F.min(F.struct("members", F.col("size") / F.col("reach"), "group", "size", "reach"))
@@ -256,15 +321,28 @@ def _candidates(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: _Similarity) -> DataFrame:
-    """``a``, ``b`` and whether the two are ``similar``."""
-    # A pivot has many partners. Its text is copied to cells, and each pair goes to one of them.
+    """``a``, ``b``, their ``similarity`` and whether that makes the two ``similar``."""
     with_texts = pairs = store(pairs, "candidates")
     for end, opposite in ("ba", "ab"):
-        cell = F.pmod(F.xxhash64(opposite), F.lit(shuffle_width(sets.sparkSession)))
         texts = sets.select(F.col("row").alias(end), F.col("text").alias(f"{end}_text"))
-        copies = pairs.select(end, cell.alias("cell")).distinct().join(texts, end)
-        with_texts = with_texts.withColumn("cell", cell).join(copies, [end, "cell"]).drop("cell")
-    return with_texts.mapInArrow(rule.verify, "a long, b long, similar boolean")
+        with_texts = _join_in_cells(with_texts, texts, end, spread=opposite, keys=pairs)
+    return with_texts.mapInArrow(rule.verify, "a long, b long, similarity double, similar boolean")
+
+
+def _join_in_cells(
+    rows: DataFrame, values: DataFrame, key: str, spread: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` that may crowd on one ``key``: its value is copied to each cell that has some.
+
+    ``keys`` may stand in for ``rows`` where it has the same two columns and is cheaper to read.
+    """
+    cell = _cell(rows, spread)
+    copies = (keys or rows).select(key, cell.alias("cell")).distinct().join(values, key)
+    return rows.withColumn("cell", cell).join(copies, [key, "cell"]).drop("cell")
+
+
+def _cell(rows: DataFrame, spread: str) -> Column:
+    return F.pmod(F.xxhash64(spread), F.lit(shuffle_width(rows.sparkSession)))
 
 
 def _labels(links: DataFrame) -> DataFrame:
