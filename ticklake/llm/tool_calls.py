@@ -45,8 +45,7 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> Data
     and messages of one turn are ordered by a hash. A null text or role is null in the JSON.
     Repeated rows count once, other columns are ignored, and an empty table gives an empty one.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    parsed = store(_parse(distinct, tools), "messages")
+    parsed = store(_parse(messages.select("conv_id", "turn", "role", "text"), tools), "messages")
 
     def link(call_id: str) -> Column:
         return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
@@ -78,18 +77,22 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> Data
         .when(~is_call & (F.isnull("called") | (F.col("called.at") > at)), "unknown_reference")
     )
     problem = F.when(is_result, of_result).otherwise(F.concat("id", F.lit(": "), of_call))
-    notes = mentions.join(links, "link", "left").groupBy(F.struct("conv_id", "at").alias("message"))
-    notes = notes.agg(
+    # Sound calls and references, which are nearly all, have nothing to tell their message.
+    notable = mentions.join(links, "link", "left").where(is_result | problem.isNotNull())
+    message = F.struct("conv_id", "at").alias("message")
+    notes = notable.groupBy(message).agg(
         F.collect_set(problem).alias("link_problems"),
         F.min(F.when(is_result & (at == F.col("answered")), F.col("called"))).alias("called"),
     )
 
-    noted = parsed.withColumn("message", F.struct("conv_id", "at")).join(notes, "message", "left")
+    # Repeated rows change no link, so they go only here, in the one shuffle that the texts need.
+    distinct = parsed.select(message, "role", "json", "problems").dropDuplicates(["message"])
+    noted = distinct.join(store(notes, "notes"), "message", "left").select("*", "message.*")
     anchor, step = F.coalesce("called.at", "at"), F.coalesce(F.col("called.step") + 1, F.lit(0))
     place = F.struct(anchor["turn"].alias("turn"), anchor["tie"].alias("tie"), step.alias("step"))
     problems = F.array_sort(F.array_union("problems", F.coalesce("link_problems", F.array())))
     result = noted.withColumns({"place": place, "problems": problems})
-    return result.select("conv_id", "turn", "role", "place", "json", "problems")
+    return result.select("conv_id", "at.turn", "role", "place", "json", "problems")
 
 
 def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -114,7 +117,6 @@ def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     unreadable = F.when((role == "tool") & answers.isNull(), "malformed_result")
     return rows.select(
         "conv_id",
-        "turn",
         "role",
         F.struct("turn", F.xxhash64(role, F.isnull(role), text).alias("tie")).alias("at"),
         F.transform("calls", lambda call: call.dropFields("json", "problems")).alias("calls"),
