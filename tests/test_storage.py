@@ -167,6 +167,22 @@ def test_intermediate_copies_are_reclaimed(spark, rows):
     assert not any(Folder(spark, file).exists() for file in steps[0].inputFiles())
 
 
+def test_an_inner_result_goes_with_the_copies_of_the_outer_one(spark, rows):
+    files = []
+
+    def noted(copy):
+        files.extend(copy.inputFiles())
+        return copy
+
+    def compute():
+        before = noted(materialize(rows, "before"))
+        inner = noted(without_leftovers(lambda: noted(materialize(before, "step")), "inner"))
+        return noted(materialize(inner.union(before), "after"))
+
+    assert_same_rows(without_leftovers(compute, "outer"), ROWS * 2)
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_a_cluster_never_falls_back_on_a_folder_of_one_machine():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

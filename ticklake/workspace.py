@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.session import is_local
 from ticklake.sources.files import Folder, own_name
 
-# For each thread that is inside `without_leftovers`, the copies that it has made there so far.
-_COPIES: dict[int, list[str]] = {}
+# For each thread, the copies made so far in each `without_leftovers` that it is in, innermost last.
+_COPIES: dict[int, list[list[str]]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,19 +42,28 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None =
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    _COPIES.get(threading.get_ident(), []).append(path)
+    if scopes := _COPIES.get(threading.get_ident()):
+        scopes[-1].append(path)
     rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def without_leftovers(compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Store the result of ``compute``, and delete the copies that it made on its way."""
-    copies = _COPIES[threading.get_ident()] = []
+def without_leftovers(
+    compute: Callable[[], DataFrame],
+    label: str,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
+    """Store the result of ``compute``, and delete the copies that it made on its way.
+
+    Calls can be nested: the result of an inner one is a copy of the outer one.
+    """
+    scopes = _COPIES.setdefault(threading.get_ident(), [])
+    scopes.append([])
     try:
         rows = compute()
     finally:
-        _COPIES.pop(threading.get_ident(), None)
-    result = materialize(rows, label)
+        copies = scopes.pop()
+    result = store(rows, label)
     for parent, _, name in (path.rpartition("/") for path in copies):
         Folder(rows.sparkSession, parent).delete_own(name)
     return result
