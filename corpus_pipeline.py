@@ -6,6 +6,8 @@ whatever these are called. Rows with null or repeated ids are documents like any
 other columns pass through, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ticklake.llm.jaccard_join import near_duplicate_groups
 from ticklake.llm.quality_classifier import classify_quality
 from ticklake.llm.queries import packing_plan, read_table
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
+from ticklake.workspace import without_leftovers
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored and read back."""
+    """Apply the stages to the folder's ``documents``. Each result is stored and read back.
+
+    A stage's working copies are deleted as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = without_leftovers(partial(stage, spark, docs, sf_dir), name, store)
     return docs
 
 

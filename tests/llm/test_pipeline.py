@@ -7,6 +7,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose, same_rows
 from ticklake.llm.frames import store
+from ticklake.sources.files import Folder
+from ticklake.workspace import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 GENERATOR = random.Random(8)
@@ -42,7 +44,10 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder, monkeypatch):
         return results.setdefault(name, store(rows, name))
 
     monkeypatch.setattr(corpus_pipeline, "store", recording)
+    shared = Folder(spark, shared_root(spark))
+    copies_before = set(shared.find("*/*/*/_SUCCESS"))
     pieces = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.find("*/*/*/_SUCCESS")) - copies_before) == len(corpus_pipeline.STAGES)
     *filtered, _ = (results[name] for name, _ in corpus_pipeline.STAGES)
     assert all(result.dtypes == documents(spark, [], SCHEMA).dtypes for result in filtered)
     good, distinct, trimmed, clean = ([row[:5] for row in rows.collect()] for rows in filtered)
