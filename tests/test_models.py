@@ -57,6 +57,13 @@ def test_loadings_settle_when_the_basis_cannot_span_all_hours(spark, recorded):
     assert_leading_factor(as_pandas(factor_loadings(returns, basis_cells=10_000)), recorded)
 
 
+def test_a_factor_that_does_not_settle_is_reported(spark, recorded, monkeypatch, caplog):
+    monkeypatch.setattr("ticklake.models.market_factor._MAX_PASSES", 1)
+    returns = hourly_returns(history_closes(spark, recorded, HOUR))
+    loadings = as_pandas(factor_loadings(returns, basis_cells=1)).loading
+    assert len(loadings) and np.isfinite(loadings).all() and "did not settle" in caplog.text
+
+
 def test_next_move_keeps_up_with_following_the_last_move(spark, recorded):
     close, first = closes(recorded, HOUR), cutoff(recorded)
     expected = [

@@ -1,5 +1,6 @@
 """The common factor behind all symbols' hourly returns."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from ticklake.operators.correlation import return_series, series_matrix
 from ticklake.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _LOADING_SCHEMA = "symbol string, return_count bigint, loading double"
 _RESIDUAL_TOLERANCE = 1e-8
 _MAX_PASSES = 500
@@ -28,7 +31,8 @@ def factor_loadings(
     Every symbol's returns are centred and scaled to length one. The matrix of their dot products
     is never formed: subspace iteration finds the factor as a series over the hours, with one pass
     over the symbols per step. All that is shared is a basis of about ``basis_cells`` numbers, and
-    if that has room for as many directions as there are hours, one pass is exact.
+    if that has room for as many directions as there are hours, one pass is exact. If no factor
+    stands out enough for the steps to settle, the best so far is used, with a warning.
     """
     varying = F.array_min("returns") < F.array_max("returns")
     series = return_series(returns).where((F.size("hours") >= min_returns) & varying)
@@ -62,8 +66,11 @@ def _leading_factor(
         variance, factor = values[-1], basis @ rotations[:, -1]
         residual = np.linalg.norm(image @ rotations[:, -1] - variance * factor)
         if residual <= _RESIDUAL_TOLERANCE * variance:
-            return float(variance), factor if vector_sum @ factor >= 0 else -factor
-    raise RuntimeError(f"The market factor did not settle within {_MAX_PASSES} passes")
+            break
+    else:
+        message = "The market factor did not settle in %d passes: relative residual %g"
+        logger.warning(message, _MAX_PASSES, residual / variance)
+    return float(variance), factor if vector_sum @ factor >= 0 else -factor
 
 
 def _apply_covariance(
