@@ -58,7 +58,8 @@ def test_files_of_an_earlier_run_are_hidden_but_never_deleted(spark, table, rows
     with another_run():
         table.replace(rows.where("price = 1"))
     assert_same_rows(spark.read.parquet(table.path), [("X", 1.0, "a")])
-    assert {file.name for file in file_states(tmp_path / "_replaced")} == earlier
+    assert {file.stem for file in file_states(tmp_path / "_replaced", "**/*.replaced")} == earlier
+    assert not earlier & {file.name for file in file_states(tmp_path)}
 
 
 def test_the_next_run_completes_an_interrupted_swap(spark, table, rows):

@@ -10,6 +10,7 @@ from ticklake.operators.ingest import parse_lines
 from ticklake.operators.summaries import daily_summary
 from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles
+from ticklake.sources.files import Folder
 from ticklake.sources.lake import LakeTable, ReplaceableTable, replace_table
 from ticklake.sources.topics import Topic
 from ticklake.streaming.ingest import start_landing, start_publishing
@@ -27,8 +28,19 @@ def rebuild_silver(lines: DataFrame, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """All of silver: any Parquet folder of ticks, partitioned or not."""
-    return spark.read.parquet(path)
+    """All of silver: any Parquet folder of ticks, with all its subfolders however they are named.
+
+    Folder names are read as columns only if they hold a tick field. Spark skips the files outside
+    such partitions, so that mixture is refused and never read in part.
+    """
+    whole = spark.read.parquet(path, recursiveFileLookup=True)
+    by_tick_field = any(Folder(spark, path).find(f"{name}=*") for name in TICK_FIELDS)
+    if set(TICK_FIELDS) <= set(whole.columns) and not by_tick_field:
+        return whole
+    layouts = {tuple(f"/{name}=" in file for name in TICK_FIELDS) for file in whole.inputFiles()}
+    if len(layouts) > 1:
+        raise ValueError(f"{path} is partitioned by a tick field, but has files in no partition")
+    return spark.read.parquet(path) if any(layouts.pop()) else whole
 
 
 def summary_table(spark: SparkSession, path: str) -> LakeTable:

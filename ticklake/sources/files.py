@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Part of the name of everything that this process may delete again.
 _THIS_RUN = uuid.uuid4().hex[:16]
 
+# The ending of a file that has been replaced but is not this process's to delete.
+REPLACED = ".replaced"
+
 
 def own_name(label: str) -> str:
     """A name that marks a file or folder as made by this run."""
@@ -72,9 +75,20 @@ class Folder:
             self._files.delete(self._path(name), True)
 
     def retire(self, name: str, archive: str) -> None:
-        """Delete a file or folder if this run made it, and otherwise keep it in ``archive``."""
+        """Delete a file or folder if this run made it, and otherwise keep it in ``archive``.
+
+        Kept data files get a further ending, since a reader that is given a pattern such as
+        ``**/*.parquet`` looks into hidden folders too.
+        """
         self.delete_own(name)
-        if self.exists(name):
+        if not self.exists(name):
+            return
+        if self._files.getFileStatus(self._path(name)).isFile():
+            self.rename(name, f"{archive}/{name}{REPLACED}")
+        else:
+            for file in self.data_files(name):
+                if not file.endswith(REPLACED):
+                    self.rename(f"{name}/{file}", f"{name}/{file}{REPLACED}")
             self.rename(name, f"{archive}/{name}")
 
     def read_text(self, name: str) -> str:

@@ -230,17 +230,23 @@ class BatchLog:
         return self._table.read()
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, inputs: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Make ``rows`` the whole Parquet folder at ``path``, and return what it now holds.
 
-    A folder that holds any of the files from which ``rows`` are computed is refused.
+    A folder that holds any of the files from which ``rows`` are computed is refused. Where ``rows``
+    come from a stored copy, ``inputs`` names what that was made from.
     """
     output = urlsplit(Folder(rows.sparkSession, path).address())
-    for source in map(urlsplit, rows.inputFiles()):
+    for source in (urlsplit(file) for read in (rows, *inputs) for file in read.inputFiles()):
         if source[:2] == output[:2] and f"{source.path}/".startswith(f"{output.path.rstrip('/')}/"):
             raise ValueError(f"The output {path} would replace the input {source.geturl()}")
     table = LakeTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
+    if partition_by and not table.files():
+        # Without rows there are no partitions, yet a reader needs one file to learn the columns.
+        LakeTable(rows.sparkSession, path, rows.schema).replace(table.read())
     return table.read()
 
 
