@@ -1,28 +1,52 @@
-"""Connected components of a graph."""
+"""Connected components of a graph, by contraction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.salting import join_in_cells
 from ticklake.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, the least node that it is connected to.
 
-    ``links`` has the columns ``node`` and ``neighbour`` and lists each link both ways. In a pass,
-    every label is replaced by the least label that borders on it, and that by its own replacement.
-    Whole groups merge at a time, so long chains close in few passes.
+    ``links`` has the columns ``node`` and ``neighbour``, lists each link both ways, and should be
+    stored. In a pass, every node hangs itself under its least neighbour, and each tree so formed
+    shrinks to its root. Two passes at least halve the linked nodes, whatever the graph's shape.
+    All look-ups are salted, so neither a hub nor a large component meets in one task.
     """
+    labels = roots = _roots(links)
+    while not (links := _between_trees(links, roots)).isEmpty():
+        roots = _roots(links)
+        labels = _relabelled(labels, roots)
+    return labels
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """The root of each node's tree. Every step doubles how far up a node has got."""
     least = F.least("node", F.min("neighbour")).alias("component")
-    labels = materialize(links.groupBy("node").agg(least), "labels")
+    above = materialize(links.groupBy("node").agg(least), "labels")
     while True:
-        borders = links.join(labels, "node").join(labels.toDF("neighbour", "other"), "neighbour")
-        lesser = borders.where(F.col("other") < F.col("component")).groupBy("component")
-        merges = materialize(lesser.agg(F.min("other").alias("into")), "merges")
-        if merges.isEmpty():
-            return labels
-        targets = merges.join(merges.toDF("into", "onward"), "into", "left")
-        relabelled = labels.join(targets, "component", "left").select(
-            "node", F.coalesce("onward", "into", "component").alias("component")
-        )
-        labels = materialize(relabelled, "labels")
+        parents = above.select(F.col("component").alias("node")).distinct()
+        inner = materialize(above.where("node != component").join(parents, "node"), "inner-nodes")
+        if inner.isEmpty():
+            return above
+        above = _relabelled(above, inner)
+
+
+def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """``labels``, with each component that is a node of ``merges`` replaced by that node's own."""
+    found = join_in_cells(labels, merges.toDF("component", "into"), "component", "node", "left")
+    merged = found.select("node", F.coalesce("into", "component").alias("component"))
+    return materialize(merged, "labels")
+
+
+def _between_trees(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links that remain, both ways, once each tree has shrunk to its root."""
+    rooted = one_way = links.where("node < neighbour")
+    for end, other in (("node", "neighbour"), ("neighbour", "node")):
+        rooted = join_in_cells(rooted, roots.toDF(end, f"{end}_root"), end, other, keys=one_way)
+    ends = F.create_map("node_root", "neighbour_root", "neighbour_root", "node_root")
+    crossing = rooted.where("node_root != neighbour_root")
+    both_ways = crossing.select(F.explode(ends).alias("node", "neighbour"))
+    return materialize(both_ways.distinct(), "links")
