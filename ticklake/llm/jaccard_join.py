@@ -22,17 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.llm.blocks import BLOCK_BYTES, Blocks, Census, once_per_document
-from ticklake.llm.frames import (
-    CARRIED,
-    carried,
-    id_and_text,
-    shuffle_width,
-    store,
-    with_group_totals,
-)
+from ticklake.llm.frames import CARRIED, carried, id_and_text, store, with_group_totals
 from ticklake.llm.kernels.arrays import list_array, mix, offsets_of, owners_of, ranges
 from ticklake.llm.kernels.words import Words
 from ticklake.operators.components import connected_components
+from ticklake.operators.salting import cell_of, join_in_cells
 from ticklake.workspace import without_leftovers
 
 _RANGES = 4
@@ -114,7 +108,7 @@ def similar_pairs(
     rule = _Similarity.of(threshold, words)
     profiles, equals, sets = _distinct_sets(Blocks.of(id_and_text(docs), block_bytes), rule)
     postings = sets.select("row", "size", F.inline("postings"))
-    tiled = postings.where("reach >= size").withColumn("group", _cell(sets, "row"))
+    tiled = postings.where("reach >= size").withColumn("group", cell_of(docs.sparkSession, "row"))
     # A probe is in none of the tiles, and so visits them all.
     met = _candidates(postings.withColumn("group", F.lit(-1)), _lists(tiled), tiled, rule.threshold)
     links = _verified(met.where("a != b").select("a", "b").distinct(), sets, rule).where("similar")
@@ -130,7 +124,7 @@ def similar_pairs(
     sides = [links.select(end, f"{end}_id", f"{other}_copies") for end, other in ("ab", "ba")]
     reached = reduce(DataFrame.union, sides, classes.toDF("group", "class_id", "copies"))
     totals = reached.groupBy("group", "class_id").agg((F.sum("copies") - 1).alias("n_links"))
-    members = _join_in_cells(members, totals, "group", spread="row")
+    members = join_in_cells(members, totals, "group", spread="row")
     members = members.select("doc_id", F.col("size").alias("n_shingles"), "class_id", "n_links")
     return SimilarPairs(links.select(*names, "similarity"), members)
 
@@ -155,7 +149,10 @@ def _distinct_sets(blocks: Blocks, rule: "_Similarity") -> tuple[DataFrame, Data
 
 def _groups(blocks: Blocks, rule: "_Similarity", crowd: int) -> DataFrame:
     profiles, equals, distinct = _distinct_sets(blocks, rule)
-    labels = _labels(_links(distinct, rule, crowd).union(equals.where("row != original")))
+    # Equal texts stay out of the graph, and take the group of their original afterwards.
+    originals = _labels(_links(distinct, rule, crowd)).toDF("original", "group")
+    labels = join_in_cells(equals, originals, "original", spread="row", how="left")
+    labels = store(labels.select("row", F.coalesce("group", "original").alias("group")), "labels")
 
     row = F.col("row")
     members = _labelled(profiles.select("row", "doc_id", "size"), labels)
@@ -325,26 +322,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: _Similarity) -> DataFrame
     with_texts = pairs = store(pairs, "candidates")
     for end, opposite in ("ba", "ab"):
         texts = sets.select(F.col("row").alias(end), F.col("text").alias(f"{end}_text"))
-        with_texts = _join_in_cells(with_texts, texts, end, spread=opposite, keys=pairs)
+        with_texts = join_in_cells(with_texts, texts, end, spread=opposite, keys=pairs)
     return with_texts.mapInArrow(rule.verify, "a long, b long, similarity double, similar boolean")
 
 
-def _join_in_cells(
-    rows: DataFrame, values: DataFrame, key: str, spread: str, keys: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows`` that may crowd on one ``key``: its value is copied to each cell that has some.
-
-    ``keys`` may stand in for ``rows`` where it has the same two columns and is cheaper to read.
-    """
-    cell = _cell(rows, spread)
-    copies = (keys or rows).select(key, cell.alias("cell")).distinct().join(values, key)
-    return rows.withColumn("cell", cell).join(copies, [key, "cell"]).drop("cell")
-
-
-def _cell(rows: DataFrame, spread: str) -> Column:
-    return F.pmod(F.xxhash64(spread), F.lit(shuffle_width(rows.sparkSession)))
-
-
 def _labels(links: DataFrame) -> DataFrame:
     """The ``group`` of each linked ``row``."""
     both_ways = links.union(links.select("b", "a")).toDF("node", "neighbour")
