@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from ticklake.llm.kernels.arrays import by_bytes, offsets_of
 from ticklake.llm.kernels.disk_queue import DiskQueue
 from ticklake.llm.kernels.fm_index import FMIndex, MatchIndex
-from ticklake.llm.kernels.induced_sort import SortSpace, sorted_suffixes
+from ticklake.llm.kernels.induced_sort import SortSpace, SuffixSorter
 
 PIECES = st.lists(st.sampled_from([0, 1, 2, 255]), min_size=1, max_size=6)
 REPEATED_PIECES = st.lists(st.tuples(PIECES, st.integers(1, 7)), min_size=1, max_size=6)
@@ -20,6 +20,13 @@ TEXTS = REPEATED_PIECES.map(lambda parts: b"".join(bytes(piece) * n for piece, n
 DOCUMENTS = st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1, max_size=5)
 
 
+def sorted_suffixes(text: np.ndarray, limit: int, space: SortSpace):
+    sorter = SuffixSorter(space)
+    for piece in np.array_split(text, 3):
+        sorter.append(piece)
+    return sorter.sorted_suffixes(limit)
+
+
 def assert_sorted_with_common_lengths(text: bytes, limit: int, space: SortSpace) -> None:
     batches = sorted_suffixes(np.frombuffer(text, np.uint8), limit, space)
     starts, common = (np.concatenate(column).tolist() for column in zip(*batches))

@@ -1,10 +1,16 @@
 """Removing repeated bytes and repeated words."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.faults import lost_on_first_attempt
 from tests.llm.brute_force import repeated_units, spans_of
 from tests.llm.corpora import documents, repetitive_corpus, same_rows
+from ticklake.llm import repeats, suffix_dedup
+from ticklake.llm.kernels.induced_sort import SortSpace
 from ticklake.llm.substring_dedup import remove_repeated_words
 from ticklake.llm.suffix_dedup import remove_repeated_bytes
 
@@ -40,6 +46,31 @@ def test_words_match_brute_force(spark, length, sizes):
     assert same_rows(found_rows(result), expected)
 
 
+def test_one_route_far_larger_than_the_queues_is_judged_in_bounded_memory(tmp_path):
+    def passages(count: int):
+        # Each random text comes again half the route later, where some ids are smaller.
+        for number in range(count):
+            text = np.random.default_rng(number % (count // 2)).bytes(2_000)
+            yield pa.record_batch({"route": [7], "doc_id": [number * 7 % count], "text": [text]})
+
+    def peak_bytes(count: int) -> int:
+        space, judged, arrow = SortSpace(str(tmp_path), 100_000, 4_096), 0, 0
+        arrow_before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        for shard in repeats._shards(passages(count), 4_000, 4_000):
+            for part, repeated in suffix_dedup._repeated_windows(shard, 50, space):
+                is_later = part["doc_id"].to_numpy() >= count // 2
+                assert (repeated == np.outer(is_later, np.arange(2_000) <= 1_950).ravel()).all()
+                judged, arrow = judged + len(part), max(arrow, pa.total_allocated_bytes())
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert judged == count
+        return peak + arrow - arrow_before
+
+    assert peak_bytes(20) * 3 > peak_bytes(160)
+    assert not list(tmp_path.iterdir())
+
+
 def test_tasks_that_are_run_again_change_nothing(spark):
     docs = lost_on_first_attempt(documents(spark, ROWS[:40]).select("doc_id", "text"))
     rows = [(doc_id, (text or "").encode()) for doc_id, text in ROWS[:40]]

@@ -32,6 +32,7 @@ from ticklake.llm.kernels.arrays import (
     Ordering,
     RangeMinima,
     binary_array,
+    flat_bytes,
     list_array,
     offsets_of,
     owners_of,
@@ -57,24 +58,35 @@ class SortSpace:
         return DiskQueue(self.folder, self.queue_bytes)
 
 
-def sorted_suffixes(
-    text: np.ndarray, limit: int, space: SortSpace
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The start positions of all suffixes of the bytes ``text``, greatest suffix first, in batches.
+class SuffixSorter:
+    """Takes a text piece by piece, keeps it in a queue, and sorts its suffixes once."""
 
-    Each comes with the length, counted up to ``limit``, of the prefix that it shares with the
-    suffix before it. Only slices of ``text`` are read, so it may be a mapped file.
-    """
-    if not len(text):
-        return
-    stride = 4 * space.batch
-    slices = [slice(max(0, end - stride), end) for end in range(len(text), 0, -stride)]
-    counts = sum(np.bincount(text[part], minlength=256) for part in slices)
-    sampled_ranks = np.arange(space.batch, len(text), space.batch)
-    pivots = np.unique(np.searchsorted(offsets_of(counts), sampled_ranks, "right"))
-    backwards = (text[part][::-1].astype(np.int16) + 1 for part in slices)
-    for batch in _sort(backwards, pivots, limit, space):
-        yield len(text) - batch.length, batch.common
+    def __init__(self, space: SortSpace):
+        self.size = 0
+        self._space, self._pieces, self._counts = space, space.queue(), np.zeros(256, np.int64)
+
+    def append(self, data: np.ndarray) -> None:
+        """Add bytes to the end of the text."""
+        stride = 4 * self._space.batch
+        for piece in (data[start : start + stride] for start in range(0, len(data), stride)):
+            self._pieces.push(np.array([-self.size]), pa.record_batch({"bytes": [piece.tobytes()]}))
+            self._counts += np.bincount(piece, minlength=256)
+            self.size += len(piece)
+
+    def sorted_suffixes(self, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The start positions of all suffixes, greatest suffix first, in batches.
+
+        Each comes with the length, counted up to ``limit``, of the prefix that it shares with the
+        suffix before it.
+        """
+        if not self.size:
+            return
+        sampled_ranks = np.arange(self._space.batch, self.size, self._space.batch)
+        pivots = np.unique(np.searchsorted(offsets_of(self._counts), sampled_ranks, "right"))
+        pieces = (flat_bytes(rows["bytes"])[0] for rows in self._pieces.drain())
+        backwards = (piece[::-1].astype(np.int16) + 1 for piece in pieces)
+        for batch in _sort(backwards, pivots, limit, self._space):
+            yield self.size - batch.length, batch.common
 
 
 def _sort(

@@ -16,6 +16,7 @@ one shorter *gram* inside it by content alone (its minimiser), so equal windows
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ from ticklake.llm.kernels.arrays import by_bytes, eight_bytes, mix, runs
 _LARGEST_ID = np.iinfo(np.int64).max
 _PAGES_PER_BLOCK = 256
 _STRIDE = 1 << 15
+# A route stays in one part until it has so many times a part's size.
+_LONGEST_ROUTE = 4
 _PASSAGES = "row long, doc_id long, start long, text binary, route long, spread boolean"
 _FINDINGS = "row long, doc_id long, start long, end long, text binary"
 
@@ -66,17 +69,20 @@ class Units(NamedTuple):
 class RepeatSearch:
     """How to look for repeated windows.
 
-    ``split`` turns texts into units. ``find(texts, doc_ids)`` is the index: for each unit of the
-    texts, whether a window starts there that also starts in a text with a smaller id. A shard
-    takes a gram from about ``fan_in`` documents at most, and is closed at ``shard_bytes``.
+    ``split`` turns texts into units. ``find`` is the index. It takes a shard as tables of about
+    ``part_bytes`` with ``doc_id``, ``text`` and ``divided``: whether a passage's route is in other
+    parts too. It gives back each passage once, and for each unit whether a window starts there that
+    also starts in a passage with a smaller id. A shard takes a gram from about ``fan_in`` documents
+    at most, and is closed at ``shard_bytes``.
     """
 
     split: Callable[[pa.ChunkedArray], Units]
-    find: Callable[[pa.ChunkedArray, np.ndarray], np.ndarray]
+    find: Callable[[Iterator[pa.Table]], Iterator[tuple[pa.Table, np.ndarray]]]
     window: int
     gram: int
     fan_in: int
     shard_bytes: int
+    part_bytes: int
 
     def __post_init__(self):
         if not 2 <= self.window <= _STRIDE // 2:
@@ -105,8 +111,9 @@ class RepeatSearch:
             return self._passages(census, block, rows, notes)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(batches, self.shard_bytes):
-                yield from self._findings(shard)
+            for shard in _shards(batches, self.shard_bytes, self.part_bytes):
+                for part, repeated in self.find(shard):
+                    yield from self._findings(part, repeated)
 
         passages = blocks.visit(census.take(blocks, self._keys), cut, _PASSAGES)
         by_route = passages.repartition("route").sortWithinPartitions("route")
@@ -155,20 +162,19 @@ class RepeatSearch:
         }
         return pa.table(columns)
 
-    def _findings(self, shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    def _findings(self, part: pa.Table, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Repeated spans without text, and with their text the spans that are still undecided."""
-        units, doc_ids = self.split(shard["text"]), shard["doc_id"].to_numpy()
-        repeated = self.find(shard["text"], doc_ids)
-        spread = np.repeat(shard["spread"].to_numpy(), np.diff(units.offsets))
+        units, doc_ids = self.split(part["text"]), part["doc_id"].to_numpy()
+        spread = np.repeat(part["spread"].to_numpy(), np.diff(units.offsets))
         undecided = spread & ~repeated & units.window_starts(self.window)
         for marked in (repeated, undecided):
             edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
             firsts, ends = edges[::2], edges[1::2] + self.window - 1
             owners = units.owners(firsts)
-            shift = shard["start"].to_numpy()[owners] - units.offsets[owners]
+            shift = part["start"].to_numpy()[owners] - units.offsets[owners]
             settled = pa.nulls(len(firsts), pa.binary())
             columns = {
-                "row": shard["row"].to_numpy()[owners],
+                "row": part["row"].to_numpy()[owners],
                 "doc_id": doc_ids[owners],
                 "start": firsts + shift,
                 "end": ends + shift,
@@ -193,18 +199,46 @@ def distinct_passages(
     return encoded.dictionary, least_ids, numbers
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Passages that are sorted by route, in tables of about ``size`` bytes and of whole routes."""
+def _shards(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int, part_bytes: int
+) -> Iterator[Iterator[pa.Table]]:
+    """Passages that are sorted by route, in shards of whole routes. Each comes part by part."""
+    parts = _parts(batches, part_bytes)
+
+    def shard(first: tuple[pa.Table, bool]) -> Iterator[pa.Table]:
+        for count, (part, goes_on) in enumerate(chain([first], parts), 1):
+            yield part
+            if count * part_bytes >= shard_bytes and not goes_on:
+                return
+
+    return map(shard, parts)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables of about ``size`` bytes, each with whether its last route goes on in the next."""
     held: list[pa.Table] = []
-    for part in by_bytes(batches, size):
-        routes = part["route"].to_numpy()
+    route_before: list[int] = []
+
+    def release(route_after: list[int]) -> tuple[pa.Table, bool]:
+        part = pa.concat_tables(held)
+        own = part["route"].to_numpy()
+        divided = pa.array(np.isin(own, np.array(route_before + route_after, np.int64)))
+        held.clear()
+        route_before[:] = own[-1:].tolist()
+        return part.append_column("divided", divided), route_before == route_after
+
+    for rows in by_bytes(batches, size):
+        routes = rows["route"].to_numpy()
         last_route_begins = np.searchsorted(routes, routes[-1])
-        if last_route_begins and part.nbytes >= size:
-            yield pa.concat_tables([*held, part.slice(0, last_route_begins)])
-            held, part = [], part.slice(last_route_begins)
-        held.append(part)
+        if last_route_begins and rows.nbytes >= size:
+            held.append(rows.slice(0, last_route_begins))
+            yield release(routes[-1:].tolist())
+            rows = rows.slice(last_route_begins)
+        elif sum(earlier.nbytes for earlier in held) >= _LONGEST_ROUTE * size:
+            yield release(routes[:1].tolist())
+        held.append(rows)
     if held:
-        yield pa.concat_tables(held)
+        yield release([])
 
 
 def _minimisers(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Removing runs of words that an earlier document already has, by matching statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -43,8 +43,8 @@ def remove_repeated_words(
     A null text has no words. A null id counts as the largest. Rows with equal ids take nothing
     from each other. Other columns are ignored, and an empty table gives an empty one.
     """
-    find = partial(_repeated_windows, length=length)
-    search = RepeatSearch(_word_units, find, length, gram_for(length), fan_in, shard_bytes)
+    find, gram = partial(_match_shard, length=length), gram_for(length)
+    search = RepeatSearch(_word_units, find, length, gram, fan_in, shard_bytes, shard_bytes)
     blocks = Blocks.of(id_and_text(docs, *carried(carry)), block_bytes)
 
     def cut(block: int, rows: pa.Table, found: pa.Table) -> pa.Table:
@@ -77,6 +77,11 @@ def _word_units(texts: pa.ChunkedArray) -> Units:
     )
 
 
+def _match_shard(parts: Iterator[pa.Table], length: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    shard = pa.concat_tables(parts)
+    yield shard, _repeated_windows(shard["text"], shard["doc_id"].to_numpy(), length)
+
+
 def _repeated_windows(texts: pa.ChunkedArray, doc_ids: np.ndarray, length: int) -> np.ndarray:
     """For each word, whether the ``length`` words from it also start in a text of a smaller id."""
     words = Words(texts)

@@ -1,6 +1,6 @@
 """Removing byte strings that an earlier document already has, with external suffix arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,11 +19,13 @@ from ticklake.llm.kernels.arrays import (
     ranges,
     run_heads,
 )
-from ticklake.llm.kernels.induced_sort import SortSpace, sorted_suffixes
+from ticklake.llm.kernels.induced_sort import SortSpace, SuffixSorter
 from ticklake.llm.repeats import RepeatSearch, Units, distinct_passages, gram_for
 from ticklake.workspace import new_folder
 
 _NO_ID = np.iinfo(np.int64).max
+# Hashing a part of a shard takes many times the memory of its text.
+_PARTS_PER_QUEUE = 16
 
 
 def remove_repeated_bytes(
@@ -46,15 +48,18 @@ def remove_repeated_bytes(
     ``kept`` is valid UTF-8.
 
     Text that may be repeated is dealt out to shards (see :mod:`ticklake.llm.repeats`). A shard's
-    suffixes are sorted by induction in queues that hold ``queue_bytes`` each in memory and spill
-    the rest to the shared folder. The sizes change how the work is cut, never the result.
+    passages, its suffixes while they are sorted by induction, and the verdicts all wait in queues
+    that hold ``queue_bytes`` each in memory and spill the rest to the shared folder. A shard may
+    thus be far larger than memory, though small ones are faster. The sizes change how the work is
+    cut, never the result.
 
     A null text is empty. A null id counts as the largest. Rows with equal ids take nothing from
     each other. Other columns are ignored, and an empty table gives an empty one.
     """
     space = SortSpace(new_folder(docs.sparkSession, "suffix-queues"), queue_bytes)
     find = partial(_repeated_windows, length=length, space=space)
-    search = RepeatSearch(_byte_units, find, length, gram_for(length), fan_in, shard_bytes)
+    sizes = shard_bytes, min(shard_bytes, max(queue_bytes // _PARTS_PER_QUEUE, 1))
+    search = RepeatSearch(_byte_units, find, length, gram_for(length), fan_in, *sizes)
     blocks = Blocks.of(id_and_text(docs, *carried(carry)), block_bytes)
 
     def cut(block: int, rows: pa.Table, found: pa.Table) -> pa.Table:
@@ -84,25 +89,61 @@ def _byte_units(texts: pa.ChunkedArray) -> Units:
 
 
 def _repeated_windows(
-    texts: pa.ChunkedArray, doc_ids: np.ndarray, length: int, space: SortSpace
-) -> np.ndarray:
-    """For each byte, whether the ``length`` bytes from it also start in a text of a smaller id.
+    parts: Iterator[pa.Table], length: int, space: SortSpace
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each part of a shard, and for each byte whether the window from it is in a smaller id too.
 
-    The texts are first trimmed of windows whose hash occurs only once. Many then become equal.
+    Memory holds one part at a time, and the end and least id of each distinct excerpt.
+    """
+    sorter, waiting, excerpts = SuffixSorter(space), space.queue(), space.queue()
+    origins, ends, least_ids = [], [], []
+    for number, part in enumerate(parts):
+        units = _byte_units(part["text"])
+        firsts, windows = _suspect_runs(units, part["divided"].to_numpy(), length)
+        doc_ids = part["doc_id"].to_numpy()[units.owners(firsts)]
+        texts = pa.chunked_array([units.excerpts(firsts, firsts + windows + length - 1)])
+        distinct, least, kinds = distinct_passages(texts, doc_ids)
+        data, offsets = flat_bytes(distinct)
+        origins.append(sorter.size)
+        ends.append(sorter.size + offsets[1:])
+        least_ids.append(least)
+        sorter.append(data)
+        placed = {"first": firsts, "windows": windows, "doc_id": doc_ids, "place": offsets[kinds]}
+        excerpts.push(np.full(len(firsts), number), pa.record_batch(placed))
+        waiting.push(np.full(len(part), number), pa.concat_batches(part.to_batches()))
+
+    verdicts, origins = space.queue(), np.array(origins)
+    known = np.concatenate(ends), np.concatenate(least_ids)
+    for places, holders in _first_holders(sorter, *known, length, space):
+        numbers = np.searchsorted(origins, places, "right") - 1
+        verdicts.push(numbers, pa.record_batch({"place": places - origins[numbers], "id": holders}))
+
+    for number, part in enumerate(map(pa.table, waiting.drain())):
+        first_holder = np.repeat(least_ids[number], np.diff(ends[number], prepend=origins[number]))
+        for found in verdicts.pop(number, space.batch):
+            first_holder[found["place"].to_numpy()] = found["id"].to_numpy()
+        repeated = np.zeros(len(flat_bytes(part["text"])[0]), bool)
+        for found in excerpts.pop(number, space.batch):
+            firsts, windows, doc_ids, places = (column.to_numpy() for column in found.columns)
+            earlier = first_holder[ranges(places, windows)] < np.repeat(doc_ids, windows)
+            repeated[ranges(firsts, windows)] = earlier
+        yield part, repeated
+
+
+def _suspect_runs(units: Units, divided: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of windows that may occur again. Many of these are equal.
+
+    A window is cleared if its hash occurs only once here, and its text's route is not ``divided``.
     """
-    units = _byte_units(texts)
-    starts = np.flatnonzero(units.window_starts(length))
-    place_bits = len(units.data).bit_length()
+    starts = units.window_starts(length)
+    marked = starts & np.repeat(divided, np.diff(units.offsets))
+    starts, place_bits = np.flatnonzero(starts), len(units.data).bit_length()
     hashes = _window_hashes(units.data, length)[starts]
     keys = np.sort(hashes >> place_bits << place_bits | starts.view(np.uint64))
     heads = run_heads(keys >> place_bits)
-    marked = np.zeros(len(units.data), bool)
-    marked[(keys & (1 << place_bits) - 1).view(np.int64)] = ~(heads & np.roll(heads, -1))
+    marked[(keys[~(heads & np.roll(heads, -1))] & (1 << place_bits) - 1).view(np.int64)] = True
     edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    if len(edges):
-        trimmed = pa.chunked_array([units.excerpts(edges[::2], edges[1::2] + length - 1)])
-        marked[marked] = _judge_windows(trimmed, doc_ids[units.owners(edges[::2])], length, space)
-    return marked
+    return edges[::2], edges[1::2] - edges[::2]
 
 
 def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -116,33 +157,36 @@ def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _judge_windows(
-    texts: pa.ChunkedArray, doc_ids: np.ndarray, length: int, space: SortSpace
-) -> np.ndarray:
-    """For each window of each text, whether the suffix array has it in a text of a smaller id."""
-    passages, least_ids, numbers = distinct_passages(texts, doc_ids)
-    units = _byte_units(passages)
-    sizes = np.diff(units.offsets)
-    first_holder = np.repeat(least_ids, sizes)
-    # A suffix that runs into the next passage within a window's length holds nothing.
-    first_holder[~units.window_starts(length)] = _NO_ID
+def _first_holders(
+    sorter: SuffixSorter, ends: np.ndarray, least_ids: np.ndarray, length: int, space: SortSpace
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in the sorted text, each with the least id that has the window from it.
 
+    ``ends`` and ``least_ids`` describe the text's excerpts. A place whose own excerpt has that
+    least id may be left out.
+    """
     # Suffixes that begin alike are neighbours. A batch's last group may go on in the next batch.
-    open_group, open_least = [], _NO_ID
-    for suffixes, common in sorted_suffixes(units.data, length, space):
-        heads = np.flatnonzero(common < length)
-        open_group.append(suffixes[: heads[0]] if len(heads) else suffixes)
-        open_least = first_holder[open_group[-1]].min(initial=open_least)
-        if len(heads):
-            first_holder[np.concatenate(open_group)] = open_least
-            least = np.minimum.reduceat(first_holder[suffixes], heads)
-            members = np.diff(heads, append=len(suffixes))
-            first_holder[suffixes[heads[0] :]] = np.repeat(least, members)
-            open_group, open_least = [suffixes[heads[-1] :]], least[-1]
-    first_holder[np.concatenate(open_group)] = open_least
-
-    windows = sizes[numbers] - length + 1
-    return first_holder[ranges(units.offsets[numbers], windows)] < np.repeat(doc_ids, windows)
+    open_group, open_least = space.queue(), _NO_ID
+
+    def close(least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in open_group.pop(0, space.batch):
+            yield rows["place"].to_numpy(), np.full(len(rows), least)
+
+    for suffixes, common in sorter.sorted_suffixes(length):
+        excerpt = np.searchsorted(ends, suffixes, "right")
+        # A suffix that runs into the next excerpt within a window's length holds nothing.
+        holders = np.where(suffixes + length <= ends[excerpt], least_ids[excerpt], _NO_ID)
+        groups = np.cumsum(common < length)
+        least = np.append(open_least, np.full(groups[-1], _NO_ID))
+        np.minimum.at(least, groups, holders)
+        if groups[-1]:
+            yield from close(least[0])
+        last = groups == groups[-1]
+        beaten = ~last & (least[groups] < holders)
+        yield suffixes[beaten], least[groups[beaten]]
+        open_group.push(np.zeros_like(groups[last]), pa.record_batch({"place": suffixes[last]}))
+        open_least = least[-1]
+    yield from close(open_least)
 
 
 def _to_character_edge(
