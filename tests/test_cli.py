@@ -133,6 +133,29 @@ def test_jobs_over_bronze_and_silver(run, topic, row_count, tmp_path):
         assert row_count(name) == rows, command
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_nightly_rebuild_reports_against_the_stored_summary(spark, run, tmp_path, in_database):
+    database = {"GOLD_PATH": "", "JDBC_URL": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+    (tmp_path / "bronze").mkdir()
+    for price, change in [(1.0, (0, None, 1, 1.0, "added")), (3.0, (1, 1.0, 2, 2.0, "restated"))]:
+        (tmp_path / "bronze" / f"{price}.json").write_text(tick_json("A", 0, price))
+        run("nightly", **(database if in_database else {}))
+        report = spark.read.parquet(str(tmp_path / "restatements"))
+        assert_same_rows(report, [("2024-01-01", "A", *change)])
+
+
+def test_a_backtest_replaces_the_one_before_but_never_its_input(run, row_count, tmp_path):
+    prices = [("A", second, price) for second, price in enumerate([100.0, 103.0, 104.0])]
+    add_file(tmp_path / "silver", "raw_ticks", tick_rows(prices))
+    for rise, count in [("1.02", 1), ("1.01", 1), ("1.5", 0)]:
+        run("backtest", BACKTEST_RISE=rise)
+        assert row_count("trades") == count
+    with pytest.raises(ValueError, match="would replace the input"):
+        run("backtest", TRADES_PATH=str(tmp_path / "silver"))
+    with pytest.raises(SystemExit):
+        run("backtest", BACKTEST_FALL="2")
+
+
 def test_landing_refuses_to_lose_messages_to_a_new_checkpoint(run, topic, tmp_path):
     run("land-bronze --drain")
     with pytest.raises(ForeignOutputError):

@@ -82,6 +82,7 @@ def test_raw_ticks_are_hashed_and_never_sorted(spark, awkward, plan):
         market.price_grid_fill,
         market.cross_rates,
         market.max_drawdown,
+        market.value_at_risk,
         market.market_index,
         market.trailing_average_per_tick,
         market.rolling_day_breakouts,
@@ -107,6 +108,7 @@ def test_series_are_read_once_combined_and_then_sorted_block_by_block(spark, awk
         market.price_candles,
         market.summary_rollup,
         market.correlation_groups,
+        market.trailing_stop_backtest,
         quality.duplicate_tick_impact,
         quality.ingest_date_drift,
         quality.feed_gaps,

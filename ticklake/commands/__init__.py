@@ -28,6 +28,7 @@ BATCH_JOBS = {
     "silver": layers.silver,
     "wide-silver": layers.wide_silver,
     "daily-summary": layers.daily_summary,
+    "nightly": layers.nightly,
     "chain": layers.chain,
     "republish": layers.republish,
     "import-bronze": upkeep.import_bronze,
@@ -39,6 +40,7 @@ BATCH_JOBS = {
     "fold-summary": upkeep.fold_summary,
     "backfill-averages": upkeep.backfill_averages,
     "backfill-candles": upkeep.backfill_candles,
+    "backtest": upkeep.backtest,
     "repair-averages": upkeep.repair_averages,
     "quarantine-frames": audits.quarantine_frames,
     "quarantine-lines": audits.quarantine_lines,

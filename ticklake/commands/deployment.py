@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.jobs import medallion
+from ticklake.jobs import medallion, nightly
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import frames_in
 from ticklake.schemas import FRAME_SCHEMA, TICK_SCHEMA
@@ -85,6 +85,15 @@ class Deployment:
             return JdbcTable(self.spark, database, name)
         return medallion.summary_table(self.spark, f"{self.path('gold')}/{name}")
 
+    def nightly_summary(self) -> ReplaceableTable:
+        """The daily summary with tick counts. It is read before it is first written, as empty."""
+        name = self.settings.get("NIGHTLY_TABLE", "nightly_summary")
+        if database := self.settings.database():
+            table = JdbcTable(self.spark, database, name)
+            table.create(nightly.SUMMARY_SCHEMA)
+            return table
+        return LakeTable(self.spark, f"{self.path('gold')}/{name}", nightly.SUMMARY_SCHEMA)
+
     def changelog(self) -> BatchSink:
         """The gold changelog of moving averages, in the database or in the lake."""
         name = self.settings.get("MOVING_AVERAGE_TABLE", "moving_average")

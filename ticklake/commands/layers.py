@@ -4,6 +4,7 @@ import logging
 
 from ticklake.commands.deployment import Deployment
 from ticklake.jobs import medallion
+from ticklake.jobs.nightly import Nightly
 from ticklake.jobs.wide_silver import rebuild_wide_silver
 from ticklake.operators.ingest import encode_ticks
 
@@ -28,6 +29,13 @@ def daily_summary(lake: Deployment) -> None:
     medallion.publish_daily_summary(lake.spark, lake.path("silver"), lake.summary())
 
 
+def nightly(lake: Deployment) -> None:
+    """Rebuild silver and its daily summary, and report the published figures that changed."""
+    lines, report_path = lake.bronze().read(), lake.path("restatements")
+    report = Nightly(lake.path("silver"), lake.nightly_summary(), report_path).run(lines)
+    logger.info("Daily figures: %s", dict(report.groupBy("outcome").count().collect()))
+
+
 def chain(lake: Deployment) -> None:
     """Carry the waiting frames through topic, bronze and silver to the daily summary."""
     layers = medallion.Chain(

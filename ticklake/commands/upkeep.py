@@ -5,9 +5,11 @@ import logging
 from ticklake.commands.deployment import Deployment
 from ticklake.functions.clock import utc_date
 from ticklake.jobs import bronze_upkeep, gold_upkeep, silver_upkeep
+from ticklake.operators.backtest import TrailingStop
 from ticklake.operators.cleanse import usable_ticks
 from ticklake.operators.ingest import decode_ticks, parse_lines
 from ticklake.operators.summaries import daily_figures
+from ticklake.settings import SettingsError
 from ticklake.sources.bronze import connector_lines
 from ticklake.sources.topics import requiring_offsets
 from ticklake.workspace import cached
@@ -83,6 +85,20 @@ def backfill_candles(lake: Deployment) -> None:
     gold_upkeep.backfill_candles(lake.silver_ticks(), path)
 
 
+def backtest(lake: Deployment) -> None:
+    """Store the trades of a trailing stop over all of silver, replacing an earlier backtest."""
+    path = lake.path("trades")
+    try:
+        rule = TrailingStop(
+            lake.settings.amount("BACKTEST_RISE", TrailingStop.rise),
+            lake.settings.amount("BACKTEST_FALL", TrailingStop.fall),
+            lake.settings.amount("BACKTEST_AFTER_FEES", TrailingStop.after_fees),
+        )
+    except ValueError as error:
+        raise SettingsError(f"BACKTEST_RISE, BACKTEST_FALL: {error}") from error
+    gold_upkeep.store_backtest(lake.silver_ticks(), path, rule)
+
+
 def repair_averages(lake: Deployment) -> None:
     """Store the changelog's current windows, and correct those that lost late ticks."""
     windows = gold_upkeep.window_table(lake.spark, lake.path("windows"))

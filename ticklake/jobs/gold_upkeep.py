@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import event_time, utc_date
 from ticklake.functions.prices import merged_price_figures
+from ticklake.operators.backtest import TrailingStop, trades
 from ticklake.operators.bars import candles
 from ticklake.operators.summaries import moving_average
 from ticklake.sources.lake import LakeTable, Load, replace_table
@@ -24,6 +25,11 @@ def backfill_candles(ticks: DataFrame, path: str) -> DataFrame:
     return replace_table(candles(ticks), path, partition_by="bar_seconds")
 
 
+def store_backtest(ticks: DataFrame, path: str, rule: TrailingStop = TrailingStop()) -> DataFrame:
+    """Replace the table at ``path`` with the trades of ``rule`` over ``ticks``, and return it."""
+    return replace_table(trades(ticks, rule), path, inputs=[ticks])
+
+
 def event_day_table(spark: SparkSession, path: str) -> LakeTable:
     """A summary per event date and symbol that knows the first and last load of each row."""
     schema = (

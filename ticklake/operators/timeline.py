@@ -54,8 +54,8 @@ class Timeline:
     def with_earlier(self, rows: DataFrame, **totals: tuple[Reducer, Column]) -> DataFrame:
         """Add, for each ``name=(reducer, value)``, ``value`` reduced over all earlier positions.
 
-        The reducer is ``sum``, ``min`` or ``max``. Rows that share a position do not see each
-        other, and a series' first position gets null.
+        The reducer is ``sum``, ``product``, ``min`` or ``max``. Rows that share a position do not
+        see each other, and a series' first position gets null.
         """
         blocked = self.in_blocks(rows).withColumns(
             {name: value for name, (_, value) in totals.items()}

@@ -8,12 +8,13 @@ highest. A bar's close is the price of its last second.
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR
-from ticklake.jobs.gold_upkeep import backfill_candles
+from ticklake.jobs.gold_upkeep import backfill_candles, store_backtest
 from ticklake.operators import bars, changes, indicators, moves, resample, summaries, trailing
 from ticklake.operators.charts import simplify_lines
 from ticklake.operators.cleanse import reportable_ticks
 from ticklake.operators.clipping import clipped_summary
 from ticklake.operators.correlation import correlated_groups, pair_correlations
+from ticklake.operators.risk import hourly_risk
 from ticklake.operators.shapes import similar_hours
 from ticklake.plans.inputs import history_closes, tick_history, usable_history
 from ticklake.workspace import materialize, new_folder
@@ -100,6 +101,26 @@ def max_drawdown(spark: SparkSession, data: str) -> DataFrame:
     return moves.worst_drawdowns(usable_history(spark, data))
 
 
+def value_at_risk(spark: SparkSession, data: str) -> DataFrame:
+    """Each symbol's hourly value at risk and expected shortfall, and the hours that lost more.
+
+    Position limits are set from these. Of the symbol's latest 100 earlier hourly losses, they are
+    the fifth greatest and the mean of the five greatest, so about one hour in twenty should be
+    ``breached``. No tick of an hour or after it affects that hour's two figures.
+    """
+    return hourly_risk(history_closes(spark, data, HOUR))
+
+
+def trailing_stop_backtest(spark: SparkSession, data: str) -> DataFrame:
+    """Store the trades of buying 2% above a low and selling 2% below a high, and read them.
+
+    This shows what following price moves would have earned. Orders are filled at the symbol's next
+    observed second, and each trade pays 0.2% in fees. ``equity`` is what one unit has grown to
+    after the trade; a trade that is still open has only its entry.
+    """
+    return store_backtest(usable_history(spark, data), new_folder(spark, "backtest"))
+
+
 def market_index(spark: SparkSession, data: str) -> DataFrame:
     """An hourly index chained from the median symbol's move.
 

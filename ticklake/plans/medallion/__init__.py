@@ -9,16 +9,19 @@ from ticklake.jobs.medallion import (
     summary_table,
     write_silver,
 )
+from ticklake.jobs.nightly import SUMMARY_SCHEMA, Nightly
 from ticklake.jobs.wide_silver import rebuild_wide_silver
-from ticklake.operators.ingest import decode_ticks, encode_ticks
+from ticklake.operators.ingest import decode_ticks, encode_ticks, landable_lines
+from ticklake.operators.offsets import absent_from, packed_offsets
 from ticklake.plans.inputs import tick_history, topic_ticks
 from ticklake.schemas import TICK_FIELDS
 from ticklake.sources.bronze import BronzeFiles
+from ticklake.sources.lake import LakeTable
 from ticklake.sources.recordings import BRONZE_LINES, TICKER_FRAMES, TOPIC_MESSAGES
 from ticklake.sources.topics import FolderTopic
 from ticklake.streaming.ingest import start_landing, start_publishing
 from ticklake.streaming.runtime import DRAIN
-from ticklake.workspace import new_folder
+from ticklake.workspace import materialize, new_folder
 
 
 def publish_ticks(spark: SparkSession, data: str) -> DataFrame:
@@ -120,6 +123,23 @@ def frames_to_daily_summary(spark: SparkSession, data: str) -> DataFrame:
     return chain.gold.read()
 
 
+def nightly_restatement_report(spark: SparkSession, data: str) -> DataFrame:
+    """Run the nightly rebuild twice, and report which daily figures the second run changed.
+
+    A rebuild silently rewrites days that were already published, and their readers need to know.
+    The first run reads the recorded bronze. The second reads the whole topic, landed anew, and the
+    lines of all messages that the topic no longer holds. Each date and symbol has its tick count
+    and mean from both runs, and is ``added``, ``removed``, ``restated`` or ``unchanged``.
+    """
+    work = new_folder(spark, "nightly")
+    summary = LakeTable(spark, f"{work}/gold", SUMMARY_SCHEMA)
+    nightly = Nightly(f"{work}/silver", summary, f"{work}/restatements")
+    lines, messages = BRONZE_LINES.read(spark, data), TOPIC_MESSAGES.read(spark, data)
+    nightly.run(lines)
+    expired = absent_from(lines, materialize(packed_offsets(messages), "retained"))
+    return nightly.run(landable_lines(messages).select("line").union(expired.select("line")))
+
+
 def _bronze_files(spark: SparkSession, data: str, work: str) -> BronzeFiles:
     """The recorded bronze, unchanged, in the layout that landing gives it."""
     bronze = BronzeFiles(spark, f"{work}/bronze")

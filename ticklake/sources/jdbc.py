@@ -65,6 +65,10 @@ class JdbcTable:
     database: Database
     name: str
 
+    def create(self, schema: str) -> None:
+        """Make the table, without rows, unless it exists."""
+        self.database.write(self.spark.createDataFrame([], schema), self.name, "ignore")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay until the new ones are computed.
 
