@@ -17,7 +17,7 @@ from ticklake.llm.kernels.arrays import (
     flat_bytes,
     mix,
     ranges,
-    run_heads,
+    runs,
 )
 from ticklake.llm.kernels.induced_sort import SortSpace, SuffixSorter
 from ticklake.llm.repeats import RepeatSearch, Units, distinct_passages, gram_for
@@ -134,16 +134,24 @@ def _suspect_runs(units: Units, divided: np.ndarray, length: int) -> tuple[np.nd
     """The start and size of each run of windows that may occur again. Many of these are equal.
 
     A window is cleared if its hash occurs only once here, and its text's route is not ``divided``.
+    Runs end where the number of copies changes, so that a stretch which texts share is cut alike
+    in all of them. Every cut costs a window's length, so short stretches stay together.
     """
-    starts = units.window_starts(length)
-    marked = starts & np.repeat(divided, np.diff(units.offsets))
-    starts, place_bits = np.flatnonzero(starts), len(units.data).bit_length()
+    is_window = units.window_starts(length)
+    starts, place_bits = np.flatnonzero(is_window), len(units.data).bit_length()
     hashes = _window_hashes(units.data, length)[starts]
     keys = np.sort(hashes >> place_bits << place_bits | starts.view(np.uint64))
-    heads = run_heads(keys >> place_bits)
-    marked[(keys[~(heads & np.roll(heads, -1))] & (1 << place_bits) - 1).view(np.int64)] = True
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2] - edges[::2]
+    _, alike = runs(keys >> place_bits)
+    copies = np.zeros(len(units.data), np.int32)
+    copies[(keys & (1 << place_bits) - 1).view(np.int64)] = np.repeat(alike, alike)
+    copies += is_window & np.repeat(divided, np.diff(units.offsets))
+    copies *= copies > 1
+
+    firsts, sizes = runs(copies)
+    kinds = np.where(2 * sizes < length, np.sign(copies[firsts]), copies[firsts])
+    heads, _ = runs(kinds)
+    firsts, suspect = firsts[heads], kinds[heads] > 0
+    return firsts[suspect], np.diff(firsts, append=len(copies))[suspect]
 
 
 def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
