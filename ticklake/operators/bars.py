@@ -1,7 +1,7 @@
 """Usable ticks reduced to one row per symbol and interval.
 
-Analytics start here. Spark combines ticks before the shuffle, and however busy a symbol is, it
-comes out with no more rows than the calendar has intervals. Times are epoch seconds.
+Analytics start here. A symbol's ticks are dealt out over many tasks, and however busy it is,
+it comes out with no more rows than the calendar has intervals. Times are epoch seconds.
 
 Picking a first or last tick makes Spark sort, so ticks are first reduced to seconds by hashing.
 """
@@ -13,18 +13,29 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, floor_to, instant
 from ticklake.functions.prices import first_tick, last_tick, merged_price_figures, price_figures
+from ticklake.operators.spreading import spread
 from ticklake.operators.timeline import Timeline
 
-SECONDS = Timeline("timestamp")
+SECONDS = Timeline("timestamp", dense=True)
 FIVE_MINUTE_BARS = Timeline("bar_start")
 HOURLY_BARS = Timeline("bar_start", block_length=30 * DAY)
 
 CANDLE_LENGTHS = (MINUTE, FIVE_MINUTES, HOUR, DAY)
 
 
+def per_second(ticks: DataFrame, *figures: Column, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The aggregates ``figures`` for each value of ``keys`` and each observed second.
+
+    The seconds of a five-minute stretch stay in one task, which can so combine them further.
+    """
+    placed = ticks.withColumn("_stretch", floor_to("timestamp", FIVE_MINUTES))
+    seconds = spread(placed, "_stretch", *keys).groupBy("_stretch", *keys, "timestamp")
+    return seconds.agg(*figures).drop("_stretch")
+
+
 def second_prices(ticks: DataFrame) -> DataFrame:
     """Each symbol's price at each observed second: the highest with that timestamp."""
-    return ticks.groupBy("symbol", "timestamp").agg(F.max("price_usd").alias("price_usd"))
+    return per_second(ticks, F.max("price_usd").alias("price_usd"))
 
 
 def closes(ticks: DataFrame, length: int) -> DataFrame:
@@ -35,7 +46,8 @@ def closes(ticks: DataFrame, length: int) -> DataFrame:
 
 def bars(ticks: DataFrame, length: int) -> DataFrame:
     """The ``open`` and ``close`` tick and the price figures of bars of ``length`` seconds."""
-    seconds = ticks.groupBy("symbol", "timestamp").agg(*price_figures())
+    second = ("symbol", "timestamp")
+    seconds = spread(ticks, *second).groupBy(*second).agg(*price_figures())
     return seconds.groupBy(floor_to("timestamp", length).alias("bar_start"), "symbol").agg(
         first_tick("low_price").alias("open"),
         last_tick("high_price").alias("close"),

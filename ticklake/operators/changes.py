@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import floor_to, instant
 from ticklake.functions.prices import last_tick, percent_change, trend
+from ticklake.operators.bars import per_second, second_prices
 from ticklake.operators.timeline import Timeline
 
 # The time between two reports of a symbol's price.
@@ -16,15 +17,19 @@ SLOT_SECONDS = 30
 def latest_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The newest tick per group; among ticks of the same second, the one priced highest."""
     # Seconds are reduced by hashing, so that only they are sorted and not all ticks.
-    seconds = ticks.groupBy(*keys, "timestamp").agg(F.max("price_usd").alias("price_usd"))
+    seconds = per_second(ticks, F.max("price_usd").alias("price_usd"), keys=keys)
+    return _last_seconds(seconds, keys)
+
+
+def _last_seconds(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = seconds.groupBy(*keys).agg(last_tick().alias("tick"))
     return latest.select(*keys, "tick.price_usd", "tick.timestamp")
 
 
 def price_changes(ticks: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Each symbol's latest price per slot of event time, against that of its preceding slot."""
-    slotted = ticks.withColumn("slot_start", floor_to("timestamp", slot_seconds))
-    reports = latest_ticks(slotted, ["slot_start", "symbol"])
+    slotted = second_prices(ticks).withColumn("slot_start", floor_to("timestamp", slot_seconds))
+    reports = _last_seconds(slotted, ["slot_start", "symbol"])
     compared = Timeline("slot_start").with_previous(reports, previous_price="price_usd")
     return describe_changes(compared)
 

@@ -120,12 +120,12 @@ def follow_through(
     """
     second, price, change = F.col("timestamp"), F.col("price_usd"), F.col("pct_change")
     seconds = second_prices(ticks)
-    alerts = price_changes(seconds).where(F.abs(change) >= percent)
+    alerts = price_changes(ticks).where(F.abs(change) >= percent)
     # With time reversed, the first price after a moment is the latest one before it.
     matched = asof_join(
         alerts.select("symbol", (-(second + wait)).alias("countdown"), second, price, change),
         seconds.select("symbol", (-second).alias("countdown"), price),
-        Timeline("countdown"),
+        Timeline("countdown", dense=True),
         tolerance=patience - wait,
     )
     later = F.col("match.price_usd")

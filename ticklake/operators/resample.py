@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import FIVE_MINUTES, HOUR, MINUTE, floor_to, instant
 from ticklake.functions.prices import weighted_mean
-from ticklake.operators.bars import SECONDS, second_prices
+from ticklake.operators.bars import SECONDS, per_second, second_prices
 from ticklake.operators.changes import latest_ticks
 from ticklake.operators.timeline import Timeline
 from ticklake.workspace import materialize
@@ -62,7 +62,7 @@ def price_grid(ticks: DataFrame, step: int = MINUTE, max_age: int = FIVE_MINUTES
     """Each symbol's price at every multiple of ``step`` seconds, with its ``age_seconds``.
 
     A price is carried forward for less than ``max_age``, so longer gaps stay empty. Only the last
-    tick ahead of each grid point can ever show, and the others are dropped before the shuffle.
+    tick ahead of each grid point can ever show, and the others are dropped first.
     """
     first = floor_to(F.col("timestamp") + (step - 1), step)
     last = floor_to(F.col("until") - 1, step)
@@ -90,7 +90,7 @@ def cross_rates(
     which it stands, which makes the lookup a plain join on the second.
     """
     figures = [F.max("price_usd").alias("price_usd"), F.count("*").alias("tick_count")]
-    seconds = materialize(ticks.groupBy("symbol", "timestamp").agg(*figures), "seconds")
+    seconds = materialize(per_second(ticks, *figures), "seconds")
     base_symbol = F.lit(_most_active(seconds) if base is None else base).cast("string")
     is_base = F.col("symbol") == base_symbol
     base_prices = standing_prices(seconds.where(is_base), max_age + 1).select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, floor_to
+from ticklake.operators.spreading import spread
 
 Reducer = Callable[[Column | str], Column]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -23,16 +24,24 @@ _CONTEXT = "_is_context"
 
 @dataclass(frozen=True)
 class Timeline:
-    """One series per value of ``keys``, ordered by the integer column ``position``."""
+    """One series per value of ``keys``, ordered by the integer column ``position``.
+
+    A ``dense`` timeline has nearly a row per tick, so its windows get tasks by the input's size.
+    """
 
     position: str
     keys: tuple[str, ...] = ("symbol",)
     block_length: int = DAY
+    dense: bool = False
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add each row's block."""
         return rows.withColumn(BLOCK, floor_to(self.position, self.block_length))
 
+    def by_block(self, blocked: DataFrame) -> DataFrame:
+        """Arrange rows that have their block for windows :meth:`within_block`."""
+        return spread(blocked, BLOCK, *self.keys) if self.dense else blocked
+
     def within_block(self) -> WindowSpec:
         """The rows of one block in order."""
         return Window.partitionBy(BLOCK, *self.keys).orderBy(self.position)
@@ -107,7 +116,7 @@ class Timeline:
             F.lit(self.block_length),
         )
         return (
-            rows.withColumn(BLOCK, F.explode(blocks))
+            self.by_block(rows.withColumn(BLOCK, F.explode(blocks)))
             .withColumns(dict(columns(self.within_block())))
             .where(F.col(BLOCK) == floor_to(position, self.block_length))
             .drop(BLOCK)
@@ -171,5 +180,5 @@ class Timeline:
         both = blocked.withColumn(_CONTEXT, F.lit(False)).unionByName(
             context.withColumn(_CONTEXT, F.lit(True)), allowMissingColumns=True
         )
-        evaluated = both.withColumns(dict(columns(self.within_block())))
+        evaluated = self.by_block(both).withColumns(dict(columns(self.within_block())))
         return evaluated.where(~F.col(_CONTEXT)).drop(BLOCK, _CONTEXT)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, FIVE_MINUTES, floor_to
-from ticklake.operators.bars import second_prices
+from ticklake.operators.bars import per_second, second_prices
+from ticklake.operators.spreading import spread
 from ticklake.operators.timeline import Reducer
 
 # How two partial results of a reducer combine. Either can be null.
@@ -44,12 +45,14 @@ def with_trailing(
         )
         for name, (reducer, value) in totals.items()
     }
-    return paired.withColumns(columns).where(~carried).drop("_carried", "_block", "_phase")
+    evaluated = spread(paired, "_block", "symbol").withColumns(columns)
+    return evaluated.where(~carried).drop("_carried", "_block", "_phase")
 
 
 def trailing_figures(ticks: DataFrame, width: int = FIVE_MINUTES) -> DataFrame:
     """Count, mean, high and low of the ticks in the ``width`` seconds up to each observed one."""
-    seconds = ticks.groupBy("symbol", "timestamp").agg(
+    seconds = per_second(
+        ticks,
         F.count("*").alias("tick_count"),
         F.sum("price_usd").alias("price_sum"),
         F.max("price_usd").alias("high_price"),
