@@ -11,7 +11,7 @@ from tests.building import record, tick_rows
 from tests.comparing import assert_matches_sql
 from tests.test_physical_plans import all_physical_plans
 from ticklake.operators.bars import second_prices
-from ticklake.plans import market
+from ticklake.plans import market, quality
 from ticklake.plans.inputs import usable_history
 from ticklake.session import configured
 
@@ -60,3 +60,12 @@ def test_seconds_are_grouped_and_sorted_in_tasks_sized_by_the_input(spark, awkwa
     with small_tasks(spark, awkward):
         assert sized_shuffles(spark, plan, awkward) == shuffles
         assert_matches_sql(plan(spark, awkward), plan, awkward)
+
+
+@pytest.mark.parametrize(
+    ("plan", "later"), [(quality.duplicate_tick_impact, [SECONDS]), (quality.price_spikes, [])]
+)
+def test_copies_of_a_tick_meet_in_tasks_sized_by_the_input(spark, awkward, plan, later):
+    with small_tasks(spark, awkward):
+        assert sized_shuffles(spark, plan, awkward) == {"symbol, timestamp, price_usd", *later}
+        assert_matches_sql(plan(spark, awkward), plan, awkward)

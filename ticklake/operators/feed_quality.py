@@ -19,16 +19,19 @@ from ticklake.functions.prices import DEFAULT_QUOTE_CURRENCY, feed_symbol, weigh
 from ticklake.operators.bars import SECONDS, second_prices
 from ticklake.operators.medians import lower_medians
 from ticklake.operators.runs import runs
+from ticklake.operators.spreading import spread
 from ticklake.workspace import materialize
 
+_SECOND = ("symbol", "timestamp")
+_TICK = (*_SECOND, "price_usd")
+
 
 def duplicate_impact(ticks: DataFrame) -> DataFrame:
     """Per event date and symbol: repeats, seconds with rival prices, and the mean either way.
 
     Rows that agree in symbol, timestamp and price are copies of one tick.
     """
-    distinct = ticks.groupBy("symbol", "timestamp", "price_usd").agg(F.count("*").alias("copies"))
-    seconds = distinct.groupBy("symbol", "timestamp").agg(
+    seconds = spread(_distinct_ticks(ticks), *_SECOND).groupBy(*_SECOND).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_ticks"),
         weighted_mean("price_usd", "copies").alias("avg_price"),
@@ -44,6 +47,11 @@ def duplicate_impact(ticks: DataFrame) -> DataFrame:
     return days.withColumn("date", date_text())
 
 
+def _distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """Each tick once, with its number of ``copies``."""
+    return spread(ticks, *_TICK).groupBy(*_TICK).agg(F.count("*").alias("copies"))
+
+
 def odd_spellings(ticks: DataFrame) -> DataFrame:
     """Symbols that differ from a busier one only in case or in white space around them.
 
@@ -139,15 +147,15 @@ def health(
 
 def spikes(ticks: DataFrame, low: float = 0.9, high: float = 1.1, min_ticks: int = 5) -> DataFrame:
     """Distinct ticks below ``low`` or above ``high`` times their symbol's exact hourly median."""
-    tick, group = ["symbol", "timestamp", "price_usd"], ["hour", "symbol"]
-    distinct = materialize(ticks.select(*tick).distinct(), "distinct-ticks")
+    group = ["hour", "symbol"]
+    distinct = materialize(_distinct_ticks(ticks).select(*_TICK), "distinct-ticks")
     hourly = distinct.withColumn("hour", floor_to("timestamp", HOUR))
     medians = lower_medians(hourly, group, "price_usd").where(F.col("size") >= min_ticks)
     ratio = F.col("price_usd") / F.col("median")
     return (
         hourly.join(materialize(medians.drop("size"), "medians"), group)
         .where(~ratio.between(low, high))
-        .select(*tick, F.col("median").alias("median_price"), ratio.alias("ratio"))
+        .select(*_TICK, F.col("median").alias("median_price"), ratio.alias("ratio"))
     )
 
 
