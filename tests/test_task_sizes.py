@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import record, tick_rows
-from tests.comparing import assert_matches_sql
+from tests.building import START, record, tick_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_physical_plans import all_physical_plans
+from ticklake.functions.clock import DAY
 from ticklake.operators.bars import second_prices
 from ticklake.plans import market, quality
 from ticklake.plans.inputs import usable_history
@@ -69,3 +70,12 @@ def test_copies_of_a_tick_meet_in_tasks_sized_by_the_input(spark, awkward, plan,
     with small_tasks(spark, awkward):
         assert sized_shuffles(spark, plan, awkward) == {"symbol, timestamp, price_usd", *later}
         assert_matches_sql(plan(spark, awkward), plan, awkward)
+
+
+def test_frozen_prices_are_found_in_tasks_sized_by_the_input(spark, tmp_path):
+    stuck = [("A", second, 2.0) for second in range(DAY - 600, 3 * DAY + 1, 600)]
+    data = record(tmp_path, raw_ticks=tick_rows([("A", 0, 1.0), *stuck, ("A", 3 * DAY + 1, 3.0)]))
+    expected = [("A", START + DAY - 600, START + 3 * DAY, 2.0, len(stuck))]
+    with small_tasks(spark, data):
+        assert sized_shuffles(spark, quality.frozen_price_runs, data) == {STRETCHES, BLOCKS}
+        assert_same_rows(quality.frozen_price_runs(spark, data), expected)

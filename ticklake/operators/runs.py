@@ -23,7 +23,7 @@ def runs(
     at_edge = F.lag(position).over(block).isNull() | F.lead(position).over(block).isNull()
     single_rows = {"run_start": position, "run_end": position, "run_rows": F.lit(1), **sums}
     pieces = (
-        timeline.in_blocks(rows)
+        timeline.by_block(timeline.in_blocks(rows))
         .withColumns({"run": _count_so_far(_differs(value, block), block), "at_edge": at_edge})
         .withColumns(single_rows)
         .groupBy(BLOCK, *keys, "run", value)
