@@ -1,19 +1,22 @@
 """A larger input must make more tasks, and not tasks that hold more in memory."""
 
 import re
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import START, record, tick_rows
+from tests.building import START, record, table, tick_rows, ticks_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_physical_plans import all_physical_plans
 from ticklake.functions.clock import DAY
+from ticklake.jobs.silver_upkeep import append_tiered_ticks, tiered_silver_table
 from ticklake.operators.bars import second_prices
 from ticklake.plans import market, quality
 from ticklake.plans.inputs import usable_history
+from ticklake.schemas import TICK_SCHEMA
 from ticklake.session import configured
 
 STRETCHES, BLOCKS = "_stretch, symbol", "_block, symbol"
@@ -79,3 +82,30 @@ def test_frozen_prices_are_found_in_tasks_sized_by_the_input(spark, tmp_path):
     with small_tasks(spark, data):
         assert sized_shuffles(spark, quality.frozen_price_runs, data) == {STRETCHES, BLOCKS}
         assert_same_rows(quality.frozen_price_runs(spark, data), expected)
+
+
+def test_a_task_stores_ticks_before_it_has_read_them_all(spark, tmp_path):
+    three_days = tick_rows(("A", n % 3 * DAY, 1.0) for n in range(9000))
+    (batch,) = table("raw_ticks", three_days).to_batches()
+
+    def ticks_that_wait_for_files(_):
+        yield from [batch] * 3
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.glob("_staged/**/part-*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds its ticks back")
+            time.sleep(0.05)
+        yield batch
+
+    silver = tiered_silver_table(spark, str(tmp_path))
+    ticks = spark.range(1, numPartitions=1).mapInArrow(ticks_that_wait_for_files, TICK_SCHEMA)
+    append_tiered_ticks(silver, ticks, "history")
+    assert silver.read().count() == 36_000 and len(silver.files()) == 3
+
+
+def test_a_task_may_meet_more_dates_than_it_keeps_files_open(spark, tmp_path):
+    history = [("A", day * DAY + second, 1.0) for second in (0, 1) for day in range(70)]
+    silver = tiered_silver_table(spark, str(tmp_path))
+    append_tiered_ticks(silver, ticks_of(spark, history).coalesce(1), "history")
+    assert_same_rows(silver.read().select("timestamp"), [(START + at,) for _, at, _ in history])
+    assert len(silver.files()) == 70

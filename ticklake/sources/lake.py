@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticklake.session import configured
 from ticklake.sources.files import Folder, own_name
 
 # The characters that Spark escapes in the name of a partition's folder.
@@ -26,6 +27,11 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _STREAM_LOAD = "stream"
 _SWAP = "_swap.json"
 
+# By default a task sorts all its rows by partition before it writes any. With a file open for each
+# partition it need not. A task that meets more partitions than this sorts only its remaining rows.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_DEFAULT_OPEN_FILES = "64"
+
 
 class ForeignOutputError(RuntimeError):
     """A stream would number its batches anew, and so skip or hide those of an earlier stream."""
@@ -135,7 +141,9 @@ class LakeTable:
         for abandoned in self._root.find("_staged/*"):
             self._root.retire(abandoned, "_replaced")
         staged = f"_staged/{own_name(uuid.uuid4().hex)}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{staged}", partitionBy=self.partition_by)
+        spark, writer = rows.sparkSession, rows.to(self.schema).write
+        with configured(spark, {_OPEN_FILES: spark.conf.get(_OPEN_FILES, _DEFAULT_OPEN_FILES)}):
+            writer.parquet(f"{self.path}/{staged}", partitionBy=self.partition_by)
         return staged
 
     def read_staged(self, staged: str) -> DataFrame:
